@@ -1,7 +1,7 @@
 """What the models cost, by price version and provider, and where costs surprise.
 
 Messages are matched with versions by model and time, never by ``model_sk``: that key repeats when
-a deleted model returns unchanged.
+a deleted model returns unchanged. ``broadcast`` is handed on to ``point_in_time_join``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small
 from tutormart.operators.point_in_time import point_in_time_join
 
-# A day's cost is a spike above this multiple of the median of the days before, given enough of them.
+# A day is a spike above this multiple of the median of the days before, given enough of them.
 SPIKE_FACTOR = 3
 SPIKE_BASELINE_DAYS = 14
 SPIKE_MIN_ACTIVE_DAYS = 3
@@ -23,12 +23,14 @@ SPIKE_MIN_ACTIVE_DAYS = 3
 _AMOUNTS = ("prompt_tokens", "completion_tokens", "prompt_cost", "completion_cost", "total_cost")
 
 
-def cost_per_version(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
+def cost_per_version(
+    fact: DataFrame, dim_models: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """Every price version, used or not, with the tokens and costs of the messages it priced."""
     intervals = dim_models.select("model_id", "valid_from", "valid_to", "version_no")
     # Only the unknown model can miss here, for times beyond any calendar; it has just version 1.
     totals = (
-        point_in_time_join(fact, intervals, "model_id", "created_at")
+        point_in_time_join(fact, intervals, "model_id", "created_at", broadcast)
         .groupBy("model_id", F.expr("coalesce(version_no, 1) AS version_no"))
         .agg(message_count(), *sums(*_AMOUNTS))
     )
@@ -36,7 +38,9 @@ def cost_per_version(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
     return costs_as_doubles(versions.join(totals, ["model_id", "version_no"], "left")).fillna(0)
 
 
-def provider_bills(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
+def provider_bills(
+    fact: DataFrame, dim_models: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """Each provider's monthly bill, its share of the month and its bill of the month before."""
     providers = dim_models.select("model_id", "valid_from", "valid_to", "provider")
     month_before = (
@@ -45,7 +49,7 @@ def provider_bills(fact: DataFrame, dim_models: DataFrame) -> DataFrame:
     )
     whole_month = "sum(total_cost) OVER (PARTITION BY month_start)"
     return costs_as_doubles(
-        point_in_time_join(on_calendar(fact), providers, "model_id", "created_at")
+        point_in_time_join(on_calendar(fact), providers, "model_id", "created_at", broadcast)
         .groupBy(period_start("date_day", "month").alias("month_start"), "provider")
         .agg(message_count(), *sums("total_tokens", "total_cost"))
         .selectExpr(
@@ -118,17 +122,30 @@ def unpriced_reasons(messages: DataFrame, dim_models: DataFrame) -> DataFrame:
     )
 
 
+def message_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version and unit prices behind each message's cost, for checking a provider's invoice."""
+    star = Star.open(spark, data_dir)
+    fact = star.fact(
+        "message_id", "created_at", "model_id", "prompt_tokens", "completion_tokens", "total_cost"
+    )
+    versions = star.dim_models.drop("model_sk", "is_model_active", "updated_at", "is_current")
+    return costs_as_doubles(
+        point_in_time_join(fact, versions, "model_id", "created_at", star.has_short_price_history)
+    )
+
+
 def cost_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and cost under each price version of each model."""
     star = Star.open(spark, data_dir)
-    return cost_per_version(star.fact("model_id", "created_at", *_AMOUNTS), star.dim_models)
+    fact = star.fact("model_id", "created_at", *_AMOUNTS)
+    return cost_per_version(fact, star.dim_models, star.has_short_price_history)
 
 
 def cost_by_provider_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bill per model provider."""
     star = Star.open(spark, data_dir)
     fact = star.fact("date_key", "created_at", "model_id", "total_tokens", "total_cost")
-    return provider_bills(fact, star.dim_models)
+    return provider_bills(fact, star.dim_models, star.has_short_price_history)
 
 
 def cost_at_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +161,7 @@ def cost_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpriced_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why messages cost nothing in the fact. The stored fact no longer knows the model they named."""
+    """Why messages cost nothing in the fact. Only the raw rows know the model they named."""
     star = Star.open(spark, data_dir)
     columns = ("sent_model_id", "model_id", "created_at", "total_tokens")
     return unpriced_reasons(star.fact_of(star.stg_messages, columns), star.dim_models)

@@ -12,6 +12,7 @@ from tutormart.functions.predicates import known_user
 from tutormart.functions.times import period_start, time_slice
 from tutormart.marts.star import Star
 from tutormart.operators.calendar import date_span, date_spine
+from tutormart.operators.ordered import Timeline
 from tutormart.storage.scratch import materialize
 
 SESSION_BREAK = timedelta(minutes=30)
@@ -21,17 +22,16 @@ ACTIVITY_WINDOWS = (1, 7, 30)
 def conversation_totals(fact: DataFrame) -> DataFrame:
     """Each known conversation's length, cost, model switches and ending.
 
-    A conversation may be endless, so each of its hours is summarised alone. The summaries are then
-    chained, adding a switch wherever an hour starts on another model than the last one ended on.
+    A conversation may be endless, so each slice of it is summarised alone. The summaries are then
+    chained, adding a switch wherever a slice starts on another model than the last one ended on.
+    The fact is read twice.
     """
-    within_hour = "OVER (PARTITION BY conversation_sk, hour ORDER BY created_at, message_id)"
-    hours = (
-        fact.where(F.col("conversation_sk") != UNKNOWN_CONVERSATION_SK)
-        .withColumn("hour", time_slice("created_at", timedelta(hours=1)))
-        .selectExpr(
-            "*", f"row_number() {within_hour} AS turn", f"lag(model_id) {within_hour} AS model_before"
-        )
-        .groupBy("conversation_sk", "hour")
+    timeline = Timeline(["conversation_sk"], "created_at", tie_break=["message_id"])
+    in_slice = "OVER (PARTITION BY conversation_sk, _slice ORDER BY created_at, message_id)"
+    slices = (
+        timeline.sliced(fact.where(F.col("conversation_sk") != UNKNOWN_CONVERSATION_SK))
+        .selectExpr("*", f"row_number() {in_slice} AS turn", f"lag(model_id) {in_slice} AS before")
+        .groupBy("conversation_sk", "_slice")
         .agg(
             F.expr("max_by(user_sk, turn) AS user_sk"),
             message_count(),
@@ -40,22 +40,22 @@ def conversation_totals(fact: DataFrame) -> DataFrame:
             F.expr("max(created_at) AS last_at"),
             F.expr("min_by(model_id, turn) AS first_model"),
             F.expr("max_by(model_id, turn) AS last_model"),
-            F.expr("count_if(model_id <> model_before) AS switches"),
+            F.expr("count_if(model_id <> before) AS switches"),
             F.expr("max_by(is_error, turn) AS ended_in_error"),
         )
     )
-    model_before = "lag(last_model) OVER (PARTITION BY conversation_sk ORDER BY hour)"
+    model_before = "lag(last_model) OVER (PARTITION BY conversation_sk ORDER BY _slice)"
     return costs_as_doubles(
-        hours.withColumn("model_before", F.expr(model_before))
+        slices.withColumn("before", F.expr(model_before))
         .groupBy("conversation_sk")
         .agg(
-            F.expr("max_by(user_sk, hour) AS user_sk"),
+            F.expr("max_by(user_sk, _slice) AS user_sk"),
             *sums("messages", "total_tokens", "total_cost"),
             F.expr("min(first_at) AS first_at"),
             F.expr("max(last_at) AS last_at"),
-            F.expr("min_by(first_model, hour) AS first_model"),
-            F.expr("sum(switches) + count_if(first_model <> model_before) AS model_switches"),
-            F.expr("max_by(ended_in_error, hour) AS ended_in_error"),
+            F.expr("min_by(first_model, _slice) AS first_model"),
+            F.expr("sum(switches) + count_if(first_model <> before) AS model_switches"),
+            F.expr("max_by(ended_in_error, _slice) AS ended_in_error"),
         )
     )
 
@@ -134,7 +134,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         .select("user_sk", period_start("date_day", "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.expr("min(week) OVER (PARTITION BY user_sk)"))
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) / 7 AS INT) AS weeks_since"))
+        .withColumn("weeks_since", F.expr("CAST(datediff(week, cohort_week) / 7 AS INT)"))
+        .groupBy("cohort_week", "weeks_since")
         .agg(F.expr("count(*) AS active_users"))
         .selectExpr(
             "cohort_week",
@@ -157,6 +158,7 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_error",
         "total_tokens",
         "total_cost",
+        reread=True,
     )
     return conversation_totals(fact)
 

@@ -1,4 +1,5 @@
-SELECT month_start_date AS month_start, coalesce(newest_plan_type, 'unknown_plan_type') AS plan_type,
+SELECT month_start_date AS month_start,
+    coalesce(newest_plan_type, 'unknown_plan_type') AS plan_type,
     row_number() OVER (PARTITION BY month_start, plan_type
         ORDER BY sum(f.total_cost) DESC, user_sk)::INT AS cost_rank,
     user_sk, count(*) AS messages, sum(f.total_cost)::DOUBLE AS total_cost

@@ -10,11 +10,11 @@ from tutormart.analytics.measures import distinct_users, message_count, sums
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.predicates import known_user
 from tutormart.functions.times import next_midnight, period_start, seconds_between
-from tutormart.marts.dimensions import plan_tiers
 from tutormart.marts.star import Star
+from tutormart.operators.lookup import broadcast_if_small
 from tutormart.operators.ordered import Timeline
 from tutormart.operators.point_in_time import point_in_time_join
-from tutormart.staging.users import valid_subscriptions
+from tutormart.staging.users import is_supported_plan, valid_subscriptions
 from tutormart.storage.scratch import materialize
 
 FREE_TOKENS_PER_DAY = 10_000
@@ -27,8 +27,9 @@ def daily_subscribers(subscriptions: DataFrame, plans: DataFrame, last_day: date
     the steps give the counts; after grouping, a window holds one row per calendar day at most.
     """
     end_of_report = F.lit(last_day + timedelta(days=1))
+    tiers = plans.where(is_supported_plan()).selectExpr("id AS plan_id", "plan_type")
     steps = (
-        subscriptions.join(plan_tiers(plans), "plan_id", "left")
+        subscriptions.join(broadcast_if_small(tiers), "plan_id", "left")
         .select(
             "user_id",
             F.expr(f"coalesce(plan_type, '{domain.UNKNOWN_PLAN_TYPE}') AS plan_type"),
@@ -129,7 +130,7 @@ def active_subscribers_by_day(
     """The users who hold each plan tier, on every calendar day up to ``as_of``."""
     star = Star.open(spark, data_dir)
     subscriptions = valid_subscriptions(star["raw_user_subscriptions"])
-    return daily_subscribers(subscriptions, star.stg_plans, as_of.date())
+    return daily_subscribers(subscriptions, star["raw_plans"], as_of.date())
 
 
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_by_plan_at_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message charged to the plan its user had when sending it, by month."""
     star = Star.open(spark, data_dir)
-    fact = star.fact("user_sk", "created_at", "total_tokens", "total_cost")
+    fact = star.fact("user_sk", "created_at", "message_id", "total_tokens", "total_cost")
     return usage_per_plan_when_sent(fact, star.user_plan_history)
 
 

@@ -34,14 +34,14 @@ def usage_per_tier(fact: DataFrame, user_tiers: DataFrame) -> DataFrame:
 
 def costliest_users(fact: DataFrame, user_tiers: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` costliest known users of each month and tier."""
-    rank = "row_number() OVER (PARTITION BY month_start, plan_type ORDER BY total_cost DESC, user_sk)"
+    by_cost = "PARTITION BY month_start, plan_type ORDER BY total_cost DESC, user_sk"
     return costs_as_doubles(
         on_calendar(fact)
         .where(known_user())
         .groupBy(period_start("date_day", "month").alias("month_start"), "user_sk")
         .agg(message_count(), *sums("total_cost"))
         .join(user_tiers, "user_sk")
-        .withColumn("cost_rank", F.expr(rank))
+        .withColumn("cost_rank", F.expr(f"row_number() OVER ({by_cost})"))
         .where(F.col("cost_rank") <= top)
         .select("month_start", "plan_type", "cost_rank", "user_sk", "messages", "total_cost")
     )
@@ -55,6 +55,7 @@ def lifetime_usage(fact: DataFrame, users: DataFrame) -> DataFrame:
     """
     amounts = ("messages", "negative_reviews", "total_tokens", "total_cost")
     breakdowns = ("conversation_sk", "date_key", "model_id")
+    span = [F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")]
     per_model = "FILTER (WHERE model_id IS NOT NULL)"
     totals = (
         fact.groupBy("user_sk", *breakdowns)
@@ -66,15 +67,14 @@ def lifetime_usage(fact: DataFrame, users: DataFrame) -> DataFrame:
             F.expr("max(created_at) AS last_at"),
         )
         .groupingSets([("user_sk", by) for by in breakdowns], "user_sk", *breakdowns)
-        .agg(*sums(*amounts), F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
+        .agg(*sums(*amounts), *span)
         .groupBy("user_sk")
         .agg(
             F.expr(f"sum(messages) {per_model} AS messages"),
             F.expr("count(conversation_sk) AS conversations"),
             F.expr("count(date_key) AS active_days"),
             *[F.expr(f"sum({amount}) {per_model} AS {amount}") for amount in amounts[1:]],
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
+            *span,
             F.expr(f"min_by(model_id, struct(-messages, model_id)) {per_model} AS top_model"),
         )
     )

@@ -5,6 +5,7 @@ from tutormart.analytics.costs import (
     cost_by_model_version,
     cost_by_provider_month,
     cost_spikes,
+    message_prices,
     unpriced_messages,
 )
 from tutormart.analytics.engagement import (
@@ -44,6 +45,7 @@ from tutormart.plans.export import bi_message_extract
 from tutormart.plans.fact_audit import fct_incremental_drift, fct_lookback_batch
 from tutormart.plans.fact_load import fct_backfill_runs, fct_messages_incremental, fct_schema_sync
 from tutormart.plans.fact_repair import (
+    fct_late_message_merge,
     fct_late_review_merge,
     fct_orphans_to_unknown,
     fct_restate_prices,
@@ -58,9 +60,15 @@ from tutormart.plans.publish import (
 from tutormart.quality.freshness import source_freshness
 from tutormart.quality.keys import dq_duplicate_keys, dq_orphan_keys, dq_unaccepted_values
 from tutormart.quality.load_gate import daily_load_gate
-from tutormart.quality.profiles import dq_null_profile, late_arrival_profile
+from tutormart.quality.profiles import (
+    dq_null_profile,
+    dq_unknown_members,
+    late_arrival_profile,
+    source_volumes,
+)
 from tutormart.quality.report import (
     dq_business_rules,
+    dq_failing_rows,
     dq_mart_checks,
     dq_source_checks,
     dq_staging_checks,
@@ -101,6 +109,7 @@ JOBS = {
         fct_backfill_runs,
         fct_schema_sync,
         fct_late_review_merge,
+        fct_late_message_merge,
         fct_restate_prices,
         fct_orphans_to_unknown,
         models_snapshot,
@@ -130,9 +139,12 @@ JOBS = {
         dq_orphan_keys,
         dq_unaccepted_values,
         daily_load_gate,
+        source_volumes,
+        dq_unknown_members,
         dq_null_profile,
         late_arrival_profile,
         quality_report,
+        dq_failing_rows,
         dq_source_checks,
         dq_staging_checks,
         dq_mart_checks,
@@ -143,6 +155,7 @@ JOBS = {
         dq_model_catalog,
         models_history_audit,
         dq_subscription_intervals,
+        message_prices,
         cost_by_model_version,
         cost_by_provider_month,
         cost_at_current_prices,

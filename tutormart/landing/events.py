@@ -47,7 +47,8 @@ def land_feed(raw: RawTables, warehouse: Warehouse, stream: str) -> DataFrame:
         quarantine = warehouse.table("quarantine", f"unreadable_{stream}")
         with Scratch(raw.spark) as scratch:
             read = scratch.keep(read_records(pending, stream))
-            table = land_records(table, quarantine, read, stream).with_notes(cursor=cursor).publish()
+            draft = land_records(table, quarantine, read, stream)
+        table = draft.with_notes(cursor=cursor).publish()
     return table.read().drop(LOAD_DATE)
 
 

@@ -4,8 +4,9 @@ SELECT *,
         - to_minutes(coalesce(try_cast(zone.sign || zone.hours AS INT) * 60
             + try_cast(zone.sign || zone.minutes AS INT), 0)) AS created_at
 FROM (
-    SELECT *, if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS object,
-        regexp_extract(object ->> 'created_at', '([+-])(\d\d):(\d\d)$', ['sign', 'hours', 'minutes'])
+    SELECT *,
+        if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS object,
+        regexp_extract(object ->> 'created_at', '([+-])(\d+):(\d+)$', ['sign', 'hours', 'minutes'])
             AS zone
     FROM sync_records
 )

@@ -19,7 +19,6 @@ from tutormart.marts.fact import CONTENT_FLAGS
 from tutormart.marts.star import Star
 from tutormart.operators.frames import literal_rows
 from tutormart.operators.lookup import broadcast_if_small
-from tutormart.storage.scratch import materialize
 from tutormart.storage.warehouse import Warehouse
 
 DEFAULT_TRAINING_END = datetime(2026, 2, 15)
@@ -73,8 +72,9 @@ def fit_weights(messages: DataFrame) -> DataFrame:
     finally:
         examples.unpersist()
     names = [(term, None) for term in _TERMS] + [("model", model) for model in indexer.labels]
-    weights = [(*n, float(w)) for n, w in zip(names, regression.coefficients.toArray(), strict=True)]
-    return literal_rows(spark, [("intercept", None, regression.intercept), *weights], WEIGHTS_SCHEMA)
+    weights = [regression.intercept, *regression.coefficients.toArray().tolist()]
+    named = zip([("intercept", None), *names], weights, strict=True)
+    return literal_rows(spark, [(*name, weight) for name, weight in named], WEIGHTS_SCHEMA)
 
 
 def with_score(messages: DataFrame, weights: DataFrame) -> DataFrame:

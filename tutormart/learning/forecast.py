@@ -24,7 +24,9 @@ def token_forecast(fact: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     tokens pooled within weekdays, over the pooled variance of day, and each weekday's line passes
     through its own means.
     """
-    daily = materialize(on_calendar(fact).groupBy("model_id", "date_day").agg(*sums("total_tokens")))
+    daily = materialize(
+        on_calendar(fact).groupBy("model_id", "date_day").agg(*sums("total_tokens"))
+    )
     first, last = date_span(daily)
     if first is None or (last - first).days + 1 < MIN_HISTORY_DAYS:
         schema = "model_id string, date_day date, forecast_tokens double"

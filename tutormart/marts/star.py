@@ -1,7 +1,7 @@
 """All relations of the star schema over one set of raw tables."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ STAGING_RELATIONS = (
 MARTS = ("dim_users", "dim_models", "dim_date", "fct_messages")
 
 
-def hot_conversations(raw_messages: DataFrame) -> list[str]:
+def find_hot_conversations(raw_messages: DataFrame) -> list[str]:
     """The keys of the conversations to salt, found from one narrow column of the raw rows."""
     busiest = hot_keys(raw_messages, "conversation_id")
     return [UNKNOWN_CONVERSATION_SK, *map(key_of, busiest)]
@@ -84,6 +84,10 @@ class Star:
         setattr(self, name, stored)
         self._stored.add(name)
 
+    def prepare(self, *names: str) -> None:
+        """Derive several attributes side by side, as some of them have to measure the data."""
+        concurrently(self.spark, *[partial(self.__getitem__, name) for name in names])
+
     def is_stored(self, name: str) -> bool:
         """Whether reading the relation is a plain scan."""
         return name in RAW_TABLES or name in self._stored
@@ -126,8 +130,7 @@ class Star:
 
     @cached_property
     def dim_models(self) -> DataFrame:
-        """Computed at once, because it is measured before it is joined."""
-        return materialize(dimensions.model_dimension(self.models_snapshot))
+        return dimensions.model_dimension(self.models_snapshot)
 
     @cached_property
     def dim_users(self) -> DataFrame:
@@ -139,7 +142,11 @@ class Star:
 
     @cached_property
     def fct_messages(self) -> DataFrame:
-        return self.fact_of(self.stg_messages)
+        return self.fact_of(self.stg_messages, FACT_COLUMNS)
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        return conversation_owners(self.stg_conversations)
 
     @cached_property
     def user_tiers(self) -> DataFrame:
@@ -155,24 +162,32 @@ class Star:
 
     @cached_property
     def hot_conversations(self) -> list[str]:
-        return hot_conversations(self["raw_messages"])
+        """The conversations to salt. A job that loads only some messages may set its own."""
+        return find_hot_conversations(self["raw_messages"])
 
     @cached_property
     def hot_users(self) -> list[str]:
         """The keys of the users to salt, found without deriving the fact."""
         if self.is_stored("fct_messages"):
             return hot_keys(self.fct_messages, "user_sk")
-        busy = self.stg_conversations.where(F.col("conversation_sk").isin(self.hot_conversations))
+        busy = self.owners.where(F.col("conversation_sk").isin(self.hot_conversations))
         with_many, with_busy = concurrently(
             self.spark,
             lambda: hot_keys(self.stg_conversations, "user_sk"),
-            lambda: [owner.user_sk for owner in conversation_owners(busy).collect()],
+            lambda: [owner.user_sk for owner in busy.collect()],
         )
         return with_many + with_busy
 
     @cached_property
     def has_short_price_history(self) -> bool:
-        """Whether the model dimension was measured to be fit for broadcast."""
+        """Whether the model dimension was measured to be fit for broadcast.
+
+        A derived history has no more versions than the catalog has rows, so measuring those first
+        usually spares computing it twice.
+        """
+        is_derived = self._stored.isdisjoint(("models_snapshot", "dim_models"))
+        if is_derived and is_short_history(self["raw_models"], "id"):
+            return True
         return is_short_history(self.dim_models, "model_id")
 
     def fact(self, *columns: str, reread: bool = False) -> DataFrame:
@@ -185,27 +200,25 @@ class Star:
         derived = self.fact_of(self.stg_messages, columns)
         return materialize(derived) if reread else derived
 
-    def fact_of(
-        self,
-        staged_messages: DataFrame,
-        columns: Sequence[str] = FACT_COLUMNS,
-        hot: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """The fact rows of some staged messages, whose hot conversations may be named."""
-        wants_reviews, wants_owners, wants_prices = (
+    def fact_of(self, staged_messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the fact rows that the given staged messages make."""
+        reviewed, owned, priced = (
             not set(added).isdisjoint(columns)
             for added in (REVIEW_COLUMNS, OWNER_COLUMNS, PRICE_COLUMNS)
         )
-        hot, broadcast = concurrently(
-            self.spark,
-            lambda: self.hot_conversations if wants_owners and hot is None else hot,
-            lambda: wants_prices and self.has_short_price_history,
-        )
+        inputs = {
+            "stg_message_reviews": reviewed,
+            "owners": owned,
+            "hot_conversations": owned,
+            "dim_models": priced,
+            "has_short_price_history": priced,
+        }
+        self.prepare(*[name for name, is_needed in inputs.items() if is_needed])
         rows = current_messages(staged_messages)
-        if wants_reviews:
+        if reviewed:
             rows = with_reviews(rows, self.stg_message_reviews)
-        if wants_owners:
-            rows = with_owners(rows, conversation_owners(self.stg_conversations), hot)
-        if wants_prices:
-            rows = with_prices(rows, self.dim_models, broadcast)
+        if owned:
+            rows = with_owners(rows, self.owners, self.hot_conversations)
+        if priced:
+            rows = with_prices(rows, self.dim_models, self.has_short_price_history)
         return rows.selectExpr(*columns)

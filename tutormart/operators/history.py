@@ -66,7 +66,7 @@ def history_events(extracts: DataFrame, key: str, history: DataFrame | None = No
     edit = "struct(spell, updated_at)"
     is_news = f"coalesce({edit} > max({edit}) OVER ({by_sighting} {_EARLIER_ROWS}), true)"
     return (
-        sightings.join(_next_extracts(sightings), "extracted_at")
+        _with_next_extract(sightings)
         .selectExpr("*", f"coalesce(valid_to, if({vanishes}, next_extract, NULL)) AS closed_at")
         .selectExpr("*", f"count(closed_at) OVER ({by_sighting} {_EARLIER_ROWS}) AS spell")
         .selectExpr("*", f"if({is_news}, valid_from, NULL) AS opened_at")
@@ -82,11 +82,12 @@ def history_events(extracts: DataFrame, key: str, history: DataFrame | None = No
     )
 
 
-def _next_extracts(sightings: DataFrame) -> DataFrame:
-    """Each extract's time with that of the next. The list grows by one a day, not with the rows."""
-    return sightings.selectExpr("sort_array(collect_set(extracted_at)) AS times").selectExpr(
-        "inline(arrays_zip(times, slice(times, 2, size(times)))) AS (extracted_at, next_extract)"
-    )
+def _with_next_extract(sightings: DataFrame) -> DataFrame:
+    """Add the time of the following extract. Their list grows by one a day, not with the rows."""
+    times = sightings.selectExpr("sort_array(collect_set(extracted_at))").scalar()
+    following = F.expr("get(_times, CAST(array_position(_times, extracted_at) AS INT))")
+    listed = sightings.withColumn("_times", times)
+    return listed.withColumn("next_extract", following).drop("_times")
 
 
 def history_from_changelog(changes: DataFrame, key: str, changed_at: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tutormart.operators.frequent import frequent_values
+from tutormart.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Keys above this share of the rows are salted. Adaptive execution splits what lies below.
+# A key is hot above this share and number of rows. Adaptive execution splits what lies below.
 HOT_KEY_SHARE = 0.005
+HOT_KEY_ROWS = 500
 
 
 def row_bytes(df: DataFrame) -> str:
@@ -33,9 +35,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def hot_keys(df: DataFrame, key: str) -> list[Any]:
-    """The keys that hold more than ``HOT_KEY_SHARE`` of the rows: 400 at the very most."""
+    """The hot values of a column. Their share makes them 400 at the very most."""
     frequent = frequent_values(df, key, HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2)
-    return [row[key] for row in frequent.collect()]
+    return [row[key] for row in frequent.where(f"estimated_rows > {HOT_KEY_ROWS}").collect()]
 
 
 def lookup(
@@ -47,13 +49,13 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of the dimension row with the same key, null where there is none.
 
-    The dimension has one row per key, so no row is added or lost. Rows with a hot or null key are
-    spread over all tasks by a hash of ``spread_by``, and only the dimension rows of the hot keys
-    are copied to meet them. Without ``hot``, a first pass over ``rows`` finds those keys; an
-    incomplete list costs time but never changes the result.
+    With one dimension row per key, no row is added or lost. Rows with a hot or null key are spread
+    over all tasks by a hash of ``spread_by``, and only the dimension rows of the hot keys are
+    copied to meet them. Without ``hot``, a first pass over ``rows`` finds those keys; an incomplete
+    list costs time but never changes the result.
     """
     is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot))
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     own_salt = F.expr(f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT)")
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

@@ -1,7 +1,7 @@
 """Window functions over a key's timeline that never sort a whole key in one task.
 
-A plain window sends all rows of a key to one task. Here the timeline is cut into slices of time,
-each slice is sorted on its own, and only one or two rows per slice meet to carry values across.
+A plain window sends all rows of a key to one task. Here the timeline is cut into slices, each slice
+is sorted on its own, and only one or two rows per slice meet to carry values across.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutormart.functions.times import time_slice
+from tutormart.operators.lookup import hot_keys
+from tutormart.session import shuffle_partitions
+from tutormart.storage.scratch import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -20,7 +23,9 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 class Timeline:
     """The rows of each key in order of ``time``, then ``tie_break``. Keys and times are not null.
 
-    Every method takes ``value`` as a SQL expression and adds the result as the column ``name``.
+    The ``with_`` methods take ``value`` as a SQL expression and add the result as the column
+    ``name``. Those that look at all earlier rows read ``df`` several times, as ``sliced`` does, so
+    it should be stored or materialized.
     """
 
     keys: Sequence[str]
@@ -29,28 +34,42 @@ class Timeline:
     slice_length: timedelta = timedelta(hours=1)
 
     def with_previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """The value in the row before, like ``lag``. The order must be free of ties."""
+        """The value in the row before, like ``lag``. A key has one row per time at most."""
         return self._with_neighbour(df, name, value, "lag")
 
     def with_next(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """The value in the row after, like ``lead``. The order must be free of ties."""
+        """The value in the row after, like ``lead``. A key has one row per time at most."""
         return self._with_neighbour(df, name, value, "lead")
 
     def with_sum_before(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """The sum over all earlier rows, 0 without any. Reads ``df`` twice."""
+        """The sum over all earlier rows, 0 without any."""
         return self._with_running(
             df, name, value, "sum({})", f"sum({value})", "coalesce({}, 0) + coalesce({}, 0)"
         )
 
     def with_max_before(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """The greatest value among all earlier rows, null without any. Reads ``df`` twice."""
+        """The greatest value among all earlier rows, null without any."""
         return self._with_running(df, name, value, "max({})", f"max({value})", "greatest({}, {})")
 
     def with_last_before(self, df: DataFrame, name: str, value: str) -> DataFrame:
-        """The latest non-null value among all earlier rows. Reads ``df`` twice."""
+        """The latest non-null value among all earlier rows."""
         last = f"max_by({value}, struct({self._order})) FILTER (WHERE {value} IS NOT NULL)"
         return self._with_running(df, name, value, "last({}, true)", last, "coalesce({}, {})")
 
+    def sliced(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, a number that never falls along a timeline and keeps its pieces small.
+
+        Slices of time cost nothing. Only if a burst makes one of them hot are the rows cut into
+        ranges of equal size instead, which splits even rows of the same instant.
+        """
+        by_time = self._sliced_by_time(df)
+        pieces = by_time.selectExpr(f"xxhash64({', '.join(self.keys)}, _slice) AS piece")
+        if not hot_keys(pieces, "piece"):
+            return by_time
+        order = [*self.keys, self.time, *self.tie_break]
+        ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+        return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
     @property
     def _order(self) -> str:
         return ", ".join([self.time, *self.tie_break])
@@ -58,7 +77,7 @@ class Timeline:
     def _window(self, part: str) -> str:
         return f"PARTITION BY {', '.join(self.keys)}, {part} ORDER BY {self._order}"
 
-    def _sliced(self, df: DataFrame) -> DataFrame:
+    def _sliced_by_time(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_slice", time_slice(self.time, self.slice_length))
 
     def _with_neighbour(self, df: DataFrame, name: str, value: str, offset: str) -> DataFrame:
@@ -66,7 +85,7 @@ class Timeline:
         within = f"OVER ({self._window('_slice')})"
         across = f"OVER ({self._window('_inner_slice')})"
         return (
-            self._sliced(df)
+            self._sliced_by_time(df)
             .selectExpr(
                 "*",
                 f"{offset}(struct({value} AS value)) {within} AS _neighbour",
@@ -82,7 +101,7 @@ class Timeline:
         self, df: DataFrame, name: str, value: str, running: str, per_slice: str, combine: str
     ) -> DataFrame:
         """Combine the running value inside a row's slice with that of all slices before it."""
-        sliced = self._sliced(df)
+        sliced = self.sliced(df)
         earlier_slices = f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice {_EARLIER_ROWS}"
         carried = (
             sliced.groupBy(*self.keys, "_slice")

@@ -60,8 +60,10 @@ def _timeline_join(
     openings = versions.where("valid_to IS NULL OR valid_from < valid_to").selectExpr(
         key, f"valid_from AS {time}", f"struct(valid_to, {', '.join(attributes)}) AS _opened"
     )
-    together = materialize(events.unionByName(openings, allowMissingColumns=True))
-    timeline = Timeline([key], time, tie_break=["_opened IS NULL"])
+    # Openings have no hash, which puts them before the events of the same instant.
+    hashed = events.withColumn("_hash", F.expr("hash(*)"))
+    together = materialize(hashed.unionByName(openings, allowMissingColumns=True))
+    timeline = Timeline([key], time, tie_break=["_hash"])
     covers = f"{key} IS NOT NULL AND (_version.valid_to IS NULL OR {time} < _version.valid_to)"
     return (
         timeline.with_last_before(together, "_version", "_opened")

@@ -34,6 +34,7 @@ def wide_messages(
     dim_users: DataFrame,
     dim_models: DataFrame,
     hot_users: Sequence[str] | None = None,
+    broadcast_models: bool | None = None,
 ) -> DataFrame:
     """Every fact row with attributes of all three dimensions.
 
@@ -44,7 +45,7 @@ def wide_messages(
     models = dim_models.select("model_id", "valid_from", "valid_to", "provider", "is_model_active")
     wide = lookup(fact, users, "user_sk", spread_by="message_id", hot=hot_users)
     wide = wide.join(broadcast_if_small(days), "date_key", "left")
-    wide = point_in_time_join(wide, models, "model_id", "created_at")
+    wide = point_in_time_join(wide, models, "model_id", "created_at", broadcast_models)
     return costs_as_doubles(wide.selectExpr(*EXTRACT_COLUMNS))
 
 
@@ -53,8 +54,14 @@ def bi_message_extract(
 ) -> DataFrame:
     """Replace the extract for reporting tools. It holds no personal data and no message text."""
     star = Star.open(spark, data_dir)
+    star.prepare("fct_messages", "dim_date", "dim_users")
     wide = wide_messages(
-        star.fct_messages, star.dim_date, star.dim_users, star.dim_models, star.hot_users
+        star.fct_messages,
+        star.dim_date,
+        star.dim_users,
+        star.dim_models,
+        star.hot_users,
+        star.has_short_price_history,
     )
     extract = Warehouse(spark, output_dir).table("exports", "bi_message_extract")
     return extract.overwrite(wide).publish().read()

@@ -11,7 +11,7 @@ from tutormart.domain import DEFAULT_AS_OF, LOOKBACK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import timestamp_literal
 from tutormart.marts.fact import FACT_COLUMNS, FACT_SOURCES
-from tutormart.marts.star import Star, hot_conversations
+from tutormart.marts.star import Star, find_hot_conversations
 from tutormart.operators.frames import literal_rows
 from tutormart.operators.merge import upsert
 from tutormart.session import concurrently
@@ -69,14 +69,15 @@ def lookback_batch(
         return star.fact_of(star.stg_messages, columns)
     since, sent, extracted = timestamp_literal(cutoff), F.col("created_at"), F.col("extracted_at")
     # Spelled out instead of coalesced, so that Parquet can skip row groups by their statistics.
-    candidates = star["raw_messages"].where((sent >= since) | (sent.isNull() & (extracted >= since)))
-    (first_extracted,), hot = concurrently(
+    is_candidate = (sent >= since) | (sent.isNull() & (extracted >= since))
+    candidates = star["raw_messages"].where(is_candidate)
+    (first_extracted,), star.hot_conversations = concurrently(
         star.spark,
         candidates.selectExpr("min(extracted_at)").first,
-        lambda: hot_conversations(candidates),
+        lambda: find_hot_conversations(candidates),
     )
     contenders = star.stg_messages.where(extracted >= timestamp_literal(first_extracted))
-    return star.fact_of(contenders, columns, hot).where(sent >= since)
+    return star.fact_of(contenders, columns).where(sent >= since)
 
 
 def load_fact(
@@ -109,15 +110,17 @@ def fct_messages_incremental(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     runs: int = 3,
+    lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Run the daily fact load for the last days up to ``as_of``, and return the stored fact.
 
-    Each run sees only the raw rows that had been extracted by its time.
+    Each run sees only the raw rows that had been extracted by its time. One run with a longer
+    ``lookback`` restates everything that far back.
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
     fact = Warehouse(spark, output_dir).fact_table()
     for run_at in run_times(as_of, runs, timedelta(days=1)):
-        fact = _run_once(fact, raw, run_at)
+        fact = _run_once(fact, raw, run_at, lookback)
     return costs_as_doubles(fact.read())
 
 
@@ -139,7 +142,7 @@ def fct_backfill_runs(
     finished = ledger.read().selectExpr("max(run_at)").first()[0] if ledger.exists else None
     for run_at in run_times(as_of, runs, timedelta(days=days_apart)):
         if finished is None or run_at > finished:
-            fact = _run_once(fact, raw, run_at)
+            fact = _run_once(fact, raw, run_at, LOOKBACK)
             ledger = ledger.append(_ledger_entry(fact, run_at)).publish()
     return ledger.read()
 
@@ -163,7 +166,7 @@ def fct_schema_sync(
     return costs_as_doubles(load_fact(table, Star(raw), new_layout).draft.publish().read())
 
 
-def _run_once(fact: Table, raw: RawTables, run_at: datetime) -> Table:
+def _run_once(fact: Table, raw: RawTables, run_at: datetime, lookback: timedelta) -> Table:
     """Publish the run of one time, unless the fact has had that run or a later one.
 
     Repeating an earlier run would bring back old revisions. The run is noted in the same step as
@@ -172,7 +175,7 @@ def _run_once(fact: Table, raw: RawTables, run_at: datetime) -> Table:
     last_run = fact.notes.get("last_run")
     if last_run and datetime.fromisoformat(last_run["run_at"]) >= run_at:
         return fact
-    load = load_fact(fact, Star(raw.until(run_at)))
+    load = load_fact(fact, Star(raw.until(run_at)), lookback=lookback)
     last_run = {
         "run_at": run_at.isoformat(),
         "cutoff": load.cutoff and load.cutoff.isoformat(),

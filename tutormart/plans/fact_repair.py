@@ -9,17 +9,26 @@ from tutormart.domain import DEFAULT_AS_OF
 from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, UNKNOWN_USER_SK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.predicates import price_out_of_range
-from tutormart.functions.times import date_key
-from tutormart.marts.fact import FACT_SOURCES, conversation_owners, with_costs, with_owners
-from tutormart.marts.star import Star
+from tutormart.functions.times import date_key, timestamp_literal
+from tutormart.marts.fact import (
+    FACT_COLUMNS,
+    FACT_SOURCES,
+    conversation_owners,
+    with_costs,
+    with_owners,
+)
+from tutormart.marts.star import Star, find_hot_conversations
 from tutormart.operators.lookup import hot_keys, lookup
-from tutormart.operators.merge import update_columns
+from tutormart.operators.merge import update_columns, upsert
 from tutormart.operators.point_in_time import point_in_time_join
+from tutormart.plans.fact_audit import merge_actions
 from tutormart.plans.fact_load import stored_or_built
 from tutormart.sources.raw import RawTables
-from tutormart.storage.scratch import materialize
+from tutormart.storage.scratch import Scratch, materialize
 from tutormart.storage.warehouse import Warehouse
 
+CATCH_UP_PERIOD = timedelta(weeks=1)
+
 
 def review_changes(fact: DataFrame, staged_reviews: DataFrame) -> DataFrame:
     """The messages whose latest review is no longer the one in the fact, with both verdicts."""
@@ -113,7 +122,7 @@ def fct_late_review_merge(
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
     table = Warehouse(spark, output_dir).fact_table()
-    fact = stored_or_built(table, Star(raw.until(as_of - timedelta(weeks=1))))
+    fact = stored_or_built(table, Star(raw.until(as_of - CATCH_UP_PERIOD)))
     changes = materialize(review_changes(fact.read(), Star(raw).stg_message_reviews))
     verdicts = changes.selectExpr(
         "message_id",
@@ -125,6 +134,31 @@ def fct_late_review_merge(
     return changes
 
 
+def fct_late_message_merge(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The weekly catch-up on messages: merge all that the week extracted, however old their dates.
+
+    The last extracted revision of a message always wins, so no earlier raw row is read. Returns the
+    inserts and updates. Without a stored fact, one is first built as of the week before ``as_of``.
+    """
+    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
+    last_week = as_of - CATCH_UP_PERIOD
+    fact = stored_or_built(Warehouse(spark, output_dir).fact_table(), Star(raw.until(last_week)))
+    star = Star(raw)
+    is_recent = F.col("extracted_at") > timestamp_literal(last_week)
+    star.hot_conversations = find_hot_conversations(star["raw_messages"].where(is_recent))
+    with Scratch(spark) as scratch:
+        arrived = scratch.keep(star.fact_of(star.stg_messages.where(is_recent), FACT_COLUMNS))
+        actions = merge_actions(arrived, fact.read())
+        changes = materialize(actions.where("merge_action <> 'unchanged'"))
+        upsert(fact, arrived.join(changes, "message_id", "left_semi"), "message_id").draft.publish()
+    return changes
+
+
 def fct_restate_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

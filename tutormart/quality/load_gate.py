@@ -21,6 +21,7 @@ FAULT_LIMITS = {
     "bad_tokens": TOKEN_LIMITS,
     "time_fallbacks": TIME_FALLBACK_LIMITS["stg_messages"],
 }
+LOAD_LIMITS = FAULT_LIMITS | {"duplicate_ids": KEY_LIMITS["raw_messages"]}
 
 
 def message_faults() -> dict[str, Column]:
@@ -45,7 +46,7 @@ def audit_loads(raw_messages: DataFrame) -> DataFrame:
             F.expr("count_if(id IS NOT NULL AND raw_rows > 1) AS duplicate_ids"),
             *[F.sum(name).alias(name) for name in counted],
         )
-        .withColumn("status", status_of(FAULT_LIMITS | {"duplicate_ids": KEY_LIMITS["raw_messages"]}))
+        .withColumn("status", status_of(LOAD_LIMITS))
         .selectExpr(
             LOAD_DATE,
             "raw_rows",

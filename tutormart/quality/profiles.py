@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, UNKNOWN_MODEL_SK, UNKNOWN_USER_SK
 from tutormart.marts.star import Star
 from tutormart.operators.frames import union_all
 from tutormart.operators.latest import latest_per_key
 from tutormart.operators.lookup import hot_keys, lookup
-from tutormart.sources.schemas import EVENT_TABLES
+from tutormart.sources.schemas import EVENT_TABLES, RAW_TABLES
 from tutormart.storage.scratch import materialize
+from tutormart.storage.warehouse import LOAD_DATE, with_load_date
 
 # Longer delays are reported together with this one.
 LONGEST_LAG_DAYS = 30
@@ -70,6 +72,36 @@ def arrival_lags(staged_messages: DataFrame, raw_reviews: DataFrame) -> DataFram
     )
 
 
+def unknown_member_counts(fact: DataFrame) -> DataFrame:
+    """Per day, the messages that point at each unknown member, and those with no user at all."""
+    return fact.groupBy("date_key").agg(
+        F.expr("count(*) AS messages"),
+        F.expr(f"count_if(conversation_sk = '{UNKNOWN_CONVERSATION_SK}') AS unknown_conversation"),
+        F.expr(f"count_if(user_sk = '{UNKNOWN_USER_SK}') AS unknown_user"),
+        F.expr(f"count_if(model_sk = '{UNKNOWN_MODEL_SK}') AS unknown_model"),
+        F.expr("count_if(user_sk IS NULL) AS missing_conversation"),
+    )
+
+
+def source_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each raw table received per day, to spot a stalled or flooding source."""
+    star = Star.open(spark, data_dir)
+    arrivals = union_all(
+        star[name].selectExpr(f"'{name}' AS source_name", "extracted_at") for name in RAW_TABLES
+    )
+    return (
+        with_load_date(arrivals)
+        .groupBy("source_name", LOAD_DATE)
+        .agg(F.expr("count(*) AS row_count"), F.expr("max(extracted_at) AS last_extracted_at"))
+    )
+
+
+def dq_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the fact falls back to an unknown member, which no reference check can show."""
+    fact = Star.open(spark, data_dir).fact("date_key", "conversation_sk", "user_sk", "model_sk")
+    return unknown_member_counts(fact)
+
+
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blank text and greatest lengths in every column of the event tables."""
     star = Star.open(spark, data_dir)

@@ -65,6 +65,19 @@ def quality_report(
     return _run(spark, data_dir, output_dir, suites.all_checks(as_of))
 
 
+def dq_failing_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The rows and values that failed the last run of the checks; without one, they run now."""
+    warehouse = Warehouse(spark, output_dir)
+    if not warehouse.table("tests", "check_failures").exists:
+        quality_report(spark, data_dir, warehouse.folder, as_of)
+    return warehouse.table("tests", "check_failures").read()
+
+
 def dq_source_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

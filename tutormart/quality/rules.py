@@ -9,7 +9,7 @@ from tutormart.domain import DEFAULT_AS_OF, UNKNOWN_CONVERSATION
 from tutormart.functions.predicates import recently_extracted
 from tutormart.marts.star import Star
 from tutormart.operators.frames import union_all
-from tutormart.operators.lookup import lookup
+from tutormart.operators.lookup import hot_keys, lookup
 
 # The column of each staging relation that falls back to the extraction time.
 BUSINESS_TIMES = {
@@ -52,10 +52,12 @@ def messages_before_conversation(
     messages = staged_messages.selectExpr(
         "id AS message_id", "conversation_sk", "created_at", "extracted_at"
     )
+    hot = hot_keys(messages, "conversation_sk") if hot_conversations is None else hot_conversations
+    suspects = lookup(messages, latest, "conversation_sk", "message_id", hot).where(
+        "created_at < last_opened_at"
+    )
     return (
-        lookup(messages, latest, "conversation_sk", "message_id", hot_conversations)
-        .where("created_at < last_opened_at")
-        .join(openings, "conversation_sk")
+        lookup(suspects, openings, "conversation_sk", "message_id", hot)
         .where("created_at < conversation_created_at")
         .select("message_id", "created_at", "extracted_at", "conversation_created_at")
     )

@@ -46,7 +46,8 @@ WITH declared (relation, unique_columns, other_filled_columns) AS (
     SELECT 'fct_messages', 'total_tokens', 'non_negative', count(*)
     FROM fct_messages WHERE total_tokens < 0
     UNION ALL
-    SELECT 'fct_messages', '*', 'equal_rowcount', abs(count(*) - (SELECT count(*) FROM stg_messages))
+    SELECT 'fct_messages', '*', 'equal_rowcount',
+        abs(count(*) - (SELECT count(*) FROM stg_messages))
     FROM fct_messages
     UNION ALL
     SELECT 'dim_users', '*', 'equal_rowcount', abs(count(*) - (SELECT count(*) FROM stg_users))

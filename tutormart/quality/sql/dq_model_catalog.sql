@@ -11,6 +11,8 @@ FROM (
                 IS DISTINCT FROM (earlier.provider, earlier.is_active, earlier.prompt_price_per_1k,
                     earlier.completion_price_per_1k), 'silent_change', NULL)
     ]) AS issue
-    FROM (SELECT *, lag(m) OVER (PARTITION BY id ORDER BY extracted_at) AS earlier FROM raw_models m)
+    FROM (
+        SELECT *, lag(m) OVER (PARTITION BY id ORDER BY extracted_at) AS earlier FROM raw_models m
+    )
 )
 WHERE issue IS NOT NULL

@@ -116,7 +116,8 @@ def business_rules(as_of: datetime) -> list[Check]:
     """Sums, time order and plausible values. Most look at the day before ``as_of`` only."""
     recent = recently_extracted(as_of)
     wrong_cost = outside_tolerance("total_cost", "prompt_cost + completion_cost", "0.00001")
-    wrong_tokens = outside_tolerance("total_tokens", "bigint(prompt_tokens) + completion_tokens", "1")
+    both_sides = "CAST(prompt_tokens AS BIGINT) + completion_tokens"
+    wrong_tokens = outside_tolerance("total_tokens", both_sides, "1")
     unknown_model_in_use = (
         f"id = '{domain.UNKNOWN_MODEL}' AND (is_active OR provider <> '{domain.UNKNOWN_PROVIDER}')"
     )

@@ -41,7 +41,7 @@ def read_records(records: DataFrame, stream: str) -> DataFrame:
     """
     fields = payload_fields(stream)
     as_text = f"struct<{', '.join(f'{column.name}: string' for column in fields)}>"
-    reason = f"CASE WHEN given IS NULL THEN '{NOT_AN_OBJECT}' WHEN id IS NULL THEN '{MISSING_ID}' END"
+    reason = f"if(given IS NULL, '{NOT_AN_OBJECT}', if(id IS NULL, '{MISSING_ID}', NULL))"
     return (
         with_json_object(records.where(F.col("stream_name") == stream), "given", as_text)
         .withColumns({column.name: _converted(column) for column in fields})

@@ -14,6 +14,11 @@ _RAW_TABLE = re.compile(r"\b(FROM|JOIN) (raw_\w+)")
 _UNTIL = re.compile(r"\buntil\((\w+), ('[^']+')\)")
 
 
+def has_spec(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and fitted models have none."""
+    return name in _statements()
+
+
 def spec_sql(name: str) -> str:
     """The named statement, preceded by all those it builds on."""
     definitions = ",\n".join(

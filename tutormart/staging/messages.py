@@ -61,7 +61,7 @@ def reject_messages(raw_messages: DataFrame) -> DataFrame:
 
 
 def stage_conversations(raw_conversations: DataFrame) -> DataFrame:
-    """Conversations with hashed keys for themselves and their owners. Repeats and revisions stay."""
+    """Conversations with hashed keys for them and their owners. Repeats and revisions stay."""
     keyed = raw_conversations.where("id IS NOT NULL").select(
         "id",
         surrogate_key("id").alias("conversation_sk"),

@@ -25,7 +25,8 @@ def stream_land_messages(
 
     records = RawTables(spark, input_dir).stream("sync_records", pace.files_per_batch)
     landed = warehouse.table("raw", "live_messages", LOAD_DATE)
-    return follow(read_records(records, "messages"), landed, land, pace).drop(LOAD_DATE)
+    stored = follow(read_records(records, "messages"), landed, land, pace, reread=True)
+    return stored.drop(LOAD_DATE)
 
 
 def stream_stage_messages(

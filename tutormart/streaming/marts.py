@@ -23,16 +23,13 @@ from tutormart.streaming.runner import CATCH_UP, Pace, follow
 
 
 def merge_messages(
-    table: Table, staged_messages: DataFrame, raw: RawTables, columns: Sequence[str]
+    table: Table, staged_messages: DataFrame, star: Star, columns: Sequence[str]
 ) -> Table:
     """A draft of a live fact in which each arriving revision has replaced any that it beats.
 
-    Beside ``columns`` the table keeps those that rank revisions. The lookups read the other raw
-    tables as they are now.
+    Beside ``columns`` the table keeps those that rank revisions. The star supplies the lookups.
     """
-    stored_columns = list(dict.fromkeys([*columns, *REVISION_ORDER]))
-    hot = hot_keys(staged_messages, "conversation_sk") if "user_sk" in columns else None
-    arriving = Star(raw).fact_of(staged_messages, stored_columns, hot)
+    arriving = star.fact_of(staged_messages, list(dict.fromkeys([*columns, *REVISION_ORDER])))
     return upsert_latest(table, arriving, "message_id", REVISION_ORDER)
 
 
@@ -41,11 +38,15 @@ def stream_fct_messages(
 ) -> DataFrame:
     """Load the message fact continuously, with no lookback limit."""
     raw = RawTables(spark, input_dir)
+
+    def merge(table: Table, staged_messages: DataFrame, _: int) -> Table:
+        star = Star(raw)
+        star.hot_conversations = hot_keys(staged_messages, "conversation_sk")
+        return merge_messages(table, staged_messages, star, FACT_COLUMNS)
+
     staged = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
     fact = Warehouse(spark, output_dir).table("live", "fct_messages", "date_key")
-    stored = follow(
-        staged, fact, lambda table, batch, _: merge_messages(table, batch, raw, FACT_COLUMNS), pace
-    )
+    stored = follow(staged, fact, merge, pace, reread=True)
     return costs_as_doubles(stored.selectExpr(*FACT_COLUMNS))
 
 
@@ -94,4 +95,5 @@ def stream_dim_users(
         .agg(F.max("subscription").alias("subscription"), F.max("review").alias("review"))
     )
     dimension = Warehouse(spark, output_dir).table("live", "dim_users")
-    return users.plan_end_as_text(follow(newest, dimension, refresh, pace, output_mode="update"))
+    stored = follow(newest, dimension, refresh, pace, output_mode="update", reread=True)
+    return users.plan_end_as_text(stored)

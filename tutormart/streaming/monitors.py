@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import hour_start, time_slice
+from tutormart.marts.star import Star
 from tutormart.operators.merge import append_distinct, partitions_of, upsert
 from tutormart.quality.load_gate import FAULT_LIMITS, message_faults
 from tutormart.quality.status import status_of
@@ -53,15 +54,14 @@ def match_reviews(messages: DataFrame, reviews: DataFrame) -> DataFrame:
     """Pair messages with the reviews of their id given within ``REVIEW_WINDOW`` of sending.
 
     Time is part of the join key, cut into slices as long as the window: a review can only belong to
-    a message in its own slice or the one before.
+    a message in its own slice or the one before. Redeliveries are dropped before they can multiply.
     """
     review_slice = time_slice("reviewed_at", REVIEW_WINDOW)
+    reachable = F.explode(F.array(review_slice, review_slice - 1))
     return (
-        messages.withColumn("slice", time_slice("sent_at", REVIEW_WINDOW))
-        .join(
-            reviews.withColumn("slice", F.explode(F.array(review_slice, review_slice - 1))),
-            ["message_id", "slice"],
-        )
+        messages.distinct()
+        .withColumn("slice", time_slice("sent_at", REVIEW_WINDOW))
+        .join(reviews.distinct().withColumn("slice", reachable), ["message_id", "slice"])
         .where(F.col("reviewed_at").between(F.col("sent_at"), F.col("sent_at") + REVIEW_WINDOW))
         .drop("slice")
     )
@@ -75,7 +75,8 @@ def stream_hourly_cost(
 
     def refresh(totals: Table, staged: DataFrame, _: int) -> Table:
         billed = warehouse.table("live", "billed_messages", "date_key")
-        return refresh_totals(totals, merge_messages(billed, staged, raw, _BILLED_COLUMNS).publish())
+        billed = merge_messages(billed, staged, Star(raw), _BILLED_COLUMNS).publish()
+        return refresh_totals(totals, billed)
 
     arriving = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
     stored = follow(arriving, warehouse.table("live", "hourly_cost"), refresh, pace)
@@ -102,10 +103,13 @@ def stream_review_matches(
         seen = warehouse.table("live", "messages_and_reviews", "day")
         found = pairs(arrived, arrived)
         if seen.exists:
-            earlier = seen.read(day + step for day in partitions_of(seen, arrived) for step in reach)
+            days = partitions_of(seen, arrived)
+            earlier = seen.read(day + step for day in days for step in reach)
             found = found.union(pairs(arrived, earlier)).union(pairs(earlier, arrived))
         draft, _ = concurrently(
-            spark, lambda: append_distinct(matches, found), lambda: append_once(seen, arrived, number)
+            spark,
+            lambda: append_distinct(matches, found),
+            lambda: append_once(seen, arrived, number),
         )
         return draft
 
@@ -113,12 +117,14 @@ def stream_review_matches(
         "CAST(created_at AS DATE) AS day",
         "struct(id AS message_id, model_id, created_at AS sent_at) AS message",
     )
-    given = valid_message_reviews(raw.stream("raw_message_reviews", pace.files_per_batch)).selectExpr(
+    raw_reviews = raw.stream("raw_message_reviews", pace.files_per_batch)
+    given = valid_message_reviews(raw_reviews).selectExpr(
         "CAST(reviewed_at AS DATE) AS day",
         "struct(message_id, id AS review_id, rating, category, reviewed_at) AS review",
     )
     arriving = sent.unionByName(given, allowMissingColumns=True)
-    return follow(arriving, warehouse.table("live", "review_matches", "day"), match, pace).drop("day")
+    table = warehouse.table("live", "review_matches", "day")
+    return follow(arriving, table, match, pace, reread=True).drop("day")
 
 
 def stream_quality_monitor(

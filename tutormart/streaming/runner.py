@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tutormart.operators.frames import literal_rows
+from tutormart.storage.scratch import Scratch
 from tutormart.storage.table import Table
 
 # Takes the table, a micro-batch and its number, and returns a draft of the table.
@@ -24,23 +25,26 @@ CATCH_UP = Pace()
 
 
 def follow(
-    stream: DataFrame, table: Table, handle: BatchHandler, pace: Pace, output_mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    handle: BatchHandler,
+    pace: Pace,
+    output_mode: str = "append",
+    reread: bool = False,
 ) -> DataFrame:
     """Publish what ``handle`` makes of each micro-batch, and return the table's rows at the end.
 
     Progress is saved inside the table's folder. After a stop Spark delivers the unfinished batch
-    again, so a handler must give the same table when it sees a batch twice.
+    again, so a handler must give the same table when it sees a batch twice. ``reread`` computes
+    each batch once for a handler that scans it several times.
     """
 
     def current() -> Table:
         return Table.open(table.spark, table.path, table.partition_by)
 
     def publish(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            handle(current(), batch, number).publish()
-        finally:
-            batch.unpersist()
+        with Scratch(table.spark) as scratch:
+            handle(current(), scratch.keep(batch) if reread else batch, number).publish()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -5,7 +5,8 @@ SELECT *,
 FROM (
     SELECT time_bucket(INTERVAL 6 HOUR, extracted_at) - to_hours(6 * back) AS window_start,
         count(*) AS raw_rows, count(*) - count(id) AS null_ids,
-        count(*) FILTER (bad_tokens) AS bad_tokens, count(*) FILTER (time_fallback) AS time_fallbacks
+        count(*) FILTER (bad_tokens) AS bad_tokens,
+        count(*) FILTER (time_fallback) AS time_fallbacks
     FROM message_faults, range(4) AS windows (back)
     GROUP BY window_start
 )
