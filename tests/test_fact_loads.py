@@ -6,11 +6,13 @@ from decimal import Decimal
 from tests.comparing import assert_same, rows_of, stated
 from tests.samples import TICK, deliver, march, message, row
 from tests.stopping import stopped_before_publishing
+from tutormart.functions.keys import key_of
 from tutormart.marts.star import Star
 from tutormart.plans.fact_audit import fct_incremental_drift, fct_lookback_batch
 from tutormart.plans.fact_load import fct_backfill_runs, fct_messages_incremental, load_fact
 from tutormart.plans.fact_repair import (
     fct_late_message_merge,
+    fct_late_owner_merge,
     fct_late_review_merge,
     fct_restate_prices,
 )
@@ -117,6 +119,15 @@ def test_the_weekly_catch_ups_remove_the_drift(spark, inbox, sound_dir, warehous
         assert job(*arguments).isEmpty()
 
 
+def test_a_late_conversation_gives_stored_messages_their_user(spark, inbox, sound_dir, warehouse):
+    deliver(inbox, {"raw_messages": [message("m3", conversation_id="c2", created_at=march(3))]})
+    arguments = (spark, sound_dir, warehouse.folder)
+    fct_messages(*arguments)
+    deliver(inbox, {"raw_conversations": [row("raw_conversations", "c2", user_id=7)]})
+    assert rows_of(fct_late_owner_merge(*arguments)) == [("m3", 20260303, None, key_of("7"))]
+    assert fct_incremental_drift(*arguments).isEmpty()
+
+
 def test_restating_changes_only_the_costs_of_a_faulty_version(spark, inbox, sound_dir, warehouse):
     deliver(inbox, {"raw_models": [price_change("30", 4), price_change("0.03", 6)]})
     before = fct_messages(spark, sound_dir, warehouse.folder)

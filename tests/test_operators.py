@@ -79,8 +79,8 @@ def test_running_values_equal_plain_windows(spark, burst):
 def test_neighbours_equal_plain_windows(spark):
     rng = random.Random(1)
     rows = [
-        (rng.choice("aaaaabc"), march(1) + timedelta(minutes=m), m, rng.choice([None, m]))
-        for m in rng.sample(range(3000), 250)
+        (rng.choice("aaaaabc"), march(1) + timedelta(seconds=n / 6), n, rng.choice([None, n]))
+        for n in rng.sample(range(3000), 250)
     ]
     df, timeline = literal_rows(spark, rows, TIMELINE), Timeline(["key"], "time")
     for method, plain in [(timeline.with_previous, "lag"), (timeline.with_next, "lead")]:

@@ -46,7 +46,7 @@ def test_a_draft_is_invisible_until_published(table, rows):
     assert rows_of(reopened(table).read([None])) == [("z", None, 0)]
     assert reopened(table).notes == {"cursor": 5}
     assert rows_of(earlier_reader) == STORED
-    assert reopened(table).unused_folders() == [f"{table.path}/data/{f}" for f in table.folders]
+    assert reopened(table).unused_paths() == table.paths()
 
 
 def test_the_slower_of_two_writers_fails(table):
@@ -77,6 +77,14 @@ def test_published_tables_can_be_queried_in_sql(spark, warehouse, table):
     assert spark.sql("SELECT sum(value) FROM sample WHERE day = 2").first()[0] == 50
 
 
+def test_the_folders_in_use_are_plain_parquet(spark, warehouse, rows):
+    warehouse.table("exports", "sample").overwrite(rows(("old", 0, 0))).publish()
+    warehouse.table("exports", "sample").overwrite(rows(*STORED)).publish()
+    folders = dict(warehouse.data_folders().select("in_use", "folder").collect())
+    assert rows_of(spark.read.parquet(folders[True])) == STORED
+    assert rows_of(spark.read.parquet(folders[False])) == [("old", 0, 0)]
+
+
 def test_upsert_moves_rows_and_rewrites_only_their_partitions(table, rows):
     batch = rows(("a", 2, 11), ("e", 3, 50))
     merge = upsert(table, batch, "id")

@@ -46,6 +46,7 @@ from tutormart.plans.fact_audit import fct_incremental_drift, fct_lookback_batch
 from tutormart.plans.fact_load import fct_backfill_runs, fct_messages_incremental, fct_schema_sync
 from tutormart.plans.fact_repair import (
     fct_late_message_merge,
+    fct_late_owner_merge,
     fct_late_review_merge,
     fct_orphans_to_unknown,
     fct_restate_prices,
@@ -89,7 +90,11 @@ from tutormart.staging.models import stg_models
 from tutormart.staging.reconciliation import staging_reconciliation
 from tutormart.staging.reviews import stg_app_reviews, stg_message_reviews
 from tutormart.staging.users import stg_plans, stg_users, users_without_pii
-from tutormart.streaming.intake import stream_land_messages, stream_stage_messages
+from tutormart.streaming.intake import (
+    stream_land_message_reviews,
+    stream_land_messages,
+    stream_stage_messages,
+)
 from tutormart.streaming.marts import stream_dim_users, stream_fct_messages, stream_models_snapshot
 from tutormart.streaming.monitors import (
     stream_hourly_cost,
@@ -110,6 +115,7 @@ JOBS = {
         fct_schema_sync,
         fct_late_review_merge,
         fct_late_message_merge,
+        fct_late_owner_merge,
         fct_restate_prices,
         fct_orphans_to_unknown,
         models_snapshot,
@@ -186,6 +192,7 @@ JOBS = {
         daily_token_forecast,
         user_segments,
         stream_land_messages,
+        stream_land_message_reviews,
         stream_stage_messages,
         stream_fct_messages,
         stream_models_snapshot,

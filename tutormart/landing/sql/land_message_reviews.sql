@@ -1,10 +1,4 @@
 SELECT DISTINCT ON (id) *
-FROM (
-    SELECT * FROM raw_message_reviews
-    UNION ALL
-    SELECT try_cast(object ->> 'id' AS BIGINT), object ->> 'message_id', object ->> 'rating',
-        object ->> 'category', created_at, extracted_at
-    FROM feed_objects WHERE stream_name = 'message_reviews'
-)
+FROM (SELECT * FROM delivered_reviews UNION ALL BY NAME SELECT * FROM raw_message_reviews)
 WHERE id IS NOT NULL
 ORDER BY extracted_at DESC, COLUMNS(*) DESC NULLS LAST

@@ -21,6 +21,7 @@ SEEDS = (1, 2, 3, 4)
 
 _FEATURES = ("ln(messages)", "ln(mean_tokens)", "upload_share")
 _USERS_PER_TASK = 250_000
+_MIN_TASKS = 4
 
 
 def usage_profiles(fact: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame
     ]
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     # The random starts depend on the order of the rows, so that order is made repeatable.
-    tasks = math.ceil(users / _USERS_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(users / _USERS_PER_TASK))
     ordered = points.repartition(tasks, "user_sk").sortWithinPartitions("user_sk").persist()
     try:
         starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in SEEDS]

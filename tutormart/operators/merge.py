@@ -62,7 +62,7 @@ def upsert(table: Table, batch: DataFrame, key: str) -> Merge:
         rows, matches = concurrently(
             table.spark, lambda: require_unique_key(batch, key), lambda: _matches(table, batch, key)
         )
-        staying = table.read(matches).join(batch.select(key), key, "left_anti")
+        staying = _by_batch_keys(table.read(matches), batch, key, "left_anti")
         merged = batch.unionByName(align_schema(staying, batch.schema))
         replaced = sum(matches.values())
         return Merge(table.append(merged, replacing=matches), rows - replaced, replaced)
@@ -79,11 +79,10 @@ def upsert_latest(table: Table, batch: DataFrame, key: str, order_by: Sequence[s
     with Scratch(table.spark) as scratch:
         batch = scratch.keep(batch)
         matches = _matches(table, batch, key)
-        stored, keys = align_schema(table.read(matches), batch.schema), batch.select(key)
-        contested = batch.unionByName(stored.join(keys, key, "left_semi"))
-        merged = latest_per_key(contested, [key], order_by).unionByName(
-            stored.join(keys, key, "left_anti")
-        )
+        stored = align_schema(table.read(matches), batch.schema)
+        contested = batch.unionByName(_by_batch_keys(stored, batch, key, "left_semi"))
+        staying = _by_batch_keys(stored, batch, key, "left_anti")
+        merged = latest_per_key(contested, [key], order_by).unionByName(staying)
         return table.append(merged, replacing=matches)
 
 
@@ -118,4 +117,9 @@ def update_columns(table: Table, changes: DataFrame, key: str) -> Table:
 
 
 def _matches(table: Table, batch: DataFrame, key: str) -> dict[Any, int]:
-    return partitions_of(table, table.read().join(batch.select(key), key, "left_semi"))
+    return partitions_of(table, _by_batch_keys(table.read(), batch, key, "left_semi"))
+
+
+def _by_batch_keys(stored: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+    """A null-safe semi or anti join. Spark adds no null filter to it, so both share one shuffle."""
+    return stored.join(batch.selectExpr(f"{key} AS _key"), F.expr(f"{key} <=> _key"), how)

@@ -18,6 +18,13 @@ from tutormart.storage.scratch import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# Long slices leave few summaries to carry across.
+_SUMMARY_SLICE = timedelta(hours=1)
+
+# With one row per microsecond at most, this bounds a slice at ten million rows, and the first and
+# last rows of a key's slices at six million a year.
+_NEIGHBOUR_SLICE = timedelta(seconds=10)
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -31,7 +38,6 @@ class Timeline:
     keys: Sequence[str]
     time: str
     tie_break: Sequence[str] = ()
-    slice_length: timedelta = timedelta(hours=1)
 
     def with_previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
         """The value in the row before, like ``lag``. A key has one row per time at most."""
@@ -62,7 +68,7 @@ class Timeline:
         Slices of time cost nothing. Only if a burst makes one of them hot are the rows cut into
         ranges of equal size instead, which splits even rows of the same instant.
         """
-        by_time = self._sliced_by_time(df)
+        by_time = df.withColumn("_slice", time_slice(self.time, _SUMMARY_SLICE))
         pieces = by_time.selectExpr(f"xxhash64({', '.join(self.keys)}, _slice) AS piece")
         if not hot_keys(pieces, "piece"):
             return by_time
@@ -77,15 +83,12 @@ class Timeline:
     def _window(self, part: str) -> str:
         return f"PARTITION BY {', '.join(self.keys)}, {part} ORDER BY {self._order}"
 
-    def _sliced_by_time(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_slice", time_slice(self.time, self.slice_length))
-
     def _with_neighbour(self, df: DataFrame, name: str, value: str, offset: str) -> DataFrame:
         """Inner rows find their neighbour in the slice; first and last rows among each other."""
         within = f"OVER ({self._window('_slice')})"
         across = f"OVER ({self._window('_inner_slice')})"
         return (
-            self._sliced_by_time(df)
+            df.withColumn("_slice", time_slice(self.time, _NEIGHBOUR_SLICE))
             .selectExpr(
                 "*",
                 f"{offset}(struct({value} AS value)) {within} AS _neighbour",
@@ -113,6 +116,7 @@ class Timeline:
             )
         )
         inside = f"{running.format(value)} OVER ({self._window('_slice')} {_EARLIER_ROWS})"
+        # The window needs this shuffle and sort anyway, so a broadcast would save nothing.
         return sliced.join(carried.hint("merge"), [*self.keys, "_slice"], "left").selectExpr(
             *df.columns, f"{combine.format(inside, '_carried')} AS {name}"
         )

@@ -184,11 +184,12 @@ def gated_build(
             lambda: _row_counts(star, built),
             lambda: store_results(warehouse, union_all(failures), ran, SUITES),
         )
-    return literal_rows(
+    outcome = literal_rows(
         spark,
         [(name, status[name], _blocker(name, status), rows.get(name)) for name in status],
         "relation string, status string, blocked_by string, row_count bigint",
     )
+    return warehouse.table("tests", "gated_build").overwrite(outcome).publish().read()
 
 
 def _inspect_sources(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> Star:

@@ -25,6 +25,7 @@ from tutormart.plans.fact_audit import merge_actions
 from tutormart.plans.fact_load import stored_or_built
 from tutormart.sources.raw import RawTables
 from tutormart.storage.scratch import Scratch, materialize
+from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
 
 CATCH_UP_PERIOD = timedelta(weeks=1)
@@ -46,6 +47,16 @@ def review_changes(fact: DataFrame, staged_reviews: DataFrame) -> DataFrame:
     )
 
 
+def owner_changes(fact: DataFrame, staged_conversations: DataFrame) -> DataFrame:
+    """The messages of the given conversations whose user in the fact is not the present owner."""
+    old = fact.selectExpr("message_id", "date_key", "conversation_sk", "user_sk AS old_user_sk")
+    return (
+        with_owners(old, conversation_owners(staged_conversations), hot=None)
+        .where("user_sk IS NOT NULL AND user_sk IS DISTINCT FROM old_user_sk")
+        .selectExpr("message_id", "date_key", "old_user_sk", "user_sk AS new_user_sk")
+    )
+
+
 def price_corrections(dim_models: DataFrame) -> DataFrame:
     """The versions with an implausible price, given the prices of the next plausible version."""
     prices = F.struct("prompt_price_per_1k", "completion_price_per_1k")
@@ -121,8 +132,7 @@ def fct_late_review_merge(
     Without a stored fact, one is first built as of the week before ``as_of``.
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    table = Warehouse(spark, output_dir).fact_table()
-    fact = stored_or_built(table, Star(raw.until(as_of - CATCH_UP_PERIOD)))
+    fact = _fact_to_catch_up(raw, output_dir, as_of)
     changes = materialize(review_changes(fact.read(), Star(raw).stg_message_reviews))
     verdicts = changes.selectExpr(
         "message_id",
@@ -146,10 +156,9 @@ def fct_late_message_merge(
     inserts and updates. Without a stored fact, one is first built as of the week before ``as_of``.
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    last_week = as_of - CATCH_UP_PERIOD
-    fact = stored_or_built(Warehouse(spark, output_dir).fact_table(), Star(raw.until(last_week)))
+    fact = _fact_to_catch_up(raw, output_dir, as_of)
     star = Star(raw)
-    is_recent = F.col("extracted_at") > timestamp_literal(last_week)
+    is_recent = F.col("extracted_at") > timestamp_literal(as_of - CATCH_UP_PERIOD)
     star.hot_conversations = find_hot_conversations(star["raw_messages"].where(is_recent))
     with Scratch(spark) as scratch:
         arrived = scratch.keep(star.fact_of(star.stg_messages.where(is_recent), FACT_COLUMNS))
@@ -159,6 +168,24 @@ def fct_late_message_merge(
     return changes
 
 
+def fct_late_owner_merge(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The weekly catch-up on conversations that came late or changed hands, with its changes.
+
+    Without a stored fact, one is first built as of the week before ``as_of``.
+    """
+    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
+    fact = _fact_to_catch_up(raw, output_dir, as_of)
+    changes = materialize(owner_changes(fact.read(), Star(raw).stg_conversations))
+    owners = changes.selectExpr("message_id", "date_key", "new_user_sk AS user_sk")
+    update_columns(fact, owners, "message_id").publish()
+    return changes
+
+
 def fct_restate_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -178,3 +205,8 @@ def fct_orphans_to_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     messages = star.fact("message_id", "conversation_sk")
     return adopt_orphans(messages, star.stg_conversations, star.stg_users, star.hot_conversations)
+
+
+def _fact_to_catch_up(raw: RawTables, output_dir: str | None, as_of: datetime) -> Table:
+    last_week = Star(raw.until(as_of - CATCH_UP_PERIOD))
+    return stored_or_built(Warehouse(raw.spark, output_dir).fact_table(), last_week)

@@ -10,7 +10,6 @@ from tutormart.quality.checks import AcceptedValues, Relationship
 from tutormart.quality.evaluation import failing_values
 from tutormart.quality.report import checked_relations
 from tutormart.quality.suites import KEY_LIMITS, mart_checks, staging_checks
-from tutormart.sources.schemas import CONTENT_COLUMNS
 
 RAW_VALUE_LISTS = (
     AcceptedValues("raw_plans", "id", domain.PLAN_IDS),
@@ -25,22 +24,29 @@ RAW_VALUE_LISTS = (
 def repeated_keys(raw_table: DataFrame) -> DataFrame:
     """Each ``id`` with several rows: its copies, their different variants and when they came.
 
-    Message text is compared by its SHA-256 digest, which keeps it out of the shuffle.
+    The text columns of a row are compared by one SHA-256 digest, which keeps them out of the
+    shuffle. Each text is preceded by its length, so different rows never spell the same.
     """
-    values = ", ".join(
-        f"unhex(sha2({column}, 256))" if column in CONTENT_COLUMNS else column
-        for column in raw_table.columns
-        if column not in ("id", "extracted_at")
-    )
+    compared = {name: kind for name, kind in raw_table.dtypes if name not in ("id", "extracted_at")}
+    values = [name for name, kind in compared.items() if kind != "string"]
+    texts = [f"string(coalesce(octet_length({c}), -1)), {c}" for c in compared if c not in values]
+    if texts:
+        values.append(F.expr(f"unhex(sha2(concat_ws(':', {', '.join(texts)}), 256))"))
     return (
         raw_table.where("id IS NOT NULL")
-        .groupBy("id")
+        .groupBy("id", *values)
         .agg(
             F.expr("count(*) AS copies"),
-            F.expr(f"count(DISTINCT struct({values})) AS variants"),
             F.expr("min(extracted_at) AS first_extracted_at"),
             F.expr("max(extracted_at) AS last_extracted_at"),
         )
+        .groupBy("id")
+        .agg(
+            F.expr("sum(copies) AS copies"),
+            F.expr("count(*) AS variants"),
+            F.expr("min(first_extracted_at) AS first_extracted_at"),
+            F.expr("max(last_extracted_at) AS last_extracted_at"),
+        )
         .where("copies > 1")
     )
 

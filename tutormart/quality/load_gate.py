@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutormart.operators.frames import literal_rows
+from tutormart.operators.merge import upsert
 from tutormart.quality.rules import impossible_tokens
 from tutormart.quality.status import ERROR, status_of
 from tutormart.quality.suites import KEY_LIMITS, TIME_FALLBACK_LIMITS, TOKEN_LIMITS
 from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.staging.messages import is_valid_message, stage_messages
+from tutormart.storage.scratch import materialize
 from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
 
 # The limits of the faults that show in a single raw message.
@@ -76,10 +77,10 @@ def daily_load_gate(
         raw_messages = raw_messages.where(
             load_date.between(min(days), max(days)) & load_date.isin(list(days))
         )
-    audit = audit_loads(raw_messages)
-    verdicts = audit.collect()
-    audited = days or [day.load_date for day in verdicts]
-    is_held = load_date.isin([day.load_date for day in verdicts if day.status == ERROR])
+    audit = materialize(audit_loads(raw_messages))
+    status_by_day = dict(audit.select(LOAD_DATE, "status").collect())
+    audited = days or list(status_by_day)
+    is_held = load_date.isin([day for day, status in status_by_day.items() if status == ERROR])
 
     warehouse = Warehouse(spark, output_dir)
     published = warehouse.table("staging", "gated_messages", LOAD_DATE)
@@ -88,8 +89,9 @@ def daily_load_gate(
     held_rows = with_load_date(raw_messages.where(is_held))
     for draft in concurrently(
         spark,
-        lambda: published.append(sound_rows, replacing=audited),
         lambda: held.append(held_rows, replacing=audited),
+        lambda: published.append(sound_rows, replacing=audited),
+        lambda: upsert(warehouse.table("tests", "daily_load_gate"), audit, LOAD_DATE).draft,
     ):
         draft.publish()
-    return literal_rows(spark, verdicts, audit.schema)
+    return audit

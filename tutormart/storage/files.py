@@ -9,8 +9,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(configuration)
 

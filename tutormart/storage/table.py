@@ -84,12 +84,16 @@ class Table:
         """The partition values that hold rows, as text."""
         return {_partition_of(folder) for folder in self.folders}
 
+    def paths(self, partitions: Iterable[Any] | None = None) -> list[str]:
+        """The Parquet folders of all partitions, or of the given ones."""
+        wanted = self.partitions if partitions is None else _as_text(partitions)
+        return [f"{self.path}/data/{f}" for f in self.folders if _partition_of(f) in wanted]
+
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, without listing any other folder."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        wanted = self.partitions if partitions is None else _as_text(partitions)
-        paths = [f"{self.path}/data/{f}" for f in self.folders if _partition_of(f) in wanted]
+        paths = self.paths(partitions)
         if not paths:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
@@ -143,7 +147,7 @@ class Table:
         earlier = Table.open(self.spark, self.path, version=version)
         return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
 
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Data that this version does not read, which a retention policy may expire."""
         files = Files(self.spark, self.path)
         stored = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutormart.operators.frames import literal_rows
 from tutormart.storage.files import Files
 from tutormart.storage.scratch import new_folder
 from tutormart.storage.table import Table
@@ -46,3 +47,15 @@ class Warehouse:
         """Make the tables of a layer available to ``spark.sql`` under their names."""
         for name, table in self.tables(layer).items():
             table.read().createOrReplaceTempView(name)
+
+    def data_folders(self) -> DataFrame:
+        """Every data folder of every published table, and whether its newest version reads it."""
+        folders = [
+            (layer, name, folder, in_use)
+            for layer in LAYERS
+            for name, table in self.tables(layer).items()
+            for in_use, paths in ((True, table.paths()), (False, table.unused_paths()))
+            for folder in paths
+        ]
+        schema = "layer string, table_name string, folder string, in_use boolean"
+        return literal_rows(self.spark, folders, schema)

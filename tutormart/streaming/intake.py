@@ -13,20 +13,31 @@ from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
 from tutormart.streaming.runner import CATCH_UP, Pace, append_once, follow
 
 
+def follow_feed(raw: RawTables, warehouse: Warehouse, stream: str, pace: Pace) -> DataFrame:
+    """Land one stream of the feed in a table that starts empty, and return its rows at the end."""
+
+    def land(table: Table, read: DataFrame, _: int) -> Table:
+        quarantine = warehouse.table("quarantine", f"live_unreadable_{stream}")
+        return land_records(table, quarantine, read, stream)
+
+    arriving = read_records(raw.stream("sync_records", pace.files_per_batch), stream)
+    landed = warehouse.table("raw", f"live_{stream}", LOAD_DATE)
+    return follow(arriving, landed, land, pace, reread=True).drop(LOAD_DATE)
+
+
 def stream_land_messages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land the message feed continuously: the newest delivery of each id, the unreadable aside."""
-    warehouse = Warehouse(spark, output_dir)
+    return follow_feed(RawTables(spark, input_dir), Warehouse(spark, output_dir), "messages", pace)
 
-    def land(table: Table, read: DataFrame, _: int) -> Table:
-        quarantine = warehouse.table("quarantine", "live_unreadable_messages")
-        return land_records(table, quarantine, read, "messages")
 
-    records = RawTables(spark, input_dir).stream("sync_records", pace.files_per_batch)
-    landed = warehouse.table("raw", "live_messages", LOAD_DATE)
-    stored = follow(read_records(records, "messages"), landed, land, pace, reread=True)
-    return stored.drop(LOAD_DATE)
+def stream_land_message_reviews(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Land the review feed continuously: the newest delivery of each id, the unreadable aside."""
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
+    return follow_feed(raw, warehouse, "message_reviews", pace)
 
 
 def stream_stage_messages(
