@@ -4,7 +4,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 from tests.comparing import assert_same, rows_of, stated
-from tests.samples import TICK, deliver, march, message, row
+from tests.samples import TICK, deliver, march, message, row, sound_tables
 from tests.stopping import stopped_before_publishing
 from tutormart.functions.keys import key_of
 from tutormart.marts.star import Star
@@ -16,7 +16,7 @@ from tutormart.plans.fact_repair import (
     fct_late_review_merge,
     fct_restate_prices,
 )
-from tutormart.plans.publish import fct_messages
+from tutormart.plans.publish import fct_messages, models_snapshot
 from tutormart.sources.raw import RawTables
 
 CUTOFF = march(12, 12)
@@ -39,6 +39,27 @@ def test_a_message_is_priced_by_the_version_in_force(spark, inbox, sound_dir):
     ]
 
 
+def test_stored_prices_outlive_their_extracts(spark, tmp_path, sound_dir, warehouse):
+    models_snapshot(spark, sound_dir, warehouse.folder)
+    newest_only = sound_tables() | {"raw_models": [price_change("0.03", 10)]}
+    fact = fct_messages(spark, deliver(tmp_path / "later", newest_only), warehouse.folder)
+    assert rows_of(fact.select("message_id", "total_cost")) == [("m1", 0.004), ("m2", 0.002)]
+
+
+def test_daily_loads_miss_only_what_arrives_behind_the_lookback(spark, inbox, sound_dir):
+    messages, reviews = [], []
+    for hours in range(0, 24 * 6, 5):
+        sent, delay = march(7) + timedelta(hours=hours), timedelta(hours=hours * 7 % 60)
+        messages.append(message(f"t{hours}", created_at=sent, extracted_at=sent + delay / 2))
+        messages.append(messages[-1] | {"prompt_tokens": 7, "extracted_at": sent + delay})
+        arrival = {"created_at": sent, "extracted_at": sent + delay}
+        reviews.append(row("raw_message_reviews", hours, message_id=f"t{hours}", **arrival))
+    deliver(inbox, {"raw_messages": messages, "raw_message_reviews": reviews})
+    deliver(inbox, {"raw_conversations": [row("raw_conversations", "c1", extracted_at=march(2))]})
+    drift = fct_incremental_drift(spark, sound_dir)
+    assert rows_of(drift.select("message_id", "drift")) == [("m2", "missing")]
+
+
 def test_a_stopped_rebuild_leaves_the_earlier_fact(spark, inbox, sound_dir, warehouse):
     fct_messages(spark, sound_dir, warehouse.folder)
     deliver(inbox, {"raw_messages": [message("m3")]})

@@ -15,8 +15,10 @@ from tutormart.sources.feed import (
 from tutormart.sources.raw import RawTables
 from tutormart.storage.scratch import materialize
 
-# Matches a JSON string: as group 1 if it is a key, else only its quotes as groups 2 and 3.
-_KEY_OR_TEXT = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+# Matches the tokens of a JSON text that vary. Its groups keep a key whole, the quotes of any other
+# string, and the first of a run of digits.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_VARYING_TOKEN = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|([0-9])[0-9]++'
 
 
 def sync_report(records: DataFrame, stream: str, raw_table: DataFrame) -> DataFrame:
@@ -57,20 +59,20 @@ def sync_report(records: DataFrame, stream: str, raw_table: DataFrame) -> DataFr
 
 
 def field_census(records: DataFrame) -> DataFrame:
-    """Per stream, top-level key and JSON type: the records that have it, and in which syncs."""
-    # Parsed as text, the string "1" would look like the number 1. Emptying all strings beforehand
-    # keeps them apart, and unlike the variant type it copes with a key that is given twice.
-    outline = F.from_json(F.regexp_replace("payload", _KEY_OR_TEXT, "$1$2$3"), "map<string,string>")
+    """Per stream, top-level key and JSON type: the records that have it, and in which syncs.
+
+    Each payload is first reduced to an outline without its strings and digits. Records are counted
+    per outline, so only the few different outlines are taken apart. Emptied strings also cannot be
+    mistaken for the numbers or objects that they spell.
+    """
+    outline = F.regexp_replace("payload", _VARYING_TOKEN, "$1$2$3$4")
     json_type = """
-        CASE WHEN outline[key] IS NULL THEN 'null'
-             WHEN outline[key] = '' THEN 'string'
-             WHEN outline[key] IN ('true', 'false') THEN 'boolean'
-             WHEN startswith(outline[key], '{') THEN 'object'
-             WHEN startswith(outline[key], '[') THEN 'array'
-             ELSE 'number' END"""
-    shape = f"""transform(
-        array_distinct(map_keys(outline)),
-        key -> struct(key AS field_name, {json_type} AS json_type))"""
+        CASE WHEN value IS NULL THEN 'null'
+             WHEN value = '' THEN 'string'
+             WHEN value IN ('true', 'false') THEN 'boolean'
+             WHEN startswith(value, '{') THEN 'object'
+             WHEN startswith(value, '[') THEN 'array'
+             ELSE 'number' END AS json_type"""
     declared = " OR ".join(
         f"(stream_name = '{stream}'"
         f" AND field_name IN {tuple(column.name for column in payload_fields(stream))})"
@@ -78,17 +80,21 @@ def field_census(records: DataFrame) -> DataFrame:
     )
     return (
         with_json_object(records, "object", "struct<id: string>")
-        .withColumn("outline", F.when(F.isnotnull("object"), outline))
-        .selectExpr("stream_name", "sync_id", "record_id", f"{shape} AS shape")
-        .distinct()
-        .selectExpr("stream_name", "sync_id", "inline_outer(shape)")
-        .where("field_name IS NOT NULL")
-        .groupBy("stream_name", "field_name", "json_type")
+        .groupBy("stream_name", F.when(F.isnotnull("object"), outline).alias("outline"))
         .agg(
-            F.expr("count(*) AS records"),
+            F.expr("count(DISTINCT record_id) AS records"),
             F.expr("min(sync_id) AS first_sync"),
             F.expr("max(sync_id) AS last_sync"),
         )
+        .withColumn("fields", F.from_json("outline", "map<string, string>"))
+        .withColumn("field_name", F.expr("explode(array_distinct(map_keys(fields)))"))
+        .withColumn("value", F.expr("fields[field_name]"))
+        .groupBy("stream_name", "field_name", F.expr(json_type))
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("min(first_sync) AS first_sync"),
+            F.expr("max(last_sync) AS last_sync"),
+        )
         .withColumn("declared", F.expr(declared))
     )
 

@@ -1,13 +1,17 @@
 """The price history of the model catalog, kept from its daily full extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutormart.domain import UNKNOWN_MODEL, UNKNOWN_SINCE
+from tutormart.functions.times import timestamp_literal
 from tutormart.operators.frames import add_unknown_member
 from tutormart.operators.history import advance_history, history_events, history_from_changelog
 from tutormart.sources.raw import RawTables
 from tutormart.staging.models import UNKNOWN_MODEL_ROW, clean_models
+from tutormart.storage.table import Table
 
 _IS_REAL_MODEL = f"id <> '{UNKNOWN_MODEL}'"
 
@@ -22,6 +26,25 @@ def model_history(raw_models: DataFrame, history: DataFrame | None = None) -> Da
     return add_unknown_member(versions, UNKNOWN_MODEL_ROW | always)
 
 
+def continued_history(snapshot: Table, raw_models: DataFrame) -> DataFrame:
+    """The stored history, if there is one, after the extracts that it has not seen yet."""
+    stored = snapshot.read() if snapshot.exists else None
+    return model_history(_unseen(snapshot, raw_models), stored)
+
+
+def advance_snapshot(snapshot: Table, raw_models: DataFrame) -> Table:
+    """A draft of the stored history after the extracts that it has not seen yet.
+
+    The time of the last applied extract is stored with the rows, so earlier extracts are not
+    needed and applying one again changes nothing.
+    """
+    (newest,) = _unseen(snapshot, raw_models).selectExpr("max(extracted_at)").first()
+    if newest is None and snapshot.exists:
+        return snapshot
+    draft = snapshot.overwrite(continued_history(snapshot, raw_models))
+    return draft.with_notes(last_extract=newest and newest.isoformat())
+
+
 def model_changes(raw_models: DataFrame) -> DataFrame:
     """One row per extract and model for which a version opened or closed, with both prices."""
     in_order = "OVER (PARTITION BY id ORDER BY event_no)"
@@ -66,3 +89,11 @@ def models_snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 def models_history_from_changelog(spark: SparkSession, input_dir: str) -> DataFrame:
     """A gap-free model history rebuilt from the edit times alone; deletions are ignored."""
     return model_edits(RawTables(spark, input_dir).read("raw_models"))
+
+
+def _unseen(snapshot: Table, raw_models: DataFrame) -> DataFrame:
+    applied = snapshot.notes.get("last_extract")
+    if applied is None:
+        return raw_models
+    seen_until = timestamp_literal(datetime.fromisoformat(applied))
+    return raw_models.where(F.col("extracted_at") > seen_until)

@@ -20,7 +20,7 @@ from tutormart.marts.fact import (
     with_prices,
     with_reviews,
 )
-from tutormart.marts.model_history import model_history
+from tutormart.marts.model_history import continued_history, model_history
 from tutormart.operators.lookup import hot_keys
 from tutormart.operators.point_in_time import is_short_history
 from tutormart.session import concurrently
@@ -52,13 +52,15 @@ class Star:
     """Derives each relation from the raw tables when it is first asked for.
 
     A relation that is already stored can be put in with ``use``; whatever is derived afterwards
-    reads the stored rows.
+    reads the stored rows. Given a ``warehouse``, the price history continues the one stored there,
+    so old messages keep their prices when old extracts are no longer kept.
     """
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, warehouse: Warehouse | None = None):
         self.raw = raw
         self.spark = raw.spark
-        self._stored: set[str] = set()
+        self._snapshot = warehouse.model_history_table() if warehouse else None
+        self._stored: frozenset[str] = frozenset()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -67,10 +69,11 @@ class Star:
         In a warehouse the marts are read as published, and anything else is derived from the raw
         tables that the fact was last loaded from.
         """
-        published = Warehouse(spark, data_dir).tables("marts")
+        warehouse = Warehouse(spark, data_dir)
+        published = warehouse.tables("marts")
         if "fct_messages" not in published:
             return cls(RawTables(spark, data_dir))
-        star = cls(RawTables(spark, published["fct_messages"].notes["input_dir"]))
+        star = cls(RawTables(spark, published["fct_messages"].notes["input_dir"]), warehouse)
         for name in published.keys() & MARTS:
             star.use(name, published[name].read())
         return star
@@ -82,7 +85,7 @@ class Star:
     def use(self, name: str, stored: DataFrame) -> None:
         """Read a relation from stored rows from now on."""
         setattr(self, name, stored)
-        self._stored.add(name)
+        self._stored |= {name}
 
     def prepare(self, *names: str) -> None:
         """Derive several attributes side by side, as some of them have to measure the data."""
@@ -122,7 +125,9 @@ class Star:
 
     @cached_property
     def models_snapshot(self) -> DataFrame:
-        return model_history(self["raw_models"])
+        if self._snapshot is None:
+            return model_history(self["raw_models"])
+        return continued_history(self._snapshot, self["raw_models"])
 
     @cached_property
     def user_plan_history(self) -> DataFrame:
@@ -162,7 +167,6 @@ class Star:
 
     @cached_property
     def hot_conversations(self) -> list[str]:
-        """The conversations to salt. A job that loads only some messages may set its own."""
         return find_hot_conversations(self["raw_messages"])
 
     @cached_property
@@ -182,11 +186,11 @@ class Star:
     def has_short_price_history(self) -> bool:
         """Whether the model dimension was measured to be fit for broadcast.
 
-        A derived history has no more versions than the catalog has rows, so measuring those first
-        usually spares computing it twice.
+        A history made from the raw extracts alone has no more versions than they have rows, so
+        measuring those first usually spares computing it twice.
         """
-        is_derived = self._stored.isdisjoint(("models_snapshot", "dim_models"))
-        if is_derived and is_short_history(self["raw_models"], "id"):
+        is_continued = self.is_stored("dim_models") or (self._snapshot and self._snapshot.exists)
+        if not is_continued and is_short_history(self["raw_models"], "id"):
             return True
         return is_short_history(self.dim_models, "model_id")
 
@@ -200,8 +204,13 @@ class Star:
         derived = self.fact_of(self.stg_messages, columns)
         return materialize(derived) if reread else derived
 
-    def fact_of(self, staged_messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Some columns of the fact rows that the given staged messages make."""
+    def fact_of(
+        self, staged_messages: DataFrame, columns: Sequence[str], hot: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Some columns of the fact rows that the given staged messages make.
+
+        A job that loads only a few messages names their ``hot`` conversations itself.
+        """
         reviewed, owned, priced = (
             not set(added).isdisjoint(columns)
             for added in (REVIEW_COLUMNS, OWNER_COLUMNS, PRICE_COLUMNS)
@@ -209,7 +218,7 @@ class Star:
         inputs = {
             "stg_message_reviews": reviewed,
             "owners": owned,
-            "hot_conversations": owned,
+            "hot_conversations": owned and hot is None,
             "dim_models": priced,
             "has_short_price_history": priced,
         }
@@ -218,7 +227,7 @@ class Star:
         if reviewed:
             rows = with_reviews(rows, self.stg_message_reviews)
         if owned:
-            rows = with_owners(rows, self.owners, self.hot_conversations)
+            rows = with_owners(rows, self.owners, self.hot_conversations if hot is None else hot)
         if priced:
             rows = with_prices(rows, self.dim_models, self.has_short_price_history)
         return rows.selectExpr(*columns)

@@ -1 +1,4 @@
-"""DataFrame operators that know nothing about the tutor's tables."""
+"""DataFrame operators that know nothing about the tutor's tables.
+
+Column names must be plain SQL identifiers. Those that start with an underscore are reserved.
+"""

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutormart.domain import DEFAULT_AS_OF
-from tutormart.marts.dimensions import model_dimension
+from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import MARTS, STAGING_RELATIONS, Star
 from tutormart.operators.frames import literal_rows, union_all
 from tutormart.plans.fact_load import load_fact, rebuild_fact
-from tutormart.plans.publish import advance_snapshot
 from tutormart.quality.evaluation import failing_rows, summarize
 from tutormart.quality.freshness import freshness
 from tutormart.quality.report import checked_relations, run_checks, store_results
@@ -100,12 +99,9 @@ class StarBuilder:
             if self._full_refresh or not fact.exists:
                 return rebuild_fact(fact, star)
             return load_fact(fact, star).draft
-        table = self._warehouse.table(LAYER_OF[name], name)
         if name == "models_snapshot":
-            return advance_snapshot(table, star["raw_models"])
-        if name == "dim_models":
-            return table.overwrite(model_dimension(star.models_snapshot))
-        return table.overwrite(star[name])
+            return advance_snapshot(self._warehouse.model_history_table(), star["raw_models"])
+        return self._warehouse.table("marts", name).overwrite(star[name])
 
 
 def daily_build(
@@ -199,7 +195,7 @@ def _inspect_sources(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> S
     for source in stored.read().collect():
         level = logging.INFO if source.status == PASS else logging.WARNING
         log.log(level, "%s was last loaded at %s", source.source_name, source.max_loaded_at)
-    return Star(raw)
+    return Star(raw, warehouse)
 
 
 def _blocker(name: str, status: Mapping[str, str]) -> str | None:

@@ -56,14 +56,15 @@ def fct_lookback_batch(
 
     Without a stored fact, the batch is compared with the fact as of the day before ``as_of``.
     """
-    raw, fact = RawTables(spark, input_dir), Warehouse(spark, output_dir).fact_table()
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
+    fact = warehouse.fact_table()
     if fact.exists:
         target, cutoff = fact.read(), lookback_cutoff(fact)
     else:
-        target = materialize(Star(raw.until(as_of - timedelta(days=1))).fct_messages)
+        target = materialize(Star(raw.until(as_of - timedelta(days=1)), warehouse).fct_messages)
         (newest,) = target.agg(F.max("created_at")).first()
         cutoff = newest and newest - LOOKBACK
-    actions = merge_actions(lookback_batch(Star(raw), cutoff), target)
+    actions = merge_actions(lookback_batch(Star(raw, warehouse), cutoff), target)
     return actions.withColumn("cutoff", timestamp_literal(cutoff))
 
 
@@ -80,7 +81,7 @@ def fct_incremental_drift(
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.fact_table().exists:
         fct_messages_incremental(spark, input_dir, warehouse.folder, as_of)
-    rebuilt = Star(RawTables(spark, input_dir)).fct_messages
+    rebuilt = Star(RawTables(spark, input_dir), warehouse).fct_messages
     return costs_as_doubles(drift(rebuilt, warehouse.fact_table().read()))
 
 

@@ -41,7 +41,7 @@ class FactLoad:
 
 def rebuild_fact(fact: Table, star: Star, columns: Sequence[str] = FACT_COLUMNS) -> Table:
     """A draft of the fact built from all messages."""
-    return fact.overwrite(star.fact(*columns)).with_notes(input_dir=star.raw.folder)
+    return fact.overwrite(star.fact(*columns)).with_notes(input_dir=star.raw.location)
 
 
 def lookback_cutoff(fact: Table, lookback: timedelta = LOOKBACK) -> datetime | None:
@@ -71,13 +71,13 @@ def lookback_batch(
     # Spelled out instead of coalesced, so that Parquet can skip row groups by their statistics.
     is_candidate = (sent >= since) | (sent.isNull() & (extracted >= since))
     candidates = star["raw_messages"].where(is_candidate)
-    (first_extracted,), star.hot_conversations = concurrently(
+    (first_extracted,), hot = concurrently(
         star.spark,
         candidates.selectExpr("min(extracted_at)").first,
         lambda: find_hot_conversations(candidates),
     )
     contenders = star.stg_messages.where(extracted >= timestamp_literal(first_extracted))
-    return star.fact_of(contenders, columns).where(sent >= since)
+    return star.fact_of(contenders, columns, hot).where(sent >= since)
 
 
 def load_fact(
@@ -90,7 +90,7 @@ def load_fact(
     """
     cutoff = lookback_cutoff(fact, lookback)
     merge = upsert(fact, lookback_batch(star, cutoff, columns), "message_id")
-    draft = merge.draft.with_notes(input_dir=star.raw.folder)
+    draft = merge.draft.with_notes(input_dir=star.raw.location)
     return FactLoad(draft, cutoff, merge.inserted, merge.replaced)
 
 
@@ -114,13 +114,15 @@ def fct_messages_incremental(
 ) -> DataFrame:
     """Run the daily fact load for the last days up to ``as_of``, and return the stored fact.
 
-    Each run sees only the raw rows that had been extracted by its time. One run with a longer
-    ``lookback`` restates everything that far back.
+    Each run sees only the raw rows that had been extracted by its time, and runs that the fact has
+    had are skipped. On a daily schedule one run is enough; one with a longer ``lookback`` restates
+    everything that far back.
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    fact = Warehouse(spark, output_dir).fact_table()
+    warehouse = Warehouse(spark, output_dir)
+    fact = warehouse.fact_table()
     for run_at in run_times(as_of, runs, timedelta(days=1)):
-        fact = _run_once(fact, raw, run_at, lookback)
+        fact = _run_once(fact, Star(raw.until(run_at), warehouse), run_at, lookback)
     return costs_as_doubles(fact.read())
 
 
@@ -142,7 +144,7 @@ def fct_backfill_runs(
     finished = ledger.read().selectExpr("max(run_at)").first()[0] if ledger.exists else None
     for run_at in run_times(as_of, runs, timedelta(days=days_apart)):
         if finished is None or run_at > finished:
-            fact = _run_once(fact, raw, run_at, LOOKBACK)
+            fact = _run_once(fact, Star(raw.until(run_at), warehouse), run_at, LOOKBACK)
             ledger = ledger.append(_ledger_entry(fact, run_at)).publish()
     return ledger.read()
 
@@ -161,12 +163,15 @@ def fct_schema_sync(
     outside the lookback keep their values and are null in the new columns.
     """
     raw = RawTables(spark, input_dir).verified("raw_messages", "raw_models")
-    table = Warehouse(spark, output_dir).table("marts", "fct_messages_narrow", "date_key")
-    table = stored_or_built(table, Star(raw.until(as_of - timedelta(days=1))), old_layout)
-    return costs_as_doubles(load_fact(table, Star(raw), new_layout).draft.publish().read())
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("marts", "fct_messages_narrow", "date_key")
+    yesterday = Star(raw.until(as_of - timedelta(days=1)), warehouse)
+    table = stored_or_built(table, yesterday, old_layout)
+    load = load_fact(table, Star(raw, warehouse), new_layout)
+    return costs_as_doubles(load.draft.publish().read())
 
 
-def _run_once(fact: Table, raw: RawTables, run_at: datetime, lookback: timedelta) -> Table:
+def _run_once(fact: Table, star: Star, run_at: datetime, lookback: timedelta) -> Table:
     """Publish the run of one time, unless the fact has had that run or a later one.
 
     Repeating an earlier run would bring back old revisions. The run is noted in the same step as
@@ -175,7 +180,7 @@ def _run_once(fact: Table, raw: RawTables, run_at: datetime, lookback: timedelta
     last_run = fact.notes.get("last_run")
     if last_run and datetime.fromisoformat(last_run["run_at"]) >= run_at:
         return fact
-    load = load_fact(fact, Star(raw.until(run_at)), lookback=lookback)
+    load = load_fact(fact, star, lookback=lookback)
     last_run = {
         "run_at": run_at.isoformat(),
         "cutoff": load.cutoff and load.cutoff.isoformat(),

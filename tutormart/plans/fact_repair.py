@@ -131,9 +131,8 @@ def fct_late_review_merge(
 
     Without a stored fact, one is first built as of the week before ``as_of``.
     """
-    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    fact = _fact_to_catch_up(raw, output_dir, as_of)
-    changes = materialize(review_changes(fact.read(), Star(raw).stg_message_reviews))
+    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
+    changes = materialize(review_changes(fact.read(), star.stg_message_reviews))
     verdicts = changes.selectExpr(
         "message_id",
         "date_key",
@@ -155,13 +154,11 @@ def fct_late_message_merge(
     The last extracted revision of a message always wins, so no earlier raw row is read. Returns the
     inserts and updates. Without a stored fact, one is first built as of the week before ``as_of``.
     """
-    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    fact = _fact_to_catch_up(raw, output_dir, as_of)
-    star = Star(raw)
+    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
     is_recent = F.col("extracted_at") > timestamp_literal(as_of - CATCH_UP_PERIOD)
-    star.hot_conversations = find_hot_conversations(star["raw_messages"].where(is_recent))
+    hot = find_hot_conversations(star["raw_messages"].where(is_recent))
     with Scratch(spark) as scratch:
-        arrived = scratch.keep(star.fact_of(star.stg_messages.where(is_recent), FACT_COLUMNS))
+        arrived = scratch.keep(star.fact_of(star.stg_messages.where(is_recent), FACT_COLUMNS, hot))
         actions = merge_actions(arrived, fact.read())
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
         upsert(fact, arrived.join(changes, "message_id", "left_semi"), "message_id").draft.publish()
@@ -178,9 +175,8 @@ def fct_late_owner_merge(
 
     Without a stored fact, one is first built as of the week before ``as_of``.
     """
-    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    fact = _fact_to_catch_up(raw, output_dir, as_of)
-    changes = materialize(owner_changes(fact.read(), Star(raw).stg_conversations))
+    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
+    changes = materialize(owner_changes(fact.read(), star.stg_conversations))
     owners = changes.selectExpr("message_id", "date_key", "new_user_sk AS user_sk")
     update_columns(fact, owners, "message_id").publish()
     return changes
@@ -191,10 +187,12 @@ def fct_restate_prices(
 ) -> DataFrame:
     """Restate the stored costs that a mistyped price produced, and return the restated messages.
 
-    Without a stored fact, one is built first.
+    The price history itself stays as it was extracted, so run this again after a load that covers
+    the same days. Without a stored fact, one is built first.
     """
-    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES))
-    fact = stored_or_built(Warehouse(spark, output_dir).fact_table(), star)
+    warehouse = Warehouse(spark, output_dir)
+    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
+    fact = stored_or_built(warehouse.fact_table(), star)
     restated = materialize(restated_costs(fact.read(), price_corrections(star.dim_models)))
     update_columns(fact, restated.drop("model_id", "old_total_cost"), "message_id").publish()
     return costs_as_doubles(restated)
@@ -207,6 +205,11 @@ def fct_orphans_to_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return adopt_orphans(messages, star.stg_conversations, star.stg_users, star.hot_conversations)
 
 
-def _fact_to_catch_up(raw: RawTables, output_dir: str | None, as_of: datetime) -> Table:
-    last_week = Star(raw.until(as_of - CATCH_UP_PERIOD))
-    return stored_or_built(Warehouse(raw.spark, output_dir).fact_table(), last_week)
+def _catching_up(
+    spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime
+) -> tuple[Star, Table]:
+    """The star over all raw rows, and the stored fact that lags behind it."""
+    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
+    warehouse = Warehouse(spark, output_dir)
+    last_week = Star(raw.until(as_of - CATCH_UP_PERIOD), warehouse)
+    return Star(raw, warehouse), stored_or_built(warehouse.fact_table(), last_week)

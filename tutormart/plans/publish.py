@@ -1,46 +1,24 @@
 """Publishing one table of the star schema at a time."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tutormart.functions.money import costs_as_doubles
-from tutormart.functions.times import timestamp_literal
 from tutormart.marts.dimensions import model_dimension
 from tutormart.marts.fact import FACT_SOURCES
-from tutormart.marts.model_history import model_history
+from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
 from tutormart.plans.fact_load import rebuild_fact
 from tutormart.sources.raw import RawTables
 from tutormart.staging.users import plan_end_as_text
-from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
 
 
-def advance_snapshot(snapshot: Table, raw_models: DataFrame) -> Table:
-    """A draft of the model history after the extracts that it has not seen yet.
-
-    The time of the last applied extract is stored with the rows, so earlier extracts are not
-    needed and applying one again changes nothing.
-    """
-    applied = snapshot.notes.get("last_extract")
-    if applied:
-        seen_until = timestamp_literal(datetime.fromisoformat(applied))
-        raw_models = raw_models.where(F.col("extracted_at") > seen_until)
-    (newest,) = raw_models.selectExpr("max(extracted_at)").first()
-    if newest is None and snapshot.exists:
-        return snapshot
-    history = model_history(raw_models, snapshot.read() if snapshot.exists else None)
-    return snapshot.overwrite(history).with_notes(last_extract=newest and newest.isoformat())
-
-
 def models_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Advance the stored history of the model catalog by its new extracts."""
     raw_models = RawTables(spark, input_dir).verified("raw_models").read("raw_models")
-    snapshot = Warehouse(spark, output_dir).table("snapshots", "models_snapshot")
+    snapshot = Warehouse(spark, output_dir).model_history_table()
     return advance_snapshot(snapshot, raw_models).publish().read()
 
 
@@ -70,6 +48,6 @@ def user_plan_history(
 
 def fct_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the message fact in full: user, latest review and cost at the price when sent."""
-    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES))
-    stored = rebuild_fact(Warehouse(spark, output_dir).fact_table(), star).publish()
-    return costs_as_doubles(stored.read())
+    warehouse = Warehouse(spark, output_dir)
+    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
+    return costs_as_doubles(rebuild_fact(warehouse.fact_table(), star).publish().read())

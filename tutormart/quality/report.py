@@ -5,6 +5,7 @@ into a failure.
 """
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tutormart.domain import DEFAULT_AS_OF
 from tutormart.marts.star import MARTS, STAGING_RELATIONS, Star
 from tutormart.quality import suites
-from tutormart.quality.checks import Check
+from tutormart.quality.checks import Check, RowCheck
 from tutormart.quality.evaluation import Relations, failing_rows, summarize
 from tutormart.session import concurrently
 from tutormart.sources.raw import newest_extract
@@ -31,14 +32,17 @@ def checked_relations(star: Star, checks: Sequence[Check]) -> Relations:
 
 def run_checks(star: Star, checks: Sequence[Check], warehouse: Warehouse) -> DataFrame:
     """Run the checks, store what they find in place of their suites' last run, and report."""
-    names = _names_read(checks)
+    # Row checks scan a relation once; what other checks read is worth computing only once. The
+    # copy keeps the caller's star from pointing into scratch space afterwards.
+    reread = _names_read([check for check in checks if not isinstance(check, RowCheck)])
+    star = copy(star)
     with Scratch(star.spark) as scratch:
 
         def keep(name: str) -> None:
             star.use(name, scratch.keep(star[name]))
 
         for layer in (STAGING_RELATIONS, MARTS):
-            derived = [name for name in layer if name in names and not star.is_stored(name)]
+            derived = [name for name in layer if name in reread and not star.is_stored(name)]
             concurrently(star.spark, *[partial(keep, name) for name in derived])
         failures = failing_rows(checked_relations(star, checks), checks)
         return store_results(warehouse, failures, checks, {check.suite for check in checks})

@@ -26,6 +26,11 @@ class RawTables:
     folder: str
     extracted_until: datetime | None = None
 
+    @property
+    def location(self) -> str:
+        """The folder's full address, which is valid from any working directory."""
+        return Files(self.spark, self.folder).qualified(self.folder)
+
     def until(self, time: datetime) -> "RawTables":
         """The tables as a run at that time saw them: without the rows extracted later."""
         return replace(self, extracted_until=time)

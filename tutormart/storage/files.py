@@ -13,6 +13,9 @@ class Files:
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(configuration)
 
+    def qualified(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -37,6 +37,10 @@ class Warehouse:
         """The message fact, partitioned by day."""
         return self.table("marts", "fct_messages", partition_by="date_key")
 
+    def model_history_table(self) -> Table:
+        """The price history, which outlives the extracts that it was made from."""
+        return self.table("snapshots", "models_snapshot")
+
     def tables(self, layer: str) -> dict[str, Table]:
         """The published tables of a layer, by name."""
         names = Files(self.spark, self.folder).names(f"{self.folder}/{layer}")

@@ -9,11 +9,11 @@ from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.predicates import known_user
 from tutormart.marts.dimensions import user_dimension
 from tutormart.marts.fact import FACT_COLUMNS, REVISION_ORDER
+from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
 from tutormart.operators.latest import ranked_row
 from tutormart.operators.lookup import hot_keys
 from tutormart.operators.merge import upsert, upsert_latest
-from tutormart.plans.publish import advance_snapshot
 from tutormart.sources.raw import RawTables
 from tutormart.staging import reviews, users
 from tutormart.staging.messages import stage_messages
@@ -23,13 +23,17 @@ from tutormart.streaming.runner import CATCH_UP, Pace, follow
 
 
 def merge_messages(
-    table: Table, staged_messages: DataFrame, star: Star, columns: Sequence[str]
+    table: Table,
+    staged_messages: DataFrame,
+    star: Star,
+    columns: Sequence[str],
+    hot: Sequence[str] | None = None,
 ) -> Table:
     """A draft of a live fact in which each arriving revision has replaced any that it beats.
 
     Beside ``columns`` the table keeps those that rank revisions. The star supplies the lookups.
     """
-    arriving = star.fact_of(staged_messages, list(dict.fromkeys([*columns, *REVISION_ORDER])))
+    arriving = star.fact_of(staged_messages, list(dict.fromkeys([*columns, *REVISION_ORDER])), hot)
     return upsert_latest(table, arriving, "message_id", REVISION_ORDER)
 
 
@@ -37,15 +41,14 @@ def stream_fct_messages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load the message fact continuously, with no lookback limit."""
-    raw = RawTables(spark, input_dir)
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
     def merge(table: Table, staged_messages: DataFrame, _: int) -> Table:
-        star = Star(raw)
-        star.hot_conversations = hot_keys(staged_messages, "conversation_sk")
-        return merge_messages(table, staged_messages, star, FACT_COLUMNS)
+        hot = hot_keys(staged_messages, "conversation_sk")
+        return merge_messages(table, staged_messages, Star(raw, warehouse), FACT_COLUMNS, hot)
 
     staged = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
-    fact = Warehouse(spark, output_dir).table("live", "fct_messages", "date_key")
+    fact = warehouse.table("live", "fct_messages", "date_key")
     stored = follow(staged, fact, merge, pace, reread=True)
     return costs_as_doubles(stored.selectExpr(*FACT_COLUMNS))
 

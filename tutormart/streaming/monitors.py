@@ -75,7 +75,7 @@ def stream_hourly_cost(
 
     def refresh(totals: Table, staged: DataFrame, _: int) -> Table:
         billed = warehouse.table("live", "billed_messages", "date_key")
-        billed = merge_messages(billed, staged, Star(raw), _BILLED_COLUMNS).publish()
+        billed = merge_messages(billed, staged, Star(raw, warehouse), _BILLED_COLUMNS).publish()
         return refresh_totals(totals, billed)
 
     arriving = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
