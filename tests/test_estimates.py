@@ -12,6 +12,7 @@ import pytest
 from tests.comparing import assert_same, rows_of, stated
 from tests.samples import deliver, message, row
 from tutormart.analytics import sketches
+from tutormart.functions.keys import UNKNOWN_USER_SK
 from tutormart.jobs import JOBS
 from tutormart.learning.feedback import DEFAULT_TRAINING_END, negative_feedback_model
 from tutormart.learning.forecast import daily_token_forecast, token_forecast
@@ -137,6 +138,19 @@ def test_segments_are_settled_tight_and_repeatable(spark, data_root):
     assert_same(segment_profiles(segmented.drop("segment").repartition(5)), segmented)
 
 
+def test_every_known_user_gets_a_profile_and_a_segment(spark, folder):
+    fact = stated("fct_messages", folder).to_pandas()
+    expected = (
+        fact[fact.user_sk != UNKNOWN_USER_SK]
+        .groupby("user_sk")
+        .agg({"message_id": "count", "total_tokens": "mean", "is_user_uploaded_file": "mean"})
+    )
+    found = user_segments(spark, folder).toArrow().to_pandas().set_index("user_sk").sort_index()
+    assert set(found.pop("segment")) == {0, 1, 2, 3}
+    assert list(found.index) == list(expected.index)
+    assert found.to_numpy() == pytest.approx(expected.to_numpy())
+
+
 def test_users_who_are_all_alike_share_a_segment(spark):
     alike = literal_rows(spark, [(f"u{n}", 3, 0.1, 0.0) for n in range(7)], PROFILES)
     assert rows_of(segment_profiles(alike).select("segment").distinct()) == [(0,)]
@@ -159,6 +173,17 @@ def test_feedback_scores_beat_the_error_flag_on_later_messages(spark, data_root,
     assert ((held_out.score - held_out.negative) ** 2).mean() <= allowed * baseline
 
 
+def test_later_reviews_never_change_a_score(spark, inbox, awkward, awkward_dir):
+    scored = negative_feedback_model(spark, awkward_dir)
+    later = {r.message_id for r in scored.collect()}
+    reviews = [r for r in awkward["raw_message_reviews"] if r["message_id"] not in later]
+    without_them = deliver(inbox, awkward | {"raw_message_reviews": reviews})
+    blind = negative_feedback_model(spark, without_them)
+    scores = dict(scored.select("message_id", "score").collect())
+    assert 0 < min(scores.values()) < max(scores.values()) < 1
+    assert dict(blind.select("message_id", "score").collect()) == pytest.approx(scores)
+
+
 def test_without_training_rows_every_score_is_one_half(spark, sound_dir):
     scores = negative_feedback_model(spark, sound_dir)
     assert rows_of(scores) == [("m1", False, 0.5), ("m2", None, 0.5)]

@@ -12,12 +12,14 @@ from tests.stopping import stopped_before_publishing
 from tutormart.jobs import JOBS
 from tutormart.landing.entities import land_copy
 from tutormart.landing.events import pending_records
-from tutormart.landing.replication import replicate
+from tutormart.landing.replication import SETTLING_TIME, replicate
 from tutormart.landing.reports import field_census
 from tutormart.operators.merge import KeyViolation
 from tutormart.plans.publish import fct_messages
 from tutormart.sources.database import Database, split_ranges
 from tutormart.sources.feed import read_records, unusable_records, usable_rows
+from tutormart.sources.raw import RawTables
+from tutormart.sources.schemas import RAW_TABLES
 
 
 def records(spark, payloads):
@@ -115,16 +117,39 @@ def test_every_row_falls_into_one_range(spark, low, high):
     assert rows_of(ids.select(hits).distinct()) == [(1,)]
 
 
-def test_a_replicated_database_feeds_the_fact(spark, tmp_path, warehouse):
-    # Embedded Derby runs inside the session's own process and opens no port.
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """Embedded Derby, which runs inside the session's own process and opens no port."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:{tmp_path}/source;create=true", connections=3)
+    return Database(f"jdbc:derby:{tmp_path}/source;create=true", connections=3)
 
-    def write(name, rows, mode):
+
+@pytest.fixture
+def write(spark, database):
+    """Writes raw rows to the database, as changed at the time of their extraction."""
+
+    def write_rows(name, rows, mode):
         df = frame(spark, name, rows).withColumnRenamed("extracted_at", "changed_at").coalesce(1)
         writer = df.toDF(*map(str.upper, df.columns)).write
         writer.jdbc(database.url, name.removeprefix("raw_"), mode)
 
+    return write_rows
+
+
+def test_rows_come_through_the_database_unchanged(spark, database, write, warehouse, awkward):
+    present = [r for r in awkward["raw_models"] if r["extracted_at"] == march(15, 19, 15)]
+    source = {name: awkward[name] for name in RAW_TABLES} | {"raw_models": present}
+    for name, rows in source.items():
+        write(name, rows, "append")
+    for as_of in (march(12, 19, 15) + SETTLING_TIME, march(20), march(20)):
+        replicate(database, warehouse, as_of)
+    landed = RawTables(spark, f"{warehouse.folder}/raw")
+    for name, rows in source.items():
+        given = frame(spark, name, rows).drop("extracted_at")
+        assert_same(landed.read(name).drop("extracted_at"), given)
+
+
+def test_a_replicated_database_feeds_the_fact(spark, database, write, warehouse):
     def copy(as_of):
         return {r.source_name: r[2:] for r in replicate(database, warehouse, as_of).collect()}
 

@@ -8,8 +8,11 @@ from contextlib import contextmanager, redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import march
+from tests.comparing import assert_same, rows_of, stated
+from tests.samples import deliver, frame, march, message
 from tutormart.analytics.feedback import model_error_rates
+from tutormart.functions.money import costs_as_doubles
+from tutormart.landing.events import land_rows
 from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small, lookup
 from tutormart.plans.fact_load import lookback_batch
@@ -19,6 +22,7 @@ from tutormart.quality.report import checked_relations
 from tutormart.quality.suites import source_checks
 from tutormart.sources.raw import RawTables
 from tutormart.sources.schemas import CONTENT_COLUMNS, PERSONAL_COLUMNS
+from tutormart.storage.warehouse import LOAD_DATE
 
 
 @pytest.fixture
@@ -65,10 +69,24 @@ def test_a_report_reads_only_the_tables_behind_its_columns(star):
     assert not any("raw_users" in file for file in star.dim_users.inputFiles())
 
 
-def test_the_lookback_reaches_the_scan(star):
-    scans = plan_steps(lookback_batch(star, march(12)), "Scan")
-    (scan,) = [step for step in scans if "raw_messages" in step]
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(extracted_at,2026-03-12", scan)
+def test_the_lookback_batch_leaves_old_files_unread(spark, tmp_path):
+    inbox = tmp_path / "it's an inbox"
+    deliver(inbox, {"raw_messages": [message("old", created_at=march(1), extracted_at=march(2))]})
+    folder = deliver(inbox, {"raw_messages": [message("new")]})
+    batch = lookback_batch(Star(RawTables(spark, folder)), march(12))
+    # Corrupted on purpose: reading this file now would fail.
+    (inbox / "raw_messages.parquet" / "000.parquet").write_text("no longer Parquet")
+    assert rows_of(batch.select("message_id")) == [("new",)]
+
+
+def test_recent_rows_of_a_landed_table_come_from_their_own_days(spark, warehouse):
+    rows = [message(f"m{day}", extracted_at=march(day, 9)) for day in (1, 2, 3)]
+    table = warehouse.table("raw", "raw_messages", LOAD_DATE)
+    land_rows(table, frame(spark, "raw_messages", rows)).publish()
+    raw = RawTables(spark, f"{warehouse.folder}/raw")
+    recent = raw.read("raw_messages", since=march(2, 10))
+    assert (len(recent.inputFiles()), rows_of(recent.select("id"))) == (2, [("m3",)])
+    assert lookback_batch(Star(raw), march(20), ["message_id", "created_at"]).isEmpty()
 
 
 def test_the_calendar_range_prunes_partitions_of_the_stored_fact(spark, sound_dir, warehouse):
@@ -101,6 +119,13 @@ def test_a_broadcast_depends_on_the_measured_size(spark, as_if_large):
     assert not plan_steps(rows.join(broadcast_if_small(wide, 5_000), "id"), "BroadcastExchange")
 
 
+def test_a_price_history_too_long_to_broadcast_gives_the_same_fact(spark, awkward_dir, as_if_large):
+    star = Star(RawTables(spark, awkward_dir))
+    star.has_short_price_history = False
+    assert not plan_steps(star.fct_messages, "BroadcastExchange")
+    assert_same(costs_as_doubles(star.fct_messages), stated("fct_messages", awkward_dir))
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     day = "if(id % 50 = 0, 1 + id % 7, 0) AS day"
     rows = spark.range(0, 60_000, 1, 8).selectExpr("md5(CAST(id AS STRING)) AS id", day)

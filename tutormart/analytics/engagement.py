@@ -19,8 +19,8 @@ SESSION_BREAK = timedelta(minutes=30)
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def conversation_totals(fact: DataFrame) -> DataFrame:
-    """Each known conversation's length, cost, model switches and ending.
+def conversation_totals(fact: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each known conversation's owner, length, cost, model switches and ending.
 
     A conversation may be endless, so each slice of it is summarised alone. The summaries are then
     chained, adding a switch wherever a slice starts on another model than the last one ended on.
@@ -33,7 +33,6 @@ def conversation_totals(fact: DataFrame) -> DataFrame:
         .selectExpr("*", f"row_number() {in_slice} AS turn", f"lag(model_id) {in_slice} AS before")
         .groupBy("conversation_sk", "_slice")
         .agg(
-            F.expr("max_by(user_sk, turn) AS user_sk"),
             message_count(),
             *sums("total_tokens", "total_cost"),
             F.expr("min(created_at) AS first_at"),
@@ -45,11 +44,10 @@ def conversation_totals(fact: DataFrame) -> DataFrame:
         )
     )
     model_before = "lag(last_model) OVER (PARTITION BY conversation_sk ORDER BY _slice)"
-    return costs_as_doubles(
+    totals = costs_as_doubles(
         slices.withColumn("before", F.expr(model_before))
         .groupBy("conversation_sk")
         .agg(
-            F.expr("max_by(user_sk, _slice) AS user_sk"),
             *sums("messages", "total_tokens", "total_cost"),
             F.expr("min(first_at) AS first_at"),
             F.expr("max(last_at) AS last_at"),
@@ -58,6 +56,7 @@ def conversation_totals(fact: DataFrame) -> DataFrame:
             F.expr("max_by(ended_in_error, _slice) AS ended_in_error"),
         )
     )
+    return owners.join(totals, "conversation_sk", "right")
 
 
 def sessions(fact: DataFrame, pause: timedelta = SESSION_BREAK) -> DataFrame:
@@ -149,10 +148,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message fact rolled up to conversations."""
-    fact = Star.open(spark, data_dir).fact(
+    star = Star.open(spark, data_dir)
+    fact = star.fact(
         "message_id",
         "conversation_sk",
-        "user_sk",
         "model_id",
         "created_at",
         "is_error",
@@ -160,7 +159,7 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_cost",
         reread=True,
     )
-    return conversation_totals(fact)
+    return conversation_totals(fact, star.owners)
 
 
 def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

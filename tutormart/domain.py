@@ -42,6 +42,9 @@ CALENDAR_END = date(2030, 12, 31)
 # How far an incremental load reaches behind the newest stored message.
 LOOKBACK = timedelta(days=3)
 
+# How far before its run time a check on recent rows looks.
+RECENT = timedelta(days=1)
+
 # The run time of jobs that are given none. It is fixed so that library calls are repeatable; the
 # command line passes the current time instead.
 DEFAULT_AS_OF = datetime(2026, 3, 15, 19, 15)

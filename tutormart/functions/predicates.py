@@ -1,16 +1,17 @@
 """Row conditions shared by checks and reports."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tutormart.domain import CALENDAR_END, CALENDAR_START, MAX_PRICE, MIN_PRICE
+from tutormart.domain import CALENDAR_END, CALENDAR_START, MAX_PRICE, MIN_PRICE, RECENT
 from tutormart.functions.keys import UNKNOWN_USER_SK
 from tutormart.functions.times import timestamp_literal
 
 
-def recently_extracted(as_of: datetime, within: timedelta = timedelta(days=1)) -> Column:
+def recently_extracted(as_of: datetime, within: timedelta = RECENT) -> Column:
     """The row was extracted no longer than ``within`` before ``as_of``, or later."""
     return F.col("extracted_at") >= timestamp_literal(as_of - within)
 
@@ -34,3 +35,10 @@ def in_calendar() -> Column:
 def known_user() -> Column:
     """The row's ``user_sk`` is neither null nor that of the unknown user."""
     return F.expr(f"user_sk <> '{UNKNOWN_USER_SK}'")
+
+
+def text_in(column: str, values: Iterable[str | int]) -> str:
+    """The SQL condition that a text column holds one of the values; quicker to build than isin."""
+    escaped = [str(value).replace("\\", "\\\\").replace("'", "\\'") for value in values]
+    listed = ", ".join(f"'{text}'" for text in escaped)
+    return f"{column} IN ({listed})" if listed else "false"

@@ -1,6 +1,7 @@
 """All relations of the star schema over one set of raw tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ STAGING_RELATIONS = (
 MARTS = ("dim_users", "dim_models", "dim_date", "fct_messages")
 
 
-def find_hot_conversations(raw_messages: DataFrame) -> list[str]:
+def _hot_conversations(raw_messages: DataFrame) -> list[str]:
     """The keys of the conversations to salt, found from one narrow column of the raw rows."""
     busiest = hot_keys(raw_messages, "conversation_id")
     return [UNKNOWN_CONVERSATION_SK, *map(key_of, busiest)]
@@ -60,7 +61,7 @@ class Star:
         self.raw = raw
         self.spark = raw.spark
         self._snapshot = warehouse.model_history_table() if warehouse else None
-        self._stored: frozenset[str] = frozenset()
+        self._stored: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -85,7 +86,13 @@ class Star:
     def use(self, name: str, stored: DataFrame) -> None:
         """Read a relation from stored rows from now on."""
         setattr(self, name, stored)
-        self._stored |= {name}
+        self._stored.add(name)
+
+    def copy(self) -> "Star":
+        """A star with the same relations, on which ``use`` leaves this one alone."""
+        twin = Star(self.raw)
+        vars(twin).update(vars(self), _stored=set(self._stored))
+        return twin
 
     def prepare(self, *names: str) -> None:
         """Derive several attributes side by side, as some of them have to measure the data."""
@@ -167,7 +174,7 @@ class Star:
 
     @cached_property
     def hot_conversations(self) -> list[str]:
-        return find_hot_conversations(self["raw_messages"])
+        return _hot_conversations(self["raw_messages"])
 
     @cached_property
     def hot_users(self) -> list[str]:
@@ -204,6 +211,15 @@ class Star:
         derived = self.fact_of(self.stg_messages, columns)
         return materialize(derived) if reread else derived
 
+    def fact_extracted_since(self, time: datetime, columns: Sequence[str]) -> DataFrame:
+        """The fact rows of the messages with a revision extracted at or after the time.
+
+        The last extracted revision of a message wins, so no earlier raw message has to be read.
+        """
+        recent = self.raw.read("raw_messages", since=time)
+        hot = None if set(OWNER_COLUMNS).isdisjoint(columns) else _hot_conversations(recent)
+        return self.fact_of(messages.stage_messages(recent), columns, hot)
+
     def fact_of(
         self, staged_messages: DataFrame, columns: Sequence[str], hot: Sequence[str] | None = None
     ) -> DataFrame:

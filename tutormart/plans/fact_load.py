@@ -11,10 +11,9 @@ from tutormart.domain import DEFAULT_AS_OF, LOOKBACK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import timestamp_literal
 from tutormart.marts.fact import FACT_COLUMNS, FACT_SOURCES
-from tutormart.marts.star import Star, find_hot_conversations
+from tutormart.marts.star import Star
 from tutormart.operators.frames import literal_rows
 from tutormart.operators.merge import upsert
-from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
@@ -62,22 +61,17 @@ def lookback_batch(
     """The fact rows with ``created_at`` at or after the cutoff; all of them without one.
 
     Filtering revisions by ``created_at`` would be wrong, since a newer revision may move a message
-    before the cutoff. But such a rival was extracted no earlier than the revision it beats, so the
-    scan can still skip everything extracted before the first candidate.
+    before the cutoff. But such a rival was extracted no earlier than the revision it beats, so
+    everything extracted before the first candidate can be skipped. Finding that one reads only the
+    two time columns.
     """
     if cutoff is None:
         return star.fact_of(star.stg_messages, columns)
-    since, sent, extracted = timestamp_literal(cutoff), F.col("created_at"), F.col("extracted_at")
-    # Spelled out instead of coalesced, so that Parquet can skip row groups by their statistics.
-    is_candidate = (sent >= since) | (sent.isNull() & (extracted >= since))
-    candidates = star["raw_messages"].where(is_candidate)
-    (first_extracted,), hot = concurrently(
-        star.spark,
-        candidates.selectExpr("min(extracted_at)").first,
-        lambda: find_hot_conversations(candidates),
-    )
-    contenders = star.stg_messages.where(extracted >= timestamp_literal(first_extracted))
-    return star.fact_of(contenders, columns, hot).where(sent >= since)
+    since = timestamp_literal(cutoff)
+    candidates = star["raw_messages"].where(F.coalesce("created_at", "extracted_at") >= since)
+    (first_extracted,) = candidates.selectExpr("min(extracted_at)").first()
+    recent = star.fact_extracted_since(first_extracted or datetime.max, columns)
+    return recent.where(F.col("created_at") >= since)
 
 
 def load_fact(

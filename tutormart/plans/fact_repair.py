@@ -9,7 +9,7 @@ from tutormart.domain import DEFAULT_AS_OF
 from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, UNKNOWN_USER_SK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.predicates import price_out_of_range
-from tutormart.functions.times import date_key, timestamp_literal
+from tutormart.functions.times import date_key
 from tutormart.marts.fact import (
     FACT_COLUMNS,
     FACT_SOURCES,
@@ -17,7 +17,7 @@ from tutormart.marts.fact import (
     with_costs,
     with_owners,
 )
-from tutormart.marts.star import Star, find_hot_conversations
+from tutormart.marts.star import Star
 from tutormart.operators.lookup import hot_keys, lookup
 from tutormart.operators.merge import update_columns, upsert
 from tutormart.operators.point_in_time import point_in_time_join
@@ -151,14 +151,12 @@ def fct_late_message_merge(
 ) -> DataFrame:
     """The weekly catch-up on messages: merge all that the week extracted, however old their dates.
 
-    The last extracted revision of a message always wins, so no earlier raw row is read. Returns the
-    inserts and updates. Without a stored fact, one is first built as of the week before ``as_of``.
+    Returns the inserts and updates. Without a stored fact, one is first built as of the week before
+    ``as_of``.
     """
     star, fact = _catching_up(spark, input_dir, output_dir, as_of)
-    is_recent = F.col("extracted_at") > timestamp_literal(as_of - CATCH_UP_PERIOD)
-    hot = find_hot_conversations(star["raw_messages"].where(is_recent))
     with Scratch(spark) as scratch:
-        arrived = scratch.keep(star.fact_of(star.stg_messages.where(is_recent), FACT_COLUMNS, hot))
+        arrived = scratch.keep(star.fact_extracted_since(as_of - CATCH_UP_PERIOD, FACT_COLUMNS))
         actions = merge_actions(arrived, fact.read())
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
         upsert(fact, arrived.join(changes, "message_id", "left_semi"), "message_id").draft.publish()

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutormart.functions.predicates import text_in
 from tutormart.operators.frames import literal_rows, union_all
 from tutormart.quality.checks import (
     AcceptedValues,
@@ -101,7 +102,7 @@ def _failing_by_value(relations: Relations, checks: Mapping[int, Check]) -> Data
             failures = rows = f"rows_{len(compared) - 1}"
             fails = f"rows_0 = 0 AND {rows} > 0"
         elif isinstance(check, AcceptedValues):
-            fails = f"rows_0 > 0 AND value NOT IN ({', '.join(map(_sql_text, check.values))})"
+            fails = f"rows_0 > 0 AND NOT {text_in('value', check.values)}"
         else:
             fails = "rows_0 > 1"
         verdicts[f"struct({number} AS check_no, {failures} AS failures, {rows} AS row_count)"] = (
@@ -163,8 +164,3 @@ def _named(findings: DataFrame, checks: Sequence[Check]) -> DataFrame:
     details = [column for column in findings.columns if column != "check_no"]
     catalog = F.broadcast(_catalog(findings.sparkSession, checks))
     return findings.join(catalog, "check_no").select(*CHECK_COLUMNS, *details)
-
-
-def _sql_text(value: str | int) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

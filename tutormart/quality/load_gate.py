@@ -1,7 +1,7 @@
 """Judging each day's load of messages by itself, and letting only sound days through."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +71,14 @@ def daily_load_gate(
 
     An audited day replaces whatever an earlier run published or held for it.
     """
-    raw_messages = RawTables(spark, input_dir).verified("raw_messages").read("raw_messages")
+    raw = RawTables(spark, input_dir).verified("raw_messages")
     load_date = F.expr("CAST(extracted_at AS DATE)")
     if days:
-        raw_messages = raw_messages.where(
-            load_date.between(min(days), max(days)) & load_date.isin(list(days))
-        )
+        first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+        spanned = raw.until(last).read("raw_messages", since=first)
+        raw_messages = spanned.where(load_date.isin(*days))
+    else:
+        raw_messages = raw.read("raw_messages")
     audit = materialize(audit_loads(raw_messages))
     status_by_day = dict(audit.select(LOAD_DATE, "status").collect())
     audited = days or list(status_by_day)

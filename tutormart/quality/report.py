@@ -5,7 +5,6 @@ into a failure.
 """
 
 from collections.abc import Iterable, Sequence
-from copy import copy
 from datetime import datetime
 from functools import partial
 
@@ -35,7 +34,7 @@ def run_checks(star: Star, checks: Sequence[Check], warehouse: Warehouse) -> Dat
     # Row checks scan a relation once; what other checks read is worth computing only once. The
     # copy keeps the caller's star from pointing into scratch space afterwards.
     reread = _names_read([check for check in checks if not isinstance(check, RowCheck)])
-    star = copy(star)
+    star = star.copy()
     with Scratch(star.spark) as scratch:
 
         def keep(name: str) -> None:

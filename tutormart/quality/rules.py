@@ -1,15 +1,17 @@
 """The business rules on messages and times, and the rows that break them."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutormart.domain import DEFAULT_AS_OF, UNKNOWN_CONVERSATION
+from tutormart.domain import DEFAULT_AS_OF, RECENT, UNKNOWN_CONVERSATION
 from tutormart.functions.predicates import recently_extracted
 from tutormart.marts.star import Star
 from tutormart.operators.frames import union_all
 from tutormart.operators.lookup import hot_keys, lookup
+from tutormart.staging.messages import stage_conversations, stage_messages
 
 # The column of each staging relation that falls back to the extraction time.
 BUSINESS_TIMES = {
@@ -76,8 +78,9 @@ def dq_token_bounds(
 ) -> DataFrame:
     """The last day's raw messages with impossible token counts."""
     return (
-        Star.open(spark, data_dir)["raw_messages"]
-        .where(recently_extracted(as_of) & impossible_tokens())
+        Star.open(spark, data_dir)
+        .raw.read("raw_messages", since=as_of - RECENT)
+        .where(impossible_tokens())
         .select("id", "prompt_tokens", "completion_tokens", "extracted_at")
     )
 
@@ -87,10 +90,16 @@ def dq_time_fallbacks(
 ) -> DataFrame:
     """The last day's staged rows whose business time is only their extraction time."""
     star = Star.open(spark, data_dir)
+    read_recent = partial(star.raw.read, since=as_of - RECENT)
+    staged = {
+        "stg_conversations": stage_conversations(read_recent("raw_conversations")),
+        "stg_messages": stage_messages(read_recent("raw_messages")),
+        "stg_models": star.stg_models,
+        "stg_users": star.stg_users.withColumnRenamed("user_id", "id"),
+    }
     return union_all(
-        star[relation]
-        .where(recently_extracted(as_of) & time_fell_back(relation))
-        .withColumnRenamed("user_id", "id")
-        .selectExpr(f"'{relation}' AS relation", "id", "extracted_at")
-        for relation in BUSINESS_TIMES
+        rows.where(recently_extracted(as_of) & time_fell_back(relation)).selectExpr(
+            f"'{relation}' AS relation", "id", "extracted_at"
+        )
+        for relation, rows in staged.items()
     )

@@ -4,14 +4,16 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutormart.functions.predicates import text_in
 from tutormart.functions.times import timestamp_literal
 from tutormart.session import concurrently
 from tutormart.sources.schemas import SCHEMAS, require_declared_columns
 from tutormart.storage.files import Files
 from tutormart.storage.table import Table
+from tutormart.storage.warehouse import LOAD_DATE
 
 
 @dataclass(frozen=True)
@@ -35,16 +37,29 @@ class RawTables:
         """The tables as a run at that time saw them: without the rows extracted later."""
         return replace(self, extracted_until=time)
 
-    def read(self, name: str) -> DataFrame:
-        """The declared columns of one source."""
-        landed = self._landed(name)
-        if landed:
-            df = landed.read()
-        else:
-            df = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        """The declared columns of one source; with ``since``, of the rows extracted from then on.
+
+        Spark does not skip Parquet row groups by a ``timestamp_ntz`` condition. So ``since`` picks
+        the partitions of a landed table, and the files of a plain folder by a first pass over just
+        their extraction times.
+        """
+        wanted = F.lit(True)
+        if since is not None:
+            wanted &= F.col("extracted_at") >= timestamp_literal(since)
         if self.extracted_until is not None:
-            df = df.where(F.col("extracted_at") <= timestamp_literal(self.extracted_until))
-        return df.selectExpr(*SCHEMAS[name].names)
+            wanted &= F.col("extracted_at") <= timestamp_literal(self.extracted_until)
+
+        landed, path = self._landed(name), self._path(name)
+        if landed and since and landed.partition_by == LOAD_DATE:
+            rows = landed.read(day for day in landed.partitions if day >= str(since.date()))
+        elif landed:
+            rows = landed.read()
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            if since and not Files(self.spark, path).is_file(path):
+                rows = _from_files_with(rows, wanted)
+        return rows.where(wanted).selectExpr(*SCHEMAS[name].names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One source as a stream of the Parquet files that appear under ``<name>.parquet``."""
@@ -85,3 +100,9 @@ def newest_extract(copies: DataFrame) -> DataFrame:
 def oldest_extract(copies: DataFrame) -> DataFrame:
     """The first full copy of a table whose copies are all kept."""
     return copies.where(F.col("extracted_at") == copies.selectExpr("min(extracted_at)").scalar())
+
+
+def _from_files_with(scan: DataFrame, condition: Column) -> DataFrame:
+    """Leave out the files in which no row meets the condition. One path per file is collected."""
+    files = scan.where(condition).select("_metadata.file_path").distinct().collect()
+    return scan.where(text_in("_metadata.file_path", [file.file_path for file in files]))
