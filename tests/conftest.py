@@ -15,7 +15,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        # Tiny tables are done before the optimising compiler or a listing job would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        ),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

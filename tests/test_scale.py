@@ -22,7 +22,9 @@ from tutormart.quality.report import checked_relations
 from tutormart.quality.suites import source_checks
 from tutormart.sources.raw import RawTables
 from tutormart.sources.schemas import CONTENT_COLUMNS, PERSONAL_COLUMNS
+from tutormart.staging.reviews import valid_message_reviews
 from tutormart.storage.warehouse import LOAD_DATE
+from tutormart.streaming.monitors import match_reviews
 
 
 @pytest.fixture
@@ -113,6 +115,15 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, as_if_larg
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
 
+def test_reviews_meet_only_messages_of_their_own_time(star, as_if_large):
+    messages = star.stg_messages.selectExpr("id AS message_id", "created_at AS sent_at")
+    reviews = valid_message_reviews(star["raw_message_reviews"])
+    reviews = reviews.withColumnRenamed("id", "review_id")
+    (join,) = plan_steps(match_reviews(messages, reviews), "SortMergeJoin")
+    keys = re.findall(r"(\w+)#", re.search(r"Right keys.*", join)[0])
+    assert sorted(keys) == ["_salt", "message_id", "slice"]
+
+
 def test_a_broadcast_depends_on_the_measured_size(spark, as_if_large):
     rows, wide = spark.range(10), spark.range(10).selectExpr("id", "space(1000) AS text")
     assert plan_steps(rows.join(broadcast_if_small(wide, 20_000), "id"), "BroadcastExchange")

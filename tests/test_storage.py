@@ -68,6 +68,7 @@ def test_small_appends_are_folded_together(warehouse, rows):
     table = warehouse.table("marts", "sample")
     for number in range(MAX_FOLDERS_PER_PARTITION + 1):
         table = table.append(rows(("a", 1, number))).publish()
+        assert reopened(table).version == number + 1
     assert len(table.folders) == 1
     assert table.read().count() == MAX_FOLDERS_PER_PARTITION + 1
 

@@ -22,10 +22,11 @@ def land_records(table: Table, quarantine: Table, read: DataFrame, stream: str)
 
     ``read`` comes from ``read_records`` and is scanned twice. Both steps can be repeated safely.
     """
+    unusable = with_load_date(unusable_records(read))
     draft, _ = concurrently(
         table.spark,
         lambda: land_rows(table, usable_rows(read, stream)),
-        lambda: upsert_latest(quarantine, unusable_records(read), "record_id", []).publish(),
+        lambda: upsert_latest(quarantine, unusable, "record_id", []).publish(),
     )
     return draft
 
@@ -44,7 +45,7 @@ def land_feed(raw: RawTables, warehouse: Warehouse, stream: str) -> DataFrame:
     delivered = raw.read("sync_records").where(F.col("stream_name") == stream)
     pending, cursor = pending_records(delivered, table.notes.get("cursor"))
     if pending is not None:
-        quarantine = warehouse.table("quarantine", f"unreadable_{stream}")
+        quarantine = warehouse.table("quarantine", f"unreadable_{stream}", LOAD_DATE)
         with Scratch(raw.spark) as scratch:
             read = scratch.keep(read_records(pending, stream))
             draft = land_records(table, quarantine, read, stream)

@@ -17,7 +17,7 @@ from tutormart.storage.scratch import materialize
 
 # Matches the tokens of a JSON text that vary. Its groups keep a key whole, the quotes of any other
 # string, and the first of a run of digits.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\]+|\\.)*+'
 _VARYING_TOKEN = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|([0-9])[0-9]++'
 
 

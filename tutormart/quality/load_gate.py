@@ -1,4 +1,4 @@
-"""Judging each day's load of messages by itself, and letting only sound days through."""
+"""Auditing each day's load of messages by itself, and letting only sound days through."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time

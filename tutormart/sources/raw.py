@@ -75,7 +75,7 @@ class RawTables:
     def verified(self, *names: str) -> "RawTables":
         """These tables, after making sure that the named ones match their declared schemas.
 
-        Jobs that store results call this first: Parquet would read a missing column as all null.
+        Batch jobs call this before they store anything: Parquet reads a missing column as all null.
         """
         concurrently(self.spark, *[partial(self._verify, name) for name in names])
         return self

@@ -7,10 +7,12 @@ table::
     <table>/data/write=<id>/date_key=20260315/part-*.parquet
     <table>/versions/0000000007.json
 
-Until that file exists, readers see the previous version.
+Until that file exists, readers see the previous version. Data that is no longer named may be
+expired; the version files must stay.
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -59,8 +61,7 @@ class Table:
         """The newest or the given version. ``partition_by`` applies if the table is new."""
         files = Files(spark, path)
         if version is None:
-            names = files.names(f"{path}/versions")
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = _newest_version(files, path)
         if version == 0:
             return cls(spark, path, partition_by)
         saved = json.loads(files.read_text(f"{path}/versions/{_file_name(version)}"))
@@ -194,6 +195,18 @@ def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _newest_version(files: Files, path: str) -> int:
+    """Versions count from 1 without gaps, so a search spares listing a stream's many thousands."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(f"{path}/versions/{_file_name(version)}")
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_missing)
+
+
 def _partition_of(folder: str) -> str:
     """The folder's partition value. A table without partitions is one null partition."""
     _, _, partition = folder.partition("/")

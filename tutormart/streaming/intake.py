@@ -17,7 +17,7 @@ def follow_feed(raw: RawTables, warehouse: Warehouse, stream: str, pace: Pace) -
     """Land one stream of the feed in a table that starts empty, and return its rows at the end."""
 
     def land(table: Table, read: DataFrame, _: int) -> Table:
-        quarantine = warehouse.table("quarantine", f"live_unreadable_{stream}")
+        quarantine = warehouse.table("quarantine", f"live_unreadable_{stream}", LOAD_DATE)
         return land_records(table, quarantine, read, stream)
 
     arriving = read_records(raw.stream("sync_records", pace.files_per_batch), stream)
@@ -47,11 +47,11 @@ def stream_stage_messages(
     warehouse = Warehouse(spark, output_dir)
 
     def stage(table: Table, raw_messages: DataFrame, number: int) -> Table:
-        quarantine = warehouse.table("quarantine", "live_rejected_messages")
+        quarantine = warehouse.table("quarantine", "live_rejected_messages", LOAD_DATE)
         draft, _ = concurrently(
             spark,
             lambda: append_distinct(table, with_load_date(stage_messages(raw_messages))),
-            lambda: append_once(quarantine, reject_messages(raw_messages), number),
+            lambda: append_once(quarantine, with_load_date(reject_messages(raw_messages)), number),
         )
         return draft
 

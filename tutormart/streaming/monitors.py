@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import hour_start, time_slice
 from tutormart.marts.star import Star
+from tutormart.operators.lookup import hot_keys, lookup
 from tutormart.operators.merge import append_distinct, partitions_of, upsert
 from tutormart.quality.load_gate import FAULT_LIMITS, message_faults
 from tutormart.quality.status import status_of
@@ -54,16 +55,20 @@ def match_reviews(messages: DataFrame, reviews: DataFrame) -> DataFrame:
     """Pair messages with the reviews of their id given within ``REVIEW_WINDOW`` of sending.
 
     Time is part of the join key, cut into slices as long as the window: a review can only belong to
-    a message in its own slice or the one before. Redeliveries are dropped before they can multiply.
+    a message in its own slice or the one before. Redeliveries are dropped before they can multiply,
+    and the reviews of a much-reviewed message are salted.
     """
-    review_slice = time_slice("reviewed_at", REVIEW_WINDOW)
-    reachable = F.explode(F.array(review_slice, review_slice - 1))
-    return (
-        messages.distinct()
-        .withColumn("slice", time_slice("sent_at", REVIEW_WINDOW))
-        .join(reviews.distinct().withColumn("slice", reachable), ["message_id", "slice"])
-        .where(F.col("reviewed_at").between(F.col("sent_at"), F.col("sent_at") + REVIEW_WINDOW))
-        .drop("slice")
+    own_slice = time_slice("reviewed_at", REVIEW_WINDOW)
+    candidates = lookup(
+        reviews.distinct().withColumn("reached", F.explode(F.array(own_slice, own_slice - 1))),
+        messages.distinct().withColumn("slice", time_slice("sent_at", REVIEW_WINDOW)),
+        "message_id",
+        spread_by="review_id, reviewed_at",
+        hot=hot_keys(reviews, "message_id"),
+    )
+    in_time = F.col("reviewed_at").between(F.col("sent_at"), F.col("sent_at") + REVIEW_WINDOW)
+    return candidates.where(F.expr("slice = reached") & in_time).selectExpr(
+        *dict.fromkeys(messages.columns + reviews.columns)
     )
 
 
@@ -130,7 +135,7 @@ def stream_review_matches(
 def stream_quality_monitor(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Judge the messages of the last 24 hours by the daily limits, anew every six hours.
+    """Hold the messages of the last 24 hours against the daily limits, anew every six hours.
 
     The state store holds four counters per window, and four windows open each day.
     """
