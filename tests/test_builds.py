@@ -123,7 +123,7 @@ def test_the_command_line_fails_on_errors_but_not_on_warnings(spark, sound_dir,
     assert cli.main([*arguments, "2026-03-17T20:00+02:00"]) == 0
     assert "warn" in capsys.readouterr().out
     assert cli.main([*arguments, "2026-03-17T18:00:01"]) == 1
-    assert "3 entries" in capsys.readouterr().err
+    assert "errors in the report: 3" in capsys.readouterr().err
 
 
 def test_the_command_line_keeps_a_failing_report(spark, awkward_dir, warehouse, tmp_path):
@@ -134,6 +134,11 @@ def test_the_command_line_keeps_a_failing_report(spark, awkward_dir, warehouse,
     assert_same(spark.read.parquet(saved), stored)
 
 
+def test_the_command_line_lists_the_folders_of_a_warehouse(built, capsys):
+    assert cli.main(["warehouse_folders", "--output", built.folder]) == 0
+    assert "fct_messages" in capsys.readouterr().out
+
+
 def test_every_job_parameter_has_an_option():
     parameters = {name for job in JOBS.values() for name in inspect.signature(job).parameters}
     assert parameters - cli.OPTIONS.keys() == {"spark"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, rows_of, stated
 from tests.samples import deliver, frame, march, message, row, sound_tables
 from tests.stopping import stopped_before_publishing
+from tutormart import cli
 from tutormart.jobs import JOBS
 from tutormart.landing.entities import land_copy
 from tutormart.landing.events import pending_records
@@ -142,7 +143,8 @@ def test_rows_come_through_the_database_unchanged(spark, database, write, wareho
     for name, rows in source.items():
         write(name, rows, "append")
     for as_of in (march(12, 19, 15) + SETTLING_TIME, march(20), march(20)):
-        replicate(database, warehouse, as_of)
+        options = ["--jdbc-url", database.url, "--output", warehouse.folder, "--as-of", str(as_of)]
+        assert cli.main(["replicate_source_database", *options]) == 0
     landed = RawTables(spark, f"{warehouse.folder}/raw")
     for name, rows in source.items():
         given = frame(spark, name, rows).drop("extracted_at")

@@ -50,5 +50,5 @@ def raise_on_errors(report: DataFrame) -> DataFrame:
     """Raise ``QualityError`` if any row's ``status`` is an error; warnings pass."""
     errors = report.where(F.col("status") == ERROR).count()
     if errors:
-        raise QualityError(f"{errors} entries of the report are in error")
+        raise QualityError(f"errors in the report: {errors}")
     return report
