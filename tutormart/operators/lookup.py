@@ -28,10 +28,15 @@ def row_bytes(df: DataFrame) -> str:
     return " + ".join(sizes)
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the measured size of the rows allows sending them to every executor."""
+    (size,) = df.selectExpr(f"coalesce(sum({row_bytes(df)}), 0)").first()
+    return size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark the rows for broadcast if their measured size allows it; else a join shuffles them."""
-    (size,) = df.selectExpr(f"coalesce(sum({row_bytes(df)}), 0)").first()
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def hot_keys(df: DataFrame, key: str) -> list[Any]:
