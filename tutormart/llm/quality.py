@@ -35,26 +35,31 @@ _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_
 _REPEAT_STEPS = {
     "hashed": """sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
         (word, i) -> shiftleft(CAST(hash(word, words[i + 1], words[i + 2]) AS LONG), 32) | i))""",
+    "tied": """filter(sequence(0, size(hashed)),
+        i -> shiftright(get(hashed, i) ^ get(hashed, i + 1), 32) = 0)""",
     "suspects": """transform(
-        filter(hashed, (key, i) -> shiftright(key ^ get(hashed, i - 1), 32) = 0
-            OR shiftright(key ^ get(hashed, i + 1), 32) = 0),
+        array_distinct(flatten(transform(tied, i -> array(hashed[i], hashed[i + 1])))),
         key -> CAST(key & 2147483647 AS INT))""",
-    "windows": """sort_array(transform(suspects,
-        i -> named_struct('text', array_join(slice(words, i + 1, 3), ' '), 'start', i)))""",
+    "windows": """sort_array(transform(suspects, i -> named_struct(
+        'text', concat_ws(' ', words[i], words[i + 1], words[i + 2]), 'start', i)))""",
     "repeated": """filter(windows,
         (this, i) -> this.text IN (get(windows, i - 1).text, get(windows, i + 1).text))""",
     "n_repeat_words": """CAST(size(array_distinct(flatten(
-        transform(repeated, this -> sequence(this.start, this.start + 2))))) AS LONG)""",
+        transform(repeated, this -> array(this.start, this.start + 1, this.start + 2))))) AS LONG)""",
 }
 
 
 @dataclass(frozen=True)
 class DivergenceRules:
-    """The limits on both distances, and the least evidence on which each is applied."""
+    """The limits on both distances, and the least evidence on which each is applied.
+
+    Common words are binned in ``word_bands`` by rank: the first, the next two, the next four and so
+    on. By Zipf's law those bins are about equally full, so even a short text fills them.
+    """
 
     max_char_distance: float = 0.25
-    max_word_distance: float = 0.3
-    common_words: int = 24
+    max_word_distance: float = 0.24
+    word_bands: int = 4
     min_chars: int = 200
     min_words: int = MIN_WORDS
     min_reference_texts: int = 5
@@ -81,8 +86,8 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -
     one reference and are judged by their characters alone. Repeated rows stay repeated.
     """
     texts = docs.select("doc_id", F.expr("nvl(lang, '') AS lang"), whole_text().alias("text"))
-    texts = attach(texts, stored(_common_words(texts, rules.common_words)), "lang")
-    described = _with_word_counts(_with_base_statistics(texts), rules.common_words)
+    texts = attach(texts, stored(_common_words(texts, 2**rules.word_bands - 1)), "lang")
+    described = _with_word_counts(_with_base_statistics(texts), rules.word_bands)
     features = stored(
         described.select("doc_id", "lang", *_BASE_COLUMNS, "n_chars", "char_counts", "word_counts")
     ).withColumn(
@@ -145,7 +150,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """Per language the words that the most texts hold, which no single long text can sway."""
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
-        texts.select("lang", F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
+        texts.select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("place", F.row_number().over(by_spread))
@@ -155,14 +160,14 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_word_counts(texts: DataFrame, count: int) -> DataFrame:
-    """One bin for each common word, and a last one for all other words."""
-    places = "transform(words, word -> CAST(array_position(common_words, lower(word)) AS INT))"
-    found = F.size("places")
-    bins = [found - F.size(F.array_remove("places", place)) for place in range(1, count + 1)]
-    return texts.withColumn("places", F.array_remove(F.expr(places), 0)).withColumn(
-        "word_counts", F.array(*bins, F.size("words") - found)
-    )
+def _with_word_counts(texts: DataFrame, bands: int) -> DataFrame:
+    """A bin for each band of common words, and a last one for all other words."""
+    places = F.expr("transform(words, word -> array_position(common_words, word))")
+    found = F.size("bands")
+    bins = [found - F.size(F.array_remove("bands", band)) for band in range(bands)]
+    return texts.withColumn(
+        "bands", F.transform(F.array_remove(places, 0), lambda at: F.log2(at + 0.5).cast("int"))
+    ).withColumn("word_counts", F.array(*bins, F.size("words") - found))
 
 
 def _references(features: DataFrame, rules: DivergenceRules) -> DataFrame:
@@ -179,7 +184,7 @@ def _references(features: DataFrame, rules: DivergenceRules) -> DataFrame:
         .agg(
             F.count("*").alias("texts"),
             mean_shares("char", len(CHARACTER_CLASSES) + 1).alias("char_shares"),
-            mean_shares("word", rules.common_words + 1).alias("word_shares"),
+            mean_shares("word", rules.word_bands + 1).alias("word_shares"),
         )
         .where(F.col("texts") >= rules.min_reference_texts)
     )
