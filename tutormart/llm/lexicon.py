@@ -8,7 +8,7 @@ is first met, so a word costs one lookup per character, however large the lexico
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-# A term that ends in this mark is a stem: it matches every word that begins with it exactly.
+# A term that ends in this mark is a stem: it matches every longer word that begins with it.
 STEM_MARK = "-"
 
 # Digits and signs that stand in for letters, which costs no edit.
@@ -40,7 +40,6 @@ _Position = tuple[_Node, int, str]
 class _State:
     positions: frozenset[_Position]
     match: tuple[int, str] | None
-    is_final: bool
     transitions: dict[str, "_State"] = field(default_factory=dict)
 
 
@@ -60,7 +59,7 @@ class FuzzyLexicon:
         state = self._start
         for character in word:
             state = state.transitions.get(character) or self._advance(state, character)
-            if state.is_final:
+            if not state.positions:
                 break
         return state.match
 
@@ -80,8 +79,18 @@ class FuzzyLexicon:
         self._start = self._state([(self._root, 0, "")])
 
     def _advance(self, state: _State, character: str) -> _State:
+        stems = [node.stem for node, edits, _ in state.positions if node.stem and not edits]
+        if stems:
+            following = _State(frozenset(), (0, min(stems)))
+        else:
+            following = self._state(self._positions_after(state, character))
+        state.transitions[character] = following
+        return following
+
+    @staticmethod
+    def _positions_after(state: _State, character: str) -> list[_Position]:
         readings = {character, _LOOKALIKES.get(character)}
-        reached: list[_Position] = []
+        reached = []
         for node, edits, awaited in state.positions:
             if awaited:
                 if awaited in readings:
@@ -92,8 +101,7 @@ class FuzzyLexicon:
                 reached.append((child, edits + (letter not in readings), ""))
                 if character in child.children:
                     reached.append((child.children[character], edits + 1, letter))
-        state.transitions[character] = self._state(reached)
-        return state.transitions[character]
+        return reached
 
     def _state(self, reached: list[_Position]) -> _State:
         """The state of these positions and of those that skipping letters of a term leads to."""
@@ -106,12 +114,10 @@ class FuzzyLexicon:
                     reached += [(child, edits + 1, "") for child in node.children.values()]
         key = frozenset(positions)
         if key not in self._states:
-            stems = [(0, node.stem) for node, edits, _ in key if node.stem and not edits]
             words = [
                 (edits, node.word)
                 for node, edits, awaited in key
                 if node.word and not awaited and edits <= allowed_edits(node.word)
             ]
-            is_final = bool(stems) or not key
-            self._states[key] = _State(key, min(stems or words, default=None), is_final)
+            self._states[key] = _State(key, min(words, default=None))
         return self._states[key]

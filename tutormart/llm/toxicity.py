@@ -22,18 +22,17 @@ from tutormart.storage.scratch import Scratch
 
 # Common English insults, which the lexicon starts from.
 SEED_TERMS = tuple(
-    """asshole bastard bitch clown cretin degenerate dickhead dimwit disgusting dumbass fuck-
+    """asshole bastard bitch clown cretin degenerate dickhead dimwit disgusting dumbass fuck fuck-
     halfwit idiot imbecile jackass loser lowlife moron nitwit pathetic scum scumbag shithead slut
     stupid trash twat vermin wanker whore worthless""".split()
 )
 
 # Harmless English words that lie within the allowed edits of those insults.
 SEED_ORDINARY_WORDS = frozenset(
-    """anker banker batch birch bitcoin blown boron botch brash butch canker chore closer crash
-    crown degenerated digesting disgorging disguising disputing ditch flown generate hitch idiom
-    itch laser loner looser lose loses lover lower mormon motherless pathetics pitch poser ranker
-    rash regenerate ruthless tanker thrash walker wander where whole whorl whose witch wordless
-    wore worthiness""".split()
+    """banker batch birch blown boron botch brash butch canker chore closer crash crown digesting
+    disguising disputing ditch flown generate hitch idiom itch laser loner looser lose loses lover
+    lower mormon pitch poser rash regenerate tanker thrash walker wander where whole whorl whose
+    witch wordless wore worthiness""".split()
 )
 
 # Words near a term that show it to be reported, denied or aimed at the reader.
@@ -198,7 +197,7 @@ def _neighbours(text: str, tokens: Sequence[re.Match], place: int, step: int) ->
 
 def _words_and_stems(text: str) -> list[str]:
     words = {word for word in _TOKEN.findall(text.lower()) if len(word) <= _MAX_TERM_LENGTH}
-    stems = {word[:n] + STEM_MARK for n in _STEM_LENGTHS for word in words if len(word) >= n}
+    stems = {word[:n] + STEM_MARK for n in _STEM_LENGTHS for word in words if len(word) > n}
     return [*words, *stems]
 
 
@@ -235,19 +234,27 @@ def _holders(examples: DataFrame, terms: Sequence[str]) -> Iterator[tuple[str, s
     return ((term, clean, toxic) for term, (clean, toxic) in holders.items())
 
 
-def _useful_terms(candidates: Iterable[tuple[str, set, set]]) -> Iterator[str]:
+def _useful_terms(candidates: Iterable[tuple[str, set, set]]) -> list[str]:
     """Keep a term unless it brings in more clean texts than toxic ones that no better term finds.
 
-    This rejects the ordinary words of a toxic text that has many near copies.
+    This rejects the ordinary words of a toxic text that has many near copies. A stem is passed over
+    if it only shortens a better term, since it would match more than the examples vouch for.
     """
     found: set[int] = set()
-    stems: tuple[str, ...] = ()
+    kept: list[str] = []
     for term, clean, toxic in candidates:
-        if not term.startswith(stems) and len(toxic - found) >= len(clean - found):
+        gain, harm = len(toxic - found), len(clean - found)
+        is_covered = any(_is_stem_of(better, term) for better in kept)
+        only_shortens = not gain and any(_is_stem_of(term, better) for better in kept)
+        if gain >= harm and not is_covered and not only_shortens:
             found |= toxic | clean
-            if term.endswith(STEM_MARK):
-                stems += (term.removesuffix(STEM_MARK),)
-            yield term
+            kept.append(term)
+    return kept
+
+
+def _is_stem_of(stem: str, term: str) -> bool:
+    letters = stem.removesuffix(STEM_MARK)
+    return letters not in (stem, term) and term.startswith(letters)
 
 
 def _ordinary_words(examples: DataFrame, model: ToxicityModel) -> frozenset[str]:
