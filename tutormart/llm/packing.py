@@ -20,8 +20,8 @@ from tutormart.operators.frames import literal_rows
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 
-# The rows of the linear program. Rounding lengths up to this many classes pads about 0.5%.
-LENGTH_CLASSES = 192
+# The rows of the linear program. Rounding lengths up to this many classes pads about 0.7%.
+LENGTH_CLASSES = 128
 
 _RUNS_SCHEMA = "width long, first_rank long, places long, first_sequence long, sequences long"
 

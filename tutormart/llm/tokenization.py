@@ -2,6 +2,8 @@
 
 import base64
 import os
+import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,26 +22,35 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAX_CACHE_BYTES = 192 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 130
 
-_Encode = Callable[[str], list[int]]
+# Latin-1 letters, then ASCII punctuation other than an apostrophe.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
+
+# Byte-level vocabularies write the bytes that do not print as the code points from 256 on.
+_UNPRINTABLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_ALPHABET = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE_BYTES)}
+
+_Encoder = Callable[[str], bytes]
 
 
 class Tokenizer:
     """A vocabulary: a ``.json`` of tokenizers, ``.tiktoken`` ranks or a sentencepiece ``.model``.
 
     A relative ``file`` is looked up in ``folder``, or else in ``$TOKENIZER_DIR``; only this process
-    needs to see it. Set ``by_word`` for a vocabulary that drops white space and never looks across
-    it. Each distinct word is then encoded once, which is several times as fast.
+    needs to see it. ``load`` makes an encoder of the file's content, by default as its ending says.
     """
 
     def __init__(
-        self, spark: SparkSession, file: str, folder: str | None = None, by_word: bool = False
+        self,
+        spark: SparkSession,
+        file: str,
+        folder: str | None = None,
+        load: Callable[[bytes], _Encoder] | None = None,
     ):
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
         if path.suffix not in _LOADERS:
             raise ValueError(f"{file} does not end in one of {', '.join(_LOADERS)}")
         self.version = path.stem
-        self._load = _LOADERS[path.suffix]
-        self._by_word = by_word
+        self._load = load or _LOADERS[path.suffix]
         self._shared = spark.sparkContext.broadcast({"definition": path.read_bytes()})
 
     def encode(self, text: str) -> bytes:
@@ -47,21 +58,25 @@ class Tokenizer:
         # A Python worker keeps a broadcast value from task to task, and with it the encoder.
         shared = self._shared.value
         if "encoder" not in shared:
-            encode = self._load(shared["definition"])
-            shared["encoder"] = _WordCache(encode) if self._by_word else _as_bytes(encode)
+            shared["encoder"] = self._load(shared["definition"])
         return shared["encoder"](text)
 
 
 def word_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """The vocabulary that sequences are packed in: lower-case BPE with marked word ends."""
-    return Tokenizer(spark, "word_bpe_49k.json", folder, by_word=True)
+    return Tokenizer(spark, "word_bpe_49k.json", folder, load=_WordEncoder)
 
 
-class _WordCache(dict):
-    """The ids of the words seen so far. It starts over when it has grown too large."""
+class _WordEncoder(dict):
+    """Encodes word by word and remembers each, for a vocabulary that drops white space.
+
+    All that its normaliser and splitter do to a plain word is to lower its case and part it from
+    its punctuation. They take most of the time, so such words go straight to the BPE model.
+    """
 
-    def __init__(self, encode: _Encode):
-        self._encode = _as_bytes(encode)
+    def __init__(self, definition: bytes):
+        self._tokenizer = _parse_json(definition)
+        self._merge = self._tokenizer.model.tokenize
         self._bytes = 0
 
     def __call__(self, text: str) -> bytes:
@@ -75,29 +90,46 @@ class _WordCache(dict):
         self._bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        letters = plain[1].lower()
+        if letters != word:
+            return self[letters.encode()] + self[plain[2].encode()]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        return _packed([token.id for token in self._merge(word)])
 
-def _as_bytes(encode: _Encode) -> Callable[[str], bytes]:
-    return lambda text: np.array(encode(text), ID_TYPE).tobytes()
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-def _load_json(definition: bytes) -> _Encode:
+
+def _parse_json(definition: bytes) -> tokenizers.Tokenizer:
     tokenizer = tokenizers.Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer
+
+
+def _load_json(definition: bytes) -> _Encoder:
+    tokenizer = _parse_json(definition)
+    return lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _load_ranks(definition: bytes) -> _Encode:
+def _load_ranks(definition: bytes) -> _Encoder:
     entries = map(bytes.split, definition.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return encoding.encode_ordinary
+    return lambda text: _packed(encoding.encode_ordinary(text))
 
 
-def _load_pieces(definition: bytes) -> _Encode:
-    return sentencepiece.SentencePieceProcessor(model_proto=definition).encode
+def _load_pieces(definition: bytes) -> _Encoder:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
+    return lambda text: _packed(processor.encode(text))
 
 
 _LOADERS = {".json": _load_json, ".tiktoken": _load_ranks, ".model": _load_pieces}
