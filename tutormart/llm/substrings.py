@@ -36,13 +36,12 @@ _CHUNK_SCHEMA = (
 # A task compares the chunks of about this much text among themselves before the shuffle.
 _BYTES_AT_ONCE = 8 * 1024 * 1024
 
+# Sorted spans of one text ascend in their ends too, so only neighbours need comparing.
 _MERGED_SPANS = """
-    aggregate(spans, slice(spans, 1, 1), (merged, span) -> CASE
-        WHEN span.start > element_at(merged, -1).end THEN concat(merged, array(span))
-        ELSE concat(slice(merged, 1, size(merged) - 1), array(named_struct(
-            'start', element_at(merged, -1).start,
-            'end', greatest(element_at(merged, -1).end, span.end))))
-    END)
+    zip_with(
+        filter(spans, (span, i) -> nvl(get(spans, i - 1).end < span.start, true)),
+        filter(spans, (span, i) -> nvl(span.end < get(spans, i + 1).start, true)),
+        (opening, closing) -> named_struct('start', opening.start, 'end', closing.end))
 """
 
 _TEXT_BETWEEN_SPANS = """
