@@ -51,6 +51,14 @@ def empty_dir(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Spark broadcasts nothing of its own accord."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     """A folder for raw tables that the test delivers itself."""

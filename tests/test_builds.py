@@ -13,7 +13,8 @@ from tutormart.jobs import JOBS
 from tutormart.marts.star import MARTS
 from tutormart.plans.build import daily_build, gated_build
 from tutormart.sources.schemas import SchemaMismatch
-from tutormart.storage.warehouse import LAYERS, Warehouse
+from tutormart.staging.by_day import restage
+from tutormart.storage.warehouse import LAYERS, LOAD_DATE, Warehouse
 
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
@@ -78,6 +79,18 @@ def test_later_builds_merge_unless_fully_refreshed(spark, inbox, sound_dir, ware
     assert outcome(full_refresh=True)["fct_messages"] == (4, 0)
 
 
+def test_only_new_and_changed_days_are_staged_again(spark, inbox, warehouse):
+    raw = RawTables(spark, str(inbox))
+    deliver(inbox, {"raw_messages": [message("m", extracted_at=march(day)) for day in (1, 2)]})
+    first = restage(raw, warehouse, "stg_messages").publish()
+    deliver(inbox, {"raw_messages": [message("t", extracted_at=march(day)) for day in (2, 3)]})
+    second = restage(raw, warehouse, "stg_messages").publish()
+    assert second.partitions_changed_since(first.version) == {"2026-03-02", "2026-03-03"}
+    assert_same(second.read().drop(LOAD_DATE), stated("stg_messages", inbox))
+    assert restage(raw, warehouse, "stg_messages") == second
+    assert restage(raw.until(march(1)), warehouse, "stg_messages").partitions == {"2026-03-01"}
+
+
 def test_a_missing_or_mistyped_column_stops_the_build(spark, inbox, sound_dir, warehouse):
     file = inbox / "raw_app_reviews.parquet" / "000.parquet"
     reviews = pq.read_table(file).drop_columns("created_at")

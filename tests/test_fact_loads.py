@@ -6,6 +6,7 @@ from decimal import Decimal
 from tests.comparing import assert_same, rows_of, stated
 from tests.samples import TICK, deliver, march, message, row, sound_tables
 from tests.stopping import stopped_before_publishing
+from tutormart.analytics.costs import cost_by_model_version, message_prices
 from tutormart.functions.keys import key_of
 from tutormart.marts.star import Star
 from tutormart.plans.fact_audit import fct_incremental_drift, fct_lookback_batch
@@ -161,3 +162,62 @@ def test_restating_changes_only_the_costs_of_a_faulty_version(spark, inbox, soun
     assert rows_of(after.select("total_cost")) == [(Decimal("0.004"),)] * 2
     fct_restate_prices(spark, sound_dir, warehouse.folder)
     assert_same(warehouse.fact_table().read(), after)
+
+
+def test_restated_costs_outlast_later_loads(spark, inbox, sound_dir, warehouse):
+    deliver(inbox, {"raw_models": [price_change("30", 4), price_change("0.03", 6)]})
+    arguments = (spark, sound_dir, warehouse.folder)
+    fct_restate_prices(*arguments)
+    deliver(inbox, {"raw_messages": [message("m3", created_at=march(5))]})
+    assert rows_of(fct_late_message_merge(*arguments)) == [("m3", 20260305, None, "insert")]
+    fct_messages_incremental(*arguments, runs=1, lookback=timedelta(days=14))
+    assert fct_incremental_drift(*arguments).isEmpty()
+    prices = message_prices(spark, warehouse.folder).select("prompt_price_per_1k", "total_cost")
+    assert rows_of(prices) == [(Decimal("0.03"), 0.004)] * 3
+
+
+def test_a_catch_up_that_is_ten_days_late_leaves_no_drift(spark, inbox, sound_dir, warehouse):
+    arguments = (spark, sound_dir, warehouse.folder)
+    fct_messages(*arguments)
+    late = [message(f"t{day}", created_at=march(2), extracted_at=march(day)) for day in (3, 16)]
+    deliver(inbox, {"raw_messages": late})
+    merged = fct_late_message_merge(*arguments, as_of=march(15) + timedelta(days=17))
+    assert rows_of(merged) == [(name, 20260302, None, "insert") for name in ("t16", "t3")]
+    assert fct_incremental_drift(*arguments).isEmpty()
+
+
+def test_a_load_after_a_rebuild_brings_back_no_older_revision(spark, inbox, warehouse):
+    revisions = [
+        message("m1", prompt_tokens=1, created_at=march(13), extracted_at=march(13, 6)),
+        message("m1", prompt_tokens=999, created_at=march(8), extracted_at=march(15, 6)),
+        message("m2", created_at=march(14)),
+    ]
+    arguments = (spark, deliver(inbox, {"raw_messages": revisions}), warehouse.folder)
+    fct_messages(*arguments)
+    fact = fct_messages_incremental(*arguments).select("date_key", "prompt_tokens")
+    assert rows_of(fact) == [(20260308, 999), (20260314, 100)]
+
+
+def test_a_longer_lookback_at_the_same_time_is_another_run(spark, inbox, sound_dir, warehouse):
+    arguments = (spark, sound_dir, warehouse.folder)
+    fct_messages_incremental(*arguments, runs=1)
+    deliver(inbox, {"raw_messages": [message("m3", created_at=march(4))]})
+    assert fct_messages_incremental(*arguments, runs=1).count() == 2
+    assert fct_messages_incremental(*arguments, lookback=timedelta(days=14)).count() == 3
+
+
+def test_a_stored_history_shows_a_run_no_later_extract(spark, inbox, sound_dir, warehouse):
+    catalog = [row("raw_models", "large", extracted_at=march(16))]
+    deliver(inbox, {"raw_models": catalog, "raw_messages": [message("m3", model_id="large")]})
+    models_snapshot(spark, sound_dir, warehouse.folder)
+    fact = fct_messages_incremental(spark, sound_dir, warehouse.folder, runs=1)
+    assert rows_of(fact.select("model_id")) == [("small",), ("small",), ("unknown_model",)]
+
+
+def test_a_new_model_is_published_before_the_rows_it_prices(spark, inbox, sound_dir, warehouse):
+    fct_messages(spark, sound_dir, warehouse.folder)
+    catalog = [row("raw_models", name) for name in ("small", "large")]
+    deliver(inbox, {"raw_models": catalog, "raw_messages": [message("m3", model_id="large")]})
+    fct_messages_incremental(spark, sound_dir, warehouse.folder)
+    costs = cost_by_model_version(spark, warehouse.folder).where("messages > 0")
+    assert rows_of(costs.select("model_id", "messages")) == [("large", 1), ("small", 2)]

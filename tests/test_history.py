@@ -8,7 +8,7 @@ from tests.comparing import assert_same, rows_of, stated
 from tests.samples import deliver, march, row
 from tests.stopping import stopped_before_publishing
 from tutormart.operators.frames import literal_rows
-from tutormart.operators.history import advance_history
+from tutormart.operators.history import EXTRACT_COLUMNS, advance_history, history_until
 from tutormart.plans.publish import dim_models, models_snapshot
 
 EXTRACTS = "id int, updated_at timestamp_ntz, price int, extracted_at timestamp_ntz"
@@ -51,7 +51,9 @@ def test_history_is_the_same_however_extracts_are_grouped(spark, extracts_per_ru
         due = [r for r in rows if first <= r[-1].day < first + extracts_per_run]
         advanced = advance_history(literal_rows(spark, due, EXTRACTS), "id", history)
         history = literal_rows(spark, rows_of(advanced), advanced.schema)
-    assert rows_of(history) == one_by_one(rows)
+    assert rows_of(history.drop(*EXTRACT_COLUMNS)) == one_by_one(rows)
+    as_it_was = history_until(history, march(7)).drop(*EXTRACT_COLUMNS)
+    assert rows_of(as_it_was) == one_by_one([r for r in rows if r[-1] <= march(7)])
 
 
 def test_a_returning_model_repeats_its_key_but_does_not_overlap(spark, inbox, warehouse):
@@ -73,7 +75,7 @@ def test_snapshot_needs_no_earlier_extracts(spark, tmp_path, warehouse, awkward,
 
     with stopped_before_publishing("models_snapshot"):
         models_snapshot(spark, late_dir, warehouse.folder)
-    assert_same(warehouse.table("snapshots", "models_snapshot").read(), before)
+    assert_same(warehouse.model_history_table().read().drop(*EXTRACT_COLUMNS), before)
 
     for _ in range(2):
         history = models_snapshot(spark, late_dir, warehouse.folder)

@@ -41,7 +41,8 @@ def test_anything_but_one_whole_object_is_quarantined(spark):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [None, "null", "5", '"text"', f"[{whole}]", f"{whole},{whole}", f"{whole}x"]
     broken += ["{'id': 'm'}", '{"id": NaN}', '{"id": "m",}', '{"id": "a\nb"}', '{"id": "m"}]']
-    without_id = ["{}", '{"ID": "m"}', ' {"id": null}\n']
+    broken += ['{"id":"a"},{"id":"b"}] junk', '{"id":"a"},null]']
+    without_id = ['{"id":{"k":1}}', '{"id":["m"]}', "{}", '{"ID": "m"}', ' {"id": null}\n']
     held = unusable_records(read_records(records(spark, [whole, *broken, *without_id]), "messages"))
     assert dict(held.select("payload", "reason").collect()) == {
         **dict.fromkeys(broken, "not_a_json_object"),
@@ -56,6 +57,13 @@ def test_an_unreadable_value_does_not_spoil_its_record(spark):
     assert (found.prompt_tokens, found.is_error, found.reason) == (None, None, None)
 
 
+def test_an_object_is_no_text_but_a_string_that_spells_one_is(spark):
+    payload = r'{"id":"[m]", "model_id":{"a":"{"}, "user_prompt":"\u007b}", "user_file_url":[]}'
+    found = read_records(records(spark, [payload]), "messages").first()
+    assert (found.id, found.user_prompt) == ("[m]", "{}")
+    assert (found.model_id, found.user_file_url) == (None, None)
+
+
 def test_the_census_tells_text_from_what_it_spells(spark):
     payload = r'{"a": "1", "b": "{\"x\": \\", "c\":": [], "d": -1e3, "d": 2, "e": {"k":1,"k":""}}'
     census = field_census(records(spark, [payload, json.dumps({"f": 'x"' * 200_000})]))
@@ -69,13 +77,20 @@ def test_the_census_tells_text_from_what_it_spells(spark):
     }
 
 
-def test_the_cursor_skips_landed_syncs_unless_something_came_in_behind_it(spark):
-    feed = frame(spark, "sync_records", [row("sync_records", n, sync_id=n) for n in (1, 2, 3)])
-    at_the_end = {"sync_id": 3, "deliveries": 3}
-    pending, moved = pending_records(feed, {"sync_id": 2, "deliveries": 2})
-    assert (pending.count(), moved) == (1, at_the_end)
-    assert pending_records(feed, {"sync_id": 3, "deliveries": 2})[0].count() == 3
-    assert pending_records(feed, at_the_end) == (None, at_the_end)
+def test_only_syncs_that_are_new_or_differ_are_pending(spark):
+    def feed(*ids):
+        rows = [row("sync_records", number, sync_id=number // 10) for number in ids]
+        return frame(spark, "sync_records", rows)
+
+    def pending(*ids):
+        found, _ = pending_records(feed(*ids), cursor)
+        return found and sorted(record.record_id for record in found.collect())
+
+    _, cursor = pending_records(feed(10, 20, 21), None)
+    assert pending(21, 10, 20) is None and pending(20, 21) is None
+    assert pending(20, 21, 30) == [30]
+    assert pending(10, 11, 20, 21) == [10, 11]
+    assert pending(10, 21, 22) == [21, 22]
 
 
 @pytest.mark.parametrize("stream", ["messages", "message_reviews"])

@@ -14,7 +14,7 @@ from tutormart.operators.frequent import frequent_values
 from tutormart.operators.latest import latest_per_key, nulls_greatest
 from tutormart.operators.lookup import hot_keys, lookup
 from tutormart.operators.ordered import Timeline
-from tutormart.operators.point_in_time import is_short_history, point_in_time_join
+from tutormart.operators.point_in_time import Strategy, point_in_time_join, strategy_for
 
 TIMELINE = "key string, time timestamp_ntz, id int, value bigint"
 BEFORE = "(PARTITION BY key ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -89,10 +89,10 @@ def test_neighbours_equal_plain_windows(spark):
         assert_same(method(df, "result", "value"), expected)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_point_in_time_join_finds_the_one_covering_version(spark, broadcast):
+@pytest.mark.parametrize("strategy", Strategy)
+def test_point_in_time_join_finds_the_one_covering_version(spark, strategy):
     rng = random.Random(3)
-    moments = [march(1) + timedelta(minutes=20 * step) for step in range(40)]
+    moments = [march(1) + timedelta(minutes=20 * step**3) for step in range(40)]
     versions = [
         (key, start, end, number)
         for key in "ab"
@@ -114,12 +114,15 @@ def test_point_in_time_join_finds_the_one_covering_version(spark, broadcast):
         ),
         "key",
         "time",
-        broadcast,
+        strategy,
     )
     assert Counter(rows_of(joined)) == Counter((*event, covering(*event)) for event in events)
 
 
 def test_only_small_and_short_histories_are_broadcast(spark):
-    assert is_short_history(spark.range(1000).selectExpr("id % 10 AS key"), "key")
-    assert not is_short_history(spark.range(1000).selectExpr("id % 2 AS key"), "key")
-    assert not is_short_history(spark.range(40).selectExpr("id key", "space(1000000) wide"), "key")
+    def measured(rows, *columns):
+        return strategy_for(spark.range(rows).selectExpr(*columns), "key")
+
+    assert measured(1000, "id % 10 AS key") is Strategy.BROADCAST
+    assert measured(1000, "0 AS key") is Strategy.BROADCAST_BY_MONTH
+    assert measured(40, "id AS key", "space(1000000) AS wide") is Strategy.TIMELINE

@@ -15,10 +15,12 @@ from tutormart.functions.money import costs_as_doubles
 from tutormart.landing.events import land_rows
 from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small, lookup
+from tutormart.operators.point_in_time import Strategy
 from tutormart.plans.fact_load import lookback_batch
 from tutormart.plans.publish import fct_messages
 from tutormart.quality.evaluation import failing_rows
 from tutormart.quality.report import checked_relations
+from tutormart.quality.rules import messages_before_conversation
 from tutormart.quality.suites import source_checks
 from tutormart.sources.raw import RawTables
 from tutormart.sources.schemas import CONTENT_COLUMNS, PERSONAL_COLUMNS
@@ -42,12 +44,6 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        yield
-
-
 def plan_steps(df, kind: str) -> list[str]:
     """The descriptions of the physical plan's steps of one kind."""
     with redirect_stdout(io.StringIO()) as plan:
@@ -115,6 +111,18 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, as_if_larg
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
 
+def test_the_revisions_of_one_message_are_spread_over_the_tasks(spark, as_if_large):
+    time = "TIMESTAMP_NTZ '2026-03-01' + make_dt_interval(0, 0, 0, id)"
+    messages = spark.range(30_000).selectExpr(
+        f"{time} AS created_at", f"{time} AS extracted_at", "'m' AS id", "'c' AS conversation_sk"
+    )
+    conversation = spark.sql("SELECT 'c' id, 'c' conversation_sk, TIMESTAMP_NTZ '2027' created_at")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        early = messages_before_conversation(messages, conversation)
+        sizes = [size for _, size in early.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= 30_000 / 4
+
+
 def test_reviews_meet_only_messages_of_their_own_time(star, as_if_large):
     messages = star.stg_messages.selectExpr("id AS message_id", "created_at AS sent_at")
     reviews = valid_message_reviews(star["raw_message_reviews"])
@@ -132,7 +140,7 @@ def test_a_broadcast_depends_on_the_measured_size(spark, as_if_large):
 
 def test_a_price_history_too_long_to_broadcast_gives_the_same_fact(spark, awkward_dir, as_if_large):
     star = Star(RawTables(spark, awkward_dir))
-    star.has_short_price_history = False
+    star.price_strategy = Strategy.TIMELINE
     assert not plan_steps(star.fct_messages, "BroadcastExchange")
     assert_same(costs_as_doubles(star.fct_messages), stated("fct_messages", awkward_dir))
 

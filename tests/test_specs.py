@@ -6,7 +6,6 @@ import pytest
 
 from tests.comparing import assert_same, stated
 from tutormart.jobs import JOBS
-from tutormart.marts.dimensions import date_dimension
 from tutormart.specs import has_spec
 
 STATED_JOBS = [name for name in JOBS if has_spec(name)]
@@ -31,9 +30,3 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_matches_its_statement(comparisons, job, tables):
     comparisons[job, tables].result()
-
-
-def test_calendar_matches_its_statement(spark, empty_dir):
-    calendar = date_dimension(spark)
-    assert calendar.count() == 4018
-    assert_same(calendar, stated("dim_date", empty_dir))

@@ -1,5 +1,7 @@
 """Stored tables, merges into them, and scratch space."""
 
+import random
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +17,8 @@ from tutormart.operators.merge import (
     upsert,
     upsert_latest,
 )
+from tutormart.storage.files import Files
+from tutormart.storage.plain import plain_address, refresh_plain_copy
 from tutormart.storage.scratch import Scratch, shared_folder
 from tutormart.storage.table import MAX_FOLDERS_PER_PARTITION, Table
 
@@ -137,6 +141,55 @@ def test_update_columns_can_set_null_and_inserts_nothing(table, rows):
     assert updated.partitions_changed_since(table.version) == {"2"}
 
 
+def test_many_small_merges_match_a_dictionary_and_rewrite_little(warehouse, rows):
+    rng = random.Random(1)
+    expected = {f"k{n}": (n % 2 or None, 0) for n in range(20_000)}
+    table = warehouse.table("marts", "sample", "day")
+    first = table = table.overwrite(rows(*[(k, *v) for k, v in expected.items()])).publish()
+    for value in range(1, MAX_FOLDERS_PER_PARTITION + 2):
+        numbers = [0, 1, *rng.sample(range(22_000), 6)]
+        batch = {f"k{n}": (rng.choice([1, None]), value) for n in numbers}
+        arriving = rows(*[(k, *v) for k, v in batch.items()])
+        merged = upsert_latest(table, arriving, "id", ["value"]) if value % 2 else None
+        table = (merged or upsert(table, arriving, "id").draft).publish()
+        expected |= batch
+    assert set(first.folders) < set(table.folders) and len(table.tombstones) < 8
+    assert {r.id for r in table.rows_changed_since(1).collect()} == {
+        key for key, (_, value) in expected.items() if value
+    }
+    compacted = table.compacted()
+    assert not compacted.tombstones
+    for version in (reopened(table), compacted):
+        assert rows_of(version.read()) == sorted((k, *v) for k, v in expected.items())
+
+
+def test_a_plain_copy_shows_the_newest_rows_once_even_after_a_stop(spark, table, rows, monkeypatch):
+    def shown():
+        return rows_of(spark.read.parquet(plain_address(table)).select("id", "day", "value"))
+
+    refresh_plain_copy(table)
+    untouched = sorted(Path(plain_address(table), "day=3").iterdir())
+    merged = upsert(table, rows(("a", 2, 11), ("e", None, 5)), "id").draft.publish()
+    move, moves = Files.move, count()
+
+    def move_or_stop(files, source, target):
+        if next(moves) == 5:
+            raise RuntimeError("stopped by the test")
+        move(files, source, target)
+
+    monkeypatch.setattr(Files, "move", move_or_stop)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        refresh_plain_copy(merged)
+    assert shown() == STORED
+    refresh_plain_copy(merged)
+    assert shown() == [("a", 2, 11), *STORED[1:], ("e", None, 5)]
+    assert sorted(Path(plain_address(table), "day=3").iterdir()) == untouched
+
+    for content in ([], STORED):
+        refresh_plain_copy(reopened(table).overwrite(rows(*content)).publish())
+        assert shown() == content
+
+
 def test_scratch_removes_its_own_folder_only(spark, rows):
     with Scratch(spark) as outer:
         lasting = outer.keep(rows(*STORED))

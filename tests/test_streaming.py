@@ -10,13 +10,14 @@ from tests.comparing import assert_same, rows_of, stated
 from tests.samples import deliver, march, message, row
 from tests.stopping import stopped_before_publishing
 from tutormart.jobs import JOBS
-from tutormart.streaming.marts import stream_dim_users
+from tutormart.streaming.marts import stream_dim_users, stream_fct_messages, stream_models_snapshot
 from tutormart.streaming.monitors import stream_hourly_cost, stream_quality_monitor
 from tutormart.streaming.runner import Pace
 
 # Each stream, with the table it keeps and the sources it follows.
 STREAMS = {
     "stream_land_messages": ("live_messages", ["sync_records"]),
+    "stream_land_message_reviews": ("live_message_reviews", ["sync_records"]),
     "stream_stage_messages": ("stg_messages", ["raw_messages"]),
     "stream_fct_messages": ("fct_messages", ["raw_messages"]),
     "stream_models_snapshot": ("models_snapshot", ["raw_models"]),
@@ -64,6 +65,26 @@ def test_a_revision_takes_its_share_out_of_the_hour_it_left(spark, inbox, wareho
     assert warehouse.table("live", "hourly_cost").version == 2
 
 
+def test_no_batch_limit_cuts_an_extract_and_a_late_part_stops_the_stream(spark, inbox, warehouse):
+    for day in (2, 3):
+        for model in ("small", "large"):
+            deliver(inbox, {"raw_models": [row("raw_models", model, extracted_at=march(day))]})
+    arguments = (spark, str(inbox), warehouse.folder, Pace(files_per_batch=1))
+    history = stream_models_snapshot(*arguments).select("id", "valid_to")
+    assert rows_of(history) == [("large", None), ("small", None), ("unknown_model", None)]
+
+    deliver(inbox, {"raw_models": [row("raw_models", "late", extracted_at=march(3))]})
+    with pytest.raises(Exception, match="came after it was applied"):
+        stream_models_snapshot(*arguments)
+
+
+def test_reports_read_a_streamed_fact(spark, sound_dir, warehouse):
+    stream_fct_messages(spark, sound_dir, warehouse.folder)
+    report = JOBS["cost_by_model_version"](spark, warehouse.folder)
+    assert any("/live/fct_messages/" in file for file in report.inputFiles())
+    assert_same(report, stated("cost_by_model_version", sound_dir))
+
+
 def test_ratings_outlast_batches_that_do_not_mention_them(spark, inbox, warehouse):
     def ratings():
         users = stream_dim_users(spark, str(inbox), warehouse.folder)

@@ -1,7 +1,7 @@
 """What the models cost, by price version and provider, and where costs surprise.
 
 Messages are matched with versions by model and time, never by ``model_sk``: that key repeats when
-a deleted model returns unchanged. ``broadcast`` is handed on to ``point_in_time_join``.
+a deleted model returns unchanged. ``strategy`` is handed on to ``point_in_time_join``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tutormart.functions.money import costs_as_doubles, token_cost
 from tutormart.functions.times import period_start
 from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small
-from tutormart.operators.point_in_time import point_in_time_join
+from tutormart.operators.point_in_time import Strategy, point_in_time_join
 
 # A day is a spike above this multiple of the median of the days before, given enough of them.
 SPIKE_FACTOR = 3
@@ -24,13 +24,13 @@ _AMOUNTS = ("prompt_tokens", "completion_tokens", "prompt_cost", "completion_cos
 
 
 def cost_per_version(
-    fact: DataFrame, dim_models: DataFrame, broadcast: bool | None = None
+    fact: DataFrame, dim_models: DataFrame, strategy: Strategy | None = None
 ) -> DataFrame:
     """Every price version, used or not, with the tokens and costs of the messages it priced."""
     intervals = dim_models.select("model_id", "valid_from", "valid_to", "version_no")
     # Only the unknown model can miss here, for times beyond any calendar; it has just version 1.
     totals = (
-        point_in_time_join(fact, intervals, "model_id", "created_at", broadcast)
+        point_in_time_join(fact, intervals, "model_id", "created_at", strategy)
         .groupBy("model_id", F.expr("coalesce(version_no, 1) AS version_no"))
         .agg(message_count(), *sums(*_AMOUNTS))
     )
@@ -39,7 +39,7 @@ def cost_per_version(
 
 
 def provider_bills(
-    fact: DataFrame, dim_models: DataFrame, broadcast: bool | None = None
+    fact: DataFrame, dim_models: DataFrame, strategy: Strategy | None = None
 ) -> DataFrame:
     """Each provider's monthly bill, its share of the month and its bill of the month before."""
     providers = dim_models.select("model_id", "valid_from", "valid_to", "provider")
@@ -49,7 +49,7 @@ def provider_bills(
     )
     whole_month = "sum(total_cost) OVER (PARTITION BY month_start)"
     return costs_as_doubles(
-        point_in_time_join(on_calendar(fact), providers, "model_id", "created_at", broadcast)
+        point_in_time_join(on_calendar(fact), providers, "model_id", "created_at", strategy)
         .groupBy(period_start("date_day", "month").alias("month_start"), "provider")
         .agg(message_count(), *sums("total_tokens", "total_cost"))
         .selectExpr(
@@ -128,9 +128,9 @@ def message_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star.fact(
         "message_id", "created_at", "model_id", "prompt_tokens", "completion_tokens", "total_cost"
     )
-    versions = star.dim_models.drop("model_sk", "is_model_active", "updated_at", "is_current")
+    versions = star.price_list.drop("model_sk", "is_model_active", "updated_at", "is_current")
     return costs_as_doubles(
-        point_in_time_join(fact, versions, "model_id", "created_at", star.has_short_price_history)
+        point_in_time_join(fact, versions, "model_id", "created_at", star.price_strategy)
     )
 
 
@@ -138,14 +138,14 @@ def cost_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and cost under each price version of each model."""
     star = Star.open(spark, data_dir)
     fact = star.fact("model_id", "created_at", *_AMOUNTS)
-    return cost_per_version(fact, star.dim_models, star.has_short_price_history)
+    return cost_per_version(fact, star.dim_models, star.price_strategy)
 
 
 def cost_by_provider_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly bill per model provider."""
     star = Star.open(spark, data_dir)
     fact = star.fact("date_key", "created_at", "model_id", "total_tokens", "total_cost")
-    return provider_bills(fact, star.dim_models, star.has_short_price_history)
+    return provider_bills(fact, star.dim_models, star.price_strategy)
 
 
 def cost_at_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:

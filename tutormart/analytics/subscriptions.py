@@ -13,7 +13,7 @@ from tutormart.functions.times import next_midnight, period_start, seconds_betwe
 from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small
 from tutormart.operators.ordered import Timeline
-from tutormart.operators.point_in_time import point_in_time_join
+from tutormart.operators.point_in_time import Strategy, point_in_time_join
 from tutormart.staging.users import is_supported_plan, valid_subscriptions
 from tutormart.storage.scratch import materialize
 
@@ -85,7 +85,7 @@ def plan_moves(plan_history: DataFrame) -> DataFrame:
 
 def with_plan_when_sent(fact: DataFrame, plan_history: DataFrame) -> DataFrame:
     """Add the sender's ``plan_id`` at the time. Plan history grows with users: no broadcast."""
-    return point_in_time_join(fact, plan_history, "user_sk", "created_at", broadcast=False)
+    return point_in_time_join(fact, plan_history, "user_sk", "created_at", Strategy.TIMELINE)
 
 
 def usage_per_plan_when_sent(fact: DataFrame, plan_history: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ from tutormart.learning.forecast import daily_token_forecast
 from tutormart.learning.segments import user_segments
 from tutormart.marts.model_history import models_history_from_changelog, models_snapshot_changes
 from tutormart.plans.build import daily_build, gated_build
+from tutormart.plans.cycle import land_and_build
 from tutormart.plans.export import bi_message_extract
 from tutormart.plans.fact_audit import fct_incremental_drift, fct_lookback_batch
 from tutormart.plans.fact_load import fct_backfill_runs, fct_messages_incremental, fct_schema_sync
@@ -52,12 +53,15 @@ from tutormart.plans.fact_repair import (
     fct_restate_prices,
 )
 from tutormart.plans.publish import (
+    dim_date,
     dim_models,
     dim_users,
     fct_messages,
     models_snapshot,
+    publish_marts,
     user_plan_history,
 )
+from tutormart.quality.failure_tables import dq_failure_tables
 from tutormart.quality.freshness import source_freshness
 from tutormart.quality.keys import dq_duplicate_keys, dq_orphan_keys, dq_unaccepted_values
 from tutormart.quality.load_gate import daily_load_gate
@@ -90,6 +94,7 @@ from tutormart.staging.models import stg_models
 from tutormart.staging.reconciliation import staging_reconciliation
 from tutormart.staging.reviews import stg_app_reviews, stg_message_reviews
 from tutormart.staging.users import stg_plans, stg_users, users_without_pii
+from tutormart.streaming.feed_to_marts import stream_feed_to_marts
 from tutormart.streaming.intake import (
     stream_land_message_reviews,
     stream_land_messages,
@@ -107,6 +112,8 @@ JOBS = {
     for job in (
         daily_build,
         gated_build,
+        land_and_build,
+        publish_marts,
         bi_message_extract,
         fct_lookback_batch,
         fct_incremental_drift,
@@ -120,6 +127,7 @@ JOBS = {
         fct_orphans_to_unknown,
         models_snapshot,
         dim_models,
+        dim_date,
         dim_users,
         user_plan_history,
         fct_messages,
@@ -151,6 +159,7 @@ JOBS = {
         late_arrival_profile,
         quality_report,
         dq_failing_rows,
+        dq_failure_tables,
         dq_source_checks,
         dq_staging_checks,
         dq_mart_checks,
@@ -195,6 +204,7 @@ JOBS = {
         stream_land_message_reviews,
         stream_stage_messages,
         stream_fct_messages,
+        stream_feed_to_marts,
         stream_models_snapshot,
         stream_dim_users,
         stream_hourly_cost,

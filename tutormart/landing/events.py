@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutormart.functions.predicates import text_in
+from tutormart.operators.changes import Digests, changed_parts, digests
 from tutormart.operators.merge import upsert_latest
 from tutormart.session import concurrently
 from tutormart.sources.feed import STREAM_TABLES, read_records, unusable_records, usable_rows
@@ -31,46 +33,56 @@ def land_records(table: Table, quarantine: Table, read: DataFrame, stream: str)
     return draft
 
 
+def land_source_rows(raw: RawTables, warehouse: Warehouse, name: str) -> Table:
+    """Land the extraction days of a source's own files that are new or differ, one row per id."""
+    table = warehouse.table("raw", name, LOAD_DATE)
+    now = raw.digests(name)
+    days = changed_parts(now, table.notes.get("days"))
+    if table.exists and not days:
+        return table
+    rows = raw.read_days(name, days).where("id IS NOT NULL")
+    return land_rows(table, rows).with_notes(days=now).publish()
+
+
 def land_feed(raw: RawTables, warehouse: Warehouse, stream: str) -> DataFrame:
-    """Land what is new in one stream of the feed, and return its raw table.
+    """Land what is new in one stream of the feed and in its source, and return its raw table.
 
-    The table starts from the source's rows. How far the feed has been landed is stored in the same
-    step as the rows, so a stopped run goes on from the last finished one.
+    Which syncs have been landed is stored in the same step as the rows, so a stopped run goes on
+    from the last finished one.
     """
     name = STREAM_TABLES[stream]
     raw = raw.verified(name, "sync_records")
-    table = warehouse.table("raw", name, LOAD_DATE)
-    if not table.exists:
-        table = land_rows(table, raw.read(name).where("id IS NOT NULL")).publish()
     delivered = raw.read("sync_records").where(F.col("stream_name") == stream)
-    pending, cursor = pending_records(delivered, table.notes.get("cursor"))
-    if pending is not None:
-        quarantine = warehouse.table("quarantine", f"unreadable_{stream}", LOAD_DATE)
-        with Scratch(raw.spark) as scratch:
-            read = scratch.keep(read_records(pending, stream))
-            draft = land_records(table, quarantine, read, stream)
-        table = draft.with_notes(cursor=cursor).publish()
+    landed_syncs = warehouse.table("raw", name).notes.get("syncs")
+    with Scratch(raw.spark) as scratch:
+
+        def read_pending() -> tuple[DataFrame | None, Digests]:
+            pending, syncs = pending_records(delivered, landed_syncs)
+            return pending and scratch.keep(read_records(pending, stream)), syncs
+
+        table, (read, syncs) = concurrently(
+            raw.spark, lambda: land_source_rows(raw, warehouse, name), read_pending
+        )
+        if read is not None:
+            draft = land_records(table, quarantine_of(warehouse, stream), read, stream)
+            table = draft.with_notes(syncs=syncs).publish()
     return table.read().drop(LOAD_DATE)
 
 
-def pending_records(
-    records: DataFrame, cursor: dict[str, int] | None
-) -> tuple[DataFrame | None, dict[str, int] | None]:
+def quarantine_of(warehouse: Warehouse, stream: str) -> Table:
+    """Where the unusable records of a stream are kept that lands in the raw layer."""
+    return warehouse.table("quarantine", f"unreadable_{stream}", LOAD_DATE)
+
+
+def pending_records(records: DataFrame, landed: Digests | None) -> tuple[DataFrame | None, Digests]:
     """The records still to land (None if there are none), and the cursor to save with them.
 
-    A cursor is the last landed sync and the number of deliveries up to it. If that number has
-    changed, something came in behind the cursor, and the whole feed is landed again.
+    The cursor has a digest of each sync's record ids. So a record that comes in behind it makes
+    just its own sync pending, and expired syncs make none.
     """
-    behind = f"sync_id <= {cursor['sync_id']}" if cursor else "false"
-    last_sync, deliveries, deliveries_behind = records.selectExpr(
-        "max(sync_id)", "count(*)", f"count_if({behind})"
-    ).first()
-    moved = {"sync_id": last_sync, "deliveries": deliveries}
-    if deliveries == 0 or moved == cursor:
-        return None, cursor
-    if cursor and deliveries_behind == cursor["deliveries"]:
-        return records.where(f"NOT {behind}"), moved
-    return records, moved
+    now = digests(records.select("sync_id", "record_id"), "sync_id")
+    syncs = changed_parts(now, landed)
+    return records.where(text_in("sync_id", syncs)) if syncs else None, now
 
 
 def land_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

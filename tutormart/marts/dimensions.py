@@ -35,6 +35,17 @@ def model_dimension(history: DataFrame) -> DataFrame:
     )
 
 
+def with_corrected_prices(dim_models: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The model dimension in which the corrected versions have both prices replaced."""
+    prices = ("prompt_price_per_1k", "completion_price_per_1k")
+    corrected = corrections.select("model_id", "version_no", F.struct(*prices).alias("corrected"))
+    return (
+        dim_models.join(corrected, ["model_id", "version_no"], "left")
+        .withColumns({price: F.coalesce(f"corrected.{price}", price) for price in prices})
+        .select(dim_models.columns)
+    )
+
+
 def plan_tiers(plans: DataFrame) -> DataFrame:
     """The ``plan_type`` of each ``plan_id``, ready to join.
 

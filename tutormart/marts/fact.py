@@ -11,7 +11,7 @@ from tutormart.functions.money import token_cost
 from tutormart.functions.times import date_key
 from tutormart.operators.latest import latest_per_key
 from tutormart.operators.lookup import lookup
-from tutormart.operators.point_in_time import point_in_time_join
+from tutormart.operators.point_in_time import Strategy, point_in_time_join
 
 FACT_SOURCES = ("raw_messages", "raw_conversations", "raw_models", "raw_message_reviews")
 
@@ -89,7 +89,7 @@ def with_owners(messages: DataFrame, owners: DataFrame, hot: Sequence[str] | Non
     return lookup(messages, owners, "conversation_sk", spread_by="message_id", hot=hot)
 
 
-def with_prices(messages: DataFrame, dim_models: DataFrame, broadcast: bool | None) -> DataFrame:
+def with_prices(messages: DataFrame, dim_models: DataFrame, strategy: Strategy | None) -> DataFrame:
     """Add the costs at the prices in force when sent; without any, the free unknown model."""
     price_list = dim_models.selectExpr(
         "model_id AS sent_model_id",
@@ -99,7 +99,7 @@ def with_prices(messages: DataFrame, dim_models: DataFrame, broadcast: bool | No
         "prompt_price_per_1k",
         "completion_price_per_1k",
     )
-    priced = point_in_time_join(messages, price_list, "sent_model_id", "created_at", broadcast)
+    priced = point_in_time_join(messages, price_list, "sent_model_id", "created_at", strategy)
     return with_costs(priced).withColumns(
         {
             "model_id": F.expr(f"if(model_sk IS NULL, '{UNKNOWN_MODEL}', sent_model_id)"),

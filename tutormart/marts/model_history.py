@@ -22,8 +22,8 @@ def model_history(raw_models: DataFrame, history: DataFrame | None = None) -> Da
     The unknown model always has exactly one open version, whatever the source says about it.
     """
     versions = advance_history(clean_models(raw_models), "id", history).where(_IS_REAL_MODEL)
-    always = {"version_no": 1, "valid_from": UNKNOWN_SINCE, "valid_to": None}
-    return add_unknown_member(versions, UNKNOWN_MODEL_ROW | always)
+    always = UNKNOWN_MODEL_ROW | {"version_no": 1, "valid_from": UNKNOWN_SINCE}
+    return add_unknown_member(versions, dict.fromkeys(versions.columns) | always)
 
 
 def continued_history(snapshot: Table, raw_models: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def advance_snapshot(snapshot: Table, raw_models: DataFrame) -> Table:
     needed and applying one again changes nothing.
     """
     (newest,) = _unseen(snapshot, raw_models).selectExpr("max(extracted_at)").first()
-    if newest is None and snapshot.exists:
+    if newest is None and snapshot.exists and "opened_by" in snapshot.schema.names:
         return snapshot
     draft = snapshot.overwrite(continued_history(snapshot, raw_models))
-    return draft.with_notes(last_extract=newest and newest.isoformat())
+    return draft.with_notes(last_extract=newest.isoformat()) if newest else draft
 
 
 def model_changes(raw_models: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tutormart.domain import UNKNOWN_PLAN_TYPE
 from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, key_of
+from tutormart.functions.times import timestamp_literal
 from tutormart.marts import dimensions
 from tutormart.marts.fact import (
     FACT_COLUMNS,
@@ -22,14 +23,17 @@ from tutormart.marts.fact import (
     with_reviews,
 )
 from tutormart.marts.model_history import continued_history, model_history
+from tutormart.operators.history import EXTRACT_COLUMNS, history_until
+from tutormart.operators.key_filter import near_keys
 from tutormart.operators.lookup import hot_keys
-from tutormart.operators.point_in_time import is_short_history
+from tutormart.operators.point_in_time import Strategy, strategy_for
 from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.sources.schemas import RAW_TABLES
 from tutormart.staging import messages, models, reviews, users
 from tutormart.storage.scratch import materialize
-from tutormart.storage.warehouse import Warehouse
+from tutormart.storage.table import Table
+from tutormart.storage.warehouse import LOAD_DATE, Warehouse
 
 STAGING_RELATIONS = (
     "stg_users",
@@ -43,40 +47,38 @@ STAGING_RELATIONS = (
 MARTS = ("dim_users", "dim_models", "dim_date", "fct_messages")
 
 
-def _hot_conversations(raw_messages: DataFrame) -> list[str]:
-    """The keys of the conversations to salt, found from one narrow column of the raw rows."""
-    busiest = hot_keys(raw_messages, "conversation_id")
-    return [UNKNOWN_CONVERSATION_SK, *map(key_of, busiest)]
-
-
 class Star:
     """Derives each relation from the raw tables when it is first asked for.
 
     A relation that is already stored can be put in with ``use``; whatever is derived afterwards
     reads the stored rows. Given a ``warehouse``, the price history continues the one stored there,
-    so old messages keep their prices when old extracts are no longer kept.
+    so old messages keep their prices when old extracts are no longer kept, and the corrections
+    stored there apply.
     """
 
     def __init__(self, raw: RawTables, warehouse: Warehouse | None = None):
         self.raw = raw
         self.spark = raw.spark
         self._snapshot = warehouse.model_history_table() if warehouse else None
+        self._corrections = warehouse.price_corrections_table() if warehouse else None
         self._stored: set[str] = set()
+        self._staged_messages: Table | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Star":
         """The star over a folder of raw tables, or over a warehouse that has published marts.
 
         In a warehouse the marts are read as published, and anything else is derived from the raw
-        tables that the fact was last loaded from.
+        tables that the fact was last loaded from. Where only a stream keeps a mart, that is read.
         """
         warehouse = Warehouse(spark, data_dir)
-        published = warehouse.tables("marts")
+        published = warehouse.tables("live") | warehouse.tables("marts")
         if "fct_messages" not in published:
             return cls(RawTables(spark, data_dir))
         star = cls(RawTables(spark, published["fct_messages"].notes["input_dir"]), warehouse)
         for name in published.keys() & MARTS:
             star.use(name, published[name].read())
+        star.use("fct_messages", star.fact(*FACT_COLUMNS))
         return star
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -88,6 +90,16 @@ class Star:
         setattr(self, name, stored)
         self._stored.add(name)
 
+    def use_staged(self, name: str, by_day: Table) -> None:
+        """Read a staging relation from a table that is partitioned by load day."""
+        self.use(name, by_day.read().drop(LOAD_DATE))
+        if name == "stg_messages":
+            self._staged_messages = by_day
+
+    def use_history(self, snapshot: Table) -> None:
+        """Read the price history from a snapshot that has had all extracts of the raw tables."""
+        self.use("models_snapshot", self._as_seen(snapshot.read()))
+
     def copy(self) -> "Star":
         """A star with the same relations, on which ``use`` leaves this one alone."""
         twin = Star(self.raw)
@@ -133,8 +145,8 @@ class Star:
     @cached_property
     def models_snapshot(self) -> DataFrame:
         if self._snapshot is None:
-            return model_history(self["raw_models"])
-        return continued_history(self._snapshot, self["raw_models"])
+            return model_history(self["raw_models"]).drop(*EXTRACT_COLUMNS)
+        return self._as_seen(continued_history(self._snapshot, self["raw_models"]))
 
     @cached_property
     def user_plan_history(self) -> DataFrame:
@@ -144,6 +156,13 @@ class Star:
     def dim_models(self) -> DataFrame:
         return dimensions.model_dimension(self.models_snapshot)
 
+    @cached_property
+    def price_list(self) -> DataFrame:
+        """The model dimension with the prices that messages are charged."""
+        if self._corrections is None or not self._corrections.exists:
+            return self.dim_models
+        return dimensions.with_corrected_prices(self.dim_models, self._corrections.read())
+
     @cached_property
     def dim_users(self) -> DataFrame:
         return dimensions.user_dimension(self.stg_users, self.stg_plans, self.stg_app_reviews)
@@ -174,7 +193,9 @@ class Star:
 
     @cached_property
     def hot_conversations(self) -> list[str]:
-        return _hot_conversations(self["raw_messages"])
+        """The keys of the conversations to salt, found from one narrow column of the raw rows."""
+        busiest = hot_keys(self["raw_messages"], "conversation_id")
+        return [UNKNOWN_CONVERSATION_SK, *map(key_of, busiest)]
 
     @cached_property
     def hot_users(self) -> list[str]:
@@ -190,16 +211,16 @@ class Star:
         return with_many + with_busy
 
     @cached_property
-    def has_short_price_history(self) -> bool:
-        """Whether the model dimension was measured to be fit for broadcast.
+    def price_strategy(self) -> Strategy:
+        """How messages should meet the model dimension, by its measured size.
 
         A history made from the raw extracts alone has no more versions than they have rows, so
         measuring those first usually spares computing it twice.
         """
         is_continued = self.is_stored("dim_models") or (self._snapshot and self._snapshot.exists)
-        if not is_continued and is_short_history(self["raw_models"], "id"):
-            return True
-        return is_short_history(self.dim_models, "model_id")
+        if not is_continued and strategy_for(self["raw_models"], "id") is Strategy.BROADCAST:
+            return Strategy.BROADCAST
+        return strategy_for(self.dim_models, "model_id")
 
     def fact(self, *columns: str, reread: bool = False) -> DataFrame:
         """Some columns of the fact. If it is not stored, only the lookups they need are made.
@@ -216,34 +237,60 @@ class Star:
 
         The last extracted revision of a message wins, so no earlier raw message has to be read.
         """
-        recent = self.raw.read("raw_messages", since=time)
-        hot = None if set(OWNER_COLUMNS).isdisjoint(columns) else _hot_conversations(recent)
-        return self.fact_of(messages.stage_messages(recent), columns, hot)
+        return self.fact_of(self.staged_since(time), columns, is_batch=True)
+
+    def staged_since(self, time: datetime) -> DataFrame:
+        """The staged messages extracted at or after the time. Earlier days are not read."""
+        if self._staged_messages is None:
+            return messages.stage_messages(self.raw.read("raw_messages", since=time))
+        days = [day for day in self._staged_messages.partitions if day >= str(time.date())]
+        recent = self._staged_messages.read(days).drop(LOAD_DATE)
+        return recent.where(F.col("extracted_at") >= timestamp_literal(time))
 
     def fact_of(
-        self, staged_messages: DataFrame, columns: Sequence[str], hot: Sequence[str] | None = None
+        self, staged_messages: DataFrame, columns: Sequence[str], is_batch: bool = False
     ) -> DataFrame:
         """Some columns of the fact rows that the given staged messages make.
 
-        A job that loads only a few messages names their ``hot`` conversations itself.
+        ``is_batch`` says that they are few beside all history. They are then read once more for
+        their keys, and only the reviews and conversations that they can meet are shuffled.
         """
         reviewed, owned, priced = (
             not set(added).isdisjoint(columns)
             for added in (REVIEW_COLUMNS, OWNER_COLUMNS, PRICE_COLUMNS)
         )
         inputs = {
-            "stg_message_reviews": reviewed,
-            "owners": owned,
-            "hot_conversations": owned and hot is None,
-            "dim_models": priced,
-            "has_short_price_history": priced,
+            "stg_message_reviews": reviewed and not is_batch,
+            "owners": owned and not is_batch,
+            "hot_conversations": owned and not is_batch,
+            "price_list": priced,
+            "price_strategy": priced,
         }
         self.prepare(*[name for name, is_needed in inputs.items() if is_needed])
+        keys = staged_messages.selectExpr("id AS message_id", "conversation_sk")
         rows = current_messages(staged_messages)
         if reviewed:
-            rows = with_reviews(rows, self.stg_message_reviews)
-        if owned:
-            rows = with_owners(rows, self.owners, self.hot_conversations if hot is None else hot)
+            latest = self.reviews_near(keys) if is_batch else self.stg_message_reviews
+            rows = with_reviews(rows, latest)
+        if owned and is_batch:
+            rows = with_owners(rows, self.owners_near(keys), hot_keys(keys, "conversation_sk"))
+        elif owned:
+            rows = with_owners(rows, self.owners, self.hot_conversations)
         if priced:
-            rows = with_prices(rows, self.dim_models, self.has_short_price_history)
+            rows = with_prices(rows, self.price_list, self.price_strategy)
         return rows.selectExpr(*columns)
+
+    def reviews_near(self, keys: DataFrame) -> DataFrame:
+        """The staged review of each ``message_id`` in ``keys``, and those of very few others."""
+        relevant = near_keys(self["raw_message_reviews"], keys, "message_id")
+        return reviews.stage_message_reviews(relevant)
+
+    def owners_near(self, keys: DataFrame) -> DataFrame:
+        """The owner of each ``conversation_sk`` in ``keys``, and those of very few others."""
+        return conversation_owners(near_keys(self.stg_conversations, keys, "conversation_sk"))
+
+    def _as_seen(self, history: DataFrame) -> DataFrame:
+        """A stored history may be ahead of this run, which must not see its later extracts."""
+        if self.raw.extracted_until:
+            history = history_until(history, self.raw.extracted_until)
+        return history.drop(*EXTRACT_COLUMNS)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tutormart.functions.times import timestamp_literal
 from tutormart.operators.ordered import Timeline
 
+# The extracts that opened and closed a version.
+EXTRACT_COLUMNS = ("opened_by", "closed_by")
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -19,8 +22,8 @@ def advance_history(extracts: DataFrame, key: str, history: DataFrame | None = N
     lacks the key. Times never run backwards within a key, so its versions cannot overlap.
 
     Returns the key, ``version_no``, the other columns as each version opened with them,
-    ``valid_from`` and ``valid_to`` (null while open). ``history`` is an earlier such result, and
-    the extracts must then be newer than those it was made from.
+    ``valid_from``, ``valid_to`` (null while open), and the times of the extracts that showed the
+    two. ``history`` is an earlier such result, and the extracts must then be newer than its own.
     """
     attributes = [column for column in extracts.columns if column not in (key, "extracted_at")]
     in_order = f"OVER (PARTITION BY {key} ORDER BY event_no)"
@@ -32,6 +35,8 @@ def advance_history(extracts: DataFrame, key: str, history: DataFrame | None = N
             *attributes,
             "effective_at AS valid_from",
             f"lead(effective_at) {in_order} AS valid_to",
+            "extracted_at AS opened_by",
+            f"lead(extracted_at) {in_order} AS closed_by",
             "opens",
         )
         .where("opens")
@@ -39,6 +44,14 @@ def advance_history(extracts: DataFrame, key: str, history: DataFrame | None = N
     )
 
 
+def history_until(history: DataFrame, time: datetime) -> DataFrame:
+    """A result of ``advance_history`` as it was before the extracts that came after the time."""
+    opened_later, closed_later = (F.col(name) > timestamp_literal(time) for name in EXTRACT_COLUMNS)
+    return history.where(~opened_later.eqNullSafe(True)).withColumn(
+        "valid_to", F.when(closed_later, None).otherwise(F.col("valid_to"))
+    )
+
+
 def history_events(extracts: DataFrame, key: str, history: DataFrame | None = None) -> DataFrame:
     """One row for each time a key opens a version (``opens``) or goes missing.
 
@@ -52,11 +65,13 @@ def history_events(extracts: DataFrame, key: str, history: DataFrame | None = No
         "CAST(NULL AS INT) AS version_no",
         "updated_at AS valid_from",
         "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
+        "extracted_at AS opened_by",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS closed_by",
     )
     if history is not None:
         # Stored versions are replayed as one extract that precedes all others.
         stored = history.withColumn("extracted_at", timestamp_literal(datetime.min))
-        sightings = sightings.unionByName(stored)
+        sightings = sightings.unionByName(stored, allowMissingColumns=True)
 
     by_sighting = f"PARTITION BY {key} ORDER BY extracted_at, version_no"
     by_event = f"{by_sighting}, opens DESC"
@@ -74,7 +89,7 @@ def history_events(extracts: DataFrame, key: str, history: DataFrame | None = No
         .where("stated_at IS NOT NULL")
         .selectExpr(
             *attributes,
-            "if(opens, extracted_at, next_extract) AS extracted_at",
+            "if(opens, opened_by, if(valid_to IS NULL, next_extract, closed_by)) AS extracted_at",
             "opens",
             f"row_number() OVER ({by_event}) AS event_no",
             f"max(stated_at) OVER ({by_event}) AS effective_at",

@@ -1,10 +1,11 @@
 """Merging a batch into a stored table. Each function returns a draft for the caller to publish.
 
-Only partitions that hold a key of the batch are rewritten; new keys are appended beside the
-existing files. To find those partitions, only the key column of the table is read.
+A merge shuffles and writes what its batch touches. The table's key column is scanned through a
+Bloom filter of the batch's keys, replaced rows get tombstones, and new rows are appended. Only a
+partition that has lost a good part of its rows is rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,10 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutormart.operators.frames import align_schema
-from tutormart.operators.latest import latest_per_key
+from tutormart.operators.key_filter import near_keys
+from tutormart.operators.latest import latest_per_key, ranked_row
 from tutormart.session import concurrently
 from tutormart.storage.scratch import Scratch
-from tutormart.storage.table import Table
+from tutormart.storage.table import ADDRESS, Table
+
+# A partition is rewritten once it has one tombstone for this many rows. So over time a changed row
+# costs at most that many written ones.
+ROWS_PER_TOMBSTONE = 5
 
 
 class KeyViolation(ValueError):
@@ -47,43 +53,64 @@ def partitions_of(table: Table, rows: DataFrame) -> dict[Any, int]:
     return dict(rows.groupBy(partition).count().collect())
 
 
-def upsert(table: Table, batch: DataFrame, key: str) -> Merge:
-    """Replace stored rows that have a key of the batch and insert the others; delete nothing.
+def rows_with_keys(
+    table: Table, keys: DataFrame, key: str, partitions: Iterable[Any] | None = None
+) -> DataFrame:
+    """The stored rows whose key is among ``keys``, with their address. No others are shuffled."""
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return near_keys(rows, keys, key).join(keys.select(key), key, "left_semi")
+
+    return table.locate(narrow, partitions)
+
+
+def upsert(table: Table, batch: DataFrame, key: str, deleting: DataFrame | None = None) -> Merge:
+    """Replace stored rows that have a key of the batch and insert the others.
 
     A replaced row may move to another partition. The table takes the batch's columns: new ones are
     null in the rows that stay, and those the batch lacks are dropped. A batch with a null or
-    repeated key is refused.
+    repeated key is refused. Stored rows with a key of ``deleting`` go, and count as replaced.
     """
     if not table.folders:
         draft = table.overwrite(batch)
         return Merge(draft, inserted=require_unique_key(draft.read(), key), replaced=0)
     with Scratch(table.spark) as scratch:
         batch = scratch.keep(batch)
-        rows, matches = concurrently(
-            table.spark, lambda: require_unique_key(batch, key), lambda: _matches(table, batch, key)
+        keys = batch if deleting is None else batch.select(key).union(deleting.select(key))
+        rows, leaving = concurrently(
+            table.spark,
+            lambda: require_unique_key(batch, key),
+            lambda: scratch.keep(_addresses(table, rows_with_keys(table, keys, key))),
         )
-        staying = _by_batch_keys(table.read(matches), batch, key, "left_anti")
-        merged = batch.unionByName(align_schema(staying, batch.schema))
-        replaced = sum(matches.values())
-        return Merge(table.append(merged, replacing=matches), rows - replaced, replaced)
+        draft, replaced = _exchange(table, leaving, batch)
+        return Merge(draft, rows - replaced, replaced)
 
 
 def upsert_latest(table: Table, batch: DataFrame, key: str, order_by: Sequence[str]) -> Table:
     """Keep the winner by ``latest_per_key`` among the stored and the arriving rows of each key.
 
-    Batches may repeat keys, come twice or come out of order: the table ends up the same.
+    Batches may repeat keys, come twice or come out of order: the table ends up the same. Keys must
+    not be null.
     """
     batch = latest_per_key(batch, [key], order_by)
     if not table.folders:
         return table.overwrite(batch)
+    rank = ranked_row([column for column in batch.columns if column != key], order_by)
+    lacking = [column for column in batch.schema if column.name not in table.schema.names]
     with Scratch(table.spark) as scratch:
         batch = scratch.keep(batch)
-        matches = _matches(table, batch, key)
-        stored = align_schema(table.read(matches), batch.schema)
-        contested = batch.unionByName(_by_batch_keys(stored, batch, key, "left_semi"))
-        staying = _by_batch_keys(stored, batch, key, "left_anti")
-        merged = latest_per_key(contested, [key], order_by).unionByName(staying)
-        return table.append(merged, replacing=matches)
+        rivals = rows_with_keys(table, batch, key).withColumns(
+            {column.name: F.lit(None).cast(column.dataType) for column in lacking}
+        )
+        place = F.struct(*_addresses(table, rivals).columns)
+        rivals = rivals.select(key, rank.alias("_rival"), place.alias("_beaten"))
+        winners = scratch.keep(
+            batch.join(rivals, key, "left")
+            .where(F.isnull("_rival") | (rank > F.col("_rival")))
+            .drop("_rival")
+        )
+        beaten = winners.where("_beaten IS NOT NULL").select("_beaten.*")
+        return _exchange(table, beaten, winners.select(batch.columns))[0]
 
 
 def append_distinct(table: Table, batch: DataFrame) -> Table:
@@ -102,24 +129,39 @@ def update_columns(table: Table, changes: DataFrame, key: str) -> Table:
     """Set some columns in the stored rows of some keys; insert and delete nothing.
 
     ``changes`` has one row per key, with the partition that the row is stored in and the new
-    values. It is read twice.
+    values. It is read several times.
     """
     touched = partitions_of(table, changes)
     if not touched:
         return table
     updated = [column for column in changes.columns if column not in (key, table.partition_by)]
-    patched = (
-        table.read(touched)
-        .join(changes.selectExpr(key, f"struct({', '.join(updated)}) AS _new"), key, "left")
-        .withColumns({c: F.expr(f"if(_new IS NULL, {c}, _new.{c})") for c in updated})
-    )
-    return table.append(align_schema(patched, table.schema), replacing=touched)
-
-
-def _matches(table: Table, batch: DataFrame, key: str) -> dict[Any, int]:
-    return partitions_of(table, _by_batch_keys(table.read(), batch, key, "left_semi"))
-
-
-def _by_batch_keys(stored: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    """A null-safe semi or anti join. Spark adds no null filter to it, so both share one shuffle."""
-    return stored.join(batch.selectExpr(f"{key} AS _key"), F.expr(f"{key} <=> _key"), how)
+    with Scratch(table.spark) as scratch:
+        patched = scratch.keep(
+            rows_with_keys(table, changes, key, touched)
+            .drop(*updated)
+            .join(changes.select(key, *updated), key)
+        )
+        return _exchange(table, patched, align_schema(patched, table.schema))[0]
+
+
+def _addresses(table: Table, located: DataFrame) -> DataFrame:
+    return located.select(*ADDRESS, *filter(None, [table.partition_by]))
+
+
+def _exchange(table: Table, leaving: DataFrame, arriving: DataFrame) -> tuple[Table, int]:
+    """A draft without the located rows and with the arriving ones, and how many left."""
+    lost = partitions_of(table, leaving)
+    stored = partitions_of(table, table.scan(lost)) if lost else {}
+    marked = {
+        value: rows
+        for value, rows in lost.items()
+        if (rows + table.tombstones_in(value)) * ROWS_PER_TOMBSTONE < stored[value]
+    }
+    rewritten = lost.keys() - marked.keys()
+    if rewritten:
+        staying = table.locate(lambda rows: rows.join(leaving, list(ADDRESS), "anti"), rewritten)
+        arriving = arriving.unionByName(align_schema(staying, arriving.schema))
+    if marked:
+        # Tombstones of the rewritten partitions go again with those partitions.
+        table = table.without(leaving, lost)
+    return table.append(arriving, replacing=rewritten), sum(lost.values())

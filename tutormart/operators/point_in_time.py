@@ -1,5 +1,7 @@
 """Joining events to the version of a dimension that was in force when they happened."""
 
+from enum import Enum, auto
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,37 +9,51 @@ from tutormart.operators.lookup import MAX_BROADCAST_BYTES, row_bytes
 from tutormart.operators.ordered import Timeline
 from tutormart.storage.scratch import materialize
 
-# A broadcast join tests each event against every version of its key, so histories must be short.
-MAX_BROADCAST_VERSIONS_PER_KEY = 256
+# A broadcast join tests each event against every version under its join key. Beyond this many,
+# the month in which a version opened becomes part of that key.
+MAX_VERSIONS_PER_JOIN_KEY = 256
 
 _INTERVAL = ("valid_from", "valid_to")
 
 
+class Strategy(Enum):
+    """How events meet versions. All give the same rows."""
+
+    BROADCAST = auto()
+    BROADCAST_BY_MONTH = auto()
+    TIMELINE = auto()
+
+
 def point_in_time_join(
-    events: DataFrame, versions: DataFrame, key: str, time: str, broadcast: bool | None = None
+    events: DataFrame, versions: DataFrame, key: str, time: str, strategy: Strategy | None = None
 ) -> DataFrame:
     """Add the attributes of the version with the event's key and ``valid_from <= time < valid_to``.
 
     A null ``valid_to`` is open. Versions of a key must not overlap; then every event comes out
-    exactly once, with nulls if no version covers it. ``broadcast`` takes an earlier answer of
-    ``is_short_history``; by default the versions are measured now.
+    exactly once, with nulls if no version covers it. ``strategy`` takes an earlier answer of
+    ``strategy_for``; by default the versions are measured now.
     """
-    if broadcast is None:
-        broadcast = is_short_history(versions, key)
+    join = {
+        Strategy.BROADCAST: _broadcast_join,
+        Strategy.BROADCAST_BY_MONTH: _broadcast_join_by_month,
+        Strategy.TIMELINE: _timeline_join,
+    }[strategy or strategy_for(versions, key)]
     attributes = [column for column in versions.columns if column not in (key, *_INTERVAL)]
-    join = _broadcast_join if broadcast else _timeline_join
     return join(events, versions, key, time, attributes)
 
 
-def is_short_history(versions: DataFrame, key: str) -> bool:
-    """Measure whether the versions are few enough, in all and per key, to be broadcast."""
+def strategy_for(versions: DataFrame, key: str) -> Strategy:
+    """Measure the versions. Their bytes alone decide whether they are broadcast."""
     size, longest = (
         versions.groupBy(key)
         .agg(F.expr(f"sum({row_bytes(versions)}) AS size"), F.expr("count(*) AS versions"))
         .selectExpr("coalesce(sum(size), 0)", "coalesce(max(versions), 0)")
         .first()
     )
-    return size <= MAX_BROADCAST_BYTES and longest <= MAX_BROADCAST_VERSIONS_PER_KEY
+    if size > MAX_BROADCAST_BYTES:
+        return Strategy.TIMELINE
+    is_long = longest > MAX_VERSIONS_PER_JOIN_KEY
+    return Strategy.BROADCAST_BY_MONTH if is_long else Strategy.BROADCAST
 
 
 def _broadcast_join(
@@ -50,6 +66,20 @@ def _broadcast_join(
     return events.join(F.broadcast(versions), covers, "left").drop("_key", "_from", "_to")
 
 
+def _broadcast_join_by_month(
+    events: DataFrame, versions: DataFrame, key: str, time: str, attributes: list[str]
+) -> DataFrame:
+    """First find the month whose versions together span the event, then the version in it."""
+    month = f"struct({key} AS key, trunc(CAST(valid_from AS DATE), 'month') AS month) AS _month"
+    versions = versions.selectExpr("*", month)
+    months = versions.groupBy(key, "_month").agg(
+        F.expr("min(valid_from) AS valid_from"),
+        F.expr("if(every(valid_to IS NOT NULL), max(valid_to), NULL) AS valid_to"),
+    )
+    placed = _broadcast_join(events, months, key, time, ["_month"])
+    return _broadcast_join(placed, versions, "_month", time, attributes).drop("_month")
+
+
 def _timeline_join(
     events: DataFrame, versions: DataFrame, key: str, time: str, attributes: list[str]
 ) -> DataFrame:

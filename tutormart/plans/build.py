@@ -21,6 +21,7 @@ from tutormart.quality.suites import SUITES, all_checks
 from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.sources.schemas import RAW_TABLES
+from tutormart.staging.by_day import STAGED_BY_DAY, restage
 from tutormart.storage.scratch import Scratch
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
@@ -65,8 +66,8 @@ BUILD_STEPS = (
 class StarBuilder:
     """Writes the relations of a star, so that their dependants and checks read the written rows.
 
-    Staging relations go to scratch space. The others become drafts, which nobody else sees until
-    they are published.
+    The small staging relations go to scratch space. The others become drafts, which nobody else
+    sees until they are published.
     """
 
     def __init__(self, star: Star, warehouse: Warehouse, scratch: Scratch, full_refresh: bool):
@@ -82,26 +83,33 @@ class StarBuilder:
     def publish(self, names: Iterable[str]) -> None:
         for name in names:
             if name in self._drafts:
-                self._drafts.pop(name).publish()
+                table = self._drafts.pop(name).publish()
+                if name in MARTS:
+                    self._warehouse.release(table)
                 log.info("published %s", name)
 
     def _build(self, name: str) -> None:
-        if name in STAGING_RELATIONS:
-            self._star.use(name, self._scratch.keep(self._star[name]))
-        elif name not in RAW_TABLES:
-            self._drafts[name] = self._draft(name)
-            self._star.use(name, self._drafts[name].read())
-
-    def _draft(self, name: str) -> Table:
-        star = self._star
-        if name == "fct_messages":
-            fact = self._warehouse.fact_table()
-            if self._full_refresh or not fact.exists:
-                return rebuild_fact(fact, star)
-            return load_fact(fact, star).draft
-        if name == "models_snapshot":
-            return advance_snapshot(self._warehouse.model_history_table(), star["raw_models"])
-        return self._warehouse.table("marts", name).overwrite(star[name])
+        star, warehouse = self._star, self._warehouse
+        if name in STAGED_BY_DAY:
+            self._drafts[name] = restage(star.raw, warehouse, name)
+            star.use_staged(name, self._drafts[name])
+        elif name in STAGING_RELATIONS:
+            star.use(name, self._scratch.keep(star[name]))
+        elif name == "models_snapshot":
+            history = warehouse.model_history_table()
+            self._drafts[name] = advance_snapshot(history, star["raw_models"])
+            star.use_history(self._drafts[name])
+        elif name in MARTS:
+            self._drafts[name] = self._mart(name)
+            star.use(name, self._drafts[name].read())
+
+    def _mart(self, name: str) -> Table:
+        if name != "fct_messages":
+            return self._warehouse.table("marts", name).overwrite(self._star[name])
+        fact = self._warehouse.fact_table()
+        if self._full_refresh or not fact.exists:
+            return rebuild_fact(fact, self._star)
+        return load_fact(fact, self._star).draft
 
 
 def daily_build(
@@ -113,9 +121,9 @@ def daily_build(
 ) -> DataFrame:
     """Check the sources, then build, store and test the star schema. Checks only report.
 
-    Later runs advance the model history, replace the dimensions and merge into the fact.
-    ``full_refresh`` rebuilds the fact; it leaves the model history, which extracts that are no
-    longer kept could not restore. Returns each relation's rows, warnings and errors.
+    Later runs stage the new days, advance the model history, replace the dimensions and merge into
+    the fact. ``full_refresh`` rebuilds the fact; it leaves the model history, which extracts that
+    are no longer kept could not restore. Returns each relation's rows, warnings and errors.
     """
     warehouse = Warehouse(spark, output_dir)
     star = _inspect_sources(RawTables(spark, input_dir), warehouse, as_of)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tutormart.functions.money import costs_as_doubles
 from tutormart.marts.star import Star
 from tutormart.operators.lookup import broadcast_if_small, lookup
-from tutormart.operators.point_in_time import point_in_time_join
+from tutormart.operators.point_in_time import Strategy, point_in_time_join
+from tutormart.storage.plain import refresh_plain_copy
 from tutormart.storage.warehouse import Warehouse
 
 EXTRACT_COLUMNS = (
@@ -34,7 +35,7 @@ def wide_messages(
     dim_users: DataFrame,
     dim_models: DataFrame,
     hot_users: Sequence[str] | None = None,
-    broadcast_models: bool | None = None,
+    price_strategy: Strategy | None = None,
 ) -> DataFrame:
     """Every fact row with attributes of all three dimensions.
 
@@ -45,14 +46,17 @@ def wide_messages(
     models = dim_models.select("model_id", "valid_from", "valid_to", "provider", "is_model_active")
     wide = lookup(fact, users, "user_sk", spread_by="message_id", hot=hot_users)
     wide = wide.join(broadcast_if_small(days), "date_key", "left")
-    wide = point_in_time_join(wide, models, "model_id", "created_at", broadcast_models)
+    wide = point_in_time_join(wide, models, "model_id", "created_at", price_strategy)
     return costs_as_doubles(wide.selectExpr(*EXTRACT_COLUMNS))
 
 
 def bi_message_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the extract for reporting tools. It holds no personal data and no message text."""
+    """Replace the extract for reporting tools, at ``exports/bi_message_extract.parquet``.
+
+    It holds no personal data and no message text.
+    """
     star = Star.open(spark, data_dir)
     star.prepare("fct_messages", "dim_date", "dim_users")
     wide = wide_messages(
@@ -61,7 +65,9 @@ def bi_message_extract(
         star.dim_users,
         star.dim_models,
         star.hot_users,
-        star.has_short_price_history,
+        star.price_strategy,
     )
     extract = Warehouse(spark, output_dir).table("exports", "bi_message_extract")
-    return extract.overwrite(wide).publish().read()
+    extract = extract.overwrite(wide).publish()
+    refresh_plain_copy(extract)
+    return extract.read()

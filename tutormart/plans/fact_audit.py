@@ -9,7 +9,9 @@ from tutormart.domain import DEFAULT_AS_OF, LOOKBACK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import timestamp_literal
 from tutormart.marts.star import Star
-from tutormart.plans.fact_load import fct_messages_incremental, lookback_batch, lookback_cutoff
+from tutormart.operators.key_filter import near_keys
+from tutormart.operators.merge import rows_with_keys
+from tutormart.plans.fact_load import lookback_batch, lookback_cutoff, run_daily_loads
 from tutormart.sources.raw import RawTables
 from tutormart.storage.scratch import materialize
 from tutormart.storage.warehouse import Warehouse
@@ -59,13 +61,16 @@ def fct_lookback_batch(
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
     fact = warehouse.fact_table()
     if fact.exists:
-        target, cutoff = fact.read(), lookback_cutoff(fact)
+        cutoff = lookback_cutoff(fact)
+        batch = materialize(lookback_batch(Star(raw, warehouse), cutoff))
+        target = rows_with_keys(fact, batch, "message_id")
     else:
-        target = materialize(Star(raw.until(as_of - timedelta(days=1)), warehouse).fct_messages)
-        (newest,) = target.agg(F.max("created_at")).first()
+        yesterday = materialize(Star(raw.until(as_of - timedelta(days=1)), warehouse).fct_messages)
+        (newest,) = yesterday.agg(F.max("created_at")).first()
         cutoff = newest and newest - LOOKBACK
-    actions = merge_actions(lookback_batch(Star(raw, warehouse), cutoff), target)
-    return actions.withColumn("cutoff", timestamp_literal(cutoff))
+        batch = materialize(lookback_batch(Star(raw, warehouse), cutoff))
+        target = near_keys(yesterday, batch, "message_id")
+    return merge_actions(batch, target).withColumn("cutoff", timestamp_literal(cutoff))
 
 
 def fct_incremental_drift(
@@ -78,10 +83,10 @@ def fct_incremental_drift(
 
     Without a stored fact, the daily loads up to ``as_of`` are run first.
     """
-    warehouse = Warehouse(spark, output_dir)
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
     if not warehouse.fact_table().exists:
-        fct_messages_incremental(spark, input_dir, warehouse.folder, as_of)
-    rebuilt = Star(RawTables(spark, input_dir), warehouse).fct_messages
+        run_daily_loads(raw, warehouse, as_of)
+    rebuilt = Star(raw, warehouse).fct_messages
     return costs_as_doubles(drift(rebuilt, warehouse.fact_table().read()))
 
 

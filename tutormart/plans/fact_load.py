@@ -1,8 +1,10 @@
 """Loading the message fact: in full, or by merging the last few days into the stored table."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,19 @@ from tutormart.marts.fact import FACT_COLUMNS, FACT_SOURCES
 from tutormart.marts.star import Star
 from tutormart.operators.frames import literal_rows
 from tutormart.operators.merge import upsert
+from tutormart.plans.pricing import priced_star, publish_prices
+from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+DAILY_RUNS = 3
+
+# The sources whose late rows the weekly catch-ups look for.
+CAUGHT_UP_SOURCES = ("raw_messages", "raw_conversations", "raw_message_reviews")
+
 _LEDGER_SCHEMA = (
     "run_at timestamp_ntz, cutoff timestamp_ntz, inserted bigint, replaced bigint,"
     " table_rows bigint, total_cost double"
@@ -38,9 +49,30 @@ class FactLoad:
     replaced: int
 
 
-def rebuild_fact(fact: Table, star: Star, columns: Sequence[str] = FACT_COLUMNS) -> Table:
-    """A draft of the fact built from all messages."""
-    return fact.overwrite(star.fact(*columns)).with_notes(input_dir=star.raw.location)
+def rebuild_fact(fact: Table, star: Star) -> Table:
+    """A draft of the fact built from all messages, which leaves the catch-ups nothing to do."""
+    # Digests are taken first, so that rows which arrive during the build count as not covered.
+    notes, *digests = concurrently(
+        star.spark,
+        partial(load_notes, star.raw),
+        *[partial(star.raw.digests, name) for name in CAUGHT_UP_SOURCES],
+    )
+    covered = dict(zip(CAUGHT_UP_SOURCES, digests, strict=True))
+    return fact.overwrite(star.fact(*FACT_COLUMNS)).with_notes(**notes, covered=covered)
+
+
+def load_notes(raw: RawTables) -> dict[str, str | None]:
+    """What every job that writes the fact records with its rows: from where, and up to when.
+
+    What the job before knew of its own last run or of the landed tables no longer holds.
+    """
+    seen_until = raw.seen_until(*FACT_SOURCES)
+    return {
+        "input_dir": raw.location,
+        "loaded_until": seen_until and seen_until.isoformat(),
+        "last_run": None,
+        "landed_versions": None,
+    }
 
 
 def lookback_cutoff(fact: Table, lookback: timedelta = LOOKBACK) -> datetime | None:
@@ -68,29 +100,29 @@ def lookback_batch(
     if cutoff is None:
         return star.fact_of(star.stg_messages, columns)
     since = timestamp_literal(cutoff)
-    candidates = star["raw_messages"].where(F.coalesce("created_at", "extracted_at") >= since)
+    sent = star["stg_messages" if star.is_stored("stg_messages") else "raw_messages"]
+    candidates = sent.where(F.coalesce("created_at", "extracted_at") >= since)
     (first_extracted,) = candidates.selectExpr("min(extracted_at)").first()
     recent = star.fact_extracted_since(first_extracted or datetime.max, columns)
     return recent.where(F.col("created_at") >= since)
 
 
-def load_fact(
-    fact: Table, star: Star, columns: Sequence[str] = FACT_COLUMNS, lookback: timedelta = LOOKBACK
-) -> FactLoad:
-    """Merge the lookback batch into the fact, whose columns become ``columns``.
+def load_fact(fact: Table, star: Star, lookback: timedelta = LOOKBACK) -> FactLoad:
+    """Merge the lookback batch into the fact.
 
     An empty table is loaded in full. Rows and reviews that arrive behind the cutoff are missed; see
     ``tutormart.plans.fact_repair`` for ways to catch up on them.
     """
     cutoff = lookback_cutoff(fact, lookback)
-    merge = upsert(fact, lookback_batch(star, cutoff, columns), "message_id")
-    draft = merge.draft.with_notes(input_dir=star.raw.location)
+    merge = upsert(fact, lookback_batch(star, cutoff), "message_id")
+    draft = merge.draft.with_notes(**load_notes(star.raw))
     return FactLoad(draft, cutoff, merge.inserted, merge.replaced)
 
 
-def stored_or_built(fact: Table, star: Star, columns: Sequence[str] = FACT_COLUMNS) -> Table:
-    """The stored fact, after building it from the star if there is none yet."""
-    return fact if fact.exists else rebuild_fact(fact, star, columns).publish()
+def stored_or_built(raw: RawTables, warehouse: Warehouse) -> Table:
+    """The stored fact, after building it from the raw tables if there is none yet."""
+    fact = warehouse.fact_table()
+    return fact if fact.exists else rebuild_fact(fact, priced_star(raw, warehouse)).publish()
 
 
 def run_times(last: datetime, runs: int, every: timedelta) -> list[datetime]:
@@ -98,26 +130,36 @@ def run_times(last: datetime, runs: int, every: timedelta) -> list[datetime]:
     return [last - steps * every for steps in reversed(range(runs))]
 
 
+def run_daily_loads(
+    raw: RawTables,
+    warehouse: Warehouse,
+    as_of: datetime,
+    runs: int = DAILY_RUNS,
+    lookback: timedelta = LOOKBACK,
+) -> None:
+    """Publish the loads of the last days up to ``as_of``, after the prices of them all."""
+    publish_prices(raw.verified(*FACT_SOURCES).until(as_of), warehouse)
+    for run_at in run_times(as_of, runs, timedelta(days=1)):
+        _run_once(raw, warehouse, run_at, lookback)
+
+
 def fct_messages_incremental(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    runs: int = 3,
+    runs: int = DAILY_RUNS,
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Run the daily fact load for the last days up to ``as_of``, and return the stored fact.
 
-    Each run sees only the raw rows that had been extracted by its time, and runs that the fact has
-    had are skipped. On a daily schedule one run is enough; one with a longer ``lookback`` restates
-    everything that far back.
+    Each run sees only the raw rows that had been extracted by its time, and is skipped if any job
+    has loaded the fact beyond that. On a daily schedule one run is enough; one with a longer
+    ``lookback`` restates everything that far back.
     """
-    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
     warehouse = Warehouse(spark, output_dir)
-    fact = warehouse.fact_table()
-    for run_at in run_times(as_of, runs, timedelta(days=1)):
-        fact = _run_once(fact, Star(raw.until(run_at), warehouse), run_at, lookback)
-    return costs_as_doubles(fact.read())
+    run_daily_loads(RawTables(spark, input_dir), warehouse, as_of, runs, lookback)
+    return costs_as_doubles(warehouse.release(warehouse.fact_table()).read())
 
 
 def fct_backfill_runs(
@@ -134,12 +176,14 @@ def fct_backfill_runs(
     """
     raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
     warehouse = Warehouse(spark, output_dir)
-    fact, ledger = warehouse.fact_table(), warehouse.table("tests", "fct_backfill_runs")
+    publish_prices(raw.until(as_of), warehouse)
+    ledger = warehouse.table("tests", "fct_backfill_runs")
     finished = ledger.read().selectExpr("max(run_at)").first()[0] if ledger.exists else None
     for run_at in run_times(as_of, runs, timedelta(days=days_apart)):
         if finished is None or run_at > finished:
-            fact = _run_once(fact, Star(raw.until(run_at), warehouse), run_at, LOOKBACK)
+            fact = _run_once(raw, warehouse, run_at, LOOKBACK)
             ledger = ledger.append(_ledger_entry(fact, run_at)).publish()
+    warehouse.release(warehouse.fact_table())
     return ledger.read()
 
 
@@ -159,35 +203,41 @@ def fct_schema_sync(
     raw = RawTables(spark, input_dir).verified("raw_messages", "raw_models")
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("marts", "fct_messages_narrow", "date_key")
-    yesterday = Star(raw.until(as_of - timedelta(days=1)), warehouse)
-    table = stored_or_built(table, yesterday, old_layout)
-    load = load_fact(table, Star(raw, warehouse), new_layout)
-    return costs_as_doubles(load.draft.publish().read())
+    today = priced_star(raw, warehouse)
+    if not table.exists:
+        yesterday = priced_star(raw.until(as_of - timedelta(days=1)), warehouse)
+        table = table.overwrite(yesterday.fact(*old_layout)).publish()
+    batch = lookback_batch(today, lookback_cutoff(table), new_layout)
+    return costs_as_doubles(warehouse.release(upsert(table, batch, "message_id").draft).read())
 
 
-def _run_once(fact: Table, star: Star, run_at: datetime, lookback: timedelta) -> Table:
-    """Publish the run of one time, unless the fact has had that run or a later one.
+def _run_once(raw: RawTables, warehouse: Warehouse, run_at: datetime, lookback: timedelta) -> Table:
+    """Publish the run of one time, unless the fact has had that very run or seen later rows.
 
-    Repeating an earlier run would bring back old revisions. The run is noted in the same step as
-    its rows, so a stop can never separate the two.
+    An earlier run would bring back old revisions. The run is noted in the same step as its rows,
+    so a stop can never separate the two.
     """
-    last_run = fact.notes.get("last_run")
-    if last_run and datetime.fromisoformat(last_run["run_at"]) >= run_at:
+    fact = warehouse.fact_table()
+    run = {"run_at": run_at.isoformat(), "lookback": str(lookback)}
+    loaded_until = fact.notes.get("loaded_until")
+    is_overtaken = loaded_until and datetime.fromisoformat(loaded_until) > run_at
+    if is_overtaken or run.items() <= (fact.notes.get("last_run") or {}).items():
+        log.info("skipped the run of %s: the fact is loaded up to %s", run_at, loaded_until)
         return fact
-    load = load_fact(fact, star, lookback=lookback)
-    last_run = {
-        "run_at": run_at.isoformat(),
+    load = load_fact(fact, priced_star(raw.until(run_at), warehouse), lookback)
+    run |= {
         "cutoff": load.cutoff and load.cutoff.isoformat(),
         "inserted": load.inserted,
         "replaced": load.replaced,
     }
-    return load.draft.with_notes(last_run=last_run).publish()
+    return load.draft.with_notes(last_run=run).publish()
 
 
 def _ledger_entry(fact: Table, run_at: datetime) -> DataFrame:
     run = fact.notes["last_run"]
-    if datetime.fromisoformat(run["run_at"]) != run_at:
-        raise ValueError(f"cannot backfill {run_at}: the fact is loaded up to {run['run_at']}")
+    if not run or datetime.fromisoformat(run["run_at"]) != run_at:
+        loaded_until = fact.notes["loaded_until"]
+        raise ValueError(f"cannot backfill {run_at}: the fact is loaded up to {loaded_until}")
     rows, cost = fact.read().selectExpr("count(*)", "coalesce(sum(total_cost), 0)").first()
     cutoff = run["cutoff"] and datetime.fromisoformat(run["cutoff"])
     entry = (run_at, cutoff, run["inserted"], run["replaced"], rows, float(cost))

@@ -1,4 +1,8 @@
-"""Corrections to the message fact that reach further back than the daily lookback."""
+"""Corrections to the message fact that reach further back than the daily lookback.
+
+The fact notes a digest of each extraction day that a catch-up has covered. So a catch-up takes up
+the days that are new or differ, however late it runs, and looks only at the rows that they name.
+"""
 
 from datetime import datetime, timedelta
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutormart.domain import DEFAULT_AS_OF
-from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, UNKNOWN_USER_SK
+from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, UNKNOWN_USER_SK, surrogate_key
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.predicates import price_out_of_range
 from tutormart.functions.times import date_key
@@ -18,11 +22,14 @@ from tutormart.marts.fact import (
     with_owners,
 )
 from tutormart.marts.star import Star
+from tutormart.operators.changes import changed_parts
+from tutormart.operators.key_filter import near_keys
 from tutormart.operators.lookup import hot_keys, lookup
-from tutormart.operators.merge import update_columns, upsert
+from tutormart.operators.merge import rows_with_keys, update_columns, upsert
 from tutormart.operators.point_in_time import point_in_time_join
 from tutormart.plans.fact_audit import merge_actions
-from tutormart.plans.fact_load import stored_or_built
+from tutormart.plans.fact_load import load_notes, stored_or_built
+from tutormart.plans.pricing import priced_star, publish_prices
 from tutormart.sources.raw import RawTables
 from tutormart.storage.scratch import Scratch, materialize
 from tutormart.storage.table import Table
@@ -31,6 +38,23 @@ from tutormart.storage.warehouse import Warehouse
 CATCH_UP_PERIOD = timedelta(weeks=1)
 
 
+class _CatchUp:
+    """The stored fact, and the days of one source that it has not been brought up to."""
+
+    def __init__(self, raw: RawTables, warehouse: Warehouse, as_of: datetime, source: str):
+        self.raw = raw.verified(*FACT_SOURCES)
+        self.fact = stored_or_built(raw.until(as_of - CATCH_UP_PERIOD), warehouse)
+        before = self.fact.notes.get("covered", {})
+        self._covered = {**before, source: raw.digests(source)}
+        self.days = changed_parts(self._covered[source], before.get(source))
+        self.arrived = raw.read_days(source, self.days)
+
+    def publish(self, draft: Table) -> None:
+        """Publish a draft of the fact as covering those days."""
+        if self.days:
+            draft.with_notes(**load_notes(self.raw), covered=self._covered).publish()
+
+
 def review_changes(fact: DataFrame, staged_reviews: DataFrame) -> DataFrame:
     """The messages whose latest review is no longer the one in the fact, with both verdicts."""
     old = fact.selectExpr(
@@ -47,11 +71,11 @@ def review_changes(fact: DataFrame, staged_reviews: DataFrame) -> DataFrame:
     )
 
 
-def owner_changes(fact: DataFrame, staged_conversations: DataFrame) -> DataFrame:
+def owner_changes(fact: DataFrame, owners: DataFrame) -> DataFrame:
     """The messages of the given conversations whose user in the fact is not the present owner."""
     old = fact.selectExpr("message_id", "date_key", "conversation_sk", "user_sk AS old_user_sk")
     return (
-        with_owners(old, conversation_owners(staged_conversations), hot=None)
+        with_owners(old, owners, hot=None)
         .where("user_sk IS NOT NULL AND user_sk IS DISTINCT FROM old_user_sk")
         .selectExpr("message_id", "date_key", "old_user_sk", "user_sk AS new_user_sk")
     )
@@ -65,7 +89,7 @@ def price_corrections(dim_models: DataFrame) -> DataFrame:
         dim_models.withColumn("sound_prices", F.when(~price_out_of_range(), prices))
         .withColumn("corrected", F.expr(next_sound))
         .where("sound_prices IS NULL AND corrected IS NOT NULL")
-        .select("model_id", "valid_from", "valid_to", "corrected.*")
+        .select("model_id", "version_no", "valid_from", "valid_to", "corrected.*")
     )
 
 
@@ -131,15 +155,17 @@ def fct_late_review_merge(
 
     Without a stored fact, one is first built as of the week before ``as_of``.
     """
-    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
-    changes = materialize(review_changes(fact.read(), star.stg_message_reviews))
+    raw = RawTables(spark, input_dir)
+    due = _CatchUp(raw, Warehouse(spark, output_dir), as_of, "raw_message_reviews")
+    latest = materialize(Star(raw).reviews_near(due.arrived))
+    changes = materialize(review_changes(rows_with_keys(due.fact, latest, "message_id"), latest))
     verdicts = changes.selectExpr(
         "message_id",
         "date_key",
         "new_rating AS message_rating",
         "new_category AS message_review_category",
     )
-    update_columns(fact, verdicts, "message_id").publish()
+    due.publish(update_columns(due.fact, verdicts, "message_id"))
     return changes
 
 
@@ -149,17 +175,23 @@ def fct_late_message_merge(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The weekly catch-up on messages: merge all that the week extracted, however old their dates.
+    """The weekly catch-up on messages: merge all that came since the last, however old their dates.
 
     Returns the inserts and updates. Without a stored fact, one is first built as of the week before
     ``as_of``.
     """
-    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
+    star = priced_star(raw.verified("raw_models"), warehouse)
+    due = _CatchUp(raw, warehouse, as_of, "raw_messages")
+    # A day that changed long ago names messages whose winning revision may be of any later day.
+    since = datetime.fromisoformat(due.days[0]) if due.days else datetime.max
     with Scratch(spark) as scratch:
-        arrived = scratch.keep(star.fact_extracted_since(as_of - CATCH_UP_PERIOD, FACT_COLUMNS))
-        actions = merge_actions(arrived, fact.read())
+        revisions = scratch.keep(near_keys(star.staged_since(since), due.arrived, "id"))
+        current = scratch.keep(star.fact_of(revisions, FACT_COLUMNS, is_batch=True))
+        actions = merge_actions(current, rows_with_keys(due.fact, current, "message_id"))
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
-        upsert(fact, arrived.join(changes, "message_id", "left_semi"), "message_id").draft.publish()
+        changed = current.join(changes, "message_id", "left_semi")
+        due.publish(upsert(due.fact, changed, "message_id").draft)
     return changes
 
 
@@ -173,10 +205,13 @@ def fct_late_owner_merge(
 
     Without a stored fact, one is first built as of the week before ``as_of``.
     """
-    star, fact = _catching_up(spark, input_dir, output_dir, as_of)
-    changes = materialize(owner_changes(fact.read(), star.stg_conversations))
-    owners = changes.selectExpr("message_id", "date_key", "new_user_sk AS user_sk")
-    update_columns(fact, owners, "message_id").publish()
+    raw = RawTables(spark, input_dir)
+    due = _CatchUp(raw, Warehouse(spark, output_dir), as_of, "raw_conversations")
+    keys = due.arrived.select(surrogate_key("id").alias("conversation_sk"))
+    messages = due.fact.locate(lambda rows: near_keys(rows, keys, "conversation_sk"))
+    changes = materialize(owner_changes(messages, Star(raw).owners_near(keys)))
+    users = changes.selectExpr("message_id", "date_key", "new_user_sk AS user_sk")
+    due.publish(update_columns(due.fact, users, "message_id"))
     return changes
 
 
@@ -185,14 +220,17 @@ def fct_restate_prices(
 ) -> DataFrame:
     """Restate the stored costs that a mistyped price produced, and return the restated messages.
 
-    The price history itself stays as it was extracted, so run this again after a load that covers
-    the same days. Without a stored fact, one is built first.
+    The price history stays as it was extracted. The corrections are stored beside it, and every
+    later load charges them. Without a stored fact, one is built first.
     """
+    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
     warehouse = Warehouse(spark, output_dir)
-    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
-    fact = stored_or_built(warehouse.fact_table(), star)
-    restated = materialize(restated_costs(fact.read(), price_corrections(star.dim_models)))
-    update_columns(fact, restated.drop("model_id", "old_total_cost"), "message_id").publish()
+    versions = publish_prices(raw, warehouse).read()
+    fact = stored_or_built(raw, warehouse)
+    corrections = warehouse.price_corrections_table().overwrite(price_corrections(versions))
+    restated = materialize(restated_costs(fact.read(), corrections.publish().read()))
+    costs = restated.drop("model_id", "old_total_cost")
+    warehouse.release(update_columns(fact, costs, "message_id"))
     return costs_as_doubles(restated)
 
 
@@ -201,13 +239,3 @@ def fct_orphans_to_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.open(spark, data_dir)
     messages = star.fact("message_id", "conversation_sk")
     return adopt_orphans(messages, star.stg_conversations, star.stg_users, star.hot_conversations)
-
-
-def _catching_up(
-    spark: SparkSession, input_dir: str, output_dir: str | None, as_of: datetime
-) -> tuple[Star, Table]:
-    """The star over all raw rows, and the stored fact that lags behind it."""
-    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES)
-    warehouse = Warehouse(spark, output_dir)
-    last_week = Star(raw.until(as_of - CATCH_UP_PERIOD), warehouse)
-    return Star(raw, warehouse), stored_or_built(warehouse.fact_table(), last_week)

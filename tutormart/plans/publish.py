@@ -1,17 +1,47 @@
-"""Publishing one table of the star schema at a time."""
+"""Publishing the tables of the star schema, one at a time or all together."""
+
+import logging
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tutormart.domain import DEFAULT_AS_OF
 from tutormart.functions.money import costs_as_doubles
-from tutormart.marts.dimensions import model_dimension
+from tutormart.functions.predicates import in_calendar
+from tutormart.functions.times import date_key
 from tutormart.marts.fact import FACT_SOURCES
 from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
+from tutormart.operators.frames import literal_rows
+from tutormart.operators.history import EXTRACT_COLUMNS
 from tutormart.plans.fact_load import rebuild_fact
+from tutormart.plans.pricing import priced_star, publish_prices
+from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.staging.users import plan_end_as_text
+from tutormart.storage.plain import plain_address
+from tutormart.storage.scratch import new_folder
 from tutormart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+USER_SOURCES = ("raw_user_subscriptions", "raw_plans", "raw_app_reviews")
+
+# The column by which the fact refers to each mart.
+LINK_COLUMNS = {
+    "dim_users": "user_sk",
+    "dim_models": "model_sk",
+    "dim_date": "date_key",
+    "fct_messages": "message_id",
+}
+
+_PUBLICATION_SCHEMA = (
+    "publication int, relation string, column_names string, row_count bigint,"
+    " distinct_keys bigint, messages bigint, total_cost double"
+)
+
 
 def models_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -19,22 +49,39 @@ def models_snapshot(
     """Advance the stored history of the model catalog by its new extracts."""
     raw_models = RawTables(spark, input_dir).verified("raw_models").read("raw_models")
     snapshot = Warehouse(spark, output_dir).model_history_table()
-    return advance_snapshot(snapshot, raw_models).publish().read()
+    return advance_snapshot(snapshot, raw_models).publish().read().drop(*EXTRACT_COLUMNS)
 
 
 def dim_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Advance the model history and replace the model dimension with it."""
+    raw = RawTables(spark, input_dir).verified("raw_models")
+    return publish_prices(raw, Warehouse(spark, output_dir)).read()
+
+
+def dim_date(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the calendar dimension, and report the staged messages that are dated outside it.
+
+    Their number is logged and stored as ``tests/calendar_coverage``; it stops nothing.
+    """
+    star = Star(RawTables(spark, input_dir).verified("raw_messages"))
     warehouse = Warehouse(spark, output_dir)
-    versions = model_dimension(models_snapshot(spark, input_dir, warehouse.folder))
-    return warehouse.table("marts", "dim_models").overwrite(versions).publish().read()
+    calendar = warehouse.release(warehouse.table("marts", "dim_date").overwrite(star.dim_date))
+    coverage = star.stg_messages.withColumn("date_key", date_key("created_at")).agg(
+        F.count_if(~in_calendar()).alias("outside_calendar"), F.count("*").alias("messages")
+    )
+    stored = warehouse.table("tests", "calendar_coverage").overwrite(coverage).publish()
+    outside, messages = stored.read().first()
+    level = logging.WARNING if outside else logging.INFO
+    log.log(level, "%d of %d staged messages are dated outside the calendar", outside, messages)
+    return calendar.read()
 
 
 def dim_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the user dimension. The accounts table, with its personal data, is not read."""
-    sources = ("raw_user_subscriptions", "raw_plans", "raw_app_reviews")
-    star = Star(RawTables(spark, input_dir).verified(*sources))
-    table = Warehouse(spark, output_dir).table("marts", "dim_users")
-    return plan_end_as_text(table.overwrite(star.dim_users).publish().read())
+    star = Star(RawTables(spark, input_dir).verified(*USER_SOURCES))
+    warehouse = Warehouse(spark, output_dir)
+    users = warehouse.release(warehouse.table("marts", "dim_users").overwrite(star.dim_users))
+    return plan_end_as_text(users.read())
 
 
 def user_plan_history(
@@ -49,5 +96,63 @@ def user_plan_history(
 def fct_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the message fact in full: user, latest review and cost at the price when sent."""
     warehouse = Warehouse(spark, output_dir)
-    star = Star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
-    return costs_as_doubles(rebuild_fact(warehouse.fact_table(), star).publish().read())
+    star = priced_star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
+    return costs_as_doubles(warehouse.release(rebuild_fact(warehouse.fact_table(), star)).read())
+
+
+def publish_marts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Rebuild the four marts at ``marts/<name>.parquet``, and tell what a reader finds there.
+
+    They are published as of the day before ``as_of``, and then replaced by those of the whole
+    tables. Each publication reports every mart's columns, rows and keys, and the messages and cost
+    that link to it.
+    """
+    raw = RawTables(spark, input_dir).verified(*FACT_SOURCES, *USER_SOURCES)
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
+    figures = []
+    for number, seen in enumerate([raw.until(as_of - timedelta(days=1)), raw], start=1):
+        snapshot = advance_snapshot(warehouse.model_history_table(), seen.read("raw_models"))
+        star = Star(seen, warehouse)
+        star.use_history(snapshot.publish())
+        # Plans are copied whole, so there is no earlier state of them.
+        star.use("stg_plans", Star(raw).stg_plans)
+        _rebuild_marts(star, warehouse)
+        figures += [(number, *mart) for mart in _as_readers_find(warehouse)]
+    return literal_rows(spark, figures, _PUBLICATION_SCHEMA)
+
+
+def _rebuild_marts(star: Star, warehouse: Warehouse) -> None:
+    """Write the marts side by side, and publish the dimensions before the fact."""
+    models = warehouse.table("marts", "dim_models").with_notes(snapshot_version=None)
+    drafts = concurrently(
+        star.spark,
+        lambda: models.overwrite(star.dim_models),
+        lambda: warehouse.table("marts", "dim_date").overwrite(star.dim_date),
+        lambda: warehouse.table("marts", "dim_users").overwrite(star.dim_users),
+        lambda: rebuild_fact(warehouse.fact_table(), star),
+    )
+    for draft in drafts:
+        warehouse.release(draft)
+
+
+def _as_readers_find(warehouse: Warehouse) -> Iterator[tuple]:
+    marts = {
+        name: warehouse.spark.read.parquet(plain_address(warehouse.table("marts", name)))
+        for name in LINK_COLUMNS
+    }
+    for name, link in LINK_COLUMNS.items():
+        own = marts[name].groupBy(link).agg(F.count("*").alias("rows"))
+        linked = marts["fct_messages"].groupBy(link)
+        linked = linked.agg(F.count("*").alias("messages"), F.sum("total_cost").alias("cost"))
+        totals = own.join(linked, link, "left").selectExpr(
+            "nvl(sum(rows), 0)",
+            f"count({link})",
+            "nvl(sum(messages), 0)",
+            "CAST(nvl(sum(cost), 0) AS DOUBLE)",
+        )
+        yield name, ",".join(sorted(marts[name].columns)), *totals.first()

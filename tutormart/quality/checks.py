@@ -12,7 +12,10 @@ WHOLE_ROW = "*"
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """What is tested, and how many failures are tolerated."""
+    """What is tested, and how many failures are tolerated.
+
+    ``shown`` lists the SQL expressions that are kept of a failing row; by default its columns are.
+    """
 
     relation: str
     column: str
@@ -20,6 +23,7 @@ class Check:
     name: str
     limits: Limits = NO_TOLERANCE
     suite: str = "custom"
+    shown: Sequence[str] = ()
 
     @property
     def reads(self) -> tuple[str, ...]:
@@ -102,6 +106,12 @@ def non_negative(relation: str, *columns: str) -> list[Check]:
     return [RowCheck(relation, c, f"{c} < 0", name="non_negative") for c in columns]
 
 
-def rule(relation: str, name: str, fails: str | Column, limits: Limits = NO_TOLERANCE) -> Check:
+def rule(
+    relation: str,
+    name: str,
+    fails: str | Column,
+    limits: Limits = NO_TOLERANCE,
+    shown: Sequence[str] = (),
+) -> Check:
     """A check on whole rows."""
-    return RowCheck(relation, WHOLE_ROW, fails, name=name, limits=limits)
+    return RowCheck(relation, WHOLE_ROW, fails, name=name, limits=limits, shown=shown)

@@ -48,7 +48,8 @@ def failing_rows(relations: Relations, checks: Sequence[Check]) -> DataFrame:
             case Unique() | AcceptedValues() | Relationship():
                 value_checks[number] = check
             case EqualRowCount():
-                found.append(_row_count_gap(relations, number, check))
+                gap, size = row_count_gap(relations, check), "abs(row_count - expected_rows)"
+                found.append(_findings(gap, F.lit(number), size, gap.columns))
             case QueryCheck():
                 rows = check.query(*[relations[name] for name in check.reads])
                 found.append(_findings(rows, F.lit(number), "1L", rows.columns))
@@ -78,6 +79,17 @@ def summarize(failures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def row_count_gap(relations: Relations, check: EqualRowCount) -> DataFrame:
+    """One row with ``row_count`` and ``expected_rows`` if the two differ, and else none."""
+    own = relations[check.relation].selectExpr("true AS own")
+    other = relations[check.other].selectExpr("false AS own")
+    return (
+        own.union(other)
+        .selectExpr("count_if(own) AS row_count", "count_if(NOT own) AS expected_rows")
+        .where("row_count <> expected_rows")
+    )
+
+
 def _failing_by_row(df: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
     verdicts = {
         f"_fails_{number}": F.expr(check.fails) if isinstance(check.fails, str) else check.fails
@@ -130,17 +142,6 @@ def _value_counts(relations: Relations, groups: Sequence[Sequence[tuple[str, str
     return occurrences.where("value IS NOT NULL").groupBy("tested", "value").agg(*counts)
 
 
-def _row_count_gap(relations: Relations, number: int, check: EqualRowCount) -> DataFrame:
-    own = relations[check.relation].selectExpr("true AS own")
-    other = relations[check.other].selectExpr("false AS own")
-    counts = (
-        own.union(other)
-        .selectExpr("count_if(own) AS row_count", "count_if(NOT own) AS expected")
-        .where("row_count <> expected")
-    )
-    return _findings(counts, F.lit(number), "abs(row_count - expected)", counts.columns)
-
-
 def _findings(rows: DataFrame, number: Column, failures: str, shown: Sequence[str]) -> DataFrame:
     harmless = [column for column in shown if column not in PERSONAL_COLUMNS + CONTENT_COLUMNS]
     return rows.select(

@@ -17,6 +17,7 @@ from tutormart.quality.checks import Check, RowCheck
 from tutormart.quality.evaluation import Relations, failing_rows, summarize
 from tutormart.session import concurrently
 from tutormart.sources.raw import newest_extract
+from tutormart.staging.by_day import STAGED_BY_DAY, restage
 from tutormart.storage.scratch import Scratch
 from tutormart.storage.warehouse import Warehouse
 
@@ -29,20 +30,28 @@ def checked_relations(star: Star, checks: Sequence[Check]) -> Relations:
     }
 
 
-def run_checks(star: Star, checks: Sequence[Check], warehouse: Warehouse) -> DataFrame:
-    """Run the checks, store what they find in place of their suites' last run, and report."""
-    # Row checks scan a relation once; what other checks read is worth computing only once. The
-    # copy keeps the caller's star from pointing into scratch space afterwards.
-    reread = _names_read([check for check in checks if not isinstance(check, RowCheck)])
+def computed_once(star: Star, names: Iterable[str], warehouse: Warehouse, scratch: Scratch) -> Star:
+    """A copy of the star that reads these relations from stored rows while ``scratch`` lasts."""
     star = star.copy()
-    with Scratch(star.spark) as scratch:
 
-        def keep(name: str) -> None:
+    def keep(name: str) -> None:
+        if name in STAGED_BY_DAY and warehouse.is_lasting:
+            star.use_staged(name, restage(star.raw, warehouse, name).publish())
+        else:
             star.use(name, scratch.keep(star[name]))
 
-        for layer in (STAGING_RELATIONS, MARTS):
-            derived = [name for name in layer if name in reread and not star.is_stored(name)]
-            concurrently(star.spark, *[partial(keep, name) for name in derived])
+    derived = {name for name in names if not star.is_stored(name)}
+    for layer in (STAGING_RELATIONS, MARTS):
+        concurrently(star.spark, *[partial(keep, name) for name in layer if name in derived])
+    return star
+
+
+def run_checks(star: Star, checks: Sequence[Check], warehouse: Warehouse) -> DataFrame:
+    """Run the checks, store what they find in place of their suites' last run, and report."""
+    # Row checks scan a relation once; what other checks read is worth computing only once.
+    reread = _names_read([check for check in checks if not isinstance(check, RowCheck)])
+    with Scratch(star.spark) as scratch:
+        star = computed_once(star, reread, warehouse, scratch)
         failures = failing_rows(checked_relations(star, checks), checks)
         return store_results(warehouse, failures, checks, {check.suite for check in checks})
 

@@ -55,11 +55,13 @@ def messages_before_conversation(
         "id AS message_id", "conversation_sk", "created_at", "extracted_at"
     )
     hot = hot_keys(messages, "conversation_sk") if hot_conversations is None else hot_conversations
-    suspects = lookup(messages, latest, "conversation_sk", "message_id", hot).where(
+    # Staged messages repeat ids, so the id alone would not spread them.
+    revision = "message_id, created_at, extracted_at"
+    suspects = lookup(messages, latest, "conversation_sk", revision, hot).where(
         "created_at < last_opened_at"
     )
     return (
-        lookup(suspects, openings, "conversation_sk", "message_id", hot)
+        lookup(suspects, openings, "conversation_sk", revision, hot)
         .where("created_at < conversation_created_at")
         .select("message_id", "created_at", "extracted_at", "conversation_created_at")
     )

@@ -46,6 +46,14 @@ TOKEN_LIMITS = Limits(5, 10)
 BEFORE_CONVERSATION_LIMITS = Limits(5, 50)
 PLAN_RANGE_LIMITS = Limits(1, 5)
 
+# What is kept of a row whose business time fell back to its extraction time.
+TIME_FALLBACK_COLUMNS = {
+    "stg_conversations": ("id AS conversation_id", "extracted_at"),
+    "stg_messages": ("id AS message_id", "extracted_at"),
+    "stg_models": ("id AS model_id", "extracted_at"),
+    "stg_users": ("user_id", "start_of_newest_plan", "extracted_at"),
+}
+
 
 def source_checks() -> list[Check]:
     """The keys of the raw tables."""
@@ -115,23 +123,43 @@ def mart_checks() -> list[Check]:
 def business_rules(as_of: datetime) -> list[Check]:
     """Sums, time order and plausible values. Most look at the day before ``as_of`` only."""
     recent = recently_extracted(as_of)
-    wrong_cost = outside_tolerance("total_cost", "prompt_cost + completion_cost", "0.00001")
-    both_sides = "CAST(prompt_tokens AS BIGINT) + completion_tokens"
-    wrong_tokens = outside_tolerance("total_tokens", both_sides, "1")
     unknown_model_in_use = (
         f"id = '{domain.UNKNOWN_MODEL}' AND (is_active OR provider <> '{domain.UNKNOWN_PROVIDER}')"
     )
     reversed_plan = F.expr("start_of_newest_plan > end_of_newest_plan")
     return _suite(
         "rules",
-        rule("raw_messages", "token_bounds", recent & impossible_tokens(), TOKEN_LIMITS),
+        rule(
+            "raw_messages",
+            "token_bounds",
+            recent & impossible_tokens(),
+            TOKEN_LIMITS,
+            shown=("id", "prompt_tokens", "completion_tokens", "extracted_at"),
+        ),
         *[
-            rule(relation, "time_fallback", recent & time_fell_back(relation), limits)
+            rule(
+                relation,
+                "time_fallback",
+                recent & time_fell_back(relation),
+                limits,
+                shown=TIME_FALLBACK_COLUMNS[relation],
+            )
             for relation, limits in TIME_FALLBACK_LIMITS.items()
         ],
-        rule("stg_users", "plan_range", recent & reversed_plan, PLAN_RANGE_LIMITS),
-        rule("stg_models", "price_range", recent & price_out_of_range()),
-        rule("stg_models", "sentinel", unknown_model_in_use),
+        rule(
+            "stg_users",
+            "plan_range",
+            recent & reversed_plan,
+            PLAN_RANGE_LIMITS,
+            shown=("user_id", "start_of_newest_plan", "end_of_newest_plan"),
+        ),
+        rule(
+            "stg_models",
+            "price_range",
+            recent & price_out_of_range(),
+            shown=("id", "prompt_price_per_1k", "completion_price_per_1k"),
+        ),
+        rule("stg_models", "sentinel", unknown_model_in_use, shown=("id", "extracted_at")),
         QueryCheck(
             "stg_messages",
             WHOLE_ROW,
@@ -139,9 +167,10 @@ def business_rules(as_of: datetime) -> list[Check]:
             others=["stg_conversations"],
             name="before_conversation",
             limits=BEFORE_CONVERSATION_LIMITS,
+            shown=("message_id", "created_at", "extracted_at"),
         ),
-        rule("fct_messages", "cost_sum", wrong_cost),
-        rule("fct_messages", "token_sum", wrong_tokens),
+        _sum_rule("cost_sum", "total_cost", "prompt_cost + completion_cost", "0.00001"),
+        _sum_rule("token_sum", "total_tokens", "BIGINT(prompt_tokens) + completion_tokens", "1"),
     )
 
 
@@ -150,5 +179,10 @@ def all_checks(as_of: datetime) -> list[Check]:
     return [*source_checks(), *staging_checks(), *mart_checks(), *business_rules(as_of)]
 
 
+def _sum_rule(name: str, total: str, parts: str, tolerance: str) -> Check:
+    shown = ("message_id", total, f"{parts} AS calculated_{total}")
+    return rule("fct_messages", name, outside_tolerance(total, parts, tolerance), shown=shown)
+
+
 def _suite(name: str, *checks: Check) -> list[Check]:
     return [replace(check, suite=name) for check in checks]

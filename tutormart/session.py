@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 12
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +54,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tutormart.functions.times import parse_iso_time
-from tutormart.sources.schemas import FLAG, SCHEMAS, TIME
+from tutormart.sources.schemas import FLAG, SCHEMAS, TEXT, TIME
 
 # The raw table that each stream of the feed belongs to.
 STREAM_TABLES = {"messages": "raw_messages", "message_reviews": "raw_message_reviews"}
@@ -22,14 +22,15 @@ def payload_fields(stream: str) -> list[StructField]:
 
 
 def with_json_object(records: DataFrame, name: str, schema: str) -> DataFrame:
-    """Parse ``payload`` as a struct or map; null unless it is one JSON object and nothing else.
+    """Parse ``payload`` as a struct with an ``id``; null unless it is just one JSON object.
 
-    ``from_json`` ignores whatever follows the first value, so the payload is read as the first of
-    exactly two array elements.
+    ``from_json`` ignores whatever follows the first value. So the payload is read as the first of
+    two array elements, and the second holds the payload's own hash, which it cannot forge.
     """
-    elements = F.from_json(F.expr("'[' || payload || ',null]'"), f"array<{schema}>", _STRICT_JSON)
-    return records.withColumn(name, elements).withColumn(
-        name, F.expr(f"if(size({name}) = 2, {name}[0], NULL)")
+    seal = "CAST(xxhash64(payload) AS STRING)"
+    pair = F.expr(f"""'[' || payload || ',{{"id":"' || {seal} || '"}}]'""")
+    return records.withColumn(name, F.from_json(pair, f"array<{schema}>", _STRICT_JSON)).withColumn(
+        name, F.expr(f"if(get({name}, 1).id = {seal}, {name}[0], NULL)")
     )
 
 
@@ -61,10 +62,19 @@ def unusable_records(read: DataFrame) -> DataFrame:
     return read.where("reason IS NOT NULL").selectExpr(*SCHEMAS["sync_records"].names, "reason")
 
 
+def _is_object_or_array(name: str) -> Column:
+    """Read as text, these look like a string that spells one. If so, strings get a prefix."""
+    prefixed = F.regexp_replace("payload", r'"(?=[{\[]|\\u)', '" ')
+    again = F.from_json(prefixed, f"struct<{name}: string>")[name]
+    return F.col(f"given.{name}").substr(1, 1).isin("{", "[") & again.substr(1, 1).isin("{", "[")
+
+
 def _converted(column: StructField) -> Column:
     text = f"given.{column.name}"
     if column.dataType == TIME:
         return parse_iso_time(text)
+    if column.dataType == TEXT:
+        return F.when(~_is_object_or_array(column.name), F.col(text))
     if column.dataType == FLAG:
         return F.expr(f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END")
     return F.expr(f"try_cast({text} AS {column.dataType.simpleString()})")

@@ -1,5 +1,6 @@
 """Reading the raw tables with their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tutormart.functions.predicates import text_in
 from tutormart.functions.times import timestamp_literal
+from tutormart.operators.changes import Digests, digests
+from tutormart.operators.frames import union_all
 from tutormart.session import concurrently
-from tutormart.sources.schemas import SCHEMAS, require_declared_columns
+from tutormart.sources.schemas import CONTENT_COLUMNS, SCHEMAS, require_declared_columns
 from tutormart.storage.files import Files
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import LOAD_DATE
 
+EXTRACTION_DAY = "CAST(extracted_at AS DATE)"
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -61,8 +66,26 @@ class RawTables:
                 rows = _from_files_with(rows, wanted)
         return rows.where(wanted).selectExpr(*SCHEMAS[name].names)
 
+    def read_days(self, name: str, days: Collection[str]) -> DataFrame:
+        """The rows of one source that were extracted on the given days."""
+        since = datetime.fromisoformat(min(days)) if days else None
+        return self.read(name, since).where(text_in(EXTRACTION_DAY, days))
+
+    def digests(self, name: str) -> Digests:
+        """A digest of each extraction day of one source. No message text is read for it."""
+        return digests(self.read(name).drop(*CONTENT_COLUMNS), EXTRACTION_DAY)
+
+    def seen_until(self, *names: str) -> datetime | None:
+        """The time up to which these sources are read: the run's, or their last extraction."""
+        if self.extracted_until:
+            return self.extracted_until
+        times = union_all(self.read(name).select("extracted_at") for name in names)
+        return times.selectExpr("max(extracted_at)").first()[0]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One source as a stream of the Parquet files that appear under ``<name>.parquet``."""
+        if self._landed(name):
+            raise ValueError(f"{name} is a landed table; follow the feed that it is landed from")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -103,6 +126,7 @@ def oldest_extract(copies: DataFrame) -> DataFrame:
 
 
 def _from_files_with(scan: DataFrame, condition: Column) -> DataFrame:
-    """Leave out the files in which no row meets the condition. One path per file is collected."""
-    files = scan.where(condition).select("_metadata.file_path").distinct().collect()
-    return scan.where(text_in("_metadata.file_path", [file.file_path for file in files]))
+    """Leave out the files that precede, by age or by name, all in which the condition is met."""
+    age, name = F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    oldest, first = scan.where(condition).agg(F.min(age), F.min(name)).first()
+    return scan.where((age >= oldest) & (name >= first))

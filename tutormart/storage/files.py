@@ -30,6 +30,9 @@ class Files:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -45,9 +48,12 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(target) or not self._system.rename(
-            self._path(unfinished), self._path(target)
-        ):
+        self.move(unfinished, target)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, never onto another."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} was created by another writer")
 
     def delete(self, folder: str) -> None:

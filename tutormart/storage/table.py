@@ -7,28 +7,39 @@ table::
     <table>/data/write=<id>/date_key=20260315/part-*.parquet
     <table>/versions/0000000007.json
 
-Until that file exists, readers see the previous version. Data that is no longer named may be
-expired; the version files must stay.
+Until that file exists, readers see the previous version. A few rows are taken out of a large
+partition without rewriting it, by a folder of tombstones that give their file and row number. Data
+that is no longer named may be expired; the version files must stay.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tutormart.operators.frames import align_schema, literal_rows
 from tutormart.storage.files import Files
 
-# A partition that was appended to this often is rewritten as one folder by the next write.
+# The next write merges the small folders of a partition that has this many.
 MAX_FOLDERS_PER_PARTITION = 8
 
+# Where a stored row lies. That takes about 170 bytes, so this many tombstones may be broadcast.
+ADDRESS = ("_file", "_row")
+MAX_BROADCAST_TOMBSTONES = 200_000
+
+_ADDRESS_SCHEMA = "_file string, _row bigint"
+_ADDRESS_OF_ROW = (
+    "substring_index(_metadata.file_path, '/write=', -1) AS _file",
+    "_metadata.row_index AS _row",
+)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,6 +59,7 @@ class Table:
     folders: tuple[str, ...] = ()
     dropped_columns: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    tombstones: Mapping[str, int] = field(default_factory=dict)
     is_draft: bool = False
 
     @classmethod
@@ -74,6 +86,7 @@ class Table:
             tuple(saved["folders"]),
             tuple(saved["dropped_columns"]),
             saved["notes"],
+            saved.get("tombstones", {}),
         )
 
     @property
@@ -85,24 +98,29 @@ class Table:
         """The partition values that hold rows, as text."""
         return {_partition_of(folder) for folder in self.folders}
 
-    def paths(self, partitions: Iterable[Any] | None = None) -> list[str]:
-        """The Parquet folders of all partitions, or of the given ones."""
-        wanted = self.partitions if partitions is None else _as_text(partitions)
-        return [f"{self.path}/data/{f}" for f in self.folders if _partition_of(f) in wanted]
+    def paths(self) -> list[str]:
+        """The folders that this version reads, of rows and of tombstones."""
+        return [self._path_of(folder) for folder in (*self.folders, *self.tombstones)]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, without listing any other folder."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        paths = self.paths(partitions)
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        return self._rows_in(self._folders_in(partitions))
+
+    def scan(self, partitions: Iterable[Any]) -> DataFrame:
+        """All that the files of these partitions hold, the rows under a tombstone included."""
+        return self._scan(self._folders_in(partitions))
+
+    def locate(
+        self, narrow: Callable[[DataFrame], DataFrame], partitions: Iterable[Any] | None = None
+    ) -> DataFrame:
+        """The rows that ``narrow`` lets through straight from the scan, with their ``ADDRESS``."""
+        folders = self._folders_in(partitions)
+        return self._living(narrow(self._scan(folders, addressed=True)), folders)
 
     def overwrite(self, df: DataFrame) -> "Table":
         """A draft that holds only the given rows."""
-        return self._draft(schema=df.schema, folders=self._write(df), dropped_columns=())
+        folders = self._write(df)
+        return self._draft(schema=df.schema, folders=folders, dropped_columns=(), tombstones={})
 
     def append(self, df: DataFrame, replacing: Iterable[Any] = ()) -> "Table":
         """A draft that loses the partitions in ``replacing`` and gains the given rows.
@@ -112,17 +130,42 @@ class Table:
         """
         if not self.exists:
             return self.overwrite(df)
-        remaining = self.partitions - _as_text(replacing)
-        rewritten = remaining if self._conflicts_with(df.schema) else remaining & self._crowded()
+        remaining = self._folders_in(self.partitions - _as_text(replacing))
+        rewritten = set(remaining if self._conflicts_with(df.schema) else self._crowded(remaining))
         if rewritten:
-            df = df.unionByName(align_schema(self.read(rewritten), df.schema))
-        untouched = remaining - rewritten
-        kept = tuple(folder for folder in self.folders if _partition_of(folder) in untouched)
+            df = df.unionByName(align_schema(self._rows_in(rewritten), df.schema))
+        kept = tuple(folder for folder in remaining if folder not in rewritten)
         dropped = {*self.dropped_columns, *self.schema.names} - set(df.columns) if kept else ()
         return self._draft(
-            schema=df.schema, folders=kept + self._write(df), dropped_columns=tuple(sorted(dropped))
+            schema=df.schema,
+            folders=kept + self._write(df),
+            dropped_columns=tuple(sorted(dropped)),
+            tombstones=self._tombstones_of(kept),
         )
 
+    def without(self, located: DataFrame, counts: Mapping[Any, int]) -> "Table":
+        """A draft that loses rows found by ``locate``, of which each partition has ``counts``."""
+        marks = located.selectExpr(*ADDRESS, *filter(None, [self.partition_by]))
+        totals = defaultdict(int, {_text(value): rows for value, rows in counts.items()})
+        kept = dict(self.tombstones)
+        merged = self._crowded(kept)
+        if merged:
+            marks = marks.union(self._parquet(merged, marks.schema).selectExpr(*marks.columns))
+        for folder in merged:
+            totals[_partition_of(folder)] += kept.pop(folder)
+        written = {folder: totals[_partition_of(folder)] for folder in self._write(marks)}
+        return self._draft(tombstones=kept | written)
+
+    def tombstones_in(self, partition: Any) -> int:
+        """How many rows have been taken out of a partition since it was last written whole."""
+        wanted = _text(partition)
+        return sum(rows for f, rows in self.tombstones.items() if _partition_of(f) == wanted)
+
+    def compacted(self) -> "Table":
+        """A draft with the same rows and no tombstones, which every reader would have to join."""
+        marked = {_partition_of(folder) for folder in self.tombstones}
+        return self.append(self.read(marked), replacing=marked) if marked else self
+
     def with_notes(self, **notes: Any) -> "Table":
         """A draft that also records progress, such as a cursor, in the same step as the rows."""
         return self._draft(notes={**self.notes, **notes})
@@ -137,6 +180,7 @@ class Table:
             "folders": self.folders,
             "dropped_columns": self.dropped_columns,
             "notes": self.notes,
+            "tombstones": self.tombstones,
         }
         Files(self.spark, self.path).create_text(
             f"{self.path}/versions", _file_name(self.version), json.dumps(saved)
@@ -146,7 +190,17 @@ class Table:
     def partitions_changed_since(self, version: int) -> set[str]:
         """The partitions that were written or emptied after the given version."""
         earlier = Table.open(self.spark, self.path, version=version)
-        return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+        return {_partition_of(folder) for folder in self._named ^ earlier._named}
+
+    def rows_changed_since(self, version: int) -> DataFrame:
+        """Every row that came or went after the given version, and any that was only rewritten."""
+        earlier = Table.open(self.spark, self.path, version=version)
+        changed = self._scan(set(self.folders) ^ set(earlier.folders))
+        marks = {f: rows for f, rows in self.tombstones.items() if f not in earlier.tombstones}
+        if not marks:
+            return changed
+        marked = self._scan(self._folders_in(map(_partition_of, marks)), addressed=True)
+        return changed.union(self._join_tombstones(marked, marks, "left_semi").drop(*ADDRESS))
 
     def unused_paths(self) -> list[str]:
         """Data that this version does not read, which a retention policy may expire."""
@@ -156,7 +210,50 @@ class Table:
             for write in files.names(f"{self.path}/data")
             for folder in self._folders_of(write)
         }
-        return [f"{self.path}/data/{folder}" for folder in sorted(stored - set(self.folders))]
+        return [self._path_of(folder) for folder in sorted(stored - self._named)]
+
+    @property
+    def _named(self) -> set[str]:
+        return {*self.folders, *self.tombstones}
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _folders_in(self, partitions: Iterable[Any] | None) -> list[str]:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        wanted = self.partitions if partitions is None else _as_text(partitions)
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+    def _tombstones_of(self, folders: Iterable[str]) -> dict[str, int]:
+        partitions = set(map(_partition_of, folders))
+        return {f: rows for f, rows in self.tombstones.items() if _partition_of(f) in partitions}
+
+    def _parquet(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._path_of, folders))
+
+    def _scan(self, folders: Collection[str], addressed: bool = False) -> DataFrame:
+        if not folders:
+            extra = StructType.fromDDL(_ADDRESS_SCHEMA) if addressed else []
+            return literal_rows(self.spark, [], StructType([*self.schema, *extra]))
+        address = _ADDRESS_OF_ROW if addressed else ()
+        return self._parquet(folders, self.schema).selectExpr(*self.schema.names, *address)
+
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        if not self._tombstones_of(folders):
+            return self._scan(folders)
+        return self._living(self._scan(folders, addressed=True), folders).drop(*ADDRESS)
+
+    def _living(self, located: DataFrame, folders: Iterable[str]) -> DataFrame:
+        marks = self._tombstones_of(folders)
+        return self._join_tombstones(located, marks, "left_anti") if marks else located
+
+    def _join_tombstones(self, located: DataFrame, marks: Mapping[str, int], how: str) -> DataFrame:
+        addresses = self._parquet(marks, _ADDRESS_SCHEMA).selectExpr(*ADDRESS)
+        if sum(marks.values()) <= MAX_BROADCAST_TOMBSTONES:
+            addresses = F.broadcast(addresses)
+        return located.join(addresses, list(ADDRESS), how)
 
     def _draft(self, **changes: Any) -> "Table":
         version = self.version if self.is_draft else self.version + 1
@@ -177,9 +274,18 @@ class Table:
         names = Files(self.spark, self.path).names(f"{self.path}/data/{write}")
         return tuple(f"{write}/{name}" for name in names)
 
-    def _crowded(self) -> set[str]:
-        folders = Counter(_partition_of(folder) for folder in self.folders)
-        return {value for value, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
+    def _crowded(self, folders: Iterable[str]) -> list[str]:
+        """The folders to merge. One that outweighs all later ones of its partition is spared."""
+        files, crowded = Files(self.spark, self.path), []
+        by_partition = defaultdict(list)
+        for folder in folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for own in by_partition.values():
+            if len(own) >= MAX_FOLDERS_PER_PARTITION:
+                sizes = [files.size(self._path_of(folder)) for folder in own]
+                small = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+                crowded += own[next(small, len(own)) :]
+        return crowded
 
     def _conflicts_with(self, schema: StructType) -> bool:
         """Whether older files hold a column of ``schema`` in another type or from a former life."""
@@ -213,5 +319,9 @@ def _partition_of(folder: str) -> str:
     return unquote(partition.partition("=")[2]) or _NULL_PARTITION
 
 
+def _text(partition: Any) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)
+
+
 def _as_text(partitions: Iterable[Any]) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return set(map(_text, partitions))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tutormart.operators.frames import literal_rows
 from tutormart.storage.files import Files
+from tutormart.storage.plain import refresh_plain_copy, replaced_copies
 from tutormart.storage.scratch import new_folder
 from tutormart.storage.table import Table
 
@@ -25,6 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_lasting = folder is not None
         self.folder = (folder or new_folder(spark, "warehouse")).rstrip("/")
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
@@ -41,6 +43,20 @@ class Warehouse:
         """The price history, which outlives the extracts that it was made from."""
         return self.table("snapshots", "models_snapshot")
 
+    def price_corrections_table(self) -> Table:
+        """The prices that stand in for those of mistyped versions."""
+        return self.table("snapshots", "price_corrections")
+
+    def release(self, table: Table) -> Table:
+        """Publish a table that analysts read, and bring its plain copy up to date.
+
+        Nobody knows the address of a warehouse that was given no folder, so that one gets no copy.
+        """
+        table = table.publish()
+        if self.is_lasting:
+            refresh_plain_copy(table)
+        return table
+
     def tables(self, layer: str) -> dict[str, Table]:
         """The published tables of a layer, by name."""
         names = Files(self.spark, self.folder).names(f"{self.folder}/{layer}")
@@ -58,7 +74,10 @@ class Warehouse:
             (layer, name, folder, in_use)
             for layer in LAYERS
             for name, table in self.tables(layer).items()
-            for in_use, paths in ((True, table.paths()), (False, table.unused_paths()))
+            for in_use, paths in (
+                (True, table.paths()),
+                (False, table.unused_paths() + replaced_copies(table)),
+            )
             for folder in paths
         ]
         schema = "layer string, table_name string, folder string, in_use boolean"

@@ -1,6 +1,7 @@
 """Keeping the fact, the user dimension and the model history current."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from tutormart.marts.dimensions import user_dimension
 from tutormart.marts.fact import FACT_COLUMNS, REVISION_ORDER
 from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
+from tutormart.operators.history import EXTRACT_COLUMNS
 from tutormart.operators.latest import ranked_row
-from tutormart.operators.lookup import hot_keys
 from tutormart.operators.merge import upsert, upsert_latest
+from tutormart.plans.pricing import priced_star, publish_dim_models
 from tutormart.sources.raw import RawTables
 from tutormart.staging import reviews, users
 from tutormart.staging.messages import stage_messages
@@ -23,18 +25,16 @@ from tutormart.streaming.runner import CATCH_UP, Pace, follow
 
 
 def merge_messages(
-    table: Table,
-    staged_messages: DataFrame,
-    star: Star,
-    columns: Sequence[str],
-    hot: Sequence[str] | None = None,
+    table: Table, staged_messages: DataFrame, star: Star, columns: Sequence[str]
 ) -> Table:
     """A draft of a live fact in which each arriving revision has replaced any that it beats.
 
     Beside ``columns`` the table keeps those that rank revisions. The star supplies the lookups.
     """
-    arriving = star.fact_of(staged_messages, list(dict.fromkeys([*columns, *REVISION_ORDER])), hot)
-    return upsert_latest(table, arriving, "message_id", REVISION_ORDER)
+    columns = list(dict.fromkeys([*columns, *REVISION_ORDER]))
+    arriving = star.fact_of(staged_messages, columns, is_batch=True)
+    merged = upsert_latest(table, arriving, "message_id", REVISION_ORDER)
+    return merged.with_notes(input_dir=star.raw.location)
 
 
 def stream_fct_messages(
@@ -44,8 +44,7 @@ def stream_fct_messages(
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
     def merge(table: Table, staged_messages: DataFrame, _: int) -> Table:
-        hot = hot_keys(staged_messages, "conversation_sk")
-        return merge_messages(table, staged_messages, Star(raw, warehouse), FACT_COLUMNS, hot)
+        return merge_messages(table, staged_messages, priced_star(raw, warehouse), FACT_COLUMNS)
 
     staged = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
     fact = warehouse.table("live", "fct_messages", "date_key")
@@ -56,10 +55,28 @@ def stream_fct_messages(
 def stream_models_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Advance the model history as extracts arrive. They must arrive whole and oldest first."""
-    extracts = RawTables(spark, input_dir).stream("raw_models", pace.files_per_batch)
-    history = Warehouse(spark, output_dir).table("live", "models_snapshot")
-    return follow(extracts, history, lambda table, batch, _: advance_snapshot(table, batch), pace)
+    """Advance the price history that all fact jobs charge from, as extracts arrive.
+
+    Extracts must arrive whole and oldest first; rows of one that the stream has applied already
+    stop it. A batch takes all new files, since a limit on them could cut an extract in two.
+    """
+    warehouse = Warehouse(spark, output_dir)
+
+    def advance(snapshot: Table, extracts: DataFrame, number: int) -> Table:
+        oldest, newest = extracts.selectExpr("min(extracted_at)", "max(extracted_at)").first()
+        last = snapshot.notes.get("last_batch")
+        is_next = oldest and last and last["number"] < number
+        if is_next and oldest <= datetime.fromisoformat(last["newest"]):
+            raise ValueError(f"rows of the extract of {oldest} came after it was applied")
+        snapshot = advance_snapshot(snapshot, extracts)
+        if newest:
+            last = {"number": number, "newest": newest.isoformat()}
+        snapshot = snapshot.with_notes(last_batch=last).publish()
+        publish_dim_models(warehouse, snapshot)
+        return snapshot
+
+    extracts = RawTables(spark, input_dir).stream("raw_models")
+    return follow(extracts, warehouse.model_history_table(), advance, pace).drop(*EXTRACT_COLUMNS)
 
 
 def stream_dim_users(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import hour_start, time_slice
-from tutormart.marts.star import Star
 from tutormart.operators.lookup import hot_keys, lookup
 from tutormart.operators.merge import append_distinct, partitions_of, upsert
+from tutormart.plans.pricing import priced_star
 from tutormart.quality.load_gate import FAULT_LIMITS, message_faults
 from tutormart.quality.status import status_of
 from tutormart.session import concurrently
@@ -80,8 +80,8 @@ def stream_hourly_cost(
 
     def refresh(totals: Table, staged: DataFrame, _: int) -> Table:
         billed = warehouse.table("live", "billed_messages", "date_key")
-        billed = merge_messages(billed, staged, Star(raw, warehouse), _BILLED_COLUMNS).publish()
-        return refresh_totals(totals, billed)
+        billed = merge_messages(billed, staged, priced_star(raw, warehouse), _BILLED_COLUMNS)
+        return refresh_totals(totals, billed.publish())
 
     arriving = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
     stored = follow(arriving, warehouse.table("live", "hourly_cost"), refresh, pace)
