@@ -22,7 +22,7 @@ SYLLABLES = {
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "row spans bytes own_hash text_hash identity node root document copies size words rest piece"
-    " length start offset sequence_id score predicted kept n_words n_tokens count toxic _salt a.b"
+    " length start offset sequence_id score predicted kept n_words n_tokens count toxic write a.b"
 ).split()
 
 

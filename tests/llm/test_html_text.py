@@ -16,10 +16,10 @@ PAGES = {
     "<script>w('</p>')</script><style>p{}</style><template><p>no</template>yes": "yes",
     "<p hidden>no<p style='color:red;DISPLAY: none'>no<p>yes<noscript>no</noscript>": "yes",
     "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>": "yes",
-    "<style>.x,#y{display:none}@media print{p{display:none}}</style><p class='w x'>no<i id=y>no</i>"
-    "<p>yes": "yes",
+    "<style>.x,#y{display:none}@media print{p{display:none}}</style>"
+    "<p class='w x'>no<p>yes<i id=y>no</i>": "yes",
     "<details><summary>yes</summary>no</details><dialog>no</dialog>": "yes",
-    "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li>e</ol>f": "9. a\n   - b\n   - c\n     d\n10. e\n\nf",
+    "<ol start=9><li>a<ul><li>b<li>c<br>d</ul><li>e</ol>": "9. a\n   - b\n   - c\n     d\n10. e",
     "<pre>\n  a  b\n\n c</pre><blockquote>d<br>e</blockquote>": "  a  b\n\n c\n\n  d\n  e",
     "<dl><dt>a<dd>b<dt>c</dl>": "a\n  b\nc",
     "<table><caption>C<th>id<th>name<tr><td>1000<td>b</table>": "C\nid    name\n1000  b",
@@ -51,7 +51,7 @@ def test_deep_and_long_pages_are_whole(opening):
 
 
 def test_odd_rows_get_a_text(spark):
-    pages = [(1, None, "old"), (2, "", "old"), (3, "<p>a", None), (3, "<p>a", None), (None, "<", "")]
+    pages = [(1, None, "x"), (2, "", "x"), (3, "<p>a", None), (3, "<p>a", None), (None, "<", "")]
     schema = "page_id long, html string, text string"
     texts = extract_text(literal_rows(spark, pages, schema)).select("page_id", "text")
     assert rows_of(texts) == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, "<")]

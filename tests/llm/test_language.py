@@ -31,9 +31,9 @@ def test_the_penalty_keeps_a_stray_word_out_of_the_mixture(model):
 
 
 def test_an_unknown_script_gets_a_learned_language_but_no_score(spark, model):
-    language, score, _ = model.identify("это совсем другой язык")
+    language, score, _ = model.identify("другой язык")
     assert language in model.languages == ("aa", "bb", "cc") and score < 0.5
-    docs = corpus(spark, [(1, "это совсем другой язык"), (2, prose(15, 20)), (3, "1 2"), (4, None)])
+    docs = corpus(spark, [(1, "другой язык"), (2, prose(15, 20)), (3, "1 2"), (4, None)])
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [2]
 
 

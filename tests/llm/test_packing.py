@@ -25,14 +25,16 @@ from tutormart.llm.tokenization import ID_TYPE, word_tokenizer
 
 @pytest.fixture(scope="module")
 def plain_ids():
-    plain = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    file = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = tokenizers.Tokenizer.from_file(str(file))
     return lambda text: [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, plain_ids):
     rng, tokenizer = random.Random(8), word_tokenizer(spark)
-    pieces = [*map(chr, range(400)), *"    aeßÀ.,'ΣİK日😀", "'s", "'LL", "e\N{COMBINING ACUTE ACCENT}"]
+    pieces = [*map(chr, range(400)), *"    aeßÀ.,'ΣİK日😀", "e\N{COMBINING ACUTE ACCENT}"]
     pieces += ["<|endoftext|>", " \N{COMBINING ACUTE ACCENT}", *[" Straße", "ÿí ", " "] * 100]
+    pieces += ["'s", "'LL"]
     for _ in range(3000):
         text = "".join(rng.choices(pieces, k=12))
         assert np.frombuffer(tokenizer.encode(text), ID_TYPE).tolist() == plain_ids(text)[:-1]
@@ -71,7 +73,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, odd_docs, no_docs, plain
         for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, ends, strict=True):
             found[doc_id, *ids[start:end]] += 1
     whole = [(doc_id, plain_ids(text)) for doc_id, text, *_ in odd_rows()]
-    assert found == Counter((i, *ids[s : s + 512]) for i, ids in whole for s in range(0, len(ids), 512))
+    cut = [(doc_id, *ids[s : s + 512]) for doc_id, ids in whole for s in range(0, len(ids), 512)]
+    assert found == Counter(cut)
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
     assert pack_pieces(tokenize_pieces(no_docs, word_tokenizer(spark))).isEmpty()
 
@@ -83,7 +86,8 @@ def test_the_manifest_covers_every_id_with_little_padding(spark, data_root, plai
     for piece in packing_manifest(spark, folder).orderBy("sequence_id", "offset").collect():
         places = range(piece.start, piece.start + piece.length)
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id], ID_TYPE)[places])
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
         covered[piece.doc_id] += places
     assert all(sorted(covered[doc_id]) == list(range(len(own))) for doc_id, own in ids.items())

@@ -2,27 +2,31 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
-from tests.stopping import stopped_before_publishing
 from tutormart.llm.__main__ import main
-from tutormart.storage.table import Table
+from tutormart.llm.corpus import read_table
+from tutormart.llm.stages import run_stages
 
 
 def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     borrowing = f"{prose(50, 60, 'cc')} {prose(12, 72)}"
     rows = [*odd_rows(), (50, borrowing, "cc", "s1"), (51, prose(2, 62).upper(), None, "s1")]
-    docs = with_clashing_columns(corpus(spark, rows).selectExpr("*", "BIGINT(length(text)) n_chars"))
-    docs.drop("a.b").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = with_clashing_columns(corpus(spark, rows).selectExpr("*", "0L + length(text) n_chars"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     arguments = (spark, str(tmp_path), str(tmp_path / "stages"))
-    with stopped_before_publishing("substring_dedup"):
-        corpus_pipeline.run(*arguments)
+    stopping = ("substring_dedup", lambda _, kept, __: kept.where("raise_error('stop') IS NULL"))
+    with pytest.raises(Exception, match="stop"):
+        run_stages(spark, [*corpus_pipeline.STAGES[:2], stopping], *arguments[1:])
+    finished = set(tmp_path.glob("stages/*.parquet/*"))
     pieces = corpus_pipeline.run(*arguments).collect()
+    assert set() < finished < set(tmp_path.glob("stages/*.parquet/*"))
 
-    tables = [Table.open(spark, f"{arguments[2]}/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert [table.version for table in tables] == [1] * 5
-    assert all(table.read().dtypes == docs.dtypes[:-1] for table in tables[:-1])
-    identified, unique, cut, mixed = (table.read().collect() for table in tables[:-1])
+    tables = [read_table(spark, arguments[2], name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert all(table.dtypes == docs.dtypes for table in tables)
+    identified, unique, cut, mixed = (table.collect() for table in tables)
 
     def ids(found):
         return Counter(row.doc_id for row in found)

@@ -42,7 +42,7 @@ def test_the_distance_runs_from_equal_to_disjoint(spark):
     def distance(counts, reference):
         return jensen_shannon_distance(F.lit(counts), F.lit(sum(counts)), F.lit(reference))
 
-    cases = [([2, 6], [0.25, 0.75]), ([3, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5]), ([0, 0], [1.0, 0.0])]
+    cases = [([2, 6], [0.25, 0.75]), ([3, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5]), ([0], [1.0])]
     *found, of_nothing = spark.range(1).select(*(distance(*case) for case in cases)).first()
     assert found == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
     assert of_nothing is None

@@ -35,7 +35,7 @@ def test_the_automaton_finds_the_nearest_term():
     lexicon, found = FuzzyLexicon(terms), set()
     for _ in range(700):
         word = "".join(rng.choices("abéx", weights=[5, 5, 5, 1], k=rng.randint(1, 12)))
-        near = [(d, term) for term in terms if (d := edit_distance(word, term)) <= allowed_edits(term)]
+        near = [(d, t) for t in terms if (d := edit_distance(word, t)) <= allowed_edits(t)]
         assert lexicon.match(word) == min(near, default=None)
         found.update(edits for edits, _ in near)
     assert found == {0, 1, 2}
@@ -43,7 +43,7 @@ def test_the_automaton_finds_the_nearest_term():
 
 def test_a_stem_matches_longer_words_only():
     match = FuzzyLexicon(["blorp-"]).match
-    assert [match(word) for word in ("blorping", "blorp", "blurping")] == [(0, "blorp-"), None, None]
+    assert (match("blorping"), match("blorp"), match("blurping")) == ((0, "blorp-"), None, None)
 
 
 @pytest.mark.parametrize(

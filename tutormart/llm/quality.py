@@ -44,8 +44,8 @@ _REPEAT_STEPS = {
         'text', concat_ws(' ', words[i], words[i + 1], words[i + 2]), 'start', i)))""",
     "repeated": """filter(windows,
         (this, i) -> this.text IN (get(windows, i - 1).text, get(windows, i + 1).text))""",
-    "n_repeat_words": """CAST(size(array_distinct(flatten(
-        transform(repeated, this -> array(this.start, this.start + 1, this.start + 2))))) AS LONG)""",
+    "n_repeat_words": """CAST(size(array_distinct(flatten(transform(repeated,
+        this -> array(this.start, this.start + 1, this.start + 2))))) AS LONG)""",
 }
 
 

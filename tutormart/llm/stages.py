@@ -16,8 +16,9 @@ from tutormart.llm.packing import pack_pieces, tokenize_pieces
 from tutormart.llm.simhash import drop_near_duplicates
 from tutormart.llm.substrings import without_repeats
 from tutormart.llm.tokenization import word_tokenizer
+from tutormart.storage.files import Files
+from tutormart.storage.plain import replace_folder
 from tutormart.storage.scratch import new_folder
-from tutormart.storage.table import Table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -64,16 +65,15 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages to the documents in ``input_dir``, and return what the last one gives.
 
-    Each result is written as Parquet under ``output_dir``, by default a new folder on shared
-    storage, and read back for the next stage. A run over the same two folders goes on after the
-    last stage that was finished, so new input needs a new ``output_dir``.
+    Each result is written as ``<name>.parquet`` in ``output_dir``, by default a new folder on
+    shared storage, and read back for the next stage. It gets that name only when it is whole, and a
+    stage that has one is skipped: a stopped run goes on, and new input needs a new ``output_dir``.
     """
     output_dir = output_dir or new_folder(spark, "pipeline")
-    docs, made_from = read_table(spark, input_dir, "documents"), [input_dir]
+    docs = read_table(spark, input_dir, "documents")
     for name, stage in stages:
-        result = Table.open(spark, f"{output_dir}/{name}")
-        if result.notes.get("made_from") != made_from:
-            result = result.overwrite(stage(spark, docs, input_dir))
-            result = result.with_notes(made_from=made_from).publish()
-        docs, made_from = result.read(), result.paths()
+        address = f"{output_dir}/{name}.parquet"
+        if not Files(spark, address).exists(address):
+            replace_folder(stage(spark, docs, input_dir), address, f"{output_dir}/unfinished")
+        docs = spark.read.parquet(address)
     return docs
