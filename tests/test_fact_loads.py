@@ -180,9 +180,11 @@ def test_a_catch_up_that_is_ten_days_late_leaves_no_drift(spark, inbox, sound_di
     arguments = (spark, sound_dir, warehouse.folder)
     fct_messages(*arguments)
     late = [message(f"t{day}", created_at=march(2), extracted_at=march(day)) for day in (3, 16)]
-    deliver(inbox, {"raw_messages": late})
+    backdated = price_change("0.03", 10) | {"extracted_at": march(17)}
+    deliver(inbox, {"raw_messages": late, "raw_models": [backdated]})
     merged = fct_late_message_merge(*arguments, as_of=march(15) + timedelta(days=17))
-    assert rows_of(merged) == [(name, 20260302, None, "insert") for name in ("t16", "t3")]
+    inserted = [(name, 20260302, None, "insert") for name in ("t16", "t3")]
+    assert rows_of(merged) == [("m1", 20260315, 20260315, "update"), *inserted]
     assert fct_incremental_drift(*arguments).isEmpty()
 
 

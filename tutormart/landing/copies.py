@@ -6,7 +6,7 @@ from tutormart.landing.events import land_feed
 from tutormart.operators.changes import changed_parts
 from tutormart.session import concurrently
 from tutormart.sources.feed import STREAM_TABLES
-from tutormart.sources.raw import RawTables
+from tutormart.sources.raw import RawTables, day_digests
 from tutormart.sources.schemas import ENTITY_TABLES, RAW_TABLES
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
@@ -20,7 +20,7 @@ def copy_source(raw: RawTables, warehouse: Warehouse, name: str) -> Table:
     """
     is_entity = name in ENTITY_TABLES
     table = warehouse.table("raw", name, None if is_entity else LOAD_DATE)
-    before, now = table.notes.get("days"), raw.digests(name)
+    before, now = table.notes.get("days"), day_digests(raw.read(name))
     if now == before:
         return table
     if is_entity:

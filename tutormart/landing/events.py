@@ -8,7 +8,7 @@ from tutormart.operators.changes import Digests, changed_parts, digests
 from tutormart.operators.merge import upsert_latest
 from tutormart.session import concurrently
 from tutormart.sources.feed import STREAM_TABLES, read_records, unusable_records, usable_rows
-from tutormart.sources.raw import RawTables
+from tutormart.sources.raw import RawTables, day_digests
 from tutormart.storage.scratch import Scratch
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
@@ -36,7 +36,7 @@ def land_records(table: Table, quarantine: Table, read: DataFrame, stream: str)
 def land_source_rows(raw: RawTables, warehouse: Warehouse, name: str) -> Table:
     """Land the extraction days of a source's own files that are new or differ, one row per id."""
     table = warehouse.table("raw", name, LOAD_DATE)
-    now = raw.digests(name)
+    now = day_digests(raw.read(name))
     days = changed_parts(now, table.notes.get("days"))
     if table.exists and not days:
         return table

@@ -91,7 +91,7 @@ class StarBuilder:
     def _build(self, name: str) -> None:
         star, warehouse = self._star, self._warehouse
         if name in STAGED_BY_DAY:
-            self._drafts[name] = restage(star.raw, warehouse, name)
+            self._drafts[name] = restage(star.raw, warehouse, name, self._full_refresh)
             star.use_staged(name, self._drafts[name])
         elif name in STAGING_RELATIONS:
             star.use(name, self._scratch.keep(star[name]))
@@ -122,8 +122,8 @@ def daily_build(
     """Check the sources, then build, store and test the star schema. Checks only report.
 
     Later runs stage the new days, advance the model history, replace the dimensions and merge into
-    the fact. ``full_refresh`` rebuilds the fact; it leaves the model history, which extracts that
-    are no longer kept could not restore. Returns each relation's rows, warnings and errors.
+    the fact. ``full_refresh`` rebuilds all but the model history, which extracts that are
+    no longer kept could not restore. Returns each relation's rows, warnings and errors.
     """
     warehouse = Warehouse(spark, output_dir)
     star = _inspect_sources(RawTables(spark, input_dir), warehouse, as_of)

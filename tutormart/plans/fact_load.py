@@ -18,7 +18,7 @@ from tutormart.operators.frames import literal_rows
 from tutormart.operators.merge import upsert
 from tutormart.plans.pricing import priced_star, publish_prices
 from tutormart.session import concurrently
-from tutormart.sources.raw import RawTables
+from tutormart.sources.raw import RawTables, day_digests
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
 
@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 
 DAILY_RUNS = 3
 
-# The sources whose late rows the weekly catch-ups look for.
-CAUGHT_UP_SOURCES = ("raw_messages", "raw_conversations", "raw_message_reviews")
-
 _LEDGER_SCHEMA = (
     "run_at timestamp_ntz, cutoff timestamp_ntz, inserted bigint, replaced bigint,"
     " table_rows bigint, total_cost double"
@@ -51,14 +48,15 @@ class FactLoad:
 
 def rebuild_fact(fact: Table, star: Star) -> Table:
     """A draft of the fact built from all messages, which leaves the catch-ups nothing to do."""
-    # Digests are taken first, so that rows which arrive during the build count as not covered.
-    notes, *digests = concurrently(
+    # The sources are listed before the fact lists them, so a file that arrives meanwhile is late.
+    sources = [star[name] for name in FACT_SOURCES]
+    draft, notes, *digests = concurrently(
         star.spark,
+        lambda: fact.overwrite(star.fact(*FACT_COLUMNS)),
         partial(load_notes, star.raw),
-        *[partial(star.raw.digests, name) for name in CAUGHT_UP_SOURCES],
+        *[partial(day_digests, rows) for rows in sources],
     )
-    covered = dict(zip(CAUGHT_UP_SOURCES, digests, strict=True))
-    return fact.overwrite(star.fact(*FACT_COLUMNS)).with_notes(**notes, covered=covered)
+    return draft.with_notes(**notes, covered=dict(zip(FACT_SOURCES, digests, strict=True)))
 
 
 def load_notes(raw: RawTables) -> dict[str, str | None]:

@@ -29,8 +29,8 @@ from tutormart.operators.merge import rows_with_keys, update_columns, upsert
 from tutormart.operators.point_in_time import point_in_time_join
 from tutormart.plans.fact_audit import merge_actions
 from tutormart.plans.fact_load import load_notes, stored_or_built
-from tutormart.plans.pricing import priced_star, publish_prices
-from tutormart.sources.raw import RawTables
+from tutormart.plans.pricing import priced_star, publish_prices, repriced_messages
+from tutormart.sources.raw import RawTables, day_digests
 from tutormart.storage.scratch import Scratch, materialize
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
@@ -39,20 +39,23 @@ CATCH_UP_PERIOD = timedelta(weeks=1)
 
 
 class _CatchUp:
-    """The stored fact, and the days of one source that it has not been brought up to."""
+    """The stored fact, and the days of some sources that it has not been brought up to."""
 
-    def __init__(self, raw: RawTables, warehouse: Warehouse, as_of: datetime, source: str):
-        self.raw = raw.verified(*FACT_SOURCES)
+    def __init__(self, raw: RawTables, warehouse: Warehouse, as_of: datetime, *sources: str):
+        self._raw = raw.verified(*FACT_SOURCES)
         self.fact = stored_or_built(raw.until(as_of - CATCH_UP_PERIOD), warehouse)
         before = self.fact.notes.get("covered", {})
-        self._covered = {**before, source: raw.digests(source)}
-        self.days = changed_parts(self._covered[source], before.get(source))
-        self.arrived = raw.read_days(source, self.days)
+        self._covered = before | {name: day_digests(raw.read(name)) for name in sources}
+        self.days = {name: changed_parts(self._covered[name], before.get(name)) for name in sources}
+
+    def arrived(self, source: str) -> DataFrame:
+        """The rows of those days."""
+        return self._raw.read_days(source, self.days[source])
 
     def publish(self, draft: Table) -> None:
         """Publish a draft of the fact as covering those days."""
-        if self.days:
-            draft.with_notes(**load_notes(self.raw), covered=self._covered).publish()
+        if any(self.days.values()):
+            draft.with_notes(**load_notes(self._raw), covered=self._covered).publish()
 
 
 def review_changes(fact: DataFrame, staged_reviews: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def fct_late_review_merge(
     """
     raw = RawTables(spark, input_dir)
     due = _CatchUp(raw, Warehouse(spark, output_dir), as_of, "raw_message_reviews")
-    latest = materialize(Star(raw).reviews_near(due.arrived))
+    latest = materialize(Star(raw).reviews_near(due.arrived("raw_message_reviews")))
     changes = materialize(review_changes(rows_with_keys(due.fact, latest, "message_id"), latest))
     verdicts = changes.selectExpr(
         "message_id",
@@ -177,16 +180,22 @@ def fct_late_message_merge(
 ) -> DataFrame:
     """The weekly catch-up on messages: merge all that came since the last, however old their dates.
 
-    Returns the inserts and updates. Without a stored fact, one is first built as of the week before
-    ``as_of``.
+    Messages that a later extract of the catalog prices differently are merged too. Returns the
+    inserts and updates. Without a stored fact, one is first built as of the week before ``as_of``.
     """
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
     star = priced_star(raw.verified("raw_models"), warehouse)
-    due = _CatchUp(raw, warehouse, as_of, "raw_messages")
-    # A day that changed long ago names messages whose winning revision may be of any later day.
-    since = datetime.fromisoformat(due.days[0]) if due.days else datetime.max
+    due = _CatchUp(raw, warehouse, as_of, "raw_messages", "raw_models")
+    named = due.arrived("raw_messages")
+    if due.days["raw_models"]:
+        since = datetime.fromisoformat(due.days["raw_models"][0])
+        history = warehouse.model_history_table()
+        named = named.union(repriced_messages(star["raw_messages"], history, since))
     with Scratch(spark) as scratch:
-        revisions = scratch.keep(near_keys(star.staged_since(since), due.arrived, "id"))
+        # Only the revisions from the first named row on can win against one that is named.
+        ids = scratch.keep(named.select("id", "extracted_at"))
+        (first,) = ids.selectExpr("min(extracted_at)").first()
+        revisions = scratch.keep(near_keys(star.staged_since(first or datetime.max), ids, "id"))
         current = scratch.keep(star.fact_of(revisions, FACT_COLUMNS, is_batch=True))
         actions = merge_actions(current, rows_with_keys(due.fact, current, "message_id"))
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
@@ -207,7 +216,7 @@ def fct_late_owner_merge(
     """
     raw = RawTables(spark, input_dir)
     due = _CatchUp(raw, Warehouse(spark, output_dir), as_of, "raw_conversations")
-    keys = due.arrived.select(surrogate_key("id").alias("conversation_sk"))
+    keys = due.arrived("raw_conversations").select(surrogate_key("id").alias("conversation_sk"))
     messages = due.fact.locate(lambda rows: near_keys(rows, keys, "conversation_sk"))
     changes = materialize(owner_changes(messages, Star(raw).owners_near(keys)))
     users = changes.selectExpr("message_id", "date_key", "new_user_sk AS user_sk")

@@ -1,8 +1,15 @@
 """Storing the prices before any fact that they are charged in."""
 
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tutormart.functions.times import timestamp_literal
 from tutormart.marts.dimensions import model_dimension
 from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
+from tutormart.operators.lookup import broadcast_if_small
 from tutormart.sources.raw import RawTables
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
@@ -29,3 +36,20 @@ def priced_star(raw: RawTables, warehouse: Warehouse) -> Star:
     star = Star(raw, warehouse)
     star.use_history(warehouse.model_history_table())
     return star
+
+
+def repriced_messages(raw_messages: DataFrame, snapshot: Table, since: datetime) -> DataFrame:
+    """The raw messages whose version the extracts from that time on may have changed.
+
+    An extract shows an edit only after it took effect, when some of its messages may be loaded.
+    """
+    bounds = "stack(2, valid_from, opened_by, valid_to, closed_by) AS (bound, shown_by)"
+    repriced = (
+        snapshot.read()
+        .selectExpr("id AS repriced_model", bounds)
+        .where(F.col("shown_by") >= timestamp_literal(since))
+        .groupBy("repriced_model")
+        .agg(F.min("bound").alias("repriced_from"))
+    )
+    is_affected = "model_id = repriced_model AND nvl(created_at, extracted_at) >= repriced_from"
+    return raw_messages.join(broadcast_if_small(repriced), F.expr(is_affected), "left_semi")

@@ -71,10 +71,6 @@ class RawTables:
         since = datetime.fromisoformat(min(days)) if days else None
         return self.read(name, since).where(text_in(EXTRACTION_DAY, days))
 
-    def digests(self, name: str) -> Digests:
-        """A digest of each extraction day of one source. No message text is read for it."""
-        return digests(self.read(name).drop(*CONTENT_COLUMNS), EXTRACTION_DAY)
-
     def seen_until(self, *names: str) -> datetime | None:
         """The time up to which these sources are read: the run's, or their last extraction."""
         if self.extracted_until:
@@ -115,6 +111,11 @@ class RawTables:
         return table if table.exists else None
 
 
+def day_digests(source: DataFrame) -> Digests:
+    """A digest of each extraction day of a source. No message text is read for it."""
+    return digests(source.drop(*CONTENT_COLUMNS), EXTRACTION_DAY)
+
+
 def newest_extract(copies: DataFrame) -> DataFrame:
     """The last full copy of a table whose copies are all kept."""
     return copies.where(F.col("extracted_at") == copies.selectExpr("max(extracted_at)").scalar())

@@ -2,7 +2,7 @@
 
 from tutormart.domain import UNKNOWN_EXTRACTED_AT
 from tutormart.operators.changes import changed_parts
-from tutormart.sources.raw import RawTables
+from tutormart.sources.raw import RawTables, day_digests
 from tutormart.staging.messages import stage_conversations, stage_messages
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
@@ -14,11 +14,11 @@ STAGED_BY_DAY = {
 }
 
 
-def restage(raw: RawTables, warehouse: Warehouse, name: str) -> Table:
+def restage(raw: RawTables, warehouse: Warehouse, name: str, afresh: bool = False) -> Table:
     """A draft that equals the whole relation, for which only new or changed days were staged."""
     source, stage = STAGED_BY_DAY[name]
     table = warehouse.table("staging", name, LOAD_DATE)
-    before, now = table.notes.get("days"), raw.digests(source)
+    before, now = None if afresh else table.notes.get("days"), day_digests(raw.read(source))
     if now == before:
         return table
     # Staging adds the unknown member anew, so its day is always replaced.

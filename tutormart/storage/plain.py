@@ -37,7 +37,8 @@ def refresh_plain_copy(table: Table) -> None:
     if shown >= table.version:
         return
     is_partitioned = bool(table.partition_by and table.folders)
-    is_patch = is_partitioned and bool(Table.open(table.spark, table.path, version=shown).folders)
+    earlier = Table.open(table.spark, table.path, version=shown)
+    is_patch = is_partitioned and bool(earlier.folders) and _layout(earlier) == _layout(table)
     changed = table.partitions_changed_since(shown) if is_patch else None
     writer = table.read(changed).write
     (writer.partitionBy(table.partition_by) if is_partitioned else writer).parquet(f"{work}/new")
@@ -58,6 +59,10 @@ def replaced_copies(table: Table) -> list[str]:
     return [f"{folder}/{name}" for name in Files(table.spark, folder).names(folder)]
 
 
+def _layout(table: Table) -> str:
+    return table.schema.simpleString()
+
+
 def _move_all(files: Files, moves: Sequence[tuple[str, str]]) -> None:
     """Rename whichever of the sources exist, and take all back if one of the renames fails."""
     done = []

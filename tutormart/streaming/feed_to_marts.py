@@ -5,10 +5,10 @@ name the messages to derive anew, so a stop between landing and loading loses no
 does a batch job that lands in between.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tutormart.functions.keys import surrogate_key
 from tutormart.functions.money import costs_as_doubles
@@ -17,10 +17,9 @@ from tutormart.landing.events import land_records, land_source_rows, quarantine_
 from tutormart.marts.fact import FACT_COLUMNS, FACT_SOURCES
 from tutormart.operators.frames import union_all
 from tutormart.operators.key_filter import near_keys
-from tutormart.operators.lookup import broadcast_if_small
 from tutormart.operators.merge import rows_with_keys, upsert
-from tutormart.plans.fact_load import CAUGHT_UP_SOURCES, load_notes, rebuild_fact
-from tutormart.plans.pricing import priced_star
+from tutormart.plans.fact_load import load_notes, rebuild_fact
+from tutormart.plans.pricing import priced_star, repriced_messages
 from tutormart.session import concurrently
 from tutormart.sources.feed import STREAM_TABLES, read_records
 from tutormart.sources.raw import RawTables
@@ -34,8 +33,8 @@ from tutormart.streaming.runner import CATCH_UP, Pace, follow
 def follow_raw_layer(warehouse: Warehouse) -> Table:
     """A draft of the fact that equals a rebuild from the raw layer, at the cost of what changed."""
     star = priced_star(RawTables(warehouse.spark, f"{warehouse.folder}/raw"), warehouse)
-    inputs = {name: warehouse.table("raw", name) for name in CAUGHT_UP_SOURCES}
-    inputs["models_snapshot"] = warehouse.model_history_table()
+    inputs = {name: warehouse.table("raw", name) for name in FACT_SOURCES}
+    inputs["raw_models"] = warehouse.model_history_table()
     versions = {name: table.version for name, table in inputs.items()}
     fact = warehouse.fact_table()
     reflected = fact.notes.get("landed_versions")
@@ -44,7 +43,7 @@ def follow_raw_layer(warehouse: Warehouse) -> Table:
     if reflected is None:
         return rebuild_fact(fact, star).with_notes(landed_versions=versions)
     affected = union_all(
-        _messages_affected(name, table.rows_changed_since(reflected[name]), warehouse)
+        _messages_affected(name, table, reflected[name], warehouse)
         for name, table in inputs.items()
         if table.version != reflected[name]
     )
@@ -87,29 +86,16 @@ def stream_feed_to_marts(
     return costs_as_doubles(warehouse.release(follow_raw_layer(warehouse)).read())
 
 
-def _messages_affected(name: str, changed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The ``id`` of every message whose fact row the changed rows of one input can alter."""
-    if name == "raw_messages":
-        return changed.select("id")
-    if name == "raw_message_reviews":
-        return changed.selectExpr("message_id AS id")
+def _messages_affected(name: str, table: Table, version: int, warehouse: Warehouse) -> DataFrame:
+    """The ``id`` of every message whose fact row one input can have altered since that version."""
+    if name == "raw_models":
+        applied = Table.open(table.spark, table.path, version=version).notes.get("last_extract")
+        since = datetime.fromisoformat(applied) if applied else datetime.min
+        messages = warehouse.table("raw", "raw_messages").read()
+        return repriced_messages(messages, table, since).select("id")
+    changed = table.rows_changed_since(version)
     if name == "raw_conversations":
         keys = changed.select(surrogate_key("id").alias("conversation_sk"))
         sent = warehouse.fact_table().locate(lambda rows: near_keys(rows, keys, "conversation_sk"))
         return sent.selectExpr("message_id AS id")
-    # The snapshot is rewritten whole, so a bound that only one of its two versions has is new.
-    repriced = (
-        changed.selectExpr("id", "version_no", "explode(array(valid_from, valid_to)) AS bound")
-        .groupBy("id", "version_no", "bound")
-        .count()
-        .where("count <> 2")
-        .groupBy(F.col("id").alias("model_id"))
-        .agg(F.min("bound").alias("repriced_from"))
-    )
-    return (
-        warehouse.table("raw", "raw_messages")
-        .read()
-        .join(broadcast_if_small(repriced), "model_id")
-        .where("coalesce(created_at, extracted_at) >= repriced_from")
-        .select("id")
-    )
+    return changed.selectExpr("id" if name == "raw_messages" else "message_id AS id")
