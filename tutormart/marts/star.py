@@ -1,14 +1,14 @@
 """All relations of the star schema over one set of raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutormart.domain import UNKNOWN_PLAN_TYPE
-from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, key_of
+from tutormart.domain import UNKNOWN_CONVERSATION, UNKNOWN_PLAN_TYPE
+from tutormart.functions.keys import UNKNOWN_CONVERSATION_SK, key_of, surrogate_key
 from tutormart.functions.times import timestamp_literal
 from tutormart.marts import dimensions
 from tutormart.marts.fact import (
@@ -46,6 +46,8 @@ STAGING_RELATIONS = (
 )
 MARTS = ("dim_users", "dim_models", "dim_date", "fct_messages")
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Star:
     """Derives each relation from the raw tables when it is first asked for.
@@ -237,7 +239,12 @@ class Star:
 
         The last extracted revision of a message wins, so no earlier raw message has to be read.
         """
-        return self.fact_of(self.staged_since(time), columns, is_batch=True)
+        keys = staged = self.staged_since(time)
+        if self._staged_messages is None:
+            # Staging has to read the texts, and the keys alone do not.
+            conversation = surrogate_key("conversation_id", unknown=UNKNOWN_CONVERSATION)
+            keys = self.raw.read("raw_messages", time).withColumn("conversation_sk", conversation)
+        return self.fact_of(staged, columns, keys)
 
     def staged_since(self, time: datetime) -> DataFrame:
         """The staged messages extracted at or after the time. Earlier days are not read."""
@@ -248,36 +255,34 @@ class Star:
         return recent.where(F.col("extracted_at") >= timestamp_literal(time))
 
     def fact_of(
-        self, staged_messages: DataFrame, columns: Sequence[str], is_batch: bool = False
+        self, staged_messages: DataFrame, columns: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
         """Some columns of the fact rows that the given staged messages make.
 
-        ``is_batch`` says that they are few beside all history. They are then read once more for
-        their keys, and only the reviews and conversations that they can meet are shuffled.
+        A job that loads few messages gives ``keys``: rows that hold at least their ``id`` and
+        ``conversation_sk``. Only the reviews and conversations that those can meet are shuffled.
         """
-        reviewed, owned, priced = (
-            not set(added).isdisjoint(columns)
-            for added in (REVIEW_COLUMNS, OWNER_COLUMNS, PRICE_COLUMNS)
-        )
-        inputs = {
-            "stg_message_reviews": reviewed and not is_batch,
-            "owners": owned and not is_batch,
-            "hot_conversations": owned and not is_batch,
-            "price_list": priced,
-            "price_strategy": priced,
-        }
-        self.prepare(*[name for name, is_needed in inputs.items() if is_needed])
-        keys = staged_messages.selectExpr("id AS message_id", "conversation_sk")
+
+        def reviewing() -> Step:
+            if keys is None:
+                return partial(with_reviews, staged_reviews=self.stg_message_reviews)
+            latest = self.reviews_near(keys.selectExpr("id AS message_id"))
+            return partial(with_reviews, staged_reviews=latest)
+
+        def owning() -> Step:
+            if keys is None:
+                return partial(with_owners, owners=self.owners, hot=self.hot_conversations)
+            hot = hot_keys(keys, "conversation_sk")
+            return partial(with_owners, owners=self.owners_near(keys), hot=hot)
+
+        def pricing() -> Step:
+            return partial(with_prices, dim_models=self.price_list, strategy=self.price_strategy)
+
+        lookups = {REVIEW_COLUMNS: reviewing, OWNER_COLUMNS: owning, PRICE_COLUMNS: pricing}
+        needed = [prepare for added, prepare in lookups.items() if set(added) & set(columns)]
         rows = current_messages(staged_messages)
-        if reviewed:
-            latest = self.reviews_near(keys) if is_batch else self.stg_message_reviews
-            rows = with_reviews(rows, latest)
-        if owned and is_batch:
-            rows = with_owners(rows, self.owners_near(keys), hot_keys(keys, "conversation_sk"))
-        elif owned:
-            rows = with_owners(rows, self.owners, self.hot_conversations)
-        if priced:
-            rows = with_prices(rows, self.price_list, self.price_strategy)
+        for step in concurrently(self.spark, *needed):
+            rows = step(rows)
         return rows.selectExpr(*columns)
 
     def reviews_near(self, keys: DataFrame) -> DataFrame:

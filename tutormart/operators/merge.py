@@ -5,7 +5,7 @@ Bloom filter of the batch's keys, replaced rows get tombstones, and new rows are
 partition that has lost a good part of its rows is rewritten.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -77,12 +77,13 @@ def upsert(table: Table, batch: DataFrame, key: str, deleting: DataFrame | None
     with Scratch(table.spark) as scratch:
         batch = scratch.keep(batch)
         keys = batch if deleting is None else batch.select(key).union(deleting.select(key))
-        rows, leaving = concurrently(
+        rows, sizes, leaving = concurrently(
             table.spark,
             lambda: require_unique_key(batch, key),
+            lambda: partitions_of(table, table.scan()),
             lambda: scratch.keep(_addresses(table, rows_with_keys(table, keys, key))),
         )
-        draft, replaced = _exchange(table, leaving, batch)
+        draft, replaced = _exchange(table, sizes, leaving, batch)
         return Merge(draft, rows - replaced, replaced)
 
 
@@ -104,13 +105,14 @@ def upsert_latest(table: Table, batch: DataFrame, key: str, order_by: Sequence[s
         )
         place = F.struct(*_addresses(table, rivals).columns)
         rivals = rivals.select(key, rank.alias("_rival"), place.alias("_beaten"))
-        winners = scratch.keep(
-            batch.join(rivals, key, "left")
-            .where(F.isnull("_rival") | (rank > F.col("_rival")))
-            .drop("_rival")
+        wins = F.isnull("_rival") | (rank > F.col("_rival"))
+        sizes, winners = concurrently(
+            table.spark,
+            lambda: partitions_of(table, table.scan()),
+            lambda: scratch.keep(batch.join(rivals, key, "left").where(wins).drop("_rival")),
         )
         beaten = winners.where("_beaten IS NOT NULL").select("_beaten.*")
-        return _exchange(table, beaten, winners.select(batch.columns))[0]
+        return _exchange(table, sizes, beaten, winners.select(batch.columns))[0]
 
 
 def append_distinct(table: Table, batch: DataFrame) -> Table:
@@ -141,27 +143,31 @@ def update_columns(table: Table, changes: DataFrame, key: str) -> Table:
             .drop(*updated)
             .join(changes.select(key, *updated), key)
         )
-        return _exchange(table, patched, align_schema(patched, table.schema))[0]
+        sizes = partitions_of(table, table.scan(touched))
+        return _exchange(table, sizes, patched, align_schema(patched, table.schema))[0]
 
 
 def _addresses(table: Table, located: DataFrame) -> DataFrame:
     return located.select(*ADDRESS, *filter(None, [table.partition_by]))
 
 
-def _exchange(table: Table, leaving: DataFrame, arriving: DataFrame) -> tuple[Table, int]:
-    """A draft without the located rows and with the arriving ones, and how many left."""
+def _exchange(
+    table: Table, sizes: Mapping[Any, int], leaving: DataFrame, arriving: DataFrame
+) -> tuple[Table, int]:
+    """A draft without the located rows and with the arriving ones, and how many left.
+
+    ``sizes`` has the rows in each partition's files, which Parquet knows without reading them.
+    """
     lost = partitions_of(table, leaving)
-    stored = partitions_of(table, table.scan(lost)) if lost else {}
-    marked = {
-        value: rows
+    rewritten = {
+        value
         for value, rows in lost.items()
-        if (rows + table.tombstones_in(value)) * ROWS_PER_TOMBSTONE < stored[value]
+        if (rows + table.tombstones_in(value)) * ROWS_PER_TOMBSTONE >= sizes[value]
     }
-    rewritten = lost.keys() - marked.keys()
     if rewritten:
         staying = table.locate(lambda rows: rows.join(leaving, list(ADDRESS), "anti"), rewritten)
         arriving = arriving.unionByName(align_schema(staying, arriving.schema))
-    if marked:
+    if lost.keys() - rewritten:
         # Tombstones of the rewritten partitions go again with those partitions.
         table = table.without(leaving, lost)
     return table.append(arriving, replacing=rewritten), sum(lost.values())

@@ -117,10 +117,23 @@ def load_fact(fact: Table, star: Star, lookback: timedelta = LOOKBACK) -> FactLo
     return FactLoad(draft, cutoff, merge.inserted, merge.replaced)
 
 
+def publish_rebuilt(raw: RawTables, warehouse: Warehouse) -> Table:
+    """Write the whole fact while its prices are published, and publish it after them."""
+    star = Star(raw, warehouse)
+    # The fact lists the extracts first, so it can charge none that the published prices lack.
+    star.prepare("price_list")
+    draft, _ = concurrently(
+        raw.spark,
+        lambda: rebuild_fact(warehouse.fact_table(), star),
+        lambda: publish_prices(raw, warehouse),
+    )
+    return draft.publish()
+
+
 def stored_or_built(raw: RawTables, warehouse: Warehouse) -> Table:
     """The stored fact, after building it from the raw tables if there is none yet."""
     fact = warehouse.fact_table()
-    return fact if fact.exists else rebuild_fact(fact, priced_star(raw, warehouse)).publish()
+    return fact if fact.exists else publish_rebuilt(raw, warehouse)
 
 
 def run_times(last: datetime, runs: int, every: timedelta) -> list[datetime]:
@@ -213,7 +226,7 @@ def _run_once(raw: RawTables, warehouse: Warehouse, run_at: datetime, lookback:
     """Publish the run of one time, unless the fact has had that very run or seen later rows.
 
     An earlier run would bring back old revisions. The run is noted in the same step as its rows,
-    so a stop can never separate the two.
+    so a stop can never separate the two. The prices up to its time must have been published.
     """
     fact = warehouse.fact_table()
     run = {"run_at": run_at.isoformat(), "lookback": str(lookback)}
@@ -222,7 +235,9 @@ def _run_once(raw: RawTables, warehouse: Warehouse, run_at: datetime, lookback:
     if is_overtaken or run.items() <= (fact.notes.get("last_run") or {}).items():
         log.info("skipped the run of %s: the fact is loaded up to %s", run_at, loaded_until)
         return fact
-    load = load_fact(fact, priced_star(raw.until(run_at), warehouse), lookback)
+    star = Star(raw.until(run_at), warehouse)
+    star.use_history(warehouse.model_history_table())
+    load = load_fact(fact, star, lookback)
     run |= {
         "cutoff": load.cutoff and load.cutoff.isoformat(),
         "inserted": load.inserted,

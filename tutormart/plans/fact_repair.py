@@ -196,7 +196,7 @@ def fct_late_message_merge(
         ids = scratch.keep(named.select("id", "extracted_at"))
         (first,) = ids.selectExpr("min(extracted_at)").first()
         revisions = scratch.keep(near_keys(star.staged_since(first or datetime.max), ids, "id"))
-        current = scratch.keep(star.fact_of(revisions, FACT_COLUMNS, is_batch=True))
+        current = scratch.keep(star.fact_of(revisions, FACT_COLUMNS, keys=revisions))
         actions = merge_actions(current, rows_with_keys(due.fact, current, "message_id"))
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
         changed = current.join(changes, "message_id", "left_semi")

@@ -16,8 +16,8 @@ from tutormart.marts.model_history import advance_snapshot
 from tutormart.marts.star import Star
 from tutormart.operators.frames import literal_rows
 from tutormart.operators.history import EXTRACT_COLUMNS
-from tutormart.plans.fact_load import rebuild_fact
-from tutormart.plans.pricing import priced_star, publish_prices
+from tutormart.plans.fact_load import publish_rebuilt, rebuild_fact
+from tutormart.plans.pricing import publish_prices
 from tutormart.session import concurrently
 from tutormart.sources.raw import RawTables
 from tutormart.staging.users import plan_end_as_text
@@ -96,8 +96,8 @@ def user_plan_history(
 def fct_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the message fact in full: user, latest review and cost at the price when sent."""
     warehouse = Warehouse(spark, output_dir)
-    star = priced_star(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
-    return costs_as_doubles(warehouse.release(rebuild_fact(warehouse.fact_table(), star)).read())
+    fact = publish_rebuilt(RawTables(spark, input_dir).verified(*FACT_SOURCES), warehouse)
+    return costs_as_doubles(warehouse.release(fact).read())
 
 
 def publish_marts(

@@ -106,7 +106,7 @@ class Table:
         """All rows, or those of the given partitions, without listing any other folder."""
         return self._rows_in(self._folders_in(partitions))
 
-    def scan(self, partitions: Iterable[Any]) -> DataFrame:
+    def scan(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All that the files of these partitions hold, the rows under a tombstone included."""
         return self._scan(self._folders_in(partitions))
 

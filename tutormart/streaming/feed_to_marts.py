@@ -50,7 +50,7 @@ def follow_raw_layer(warehouse: Warehouse) -> Table:
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.keep(affected.where("id IS NOT NULL").distinct())
         staged = scratch.keep(stage_messages(rows_with_keys(inputs["raw_messages"], ids, "id")))
-        current = star.fact_of(staged, FACT_COLUMNS, is_batch=True)
+        current = star.fact_of(staged, FACT_COLUMNS, keys=staged)
         merge = upsert(fact, current, "message_id", deleting=ids.toDF("message_id"))
     return merge.draft.with_notes(**load_notes(star.raw)).with_notes(landed_versions=versions)
 

@@ -32,7 +32,7 @@ def merge_messages(
     Beside ``columns`` the table keeps those that rank revisions. The star supplies the lookups.
     """
     columns = list(dict.fromkeys([*columns, *REVISION_ORDER]))
-    arriving = star.fact_of(staged_messages, columns, is_batch=True)
+    arriving = star.fact_of(staged_messages, columns, keys=staged_messages)
     merged = upsert_latest(table, arriving, "message_id", REVISION_ORDER)
     return merged.with_notes(input_dir=star.raw.location)
 
