@@ -10,6 +10,11 @@ FILTER_WORDS = 2**21
 _BITS_PER_KEY = 5
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` is among ``keys``. Hardly any others are shuffled."""
+    return near_keys(rows, keys, key).join(keys.select(key), key, "left_semi")
+
+
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is among ``keys``, and those of a few other keys.
 

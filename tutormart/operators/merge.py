@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutormart.operators.frames import align_schema
-from tutormart.operators.key_filter import near_keys
+from tutormart.operators.key_filter import with_keys
 from tutormart.operators.latest import latest_per_key, ranked_row
 from tutormart.session import concurrently
 from tutormart.storage.scratch import Scratch
@@ -56,12 +56,8 @@ def partitions_of(table: Table, rows: DataFrame) -> dict[Any, int]:
 def rows_with_keys(
     table: Table, keys: DataFrame, key: str, partitions: Iterable[Any] | None = None
 ) -> DataFrame:
-    """The stored rows whose key is among ``keys``, with their address. No others are shuffled."""
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        return near_keys(rows, keys, key).join(keys.select(key), key, "left_semi")
-
-    return table.locate(narrow, partitions)
+    """The stored rows whose key is among ``keys``, with their address."""
+    return table.locate(lambda rows: with_keys(rows, keys, key), partitions)
 
 
 def upsert(table: Table, batch: DataFrame, key: str, deleting: DataFrame | None = None) -> Merge:

@@ -23,7 +23,7 @@ from tutormart.marts.fact import (
 )
 from tutormart.marts.star import Star
 from tutormart.operators.changes import changed_parts
-from tutormart.operators.key_filter import near_keys
+from tutormart.operators.key_filter import near_keys, with_keys
 from tutormart.operators.lookup import hot_keys, lookup
 from tutormart.operators.merge import rows_with_keys, update_columns, upsert
 from tutormart.operators.point_in_time import point_in_time_join
@@ -195,7 +195,7 @@ def fct_late_message_merge(
         # Only the revisions from the first named row on can win against one that is named.
         ids = scratch.keep(named.select("id", "extracted_at"))
         (first,) = ids.selectExpr("min(extracted_at)").first()
-        revisions = scratch.keep(near_keys(star.staged_since(first or datetime.max), ids, "id"))
+        revisions = scratch.keep(with_keys(star.staged_since(first or datetime.max), ids, "id"))
         current = scratch.keep(star.fact_of(revisions, FACT_COLUMNS, keys=revisions))
         actions = merge_actions(current, rows_with_keys(due.fact, current, "message_id"))
         changes = materialize(actions.where("merge_action <> 'unchanged'"))
