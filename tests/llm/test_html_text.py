@@ -23,7 +23,7 @@ PAGES = {
     "<pre>\n  a  b\n\n c</pre><blockquote>d<br>e</blockquote>": "  a  b\n\n c\n\n  d\n  e",
     "<dl><dt>a<dd>b<dt>c</dl>": "a\n  b\nc",
     "<table><caption>C<th>id<th>name<tr><td>1000<td>b</table>": "C\nid    name\n1000  b",
-    "<table><tr><td rowspan=2>a<td>b<br>c<td>d<tr><td colspan=2>long</table>": "a  b  d\n   c\n   long",
+    "<table><tr><td rowspan=2>a<td>b<br>c<td>d<tr><td colspan=2>long": "a  b  d\n   c\n   long",
     "<table><tr><td>日本<td>x<tr><td>a<td>y<tr hidden><td>no</table>": "日本  x\na     y",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table></table>": "a  b  c\n   d",
     "</div></table><td>a</p>b": "a\n\nb",

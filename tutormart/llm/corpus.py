@@ -12,9 +12,9 @@ from pyspark.sql.types import DataType, StructType
 from tutormart.operators.lookup import fits_broadcast, lookup
 from tutormart.storage.scratch import new_folder
 
-# A word is a run of anything but ASCII white space, which is also what ``bytes.split`` finds.
-SPACE = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but the space and U+0009 to U+000D. That is what ``bytes.split``
+# finds, and what this pattern means to Spark, which matches it faster than the ranges spelt out.
+WORD = r"\S+"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -27,11 +27,6 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of several stable folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

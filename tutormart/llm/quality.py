@@ -6,21 +6,21 @@ language's mean in one or both, as measured by the Jensen-Shannon distance.
 """
 
 import math
+import string
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tutormart.llm.corpus import SPACE, WORD, attach, read_table, stored, whole_text, words
+from tutormart.llm.corpus import WORD, attach, read_table, stored, whole_text
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Characters fall into the first class that they match. All others form one more class.
+# Characters fall into the first class that they match, and all others form one more. White space
+# is stripped together with the small letters, in long runs, and gets its own bin afterwards.
 CHARACTER_CLASSES = {
-    "letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    "spaces": SPACE,
+    "letters": r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     "capitals": r"[\p{Lu}\p{Lt}]+",
     "symbols": r"[#*$%&|<>]+",
     "stops": r"[.,;:。、，]+",
@@ -28,6 +28,9 @@ CHARACTER_CLASSES = {
     "marks": r"\p{P}+",
 }
 
+# The bulk of that first class. A plain list of characters is matched far faster than properties.
+_COMMONEST_CHARACTERS = f"[ {string.ascii_lowercase}]+"
+
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Equal three-word windows are neighbours in a sort: first of all windows by a hash, with the
@@ -86,7 +89,7 @@ def judge_quality(docs: DataFrame, rules: DivergenceRules = DivergenceRules()) -
     one reference and are judged by their characters alone. Repeated rows stay repeated.
     """
     texts = docs.select("doc_id", F.expr("nvl(lang, '') AS lang"), whole_text().alias("text"))
-    texts = attach(texts, stored(_common_words(texts, 2**rules.word_bands - 1)), "lang")
+    texts = attach(texts, stored(_common_words(texts, rules.word_bands)), "lang")
     described = _with_word_counts(_with_base_statistics(texts), rules.word_bands)
     features = stored(
         described.select("doc_id", "lang", *_BASE_COLUMNS, "n_chars", "char_counts", "word_counts")
@@ -115,59 +118,78 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, input_dir, "documents"))
 
 
+def _spaced() -> Column:
+    """The text with only plain spaces around its words, so that it splits without a pattern."""
+    text = F.concat(F.lit(" "), "text", F.lit(" "))
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return text
+
+
 def _with_base_statistics(texts: DataFrame) -> DataFrame:
-    texts = _with_character_counts(texts).withColumns(
-        {
-            "words": words(F.col("text")),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        }
+    texts = (
+        texts.withColumn("spaced", _spaced())
+        .withColumn("words", F.array_remove(F.split("spaced", " "), ""))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
     )
     for name, expression in _REPEAT_STEPS.items():
         texts = texts.withColumn(name, F.expr(expression))
-    in_class = {name: F.col("char_counts")[i] for i, name in enumerate(CHARACTER_CLASSES)}
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.col("n_chars") - in_class["spaces"],
-        "n_symbols": in_class["symbols"],
+        "word_chars": F.length(F.replace("spaced", F.lit(" "))),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }
-    return texts.withColumns({name: count.cast("long") for name, count in counts.items()})
+    counts = {name: count.cast("long") for name, count in counts.items()}
+    return _with_character_counts(texts.withColumns(counts))
 
 
 def _with_character_counts(texts: DataFrame) -> DataFrame:
     """Strip one class after another, so that only the first pattern scans the whole text."""
-    texts = texts.withColumns({"rest": F.col("text"), "n_chars": F.length("text")})
-    lengths = ["n_chars"]
+    uncommon = F.regexp_replace("text", _COMMONEST_CHARACTERS, "")
+    texts = texts.withColumns({"rest": uncommon, "n_chars": F.length("text")})
+    before, bins = F.col("n_chars"), {}
     for name, pattern in CHARACTER_CLASSES.items():
-        lengths.append(f"without_{name}")
         texts = texts.withColumn("rest", F.regexp_replace("rest", pattern, ""))
-        texts = texts.withColumn(lengths[-1], F.length("rest"))
-    stripped = [F.col(before) - F.col(after) for before, after in pairwise(lengths)]
-    return texts.withColumn("char_counts", F.array(*stripped, lengths[-1]))
+        texts = texts.withColumn(f"without_{name}", F.length("rest").cast("long"))
+        before, bins[name] = F.col(f"without_{name}"), before - F.col(f"without_{name}")
+    spaces = F.col("n_chars") - F.col("word_chars")
+    bins["letters"] -= spaces
+    return texts.withColumns(
+        {"char_counts": F.array(*bins.values(), spaces, before), "n_symbols": bins["symbols"]}
+    )
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language the words that the most texts hold, which no single long text can sway."""
+def _common_words(texts: DataFrame, bands: int) -> DataFrame:
+    """Per language patterns for the words that the most texts hold: for all, and for each band.
+
+    Counting texts and not occurrences keeps any single long text from swaying the ranks.
+    """
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    in_bands = [_any_of(F.slice(ranked, 2**band, 2**band)) for band in range(bands)]
     return (
-        texts.select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        texts.select("lang", F.explode(F.array_distinct(F.split(_spaced(), " "))).alias("word"))
+        .where("word <> ''")
         .groupBy("lang", "word")
         .count()
         .withColumn("place", F.row_number().over(by_spread))
-        .where(F.col("place") <= count)
+        .where(F.col("place") < 2**bands)
+        .withColumn("word", F.regexp_replace("word", r"\p{Punct}", r"\\$0"))
         .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS common_words"))
+        .agg(_any_of(ranked).alias("common"), F.array(*in_bands).alias("bands"))
     )
 
 
+def _any_of(escaped_words: Column) -> Column:
+    return F.format_string(" (?:%s)(?= )", F.array_join(escaped_words, "|"))
+
+
 def _with_word_counts(texts: DataFrame, bands: int) -> DataFrame:
     """A bin for each band of common words, and a last one for all other words."""
-    places = F.expr("transform(words, word -> array_position(common_words, word))")
-    found = F.size("bands")
-    bins = [found - F.size(F.array_remove("bands", band)) for band in range(bands)]
-    return texts.withColumn(
-        "bands", F.transform(F.array_remove(places, 0), lambda at: F.log2(at + 0.5).cast("int"))
-    ).withColumn("word_counts", F.array(*bins, F.size("words") - found))
+    found = F.concat_ws("", F.regexp_extract_all("spaced", F.col("common"), 0), F.lit(" "))
+    bins = {f"in_band_{n}": F.regexp_count("found", F.col("bands")[n]) for n in range(bands)}
+    counts = F.array(*bins, F.size("words") - sum(map(F.col, bins)))
+    return texts.withColumn("found", found).withColumns(bins).withColumn("word_counts", counts)
 
 
 def _references(features: DataFrame, rules: DivergenceRules) -> DataFrame:
@@ -183,7 +205,7 @@ def _references(features: DataFrame, rules: DivergenceRules) -> DataFrame:
         .groupBy("lang")
         .agg(
             F.count("*").alias("texts"),
-            mean_shares("char", len(CHARACTER_CLASSES) + 1).alias("char_shares"),
+            mean_shares("char", len(CHARACTER_CLASSES) + 2).alias("char_shares"),
             mean_shares("word", rules.word_bands + 1).alias("word_shares"),
         )
         .where(F.col("texts") >= rules.min_reference_texts)
