@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.measuring import rows_shuffled_by
 from tests.samples import deliver, march, message, row, sound_tables
 from tutormart.jobs import JOBS
 from tutormart.marts.star import Star
@@ -46,6 +47,13 @@ REVISIONS = {
     ),
 }
 
+# Each recurring load with the job that fills its table, and its options on the following day.
+RECURRING_LOADS = {
+    "fct_messages_incremental": ("fct_messages", {"as_of": march(16, 19), "runs": 1}),
+    "fct_lookback_batch": ("fct_messages", {"as_of": march(16, 19)}),
+    "stream_fct_messages": ("stream_fct_messages", {}),
+}
+
 
 def history(size: int) -> dict[str, list]:
     old = {"created_at": march(3), "extracted_at": march(4)}
@@ -90,6 +98,27 @@ def test_shuffles_stay_level_when_history_grows_tenfold(spark, tmp_path, as_if_l
     assert (20, 20) < shuffled(300) == shuffled(3000)
 
 
+@pytest.mark.parametrize("job", RECURRING_LOADS)
+def test_a_whole_load_shuffles_no_more_behind_a_longer_history(spark, tmp_path, as_if_large, job):
+    first_job, options = RECURRING_LOADS[job]
+
+    def shuffled(size):
+        inbox, folder = tmp_path / f"inbox{size}", str(tmp_path / f"warehouse{size}")
+        deliver(inbox, history(size))
+        JOBS[first_job](spark, deliver(inbox, {"raw_messages": [message("newest")]}), folder)
+        revised = [message(f"m{n}", conversation_id=f"c{n}", **LATER) for n in range(20)]
+        deliver(inbox, {"raw_messages": revised})
+
+        def load():
+            rows = JOBS[job](spark, str(inbox), folder, **options)
+            assert len(rows.where("date_key = 20260315").collect()) == 21
+
+        return rows_shuffled_by(spark, load, tmp_path / f"log{size}")
+
+    short, long = shuffled(300), shuffled(3000)
+    assert 20 < long <= 1.1 * short
+
+
 @pytest.mark.parametrize("job", REVISIONS)
 def test_one_changed_row_writes_one_row_and_one_tombstone(spark, inbox, warehouse, job):
     first_job, table, revision = REVISIONS[job]
