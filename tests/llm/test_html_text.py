@@ -27,6 +27,19 @@ PAGES = {
     "<table><tr><td>日本<td>x<tr><td>a<td>y<tr hidden><td>no</table>": "日本  x\na     y",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table></table>": "a  b  c\n   d",
     "</div></table><td>a</p>b": "a\n\nb",
+    "<style>.tab.on{display:block}.tab{display:none}</style>"
+    "<p class='tab on'>yes<p class=tab>no": "yes",
+    "<style>.a{display:none}.b{display:block}</style><p class='b a'>yes": "yes",
+    "<style>NAV b, div > i{display:none}</style><nav><p><b>no</b></nav>"
+    "<div><i>no</i><b><i>yes": "yes",
+    "<style>p{display:none}html.js body#home p{display:block}</style>"
+    "<html class=js><body id=home><p>yes": "yes",
+    "<style>.x{display:none !important}p:hover,p+p{display:none}</style>"
+    "<p class=x style='display:block'>no<p>yes": "yes",
+    "<b><p>one</b> line</p>two": "one line\n\ntwo",
+    "<span><div hidden>no</span>no</div>yes": "yes",
+    "<a hidden><div><p>no</a>yes": "yes",
+    "<i><ol><li>a</i> b<li>c</ol>": "1. a b\n2. c",
 }
 
 

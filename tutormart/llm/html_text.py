@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tutormart.llm.corpus import read_table, text_function
+from tutormart.llm.html_styles import Names, StyleSheet, names_of
 from tutormart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_page
 
 # Elements whose content browsers do not show.
@@ -30,15 +31,15 @@ _INDENT = "  "
 _COLUMN_GAP = 2
 
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def render_page(html: str) -> str:
     """All text that a reader would see on the page."""
-    body, css = parse_page(html)
-    return "\n".join(_Layout(_style_rules(css)).lines(body, {}))
+    root, css = parse_page(html)
+    (body,) = root.children
+    path = (names_of(root), names_of(body))
+    return "\n".join(_Layout(StyleSheet(css)).lines(body, {"path": path}))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -87,12 +88,12 @@ class _Flow:
 class _Layout:
     """Walks a tree under a page's style rules.
 
-    ``inherited`` holds what an element takes from those around it: style properties, the
-    ``numbers`` given out in its list, and the ``rows`` of its table.
+    ``inherited`` holds what an element takes from those around it: style properties, the ``path``
+    of their names, the ``numbers`` given out in its list, and the ``rows`` of its table.
     """
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
 
     def lines(self, element: Element, inherited: dict) -> list[str]:
         flow = _Flow()
@@ -113,7 +114,9 @@ class _Layout:
                 flow.add_text(child)
 
     def _add(self, element: Element, flow: _Flow, inherited: dict) -> None:
-        tag, style = element.tag, self._style(element)
+        if self._sheet:
+            inherited = inherited | {"path": (*inherited["path"], names_of(element))}
+        tag, style = element.tag, self._style(element, inherited["path"])
         display = style.pop("display", None)
         if display == "none":
             return
@@ -146,7 +149,7 @@ class _Layout:
             self._add_children(element, flow, inherited)
         flow.separate(breaks)
 
-    def _style(self, element: Element) -> dict[str, str]:
+    def _style(self, element: Element, path: tuple[Names, ...]) -> dict[str, str]:
         """The browser's defaults, overridden by the page's rules and then by the element's own."""
         tag, attributes = element.tag, element.attributes
         if tag in INVISIBLE:
@@ -154,34 +157,11 @@ class _Layout:
         style = {"white-space": "pre"} if tag in ("pre", "textarea") else {}
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
-        if self._rules:
-            classes = [f".{name}" for name in (attributes.get("class") or "").split()]
-            ids = [f"#{attributes['id']}"] if attributes.get("id") else []
-            for names in ([""], classes, ids):
-                for selector in (*names, *(tag + name for name in names)):
-                    style |= self._rules.get(selector, {})
-        if attributes.get("style"):
-            style |= _DECLARATION.findall(attributes["style"].lower())
+        if self._sheet or "style" in attributes:
+            style |= self._sheet.properties(path, attributes.get("style") or "")
         return style
 
 
-def _style_rules(css: str) -> dict[str, dict[str, str]]:
-    """The declarations that affect text, by selector. Conditional rules, as for print, are left."""
-    rules: dict[str, dict[str, str]] = {}
-    open_selectors: list[str] = []
-    parts = re.split(r"([{}])", _COMMENT.sub("", css))
-    for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        if brace == "{":
-            open_selectors.append(text.rpartition(";")[2])
-        elif open_selectors:
-            selectors = filter(None, map(str.strip, open_selectors.pop().split(",")))
-            declarations = _DECLARATION.findall(text.lower())
-            if declarations and not open_selectors:
-                for selector in selectors:
-                    rules.setdefault(selector, {}).update(declarations)
-    return rules
-
-
 def _breaks_around(tag: str, display: str | None, is_in_list: bool) -> int:
     if display and display.startswith("inline") and tag != "li":
         return 0

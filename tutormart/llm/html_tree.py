@@ -3,6 +3,7 @@
 from collections.abc import Container
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 # Groups of element names from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -16,6 +17,7 @@ BLOCKS = HEADINGS.union(
     table""".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 
 # The search for an element to close stops at these.
@@ -49,12 +51,12 @@ class Element:
 
 
 def parse_page(html: str) -> tuple[Element, str]:
-    """The body of a page, and the text of its style sheets. Any input gives a tree."""
+    """A page's root, whose one child is the body, and its style rules. Any input gives a tree."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
     builder.close()
     rules = (text for style in builder.styles for text in style.children if isinstance(text, str))
-    return builder.body, "\n".join(rules)
+    return builder.root, "\n".join(rules)
 
 
 class _TreeBuilder(HTMLParser):
@@ -62,11 +64,14 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.body = Element("body")
+        self._open = [Element("body")]
+        self.root = Element("html", children=[self._open[0]])
         self.styles: list[Element] = []
-        self._open = [self.body]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self._open[0]
+            implied.attributes = dict(reversed(attrs)) | implied.attributes
         is_stray = tag in _TABLE_PARTS and all(element.tag != "table" for element in self._open)
         if is_stray or tag in ("html", "head", "body"):
             return
@@ -91,6 +96,8 @@ class _TreeBuilder(HTMLParser):
                 self._open[-1].children.append(Element("p"))
         elif tag == "table" or tag in _TABLE_PARTS:
             self._close({tag}, _TABLE_SCOPE)
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPE)
 
@@ -110,13 +117,22 @@ class _TreeBuilder(HTMLParser):
         if element.tag == "style" and element.attributes.get("media") != "print":
             self.styles.append(element)
 
-    def _close(self, tags: Container[str], scope: Container[str]) -> bool:
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that began inside stay open, and only what they hold so far keeps the format."""
+        closed = self._close({tag}, _SCOPE)
+        blocks = [outer.children.pop() for outer, inner in pairwise(closed) if inner.tag in BLOCKS]
+        for block in blocks:
+            block.children = [Element(tag, closed[0].attributes, block.children)]
+            self._insert(block)
+
+    def _close(self, tags: Container[str], scope: Container[str]) -> list[Element]:
         """Close the innermost of these elements and all within it, unless the scope ends first."""
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
             if tag in tags:
+                closed = self._open[depth:]
                 del self._open[depth:]
-                return True
+                return closed
             if tag in scope:
                 break
-        return False
+        return []
