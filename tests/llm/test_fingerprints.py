@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import corpus, odd_rows, prose
-from tutormart.llm.fingerprints import fingerprint, fit_lexicon, likeness, term_ids
+from tutormart.llm.fingerprints import Lexicon, fingerprint, fit_lexicon, likeness, term_ids
 from tutormart.operators.frames import literal_rows
 
 TEXTS = [prose(seed, 300) for seed in range(200)]
@@ -24,6 +25,14 @@ def test_the_lexicon_is_the_band_of_document_frequencies(lexicon):
     assert 0 < len(in_band) < len(holders)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1024, 5000])
+def test_known_terms_are_those_in_the_lexicon(size):
+    terms = term_ids(" ".join(f"w{number}" for number in range(10_000)))
+    ids = np.sort(np.random.default_rng(size).choice(terms, size, replace=False))
+    assert Lexicon(ids).known(terms).tolist() == ids.tolist()
+    assert Lexicon(ids).known(term_ids("")).tolist() == []
+
+
 def test_order_case_and_terms_outside_the_band_change_nothing(lexicon):
     reworded = ", ".join(reversed(TEXTS[0].upper().split())) + " ka ri neverseen"
     assert lexicon.fingerprint(reworded) == lexicon.fingerprint(TEXTS[0])

@@ -11,6 +11,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,23 @@ class Lexicon:
 
     @cached_property
     def _padded_ids(self) -> np.ndarray:
-        return np.append(self.ids, np.uint64(0))
+        return np.append(self.ids, np.uint64(2**64 - 1))
+
+    @cached_property
+    def _prefix_index(self) -> tuple[np.uint64, np.ndarray]:
+        """The shift that leaves an id's prefix, and where the ids of each prefix begin."""
+        bits = max(len(self.ids).bit_length(), 1)
+        shift = np.uint64(64 - bits)
+        starts = np.searchsorted(self.ids, np.arange(2**bits, dtype=np.uint64) << shift)
+        return shift, starts.astype(np.int32)
+
+    def known(self, terms: np.ndarray) -> np.ndarray:
+        """The terms that are in the lexicon. Ids are hashes, so few share a prefix to step past."""
+        shift, starts = self._prefix_index
+        places = starts[terms >> shift].astype(np.intp)
+        while (is_before := (found := self._padded_ids[places]) < terms).any():
+            places += is_before
+        return terms[found == terms]
 
     def fingerprint(self, text: str) -> str:
         """The signature under the whole lexicon and those under its subsets, apart by spaces.
@@ -64,18 +81,10 @@ class Lexicon:
         A text with too few terms in the lexicon to stand for it is signed by all its terms.
         """
         terms = term_ids(text)
-        known = terms[self._padded_ids[np.searchsorted(self.ids, terms)] == terms]
+        known = self.known(terms)
         if len(known) > MAX_TERMS:
             terms = known
-        signatures = [xxhash.xxh3_64_hexdigest(terms)]
-        # A term is in a subset if its draw for that chain is below the subset's bound.
-        draws = terms * _CHAIN_MULTIPLIERS
-        lowest = np.sort(draws, axis=1)[:, : MAX_TERMS + 1]
-        sizes = (lowest[:, :, None] <= _SUBSET_BOUNDS).sum(axis=1)
-        for chain, halving in np.argwhere((sizes >= MIN_TERMS) & (sizes <= MAX_TERMS)).tolist():
-            subset = terms[draws[chain] <= _SUBSET_BOUNDS[halving]]
-            signatures.append(xxhash.xxh3_64_hexdigest(subset, 1 + chain + CHAINS * halving))
-        return " ".join(signatures)
+        return " ".join([xxhash.xxh3_64_hexdigest(terms), *_subset_signatures(terms)])
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> Lexicon:
@@ -113,6 +122,20 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
     return docs.select("doc_id", fingerprint("text", fit_lexicon(docs)).alias("fingerprint"))
 
 
+def _subset_signatures(terms: np.ndarray) -> Iterator[str]:
+    # A term is in a subset if its draw for that chain is below the subset's bound.
+    draws = terms * _CHAIN_MULTIPLIERS
+    lowest = np.sort(draws, axis=1)[:, : MAX_TERMS + 1]
+    sizes = (lowest[:, :, None] <= _SUBSET_BOUNDS).sum(axis=1)
+    chains, halvings = np.nonzero((sizes >= MIN_TERMS) & (sizes <= MAX_TERMS))
+    members = np.flatnonzero(draws[chains] <= _SUBSET_BOUNDS[halvings, None])
+    subsets = terms[members % max(len(terms), 1)].tobytes()
+    ends = (sizes[chains, halvings].cumsum() * terms.itemsize).tolist()
+    seeds = (1 + chains + CHAINS * halvings).tolist()
+    for (start, end), seed in zip(pairwise([0, *ends]), seeds, strict=True):
+        yield xxhash.xxh3_64_hexdigest(subsets[start:end], seed)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = np.concatenate([term_ids(decoded(text)) for text in batch["text"]])
