@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 import tokenizers
 
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import corpus, odd_rows
 from tutormart.llm.corpus import read_table
-from tutormart.llm.cutting_stock import best_pattern, cutting_plan, length_classes
+from tutormart.llm.cutting_stock import best_pattern, cutting_plan, further_cuts, length_classes
 from tutormart.llm.packing import (
     assemble_sequences,
+    pack_documents,
     pack_pieces,
     packing_manifest,
     tokenize_pieces,
@@ -63,6 +64,35 @@ def test_common_lengths_keep_a_class_of_their_own():
     assert (widths.tolist(), demand.tolist()) == ([1, 3, 51], [900, 2, 6])
 
 
+@pytest.mark.parametrize(
+    "lengths", [[1025], [1400], [700, 1500], range(690, 720), range(1025, 2048, 9)]
+)
+def test_awkward_lengths_are_cut_until_the_bins_fill(lengths):
+    cuts = further_cuts(dict.fromkeys(lengths, 10**9), 2048, classes=128, max_slack=0.01)
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in cuts.items())
+    items = Counter(part for length in lengths for part in cuts.get(length, [length]))
+    widths, demand = length_classes(*np.array(sorted(items.items())).T, 128)
+    assert 10**9 * sum(lengths) > 0.98 * 2048 * cutting_plan(widths, 10**9 * demand, 2048).total()
+
+
+@pytest.mark.parametrize("histogram", [{}, {1100: 2}, {1100: 500, 940: 500}])
+def test_lengths_that_pack_well_enough_stay_whole(histogram):
+    assert further_cuts(histogram, 2048, classes=128, max_slack=0.01) == {}
+
+
+def test_a_crowd_of_copies_just_over_half_a_sequence_leaves_little_padding(spark, plain_ids):
+    text = " ".join(random.Random(3).choices(["the", "cat", "dog", "house"], k=69))
+    docs = corpus(spark, [*((n, text) for n in range(200)), (200, None), (201, "cat dog")])
+    pieces = pack_documents(docs, word_tokenizer(spark), 128).orderBy("start").collect()
+    found, filled = defaultdict(list), Counter()
+    for piece in pieces:
+        assert (piece.start, 4 * piece.length) == (len(found[piece.doc_id]), len(piece.ids))
+        found[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
+        filled[piece.sequence_id] += piece.length
+    assert found == {row.doc_id: plain_ids(row.text) for row in docs.collect()}
+    assert max(filled.values()) <= 128 and filled.total() > 0.98 * 128 * len(filled)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, odd_docs, no_docs, plain_ids):
     packed = pack_pieces(tokenize_pieces(odd_docs, word_tokenizer(spark), 512), 512)
     sequences, found = assemble_sequences(packed, 512, pad_id=7).collect(), Counter()

@@ -6,6 +6,7 @@ depends on the capacity, and not on the number of items.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -85,6 +86,44 @@ def cutting_plan(widths: np.ndarray, demand: np.ndarray, capacity: int) -> Count
     return +plan
 
 
+def further_cuts(
+    histogram: Mapping[int, int], capacity: int, classes: int, max_slack: float
+) -> dict[int, list[int]]:
+    """The lengths to cut, each with its parts, for a plan to leave at most ``max_slack`` empty.
+
+    No plan fills bins with items of just over half a bin. So in each round the lengths that are
+    most to blame give up a half, a quarter or some such fraction of a bin, which packs tightly.
+    """
+    fractions = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    parts = {length: [length] for length in histogram}
+    while cuttable := [own for own in parts.values() if own[-1] not in fractions]:
+        items: Counter[int] = Counter()
+        for length, own in parts.items():
+            for part in own:
+                items[part] += histogram[length]
+        widths, demand = length_classes(*np.array(sorted(items.items())).T, classes)
+        rests = np.searchsorted(widths, [own[-1] for own in cuttable])
+        blame = _blame_for_slack(widths, demand, capacity, max_slack)[rests]
+        if not blame.any():
+            break
+        for number in np.flatnonzero(2 * blame > blame.max()):
+            rest = cuttable[number].pop()
+            fraction = max(fraction for fraction in fractions if fraction < rest)
+            cuttable[number] += fraction, rest - fraction
+    return {length: own for length, own in parts.items() if len(own) > 1}
+
+
+def _blame_for_slack(
+    widths: np.ndarray, demand: np.ndarray, capacity: int, max_slack: float
+) -> np.ndarray:
+    """The room left empty beside each width; all zero if the plan is within a bin of its limit."""
+    plan = cutting_plan(widths, demand, capacity)
+    taken = np.array(list(plan)) * widths
+    filled = taken.sum(axis=1)
+    slack = np.array(list(plan.values())) * (1 - filled / capacity)
+    return (slack / filled) @ taken * (slack.sum() > max_slack * plan.total() + 1)
+
+
 def _best_fit(widths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
     patterns: list[list[int]] = []
     rooms = np.zeros(0, np.int64)

@@ -1,18 +1,19 @@
 """Packs tokenised documents into training sequences of fixed length, as a cutting-stock problem.
 
-A document is cut only where it is longer than a sequence. The histogram of the pieces' lengths,
-which has at most one row per possible length, is all that the plan needs. Pieces are then ranked
-within their length class, and a piece's rank tells its sequence.
+A document is cut only where it is longer than a sequence, or where too many of its length would
+leave sequences unfilled. The histogram of the pieces' lengths, which has at most one row per
+possible length, is all that the plan needs. Pieces are then ranked within their length class, and
+a piece's rank tells its sequence.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tutormart.llm.corpus import read_table, stored, text_function
-from tutormart.llm.cutting_stock import cutting_plan, length_classes
+from tutormart.llm.cutting_stock import cutting_plan, further_cuts, length_classes
 from tutormart.llm.ranking import shuffled_position, with_total_before
 from tutormart.llm.tokenization import ID_TYPE, Tokenizer, word_tokenizer
 from tutormart.operators.frames import literal_rows
@@ -23,6 +24,9 @@ END_OF_DOCUMENT = 1
 # The rows of the linear program. Rounding lengths up to this many classes pads about 0.7%.
 LENGTH_CLASSES = 128
 
+# The share of the sequences that the patterns may leave empty before pieces are cut further.
+MAX_SLACK = 0.01
+
 _RUNS_SCHEMA = "width long, first_rank long, places long, first_sequence long, sequences long"
 
 
@@ -56,13 +60,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     take no part in the planning and are shuffled once, at the end. Pieces that are equal in those
     three are interchangeable, and all are placed.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered = stored(
-        pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row"))
-    )
-    places = _place(numbered.select("piece", "row.doc_id", "row.start", "row.length"), capacity)
-    placed = numbered.join(places.hint("shuffle_hash"), "piece")
-    return placed.select("row.*", "sequence_id", "offset")
+    return _placed(*_counted(pieces.drop("sequence_id", "offset"), capacity), capacity)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    capacity: int = SEQUENCE_LENGTH,
+    max_slack: float = MAX_SLACK,
+    content: Column | str = "ids",
+) -> DataFrame:
+    """The pieces of ``tokenize_pieces``, placed as by ``pack_pieces``, with little padding.
+
+    If they would leave over ``max_slack`` of the sequences empty, as a crowd of copies can, those
+    of the worst lengths are cut further in a second pass over the texts. With a ``max_slack`` of 1
+    none is. ``content`` is what each piece keeps of its ``ids``.
+    """
+    pieces = tokenize_pieces(docs, tokenizer, capacity)
+    columns = ["doc_id", "start", "length", content, "doc_tokens"]
+    numbered, histogram = _counted(pieces.select(columns), capacity)
+    if cuts := further_cuts(histogram, capacity, LENGTH_CLASSES, max_slack):
+        numbered, histogram = _counted(_cut(pieces, cuts).select(columns), capacity)
+    return _placed(numbered, histogram, capacity)
 
 
 def assemble_sequences(
@@ -87,24 +106,47 @@ def assemble_sequences(
 
 def training_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents as padded sequences of token ids."""
-    pieces = tokenize_pieces(read_table(spark, input_dir, "documents"), word_tokenizer(spark))
-    return assemble_sequences(pack_pieces(pieces))
+    docs = read_table(spark, input_dir, "documents")
+    return assemble_sequences(pack_documents(docs, word_tokenizer(spark)))
 
 
 def packing_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    pieces = tokenize_pieces(read_table(spark, input_dir, "documents"), word_tokenizer(spark))
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    docs = read_table(spark, input_dir, "documents")
+    return pack_documents(docs, word_tokenizer(spark), content=F.crc32("ids").alias("ids_crc32"))
+
+
+def _cut(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Replace the pieces of some lengths by their parts, of which a length has a dozen or so."""
+    parts = [(n, sum(own[:i]), part) for n, own in cuts.items() for i, part in enumerate(own)]
+    table = literal_rows(pieces.sparkSession, parts, "length long, skipped long, part long")
+    skipped, part, size = F.expr("nvl(skipped, 0)"), F.expr("nvl(part, length)"), ID_TYPE.itemsize
+    ids = F.substring("ids", skipped * size + 1, part * size)
+    return pieces.join(F.broadcast(table), "length", "left").withColumns(
+        {"start": F.col("start") + skipped, "length": part, "ids": ids}
     )
 
 
-def _place(pieces: DataFrame, capacity: int) -> DataFrame:
-    is_valid = F.col("length").between(1, capacity)
-    histogram = pieces.groupBy(F.when(is_valid, F.col("length")).otherwise(0)).count().collect()
-    lengths, counts = np.array(sorted(histogram), np.int64).reshape(-1, 2).T
-    if 0 in lengths:
+def _counted(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """Each piece stored as a numbered ``row``, and how many there are of each length."""
+    numbered = stored(
+        pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row"))
+    )
+    length = F.expr(f"if(row.length BETWEEN 1 AND {capacity}, row.length, 0)")
+    histogram = dict(numbered.groupBy(length).count().collect())
+    if 0 in histogram:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    return numbered, histogram
+
+
+def _placed(numbered: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    pieces = numbered.select("piece", "row.doc_id", "row.start", "row.length")
+    placed = numbered.join(_places(pieces, histogram, capacity).hint("shuffle_hash"), "piece")
+    return placed.select("row.*", "sequence_id", "offset")
+
+
+def _places(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    lengths, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
     widths, demand = length_classes(lengths, counts, LENGTH_CLASSES)
     plan = cutting_plan(widths, demand, capacity)
 

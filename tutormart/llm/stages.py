@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tutormart.llm.corpus import WORD, read_table
 from tutormart.llm.language import fit_language_model, keep_identified
 from tutormart.llm.mixing import mixed_documents
-from tutormart.llm.packing import pack_pieces, tokenize_pieces
+from tutormart.llm.packing import pack_documents
 from tutormart.llm.simhash import drop_near_duplicates
 from tutormart.llm.substrings import without_repeats
 from tutormart.llm.tokenization import word_tokenizer
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Every row's pieces, each with its token ``ids`` and its place in a sequence."""
-    return pack_pieces(tokenize_pieces(docs, word_tokenizer(spark)))
+    return pack_documents(docs, word_tokenizer(spark))
 
 
 def run_stages(
