@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 
@@ -10,6 +11,9 @@ from tests.comparing import assert_same, rows_of, stated
 from tests.samples import deliver, march, message, row
 from tests.stopping import stopped_before_publishing
 from tutormart.jobs import JOBS
+from tutormart.landing.copies import land_all
+from tutormart.sources.raw import RawTables
+from tutormart.streaming.intake import stream_stage_messages
 from tutormart.streaming.marts import stream_dim_users, stream_fct_messages, stream_models_snapshot
 from tutormart.streaming.monitors import stream_hourly_cost, stream_quality_monitor
 from tutormart.streaming.runner import Pace
@@ -78,6 +82,34 @@ def test_no_batch_limit_cuts_an_extract_and_a_late_part_stops_the_stream(spark,
         stream_models_snapshot(*arguments)
 
 
+def test_a_catalog_of_over_a_thousand_files_streams_to_the_batch_history(spark, inbox, warehouse):
+    for day in (2, 3, 4):
+        for model in range(350):
+            deliver(inbox, {"raw_models": [row("raw_models", str(model), extracted_at=march(day))]})
+    history = stream_models_snapshot(spark, str(inbox), warehouse.folder)
+    assert rows_of(history.select("version_no", "valid_to")) == [(1, None)] * 351
+
+
+def test_streams_follow_what_a_landed_table_gains(spark, inbox, sound_dir, warehouse):
+    def land_and_follow(tables):
+        land_all(RawTables(spark, deliver(inbox, tables)), warehouse)
+        jobs = stream_models_snapshot, stream_stage_messages, stream_fct_messages
+        return [job(spark, f"{warehouse.folder}/raw", warehouse.folder) for job in jobs]
+
+    land_and_follow({"raw_messages": [message("invalid", prompt_tokens=0)]})
+    # Landing the revision rewrites the day that holds the other messages.
+    revision = message("m1", prompt_tokens=200, extracted_at=march(16))
+    dearer = row("raw_models", "small", updated_at=march(10), prompt_price_per_1k=Decimal("0.1"))
+    history, staged, fact = land_and_follow({"raw_messages": [revision], "raw_models": [dearer]})
+
+    assert rows_of(history.where("id = 'small'").select("valid_to")) == [(march(10),), (None,)]
+    assert rows_of(staged.select("id", "prompt_tokens")) == [("m1", 100), ("m1", 200), ("m2", 100)]
+    assert rows_of(fact.select("message_id", "total_cost")) == [("m1", 0.021), ("m2", 0.002)]
+    assert warehouse.table("quarantine", "live_rejected_messages").read().count() == 1
+    hours = stream_hourly_cost(spark, f"{warehouse.folder}/raw", warehouse.folder)
+    assert rows_of(hours.select("total_cost")) == [(0.002,), (0.021,)]
+
+
 def test_reports_read_a_streamed_fact(spark, sound_dir, warehouse):
     stream_fct_messages(spark, sound_dir, warehouse.folder)
     report = JOBS["cost_by_model_version"](spark, warehouse.folder)

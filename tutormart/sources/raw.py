@@ -55,7 +55,7 @@ class RawTables:
         if self.extracted_until is not None:
             wanted &= F.col("extracted_at") <= timestamp_literal(self.extracted_until)
 
-        landed, path = self._landed(name), self._path(name)
+        landed, path = self.landed(name), self._path(name)
         if landed and since and landed.partition_by == LOAD_DATE:
             rows = landed.read(day for day in landed.partitions if day >= str(since.date()))
         elif landed:
@@ -80,8 +80,8 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """One source as a stream of the Parquet files that appear under ``<name>.parquet``."""
-        if self._landed(name):
-            raise ValueError(f"{name} is a landed table; follow the feed that it is landed from")
+        if self.landed(name):
+            raise ValueError(f"{name} is a landed table, and this stream follows files only")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -91,6 +91,11 @@ class RawTables:
             path = f"{self.folder}/{{{name}.parquet}}"
         return reader.parquet(path).selectExpr(*SCHEMAS[name].names)
 
+    def landed(self, name: str) -> Table | None:
+        """The table that a landing job has published for one source; None if that is files."""
+        table = Table.open(self.spark, f"{self.folder}/{name}")
+        return table if table.exists else None
+
     def verified(self, *names: str) -> "RawTables":
         """These tables, after making sure that the named ones match their declared schemas.
 
@@ -100,16 +105,12 @@ class RawTables:
         return self
 
     def _verify(self, name: str) -> None:
-        source = self._landed(name) or self.spark.read.parquet(self._path(name))
+        source = self.landed(name) or self.spark.read.parquet(self._path(name))
         require_declared_columns(name, source.schema)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _landed(self, name: str) -> Table | None:
-        table = Table.open(self.spark, f"{self.folder}/{name}")
-        return table if table.exists else None
-
 
 def day_digests(source: DataFrame) -> Digests:
     """A digest of each extraction day of a source. No message text is read for it."""

@@ -202,6 +202,19 @@ class Table:
         marked = self._scan(self._folders_in(map(_partition_of, marks)), addressed=True)
         return changed.union(self._join_tombstones(marked, marks, "left_semi").drop(*ADDRESS))
 
+    def rows_gained_since(self, version: int) -> DataFrame:
+        """The rows that the given version lacked. Only the folders that came or went are read."""
+        earlier = Table.open(self.spark, self.path, version=version)
+        written = self._rows_in(set(self.folders) - set(earlier.folders))
+        if replaced := set(earlier.folders) - set(self.folders):
+            return written.exceptAll(align_schema(earlier._rows_in(replaced), self.schema))
+        return written
+
+    def version_stream(self) -> DataFrame:
+        """A stream with one row for each ``version`` that has been or will be published."""
+        files = self.spark.readStream.text(f"{self.path}/versions")
+        return files.selectExpr("int(substring_index(_metadata.file_name, '.', 1)) AS version")
+
     def unused_paths(self) -> list[str]:
         """Data that this version does not read, which a retention policy may expire."""
         files = Files(self.spark, self.path)

@@ -10,7 +10,7 @@ from tutormart.sources.raw import RawTables
 from tutormart.staging.messages import reject_messages, stage_messages
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
-from tutormart.streaming.runner import CATCH_UP, Pace, append_once, follow
+from tutormart.streaming.runner import CATCH_UP, Pace, append_once, follow, follow_source
 
 
 def follow_feed(raw: RawTables, warehouse: Warehouse, stream: str, pace: Pace) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_stage_messages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate messages continuously: each distinct staged row once, the rejected aside."""
-    warehouse = Warehouse(spark, output_dir)
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
     def stage(table: Table, raw_messages: DataFrame, number: int) -> Table:
         quarantine = warehouse.table("quarantine", "live_rejected_messages", LOAD_DATE)
@@ -55,6 +55,5 @@ def stream_stage_messages(
         )
         return draft
 
-    arriving = RawTables(spark, input_dir).stream("raw_messages", pace.files_per_batch)
     staged = warehouse.table("live", "stg_messages", LOAD_DATE)
-    return follow(arriving, staged, stage, pace).drop(LOAD_DATE)
+    return follow_source(raw, "raw_messages", staged, stage, pace).drop(LOAD_DATE)

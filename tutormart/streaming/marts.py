@@ -1,6 +1,7 @@
 """Keeping the fact, the user dimension and the model history current."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from tutormart.plans.pricing import priced_star, publish_dim_models
 from tutormart.sources.raw import RawTables
 from tutormart.staging import reviews, users
 from tutormart.staging.messages import stage_messages
+from tutormart.storage.scratch import Scratch
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
-from tutormart.streaming.runner import CATCH_UP, Pace, follow
+from tutormart.streaming.runner import CATCH_UP, Pace, follow, follow_source
 
 
 def merge_messages(
@@ -43,12 +45,13 @@ def stream_fct_messages(
     """Load the message fact continuously, with no lookback limit."""
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
-    def merge(table: Table, staged_messages: DataFrame, _: int) -> Table:
-        return merge_messages(table, staged_messages, priced_star(raw, warehouse), FACT_COLUMNS)
+    def merge(table: Table, raw_messages: DataFrame, _: int) -> Table:
+        with Scratch(spark) as scratch:
+            staged = scratch.keep(stage_messages(raw_messages))
+            return merge_messages(table, staged, priced_star(raw, warehouse), FACT_COLUMNS)
 
-    staged = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
     fact = warehouse.table("live", "fct_messages", "date_key")
-    stored = follow(staged, fact, merge, pace, reread=True)
+    stored = follow_source(raw, "raw_messages", fact, merge, pace)
     return costs_as_doubles(stored.selectExpr(*FACT_COLUMNS))
 
 
@@ -60,7 +63,7 @@ def stream_models_snapshot(
     Extracts must arrive whole and oldest first; rows of one that the stream has applied already
     stop it. A batch takes all new files, since a limit on them could cut an extract in two.
     """
-    warehouse = Warehouse(spark, output_dir)
+    raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
     def advance(snapshot: Table, extracts: DataFrame, number: int) -> Table:
         oldest, newest = extracts.selectExpr("min(extracted_at)", "max(extracted_at)").first()
@@ -75,8 +78,8 @@ def stream_models_snapshot(
         publish_dim_models(warehouse, snapshot)
         return snapshot
 
-    extracts = RawTables(spark, input_dir).stream("raw_models")
-    return follow(extracts, warehouse.model_history_table(), advance, pace).drop(*EXTRACT_COLUMNS)
+    history, unlimited = warehouse.model_history_table(), replace(pace, files_per_batch=None)
+    return follow_source(raw, "raw_models", history, advance, unlimited).drop(*EXTRACT_COLUMNS)
 
 
 def stream_dim_users(

@@ -19,7 +19,7 @@ from tutormart.staging.reviews import valid_message_reviews
 from tutormart.storage.table import Table
 from tutormart.storage.warehouse import Warehouse
 from tutormart.streaming.marts import merge_messages
-from tutormart.streaming.runner import CATCH_UP, Pace, append_once, follow
+from tutormart.streaming.runner import CATCH_UP, Pace, append_once, follow, follow_source
 
 # Feedback given later than this is not matched with its message.
 REVIEW_WINDOW = timedelta(days=3)
@@ -78,13 +78,14 @@ def stream_hourly_cost(
     """Keep hourly messages, errors, tokens and cost per model current, revisions included."""
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
 
-    def refresh(totals: Table, staged: DataFrame, _: int) -> Table:
+    def refresh(totals: Table, raw_messages: DataFrame, _: int) -> Table:
+        staged = stage_messages(raw_messages)
         billed = warehouse.table("live", "billed_messages", "date_key")
         billed = merge_messages(billed, staged, priced_star(raw, warehouse), _BILLED_COLUMNS)
         return refresh_totals(totals, billed.publish())
 
-    arriving = stage_messages(raw.stream("raw_messages", pace.files_per_batch))
-    stored = follow(arriving, warehouse.table("live", "hourly_cost"), refresh, pace)
+    totals = warehouse.table("live", "hourly_cost")
+    stored = follow_source(raw, "raw_messages", totals, refresh, pace)
     return costs_as_doubles(stored.drop("date_key"))
 
 

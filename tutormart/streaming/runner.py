@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tutormart.operators.frames import literal_rows
+from tutormart.sources.raw import RawTables
+from tutormart.sources.schemas import SCHEMAS
 from tutormart.storage.scratch import Scratch
 from tutormart.storage.table import Table
 
@@ -18,7 +20,7 @@ class Pace:
     """How a stream reads: at an interval such as ``"5 minutes"``, or until it has caught up."""
 
     every: str | None = None
-    files_per_batch: int = 1000
+    files_per_batch: int | None = 1000
 
 
 CATCH_UP = Pace()
@@ -63,6 +65,28 @@ def follow(
     return current().read()
 
 
+def follow_source(
+    raw: RawTables, name: str, table: Table, handle: BatchHandler, pace: Pace
+) -> DataFrame:
+    """``follow`` one source: its new files, or the rows that its landed table gains.
+
+    Of a landed table the stream holds only the version numbers. So drafts are never seen, and a
+    batch that is delivered again has the same rows.
+    """
+    landed = raw.landed(name)
+    if not landed:
+        return follow(raw.stream(name, pace.files_per_batch), table, handle, pace)
+
+    def handle_gained(table: Table, versions: DataFrame, number: int) -> Table:
+        before, last = versions.selectExpr(
+            f"nvl(min(version) - 1, {landed.version})", f"nvl(max(version), {landed.version})"
+        ).first()
+        gained = Table.open(raw.spark, landed.path, version=last).rows_gained_since(before)
+        return handle(table, gained.select(SCHEMAS[name].names), number)
+
+    return follow(landed.version_stream(), table, handle_gained, pace)
+
+
 def append_once(table: Table, rows: DataFrame, batch_number: int) -> None:
     """Append a micro-batch's rows to a side table, unless that batch has been appended before."""
     if not table.exists or table.notes["batch_number"] < batch_number:
