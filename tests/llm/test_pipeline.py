@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tutormart.llm.__main__ import main
 from tutormart.llm.corpus import read_table
-from tutormart.llm.stages import run_stages
+from tutormart.llm.stages import filter_languages, run_stages
 
 
 def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
@@ -41,6 +41,12 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     assert ids(piece for piece in pieces if piece.start == 0) == ids(mixed)
 
 
+def test_a_corpus_without_any_language_loses_only_texts_without_a_letter(spark, tmp_path):
+    rows = [(n, text, None, "web") for n, text in enumerate([prose(1, 20), "é", "1 + 2", None])]
+    kept = filter_languages(spark, corpus(spark, rows), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path, no_docs):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -26,10 +26,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def filter_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep the texts that are mostly in one of the languages that ``lang`` names in the corpus.
 
-    A row's own ``lang`` may be null or wrong. Texts without a letter go, and all do if no row has
-    a language to learn from.
+    A row's own ``lang`` may be null or wrong. Texts without a letter go. If no row has a language
+    to learn from, nothing speaks against the others, and they stay.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -98,8 +98,9 @@ def repeated_spans(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """Per ``doc_id`` and ``text_hash``, the disjoint byte ``spans`` that occur earlier.
 
     Earlier means in a smaller id, nulls last, or further up in the same text. Each task first
-    settles the copies among its own texts, and only the first of them competes under its digest,
-    so a passage that a third of the corpus shares makes no large group.
+    settles the copies among its own texts, and only the first of them competes under its digest.
+    So even a passage that every text shares has about one row per 8 MB of text in its group, which
+    is one in 200,000 of all chunks.
     """
     chunks = docs.select(
         F.col("doc_id").cast("long"),
