@@ -98,11 +98,11 @@ def history_events(extracts: DataFrame, key: str, history: DataFrame | None = No
 
 
 def _with_next_extract(sightings: DataFrame) -> DataFrame:
-    """Add the time of the following extract. Their list grows by one a day, not with the rows."""
-    times = sightings.selectExpr("sort_array(collect_set(extracted_at))").scalar()
-    following = F.expr("get(_times, CAST(array_position(_times, extracted_at) AS INT))")
-    listed = sightings.withColumn("_times", times)
-    return listed.withColumn("next_extract", following).drop("_times")
+    """Add the time of the following extract. Their table grows by one a day, not with the rows."""
+    following = sightings.selectExpr("sort_array(collect_set(extracted_at)) AS times").selectExpr(
+        "inline(arrays_zip(times, slice(times, 2, size(times)))) AS (extracted_at, next_extract)"
+    )
+    return sightings.join(F.broadcast(following), "extracted_at")
 
 
 def history_from_changelog(changes: DataFrame, key: str, changed_at: str) -> DataFrame:
