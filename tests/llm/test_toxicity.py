@@ -73,6 +73,19 @@ def test_labels_teach_new_terms_but_not_the_words_of_near_copies(spark):
     assert [model.assess(text)[1] for text in ("you zorblek", "a meadow, a meadow")] == [1, 0]
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_a_rarer_insult(spark):
+    # The long text is made up: 1,000 random words, which give about 6,000 words and stems.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("bcdfghjklmnpqrstvw", k=9)) for _ in range(1000)]
+    clean = [f"{prose(n, 30)} {' '.join(words[n::500])}" for n in range(500)]
+    toxic = [f"{' '.join(words)} zorbleck {n}" for n in range(200)]
+    toxic += [f"{prose(n, 30)} quiblarn quiblarn" for n in range(500, 515)]
+    labels = literal_rows(spark, [(n, int(n >= 500)) for n in range(715)], LABELS)
+    model = fit_toxicity_model(corpus(spark, enumerate(clean + toxic)), labels)
+    assert set(model.terms) - set(ToxicityModel().terms) == {"zorbleck", "quiblarn"}
+    assert [model.assess(text)[1] for text in ("what a quiblarn", " ".join(words))] == [1, 0]
+
+
 def test_odd_rows_and_labels_get_scores(spark, odd_docs, no_docs):
     labels = literal_rows(spark, [(1, 1), (1, 1), (2, 0), (20, 0), (3, None), (None, 1)], LABELS)
     rows = score_toxicity(odd_docs, fit_toxicity_model(odd_docs, labels)).collect()

@@ -47,9 +47,8 @@ MENTION_WEIGHT = 0.05
 ADDRESS_WEIGHT = 2.0
 WEIGHT_PER_EDIT = 0.7
 
-# The model is fitted on this many labelled rows at most, and considers this many new terms.
+# The model is fitted on this many labelled rows at most.
 MAX_TRAINING_ROWS = 20_000
-MAX_CANDIDATE_TERMS = 2_000
 
 _TOKEN = re.compile(r"\w+(?:[*@$!']\w+)*")
 _QUOTATION = re.compile(
@@ -147,6 +146,7 @@ def fit_toxicity_model(
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
+            .withColumn("number", F.monotonically_increasing_id())
         )
         (toxic_share,) = examples.agg(F.avg("toxic")).first()
         if toxic_share in (None, 0, 1):
@@ -202,7 +202,7 @@ def _words_and_stems(text: str) -> list[str]:
 
 
 def _shortlist(examples: DataFrame, toxic_share: float) -> list[str]:
-    """The words and stems that are most clearly tied to toxic texts, best first."""
+    """All words and stems that are clearly tied to toxic texts, best first."""
     terms = F.explode_outer(text_function(_words_and_stems, "array<string>")("text"))
     ratio = f"""toxic * ln(toxic / texts / {toxic_share}D)
         + nvl((texts - toxic) * ln((1 - toxic / texts) / {1 - toxic_share}D), 0)"""
@@ -214,24 +214,30 @@ def _shortlist(examples: DataFrame, toxic_share: float) -> list[str]:
         .selectExpr("term", f"{ratio} AS ratio")
         .where(F.col("ratio") >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(F.desc("ratio"), F.endswith("term", F.lit(STEM_MARK)), F.desc("term"))
-        .limit(MAX_CANDIDATE_TERMS)
     )
     return [row.term for row in best.collect()]
 
 
 def _holders(examples: DataFrame, terms: Sequence[str]) -> Iterator[tuple[str, set, set]]:
-    """Each term with the numbers of the clean and of the toxic examples that hold it."""
-    listed = frozenset(terms)
+    """Each term in turn, with the numbers of the clean and of the toxic examples that hold it.
 
-    def listed_terms(text: str) -> list[str]:
-        return list(listed.intersection(_words_and_stems(text)))
-
-    holders = {term: (set(), set()) for term in terms}
-    rows = examples.select("toxic", text_function(listed_terms, "array<string>")("text")).collect()
-    for number, (toxic, held) in enumerate(rows):
-        for term in held:
-            holders[term][toxic].add(number)
-    return ((term, clean, toxic) for term, (clean, toxic) in holders.items())
+    Spark gathers the numbers and hands them over by partition, so they are never all in memory.
+    """
+    ranks = {term: rank for rank, term in enumerate(terms)}
+
+    def held_ranks(text: str) -> list[int]:
+        return [ranks[term] for term in _words_and_stems(text) if term in ranks]
+
+    held = F.explode_outer(text_function(held_ranks, "array<int>")("text"))
+    holders = (
+        examples.select("number", "toxic", held.alias("rank"))
+        .groupBy("rank")
+        .agg(*[F.expr(f"collect_list(if(toxic = {label}, number, NULL))") for label in (0, 1)])
+        .where("rank IS NOT NULL")
+        .orderBy("rank")
+    )
+    for rank, clean, toxic in holders.toLocalIterator(prefetchPartitions=True):
+        yield terms[rank], set(clean), set(toxic)
 
 
 def _useful_terms(candidates: Iterable[tuple[str, set, set]]) -> list[str]:
@@ -241,20 +247,18 @@ def _useful_terms(candidates: Iterable[tuple[str, set, set]]) -> list[str]:
     if it only shortens a better term, since it would match more than the examples vouch for.
     """
     found: set[int] = set()
-    kept: list[str] = []
+    kept: dict[str, None] = {}
+    stems_of_kept: set[str] = set()
     for term, clean, toxic in candidates:
         gain, harm = len(toxic - found), len(clean - found)
-        is_covered = any(_is_stem_of(better, term) for better in kept)
-        only_shortens = not gain and any(_is_stem_of(term, better) for better in kept)
+        stems = {term[:n] + STEM_MARK for n in _STEM_LENGTHS if len(term) > n}
+        is_covered = any(stem in kept for stem in stems)
+        only_shortens = not gain and term in stems_of_kept
         if gain >= harm and not is_covered and not only_shortens:
             found |= toxic | clean
-            kept.append(term)
-    return kept
-
-
-def _is_stem_of(stem: str, term: str) -> bool:
-    letters = stem.removesuffix(STEM_MARK)
-    return letters not in (stem, term) and term.startswith(letters)
+            kept[term] = None
+            stems_of_kept |= stems
+    return list(kept)
 
 
 def _ordinary_words(examples: DataFrame, model: ToxicityModel) -> frozenset[str]:
