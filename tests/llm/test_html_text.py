@@ -63,6 +63,25 @@ def test_deep_and_long_pages_are_whole(opening):
     assert render_page(f"{opening}x " * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>"])
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div hidden><p>no</p></div>yes", "yes"),
+        ("<table><tr><td>a<td>b<tr><td>ccc<td>d</table>", "a    b\nccc  d"),
+        ("<ol><li>a<ul><li>b</ul><li>c</ol>", "1. a\n   - b\n2. c"),
+        ("<style>main p>b{display:none}</style><p>yes<b>no</b>", "yes"),
+    ],
+)
+def test_unclosed_wrappers_change_neither_visibility_nor_layout(opening, html, text):
+    assert render_page(f"<main>{opening * 5000}{html}") == text
+
+
+def test_every_level_of_a_deep_list_is_indented():
+    lines = render_page("<ul><li>x" * 1500).split("\n")
+    assert lines == [f"{'  ' * level}- x" for level in range(1500)]
+
+
 def test_odd_rows_get_a_text(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "<p>a", None), (3, "<p>a", None), (None, "<", "")]
     schema = "page_id long, html string, text string"

@@ -6,7 +6,7 @@ anything else, such as the medium or the pointer, do not apply.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from tutormart.llm.html_tree import Element
@@ -33,49 +33,81 @@ def names_of(element: Element) -> Names:
 
 
 class _Rule(NamedTuple):
-    """``steps`` lead from the element outwards, each with whether it may skip no ancestor."""
-
     specificity: tuple[int, ...]
     number: int
-    steps: list[tuple[Names, bool]]
     declarations: list[tuple[str, str, str]]
 
-    def applies(self, path: Sequence[Names]) -> bool:
-        places = [len(path)]
-        for names, is_direct in self.steps:
-            reach = [place - 1 for place in places if place] if is_direct else range(max(places))
-            places = [place for place in reach if names <= path[place]]
-            if not places:
-                return False
-        return True
+
+class _Step(NamedTuple):
+    """One compound of a selector. Steps are numbered through, and a last one has the ``rule``."""
+
+    number: int
+    names: Names
+    is_first: bool
+    is_parent: bool
+    rule: _Rule | None
+
+
+class Match(NamedTuple):
+    """An element's rules, and the selector steps that its descendants or children may take next."""
+
+    rules: tuple[_Rule, ...] = ()
+    for_descendants: frozenset[int] = frozenset()
+    for_children: frozenset[int] = frozenset()
+
+    def properties(self, own_style: str) -> dict[str, str]:
+        """The winning values for the element: by importance, specificity, order."""
+        own = _Rule(_OF_STYLE_ATTRIBUTE, 0, _DECLARATION.findall(own_style.lower()))
+        rules = sorted((*self.rules, own))
+        declared = [declaration for rule in rules for declaration in rule.declarations]
+        important = {name: value for name, value, is_important in declared if is_important}
+        return {name: value for name, value, _ in declared} | important
 
 
 class StyleSheet:
-    """A page's rules, each filed under one name that the elements it applies to must have."""
+    """The steps of a page's selectors, each filed under one name that its elements must have."""
 
     def __init__(self, css: str):
-        self._rules: dict[str, list[_Rule]] = defaultdict(list)
-        for number, (selector, declarations) in enumerate(_unconditional_rules(css)):
+        self._steps: dict[str, list[_Step]] = defaultdict(list)
+        first = 0
+        for selector, declarations in _unconditional_rules(css):
             steps = [
                 (frozenset(n if n[0] in "#." else n.lower() for n in _NAME.findall(step)), bool(of))
-                for step, of in reversed(_STEP.findall(f"{selector}>"))
+                for step, of in _STEP.findall(selector)
             ]
             kinds = [name[0] for names, _ in steps for name in names]
             ids, classes = kinds.count("#"), kinds.count(".")
-            rule = _Rule((0, ids, classes, len(kinds) - ids - classes), number, steps, declarations)
-            self._rules[min(steps[0][0], default="*")].append(rule)
+            rule = _Rule((0, ids, classes, len(kinds) - ids - classes), first, declarations)
+            last = first + len(steps) - 1
+            for at, (names, is_parent) in enumerate(steps, first):
+                step = _Step(at, names, at == first, is_parent, rule if at == last else None)
+                self._steps[min(names, default="*")].append(step)
+            first = last + 1
 
     def __bool__(self) -> bool:
-        return bool(self._rules)
-
-    def properties(self, path: Sequence[Names], own_style: str) -> dict[str, str]:
-        """The winning values for the last element of a path: by importance, specificity, order."""
-        filed = [rule for name in ("*", *path[-1]) for rule in self._rules.get(name, ())]
-        own = _Rule(_OF_STYLE_ATTRIBUTE, 0, [], _DECLARATION.findall(own_style.lower()))
-        rules = sorted(rule for rule in (*filed, own) if rule.applies(path))
-        declared = [declaration for rule in rules for declaration in rule.declarations]
-        important = {name: value for name, value, is_important in declared if is_important}
-        return {name: value for name, value, _ in declared} | important
+        return bool(self._steps)
+
+    def match(self, element: Element, parent: Match = Match()) -> Match:
+        """Carry the match of the parent on to an element, at the same cost at any depth."""
+        names = names_of(element)
+        taken = [
+            step
+            for name in ("*", *names)
+            for step in self._steps.get(name, ())
+            if step.names <= names
+            and (
+                step.is_first
+                or step.number in parent.for_descendants
+                or step.number in parent.for_children
+            )
+        ]
+        opened = {step.number + 1 for step in taken if not step.rule and not step.is_parent}
+        known = parent.for_descendants
+        return Match(
+            tuple(step.rule for step in taken if step.rule),
+            known if opened <= known else known | opened,
+            frozenset(step.number + 1 for step in taken if step.is_parent),
+        )
 
 
 def _unconditional_rules(css: str) -> Iterator[tuple[str, list[tuple[str, str, str]]]]:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tutormart.llm.corpus import read_table, text_function
-from tutormart.llm.html_styles import Names, StyleSheet, names_of
+from tutormart.llm.html_styles import Match, StyleSheet
 from tutormart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_page
 
 # Elements whose content browsers do not show.
@@ -30,6 +30,9 @@ _LINE_BLOCKS = BLOCKS | CELLS | {"caption", "option", "tr"}
 _INDENT = "  "
 _COLUMN_GAP = 2
 
+# Marks a line that stands in for several. No text of a parsed page has this character.
+_STAND_IN = "\0"
+
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -38,8 +41,8 @@ def render_page(html: str) -> str:
     """All text that a reader would see on the page."""
     root, css = parse_page(html)
     (body,) = root.children
-    path = (names_of(root), names_of(body))
-    return "\n".join(_Layout(StyleSheet(css)).lines(body, {"path": path}))
+    sheet = StyleSheet(css)
+    return "\n".join(_Layout(sheet).lines(body, {"match": sheet.match(body, sheet.match(root))}))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -85,27 +88,64 @@ class _Flow:
         return [line.rstrip() for line in text.split("\n")] if text else []
 
 
+class _Indenter:
+    """Indents blocks without copying their lines anew for each block around them.
+
+    Only a block's outer lines can meet other text, so one line stands in for those between.
+    """
+
+    def __init__(self):
+        self._inner: list[list[str]] = []
+
+    def hanging(self, marker: str, lines: list[str]) -> str:
+        start = next((at + 1 for at, line in enumerate(lines) if line), 0)
+        if len(inner := lines[start:-1]) > 1:
+            lines = [*lines[:start], f"{_STAND_IN}{len(self._inner)}", lines[-1]]
+            self._inner.append(inner)
+        return marker + f"\n{' ' * len(marker)}".join(lines) if lines else ""
+
+    def spelt_out(self, lines: list[str]) -> list[str]:
+        """The lines, with those that each stand-in is for at its indent."""
+        if not self._inner:
+            return lines
+        whole, pending = [], lines[::-1]
+        while pending:
+            start, _, number = pending.pop().partition(_STAND_IN)
+            if number:
+                pending += [line and start + line for line in reversed(self._inner[int(number)])]
+            else:
+                whole.append(start)
+        return whole
+
+
 class _Layout:
     """Walks a tree under a page's style rules.
 
-    ``inherited`` holds what an element takes from those around it: style properties, the ``path``
-    of their names, the ``numbers`` given out in its list, and the ``rows`` of its table.
+    ``inherited`` holds what an element takes from those around it: style properties, the ``match``
+    of selectors, the ``numbers`` given out in its list, and the ``rows`` of its table. The walk of
+    an element yields those of its children, which run from a stack, so pages may have any depth.
     """
 
     def __init__(self, sheet: StyleSheet):
         self._sheet = sheet
+        self._indenter = _Indenter()
 
     def lines(self, element: Element, inherited: dict) -> list[str]:
         flow = _Flow()
-        self._add_children(element, flow, inherited)
-        return flow.lines()
+        walks = [self._add_children(element, flow, inherited)]
+        while walks:
+            if inner := next(walks[-1], None):
+                walks.append(inner)
+            else:
+                walks.pop()
+        return self._indenter.spelt_out(flow.lines())
 
-    def _add_children(self, element: Element, flow: _Flow, inherited: dict) -> None:
+    def _add_children(self, element: Element, flow: _Flow, inherited: dict) -> Iterator:
         is_folded = element.tag == "details" and "open" not in element.attributes
         for child in element.children:
             if not isinstance(child, str):
                 if not is_folded or child.tag == "summary":
-                    self._add(child, flow, inherited)
+                    yield self._add(child, flow, inherited)
             elif is_folded or inherited.get("visibility") in ("hidden", "collapse"):
                 continue
             elif inherited.get("white-space", "").startswith("pre"):
@@ -113,10 +153,10 @@ class _Layout:
             else:
                 flow.add_text(child)
 
-    def _add(self, element: Element, flow: _Flow, inherited: dict) -> None:
+    def _add(self, element: Element, flow: _Flow, inherited: dict) -> Iterator:
         if self._sheet:
-            inherited = inherited | {"path": (*inherited["path"], names_of(element))}
-        tag, style = element.tag, self._style(element, inherited["path"])
+            inherited = inherited | {"match": self._sheet.match(element, inherited["match"])}
+        tag, style = element.tag, self._style(element, inherited["match"])
         display = style.pop("display", None)
         if display == "none":
             return
@@ -127,29 +167,31 @@ class _Layout:
             flow.add_line_break()
         elif tag in LISTS:
             numbers = [_number(element, "start", 1)] if tag == "ol" else None
-            self._add_children(element, flow, inherited | {"numbers": numbers})
-        elif tag == "li":
-            marker = _next_marker(element, inherited.get("numbers"))
-            flow.add_verbatim(_hanging(marker, self.lines(element, inherited)))
-        elif tag in ("blockquote", "dd", "pre"):
-            indent = "" if tag == "pre" else _INDENT
-            flow.add_verbatim(_hanging(indent, self.lines(element, inherited)))
+            yield from self._add_children(element, flow, inherited | {"numbers": numbers})
+        elif tag in ("blockquote", "dd", "li", "pre"):
+            marker, block = "" if tag == "pre" else _INDENT, _Flow()
+            if tag == "li":
+                marker = _next_marker(element, inherited.get("numbers"))
+            yield from self._add_children(element, block, inherited)
+            flow.add_verbatim(self._indenter.hanging(marker, block.lines()))
         elif tag == "table":
             # The caption and any stray text reach the flow first, and so stand above the rows.
             rows: list[list] = []
-            self._add_children(element, flow, inherited | {"rows": rows})
+            yield from self._add_children(element, flow, inherited | {"rows": rows})
             flow.separate(1)
             flow.add_verbatim("\n".join(_aligned(rows)))
         elif tag == "tr" and "rows" in inherited:
             inherited["rows"].append([])
-            self._add_children(element, flow, inherited)
+            yield from self._add_children(element, flow, inherited)
         elif tag in CELLS and inherited.get("rows"):
-            inherited["rows"][-1].append((element, self.lines(element, inherited)))
+            row, cell = inherited["rows"][-1], _Flow()
+            yield from self._add_children(element, cell, inherited)
+            row.append((element, self._indenter.spelt_out(cell.lines())))
         else:
-            self._add_children(element, flow, inherited)
+            yield from self._add_children(element, flow, inherited)
         flow.separate(breaks)
 
-    def _style(self, element: Element, path: tuple[Names, ...]) -> dict[str, str]:
+    def _style(self, element: Element, match: Match) -> dict[str, str]:
         """The browser's defaults, overridden by the page's rules and then by the element's own."""
         tag, attributes = element.tag, element.attributes
         if tag in INVISIBLE:
@@ -157,8 +199,8 @@ class _Layout:
         style = {"white-space": "pre"} if tag in ("pre", "textarea") else {}
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
-        if self._sheet or "style" in attributes:
-            style |= self._sheet.properties(path, attributes.get("style") or "")
+        if match.rules or "style" in attributes:
+            style |= match.properties(attributes.get("style") or "")
         return style
 
 
@@ -184,10 +226,6 @@ def _next_marker(item: Element, numbers: list[int] | None) -> str:
     return f"{number}. "
 
 
-def _hanging(marker: str, lines: list[str]) -> str:
-    return marker + f"\n{' ' * len(marker)}".join(lines) if lines else ""
-
-
 def _width(line: str) -> int:
     """The columns that a line takes on a terminal."""
     if line.isascii():

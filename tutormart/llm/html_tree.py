@@ -1,6 +1,7 @@
 """Builds the tree of a page that a browser would: tags that authors leave out are implied."""
 
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import pairwise
@@ -37,9 +38,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# As in browsers, elements that would lie deeper than this become siblings.
-MAX_DEPTH = 128
-
 
 @dataclass
 class Element:
@@ -65,6 +63,8 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self._open = [Element("body")]
+        # Where in ``_open`` the elements of each tag are, so that no search walks a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self.root = Element("html", children=[self._open[0]])
         self.styles: list[Element] = []
 
@@ -72,7 +72,7 @@ class _TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             implied = self.root if tag == "html" else self._open[0]
             implied.attributes = dict(reversed(attrs)) | implied.attributes
-        is_stray = tag in _TABLE_PARTS and all(element.tag != "table" for element in self._open)
+        is_stray = tag in _TABLE_PARTS and not self._depths["table"]
         if is_stray or tag in ("html", "head", "body"):
             return
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
@@ -109,10 +109,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _insert(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH and element.tag not in _VOID:
-            self._open.pop()
         self._open[-1].children.append(element)
         if element.tag not in _VOID:
+            self._depths[element.tag].append(len(self._open))
             self._open.append(element)
         if element.tag == "style" and element.attributes.get("media") != "print":
             self.styles.append(element)
@@ -125,14 +124,17 @@ class _TreeBuilder(HTMLParser):
             block.children = [Element(tag, closed[0].attributes, block.children)]
             self._insert(block)
 
-    def _close(self, tags: Container[str], scope: Container[str]) -> list[Element]:
+    def _close(self, tags: Iterable[str], scope: Iterable[str]) -> list[Element]:
         """Close the innermost of these elements and all within it, unless the scope ends first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                closed = self._open[depth:]
-                del self._open[depth:]
-                return closed
-            if tag in scope:
-                break
-        return []
+        depth = self._innermost(tags)
+        if not depth or depth < len(self._open) - 1 and depth < self._innermost(scope):
+            return []
+        closed = self._open[depth:]
+        del self._open[depth:]
+        for element in closed:
+            self._depths[element.tag].pop()
+        return closed
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
