@@ -1,6 +1,6 @@
 """Telling which days or syncs of a source differ from what a job saw when it last ran.
 
-A cursor misses rows that arrive behind it. A digest per part does not, and takes one narrow scan.
+A cursor misses rows that arrive behind it. A digest per part does not, and takes one scan.
 """
 
 from pyspark.sql import DataFrame

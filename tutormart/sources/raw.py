@@ -113,8 +113,10 @@ class RawTables:
 
 
 def day_digests(source: DataFrame) -> Digests:
-    """A digest of each extraction day of a source. No message text is read for it."""
-    return digests(source.drop(*CONTENT_COLUMNS), EXTRACTION_DAY)
+    """A digest of each extraction day of a source, over all its columns."""
+    # The hash skips nulls, so alone it would miss content that moves to an empty column beside it.
+    nulls = [F.isnull(name) for name in CONTENT_COLUMNS if name in source.columns]
+    return digests(source.select("*", *nulls), EXTRACTION_DAY)
 
 
 def newest_extract(copies: DataFrame) -> DataFrame:
