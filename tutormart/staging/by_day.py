@@ -15,13 +15,22 @@ STAGED_BY_DAY = {
 
 
 def restage(raw: RawTables, warehouse: Warehouse, name: str, afresh: bool = False) -> Table:
-    """A draft that equals the whole relation, for which only new or changed days were staged."""
+    """A draft that equals the whole relation, for which only new or changed days were staged.
+
+    A source that was landed by day tells without a scan which days changed, and its rows need no
+    shuffle to be stored by day again.
+    """
     source, stage = STAGED_BY_DAY[name]
     table = warehouse.table("staging", name, LOAD_DATE)
-    before, now = None if afresh else table.notes.get("days"), day_digests(raw.read(source))
+    landed = raw.landed(source)
+    is_by_day = bool(landed) and landed.partition_by == LOAD_DATE and not raw.extracted_until
+    before = None if afresh else table.notes.get("days")
+    now = landed.partition_digests() if is_by_day else day_digests(raw.read(source))
     if now == before:
         return table
     # Staging adds the unknown member anew, so its day is always replaced.
     days = {*changed_parts(now, before), str(UNKNOWN_EXTRACTED_AT.date())}
-    rows = with_load_date(stage(raw.read_days(source, days & now.keys())))
-    return table.append(rows, replacing=days | (table.partitions - now.keys())).with_notes(days=now)
+    changed = landed.read(days) if is_by_day else raw.read_days(source, days & now.keys())
+    rows = with_load_date(stage(changed))
+    replaced = days | (table.partitions - now.keys())
+    return table.append(rows, replaced, is_grouped=is_by_day).with_notes(days=now)

@@ -17,6 +17,8 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
+from hashlib import sha256
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tutormart.operators.frames import align_schema, literal_rows
+from tutormart.operators.lookup import broadcast_if_small
 from tutormart.storage.files import Files
 
 # The next write merges the small folders of a partition that has this many.
@@ -35,6 +38,9 @@ MAX_FOLDERS_PER_PARTITION = 8
 ADDRESS = ("_file", "_row")
 MAX_BROADCAST_TOMBSTONES = 200_000
 
+# More are gathered by blocks of this many rows, which name their file only once.
+_BLOCK_ROWS = 1024
+
 _ADDRESS_SCHEMA = "_file string, _row bigint"
 _ADDRESS_OF_ROW = (
     "substring_index(_metadata.file_path, '/write=', -1) AS _file",
@@ -98,6 +104,13 @@ class Table:
         """The partition values that hold rows, as text."""
         return {_partition_of(folder) for folder in self.folders}
 
+    def partition_digests(self) -> dict[str, str]:
+        """For each partition a text that changes whenever its rows do. No row is read."""
+        digests = defaultdict(sha256)
+        for folder in sorted(self._named):
+            digests[_partition_of(folder)].update(folder.encode())
+        return {partition: digest.hexdigest() for partition, digest in digests.items()}
+
     def paths(self) -> list[str]:
         """The folders that this version reads, of rows and of tombstones."""
         return [self._path_of(folder) for folder in (*self.folders, *self.tombstones)]
@@ -117,28 +130,36 @@ class Table:
         folders = self._folders_in(partitions)
         return self._living(narrow(self._scan(folders, addressed=True)), folders)
 
-    def overwrite(self, df: DataFrame) -> "Table":
-        """A draft that holds only the given rows."""
-        folders = self._write(df)
+    def grouped(self, df: DataFrame) -> DataFrame:
+        """The rows shuffled for writing: a small partition in one task, a hot one in many."""
+        return df.hint("rebalance", self.partition_by) if self.partition_by else df
+
+    def overwrite(self, df: DataFrame, is_grouped: bool = False) -> "Table":
+        """A draft that holds only the given rows. See ``append`` for ``is_grouped``."""
+        folders = self._write(df, is_grouped)
         return self._draft(schema=df.schema, folders=folders, dropped_columns=(), tombstones={})
 
-    def append(self, df: DataFrame, replacing: Iterable[Any] = ()) -> "Table":
+    def append(
+        self, df: DataFrame, replacing: Iterable[Any] = (), is_grouped: bool = False
+    ) -> "Table":
         """A draft that loses the partitions in ``replacing`` and gains the given rows.
 
         The draft has the columns of ``df``. Older files need no rewrite for that: a column they
-        lack reads as null, and a dropped one is no longer read.
+        lack reads as null, and a dropped one is no longer read. ``is_grouped`` says that the rows
+        of a partition lie in few tasks already, which then write them without a shuffle.
         """
         if not self.exists:
-            return self.overwrite(df)
+            return self.overwrite(df, is_grouped)
         remaining = self._folders_in(self.partitions - _as_text(replacing))
         rewritten = set(remaining if self._conflicts_with(df.schema) else self._crowded(remaining))
         if rewritten:
-            df = df.unionByName(align_schema(self._rows_in(rewritten), df.schema))
+            older = align_schema(self._rows_in(rewritten), df.schema)
+            df = df.unionByName(self.grouped(older) if is_grouped else older)
         kept = tuple(folder for folder in remaining if folder not in rewritten)
         dropped = {*self.dropped_columns, *self.schema.names} - set(df.columns) if kept else ()
         return self._draft(
             schema=df.schema,
-            folders=kept + self._write(df),
+            folders=kept + self._write(df, is_grouped),
             dropped_columns=tuple(sorted(dropped)),
             tombstones=self._tombstones_of(kept),
         )
@@ -243,8 +264,7 @@ class Table:
         return {f: rows for f, rows in self.tombstones.items() if _partition_of(f) in partitions}
 
     def _parquet(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._path_of, folders))
+        return _read_folders(self.spark, f"{self.path}/data", tuple(folders), schema)
 
     def _scan(self, folders: Collection[str], addressed: bool = False) -> DataFrame:
         if not folders:
@@ -265,19 +285,25 @@ class Table:
     def _join_tombstones(self, located: DataFrame, marks: Mapping[str, int], how: str) -> DataFrame:
         addresses = self._parquet(marks, _ADDRESS_SCHEMA).selectExpr(*ADDRESS)
         if sum(marks.values()) <= MAX_BROADCAST_TOMBSTONES:
-            addresses = F.broadcast(addresses)
-        return located.join(addresses, list(ADDRESS), how)
+            return located.join(F.broadcast(addresses), list(ADDRESS), how)
+        block, offset = f"_row DIV {_BLOCK_ROWS}", f"int(_row % {_BLOCK_ROWS})"
+        blocks = (
+            addresses.selectExpr("_file AS _marked", f"{block} AS _block", f"{offset} AS _offset")
+            .groupBy("_marked", "_block")
+            .agg(F.collect_list("_offset").alias("_offsets"))
+        )
+        is_marked = f"_file = _marked AND {block} = _block AND array_contains(_offsets, {offset})"
+        return located.join(broadcast_if_small(blocks), F.expr(is_marked), how)
 
     def _draft(self, **changes: Any) -> "Table":
         version = self.version if self.is_draft else self.version + 1
         return replace(self, version=version, is_draft=True, **changes)
 
-    def _write(self, df: DataFrame) -> tuple[str, ...]:
+    def _write(self, df: DataFrame, is_grouped: bool = False) -> tuple[str, ...]:
         write = f"write=w{uuid4().hex}"
-        writer = df.write
+        writer = (df if is_grouped else self.grouped(df)).write
         if self.partition_by:
-            # Rebalancing gives small partitions one file and splits a hot one over many tasks.
-            writer = df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer = writer.partitionBy(self.partition_by)
         writer.parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)
 
@@ -310,6 +336,15 @@ class Table:
         )
 
 
+@lru_cache(maxsize=32)
+def _read_folders(
+    spark: SparkSession, base: str, folders: tuple[str, ...], schema: StructType | str
+) -> DataFrame:
+    """A written folder never changes, so later reads are spared the job that lists the files."""
+    reader = spark.read.schema(schema).option("basePath", base)
+    return reader.parquet(*[f"{base}/{folder}" for folder in folders])
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
