@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 
 def rows_shuffled_by(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> int:
     """Run the job, and add up the shuffle rows of all its tasks. ``log_folder`` must be new."""
+    return _shuffled_by(spark, job, log_folder, "Shuffle Records Written")
+
+
+def bytes_shuffled_by(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> int:
+    """Run the job, and add up the shuffle bytes of all its tasks. ``log_folder`` must be new."""
+    return _shuffled_by(spark, job, log_folder, "Shuffle Bytes Written")
+
+
+def _shuffled_by(
+    spark: SparkSession, job: Callable[[], object], log_folder: Path, metric: str
+) -> int:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
     for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -28,7 +39,7 @@ def rows_shuffled_by(spark: SparkSession, job: Callable[[], object], log_folder:
         log.stop()
     events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
     return sum(
-        event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+        event["Task Metrics"]["Shuffle Write Metrics"][metric]
         for event in events
         if "Task Metrics" in event
     )

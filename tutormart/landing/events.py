@@ -15,14 +15,17 @@ from tutormart.storage.warehouse import LOAD_DATE, Warehouse, with_load_date
 
 
 def land_rows(table: Table, rows: DataFrame) -> Table:
-    """A draft of a landed table that has the last extracted row of each id."""
-    return upsert_latest(table, with_load_date(rows), "id", ["extracted_at"])
+    """A draft of a landed table that has the last extracted row of each id.
+
+    ``rows`` is scanned several times, so that the texts of ids that come once need no shuffle.
+    """
+    return upsert_latest(table, with_load_date(rows), "id", ["extracted_at"], is_stored=True)
 
 
 def land_records(table: Table, quarantine: Table, read: DataFrame, stream: str) -> Table:
     """Quarantine the unusable records, and return a draft of the table with the others.
 
-    ``read`` comes from ``read_records`` and is scanned twice. Both steps can be repeated safely.
+    ``read`` is a stored result of ``read_records``. Both steps can be repeated safely.
     """
     unusable = with_load_date(unusable_records(read))
     draft, _ = concurrently(

@@ -21,12 +21,37 @@ def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     This is a blocked Bloom filter: a key sets some bits in one word, and only the words in use are
     broadcast. All rows of a key pass together, so the result can be aggregated by key.
     """
-    hashed = f"xxhash64({key})"
-    word = f"shiftrightunsigned({hashed}, 32) % {FILTER_WORDS}"
+    return split_by_filter(rows, key_filter(keys, key), key)[0]
+
+
+def key_filter(keys: DataFrame, key: str) -> DataFrame:
+    """The words of a filter that lets all the given keys through."""
+    return _words_of(keys, f"xxhash64({key})")
+
+
+def repeated_key_filter(keys: DataFrame, key: str) -> DataFrame:
+    """The words of a filter that lets every repeated key through. Only hashes are shuffled."""
+    hashes = keys.groupBy(F.expr(f"xxhash64({key}) AS _hash")).count()
+    return _words_of(hashes.where("count > 1"), "_hash")
+
+
+def split_by_filter(rows: DataFrame, words: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a filter lets through and all the others, without shuffling either."""
+    word, bits = _place_of(f"xxhash64({key})")
+    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    words = F.broadcast(words)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
+def _words_of(keys: DataFrame, hashed: str) -> DataFrame:
+    word, bits = _place_of(hashed)
+    return keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+
+
+def _place_of(hashed: str) -> tuple[str, str]:
+    """SQL expressions for the word of a hash, and for its bits there."""
     bits = " | ".join(
         f"shiftleft(1L, CAST(shiftright({hashed}, {6 * number}) & 63 AS INT))"
         for number in range(_BITS_PER_KEY)
     )
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return f"shiftrightunsigned({hashed}, 32) % {FILTER_WORDS}", bits

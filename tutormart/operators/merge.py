@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutormart.operators.frames import align_schema
-from tutormart.operators.key_filter import with_keys
+from tutormart.operators.key_filter import (
+    near_keys,
+    repeated_key_filter,
+    split_by_filter,
+    with_keys,
+)
 from tutormart.operators.latest import latest_per_key, ranked_row
 from tutormart.session import concurrently
 from tutormart.storage.scratch import Scratch
@@ -23,6 +28,12 @@ from tutormart.storage.table import ADDRESS, Table
 # costs at most that many written ones.
 ROWS_PER_TOMBSTONE = 5
 
+# Up to this size, shuffling a whole batch is quicker than finding the rows that need it.
+MAX_ROWS_SHUFFLED_WHOLE = 250_000
+
+# Beyond two files per partition, a write without a shuffle may make one for this many rows.
+ROWS_PER_FURTHER_FILE = 50_000
+
 
 class KeyViolation(ValueError):
     """Rows that must be identified by a key have a null or repeated one."""
@@ -83,32 +94,37 @@ def upsert(table: Table, batch: DataFrame, key: str, deleting: DataFrame | None
         return Merge(draft, rows - replaced, replaced)
 
 
-def upsert_latest(table: Table, batch: DataFrame, key: str, order_by: Sequence[str]) -> Table:
+def upsert_latest(
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    *,
+    is_stored: bool = False,
+) -> Table:
     """Keep the winner by ``latest_per_key`` among the stored and the arriving rows of each key.
 
     Batches may repeat keys, come twice or come out of order: the table ends up the same. Keys must
     not be null.
+
+    ``is_stored`` says that the batch is a plain scan, which may be repeated. Of a large one, only
+    the rows whose key repeats or is in the table are then shuffled by key.
     """
-    batch = latest_per_key(batch, [key], order_by)
-    if not table.folders:
-        return table.overwrite(batch)
-    rank = ranked_row([column for column in batch.columns if column != key], order_by)
-    lacking = [column for column in batch.schema if column.name not in table.schema.names]
     with Scratch(table.spark) as scratch:
+        unrivalled = None
+        if is_stored and batch.count() > MAX_ROWS_SHUFFLED_WHOLE:
+            batch, unrivalled = _split_by_rivalry(table, batch, key, scratch)
+        batch = latest_per_key(batch, [key], order_by)
+        if not table.folders:
+            return table.overwrite(_grouped_with(table, batch, unrivalled), is_grouped=True)
         batch = scratch.keep(batch)
-        rivals = rows_with_keys(table, batch, key).withColumns(
-            {column.name: F.lit(None).cast(column.dataType) for column in lacking}
-        )
-        place = F.struct(*_addresses(table, rivals).columns)
-        rivals = rivals.select(key, rank.alias("_rival"), place.alias("_beaten"))
-        wins = F.isnull("_rival") | (rank > F.col("_rival"))
         sizes, winners = concurrently(
             table.spark,
             lambda: partitions_of(table, table.scan()),
-            lambda: scratch.keep(batch.join(rivals, key, "left").where(wins).drop("_rival")),
+            lambda: scratch.keep(_winners(table, batch, key, order_by)),
         )
         beaten = winners.where("_beaten IS NOT NULL").select("_beaten.*")
-        return _exchange(table, sizes, beaten, winners.select(batch.columns))[0]
+        return _exchange(table, sizes, beaten, winners.select(batch.columns), unrivalled)[0]
 
 
 def append_distinct(table: Table, batch: DataFrame) -> Table:
@@ -147,12 +163,58 @@ def _addresses(table: Table, located: DataFrame) -> DataFrame:
     return located.select(*ADDRESS, *filter(None, [table.partition_by]))
 
 
+def _split_by_rivalry(
+    table: Table, batch: DataFrame, key: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and the rest, grouped for writing."""
+    keys = batch.select(key)
+    if table.folders:
+        keys = keys.union(near_keys(table.scan().select(key), keys, key))
+    words, is_grouped = concurrently(
+        table.spark,
+        lambda: scratch.keep(repeated_key_filter(keys, key)),
+        lambda: _makes_few_files(table, batch),
+    )
+    rivalled, others = split_by_filter(batch, words, key)
+    return rivalled, others if is_grouped else table.grouped(others)
+
+
+def _makes_few_files(table: Table, rows: DataFrame) -> bool:
+    """Whether the tasks that read the rows can write them too, with a file per partition each."""
+    files = rows.selectExpr("spark_partition_id() AS task", f"{table.partition_by or 0} AS part")
+    allowed = f"2 * count(DISTINCT part) + nvl(sum(count), 0) / {ROWS_PER_FURTHER_FILE}"
+    return files.groupBy("task", "part").count().selectExpr(f"count(*) <= {allowed}").first()[0]
+
+
+def _winners(table: Table, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows that are new or beat the stored one of their key, whose address is ``_beaten``."""
+    rank = ranked_row([column for column in batch.columns if column != key], order_by)
+    lacking = [column for column in batch.schema if column.name not in table.schema.names]
+    rivals = rows_with_keys(table, batch, key).withColumns(
+        {column.name: F.lit(None).cast(column.dataType) for column in lacking}
+    )
+    place = F.struct(*_addresses(table, rivals).columns)
+    rivals = rivals.select(key, rank.alias("_rival"), place.alias("_beaten"))
+    wins = F.isnull("_rival") | (rank > F.col("_rival"))
+    return batch.join(rivals, key, "left").where(wins).drop("_rival")
+
+
+def _grouped_with(table: Table, rows: DataFrame, grouped: DataFrame | None) -> DataFrame:
+    """The rows grouped for writing, together with any that are ``grouped`` already."""
+    return table.grouped(rows) if grouped is None else grouped.unionByName(table.grouped(rows))
+
+
 def _exchange(
-    table: Table, sizes: Mapping[Any, int], leaving: DataFrame, arriving: DataFrame
+    table: Table,
+    sizes: Mapping[Any, int],
+    leaving: DataFrame,
+    arriving: DataFrame,
+    grouped: DataFrame | None = None,
 ) -> tuple[Table, int]:
     """A draft without the located rows and with the arriving ones, and how many left.
 
     ``sizes`` has the rows in each partition's files, which Parquet knows without reading them.
+    ``grouped`` has further arriving rows, which need no shuffle to be written.
     """
     lost = partitions_of(table, leaving)
     rewritten = {
@@ -166,4 +228,5 @@ def _exchange(
     if lost.keys() - rewritten:
         # Tombstones of the rewritten partitions go again with those partitions.
         table = table.without(leaving, lost)
-    return table.append(arriving, replacing=rewritten), sum(lost.values())
+    written = _grouped_with(table, arriving, grouped)
+    return table.append(written, replacing=rewritten, is_grouped=True), sum(lost.values())

@@ -74,8 +74,9 @@ def stream_feed_to_marts(
 
     def land(records: DataFrame, stream: str) -> None:
         table = warehouse.table("raw", STREAM_TABLES[stream])
-        read = read_records(records, stream)
-        land_records(table, quarantine_of(warehouse, stream), read, stream).publish()
+        with Scratch(spark) as scratch:
+            read = scratch.keep(read_records(records, stream))
+            land_records(table, quarantine_of(warehouse, stream), read, stream).publish()
 
     def carry(_fact: Table, records: DataFrame, _number: int) -> Table:
         concurrently(spark, *[partial(land, records, stream) for stream in STREAM_TABLES])
