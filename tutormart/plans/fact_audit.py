@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tutormart.domain import DEFAULT_AS_OF, LOOKBACK
 from tutormart.functions.money import costs_as_doubles
 from tutormart.functions.times import timestamp_literal
+from tutormart.marts.fact import FACT_COLUMNS, OWNER_COLUMNS, with_owners
 from tutormart.marts.star import Star
-from tutormart.operators.key_filter import near_keys
+from tutormart.operators.key_filter import key_filter, near_keys, split_by_filter
 from tutormart.operators.merge import rows_with_keys
 from tutormart.plans.fact_load import lookback_batch, lookback_cutoff, run_daily_loads
 from tutormart.sources.raw import RawTables
@@ -48,6 +49,26 @@ def drift(rebuilt: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def unconfirmed_rows(star: Star, loaded: DataFrame) -> DataFrame:
+    """The rows of a full rebuild, less most of those that the loaded fact has in the same state.
+
+    Owners are compared once per conversation, and all else while the rebuilt rows still lie by
+    message. So only the rows returned are shuffled again, to meet their owner.
+    """
+    misattributed = (
+        loaded.selectExpr("conversation_sk", "user_sk AS loaded_user_sk")
+        .distinct()
+        .join(star.owners, "conversation_sk", "left")
+        .where("user_sk IS DISTINCT FROM loaded_user_sk")
+    )
+    words = key_filter(misattributed, "conversation_sk")
+    _, rightly_owned = split_by_filter(loaded, words, "conversation_sk")
+    rebuilt = star.fact(*[column for column in FACT_COLUMNS if column not in OWNER_COLUMNS])
+    differing = _beside(rebuilt, rightly_owned).where("old IS DISTINCT FROM new")
+    rows = materialize(differing.select("message_id", "new.*"))
+    return with_owners(rows, star.owners_near(rows), hot=None).select(*FACT_COLUMNS)
+
+
 def fct_lookback_batch(
     spark: SparkSession,
     input_dir: str,
@@ -86,8 +107,9 @@ def fct_incremental_drift(
     raw, warehouse = RawTables(spark, input_dir), Warehouse(spark, output_dir)
     if not warehouse.fact_table().exists:
         run_daily_loads(raw, warehouse, as_of)
-    rebuilt = Star(raw, warehouse).fct_messages
-    return costs_as_doubles(drift(rebuilt, warehouse.fact_table().read()))
+    loaded = warehouse.fact_table().read()
+    rebuilt = materialize(unconfirmed_rows(Star(raw, warehouse), loaded))
+    return costs_as_doubles(drift(rebuilt, near_keys(loaded, rebuilt, "message_id")))
 
 
 def _values(fact: DataFrame) -> list[str]:
