@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparing import assert_same, rows_of
+from tests.comparing import assert_same, rows_of, stated
 from tests.measuring import bytes_shuffled_by
 from tests.samples import deliver, march, message, row
+from tutormart.landing.events import land_message_reviews, land_messages
 from tutormart.operators.merge import upsert_latest
 from tutormart.streaming.feed_to_marts import stream_feed_to_marts
 
@@ -45,6 +46,20 @@ def test_the_feed_reaches_the_fact_without_a_shuffle_of_its_texts(
     assert bytes_shuffled_by(spark, carry, tmp_path / "log") < MESSAGES * TEXT_BYTES / 4
 
 
+def test_landing_shuffles_only_the_texts_of_repeated_ids(spark, long_answers_dir, tmp_path):
+    expected = stated("land_messages", long_answers_dir)
+
+    def land():
+        assert_same(land_messages(spark, long_answers_dir), expected)
+
+    assert bytes_shuffled_by(spark, land, tmp_path / "log") < MESSAGES * TEXT_BYTES / 10
+
+
+@pytest.mark.parametrize("job", [land_messages, land_message_reviews])
+def test_repeats_and_ties_in_a_large_batch_land_as_stated(spark, awkward_dir, job):
+    assert_same(job(spark, awkward_dir), stated(job.__name__, awkward_dir))
+
+
 def test_a_batch_with_every_day_in_every_task_makes_one_file_per_day(spark, warehouse):
     rows = spark.range(0, 800, 1, 8).selectExpr("id", "int(id % 5) AS day")
     table = upsert_latest(warehouse.table("raw", "sample", "day"), rows, "id", [], is_stored=True)
