@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of, stated
 from tests.measuring import rows_shuffled_by
 from tests.samples import deliver, march, message, row
 from tutormart.plans.fact_audit import fct_incremental_drift
 from tutormart.plans.publish import fct_messages
+from tutormart.streaming.marts import stream_fct_messages
 
 MESSAGES = 3000
 
@@ -33,3 +34,11 @@ def test_drift_is_found_with_one_shuffle_of_each_side(spark, inbox, busy_dir, wa
         assert rows_of(found.select("message_id", "drift", "changed_columns")) == sorted(expected)
 
     assert rows_shuffled_by(spark, reconcile, tmp_path / "log") < 3 * MESSAGES
+
+
+def test_a_streamed_batch_is_reduced_to_its_winners_only_once(spark, busy_dir, tmp_path):
+    def load():
+        assert_same(stream_fct_messages(spark, busy_dir), stated("stream_fct_messages", busy_dir))
+
+    # One shuffle each by message, by conversation and by day, and one for the filter of the keys.
+    assert rows_shuffled_by(spark, load, tmp_path / "log") < 4.5 * MESSAGES

@@ -100,12 +100,13 @@ def upsert_latest(
     key: str,
     order_by: Sequence[str],
     *,
+    is_unique: bool = False,
     is_stored: bool = False,
 ) -> Table:
     """Keep the winner by ``latest_per_key`` among the stored and the arriving rows of each key.
 
     Batches may repeat keys, come twice or come out of order: the table ends up the same. Keys must
-    not be null.
+    not be null. ``is_unique`` says that the batch has been reduced to one row per key already.
 
     ``is_stored`` says that the batch is a plain scan, which may be repeated. Of a large one, only
     the rows whose key repeats or is in the table are then shuffled by key.
@@ -114,7 +115,8 @@ def upsert_latest(
         unrivalled = None
         if is_stored and batch.count() > MAX_ROWS_SHUFFLED_WHOLE:
             batch, unrivalled = _split_by_rivalry(table, batch, key, scratch)
-        batch = latest_per_key(batch, [key], order_by)
+        if not is_unique:
+            batch = latest_per_key(batch, [key], order_by)
         if not table.folders:
             return table.overwrite(_grouped_with(table, batch, unrivalled), is_grouped=True)
         batch = scratch.keep(batch)

@@ -35,7 +35,7 @@ def merge_messages(
     """
     columns = list(dict.fromkeys([*columns, *REVISION_ORDER]))
     arriving = star.fact_of(staged_messages, columns, keys=staged_messages)
-    merged = upsert_latest(table, arriving, "message_id", REVISION_ORDER)
+    merged = upsert_latest(table, arriving, "message_id", REVISION_ORDER, is_unique=True)
     return merged.with_notes(input_dir=star.raw.location)
 
 
