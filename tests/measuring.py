@@ -1,4 +1,4 @@
-"""What whole jobs shuffle, read from a Spark event log that lasts only while they run."""
+"""What whole jobs shuffle and spill, read from a Spark event log that lasts only while they run."""
 
 import json
 from collections.abc import Callable
@@ -17,9 +17,19 @@ def bytes_shuffled_by(spark: SparkSession, job: Callable[[], object], log_folder
     return _shuffled_by(spark, job, log_folder, "Shuffle Bytes Written")
 
 
+def bytes_spilled_by(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> int:
+    """Run the job, and add up what its tasks spill to disk. ``log_folder`` must be new."""
+    return sum(task["Disk Bytes Spilled"] for task in _task_metrics(spark, job, log_folder))
+
+
 def _shuffled_by(
     spark: SparkSession, job: Callable[[], object], log_folder: Path, metric: str
 ) -> int:
+    tasks = _task_metrics(spark, job, log_folder)
+    return sum(task["Shuffle Write Metrics"][metric] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, job: Callable[[], object], log_folder: Path) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
     for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -38,8 +48,4 @@ def _shuffled_by(
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
-    return sum(
-        event["Task Metrics"]["Shuffle Write Metrics"][metric]
-        for event in events
-        if "Task Metrics" in event
-    )
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -7,10 +7,13 @@ from datetime import datetime
 import pytest
 
 from tests.comparing import assert_same, rows_of, stated
-from tests.measuring import bytes_shuffled_by
+from tests.measuring import bytes_shuffled_by, bytes_spilled_by
 from tests.samples import deliver, march, message, row
 from tutormart.landing.events import land_message_reviews, land_messages
 from tutormart.operators.merge import upsert_latest
+from tutormart.session import with_settings
+from tutormart.storage.scratch import Scratch
+from tutormart.storage.table import MAX_OPEN_FILES
 from tutormart.streaming.feed_to_marts import stream_feed_to_marts
 
 MESSAGES, TEXT_BYTES = 400, 10_000
@@ -36,6 +39,15 @@ def long_answers_dir(inbox, sound_dir) -> str:
     return deliver(inbox, {"raw_messages": [*rows[::2], rows[0]], "sync_records": feed})
 
 
+@pytest.fixture
+def sorts_spill_early(spark):
+    """A sort runs out of memory after 20 rows."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.shuffle.spill.numElementsForceSpillThreshold", "20")
+    yield
+    settings.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+
+
 def test_the_feed_reaches_the_fact_without_a_shuffle_of_its_texts(
     spark, long_answers_dir, tmp_path
 ):
@@ -65,3 +77,45 @@ def test_a_batch_with_every_day_in_every_task_makes_one_file_per_day(spark, ware
     table = upsert_latest(warehouse.table("raw", "sample", "day"), rows, "id", [], is_stored=True)
     assert_same(table.read(), rows)
     assert len(table.read().inputFiles()) == 5
+
+
+def test_landing_spills_only_the_texts_of_repeated_ids(
+    spark, long_answers_dir, sorts_spill_early, tmp_path
+):
+    expected = stated("land_messages", long_answers_dir)
+
+    def land():
+        assert_same(land_messages(spark, long_answers_dir), expected)
+
+    assert bytes_spilled_by(spark, land, tmp_path / "log") < MESSAGES * TEXT_BYTES / 10
+
+
+def test_a_task_with_more_days_than_open_files_makes_one_file_per_day(spark, warehouse):
+    days = 2 * MAX_OPEN_FILES
+    rows = spark.range(0, 800, 1, 1).selectExpr("id", f"nullif(int(id % {days}), 0) AS day")
+    table = upsert_latest(warehouse.table("raw", "sample", "day"), rows, "id", [], is_stored=True)
+    assert_same(table.read(), rows)
+    assert len(table.read().inputFiles()) == days
+
+
+def test_settings_for_some_rows_add_to_those_of_their_session_and_leave_it_alone(spark):
+    added, inherited = "spark.sql.files.maxRecordsPerFile", "spark.sql.autoBroadcastJoinThreshold"
+    rows = with_settings(spark.range(3), {added: "7"})
+    assert_same(rows, spark.range(3))
+    assert [rows.sparkSession.conf.get(name) for name in (added, inherited)] == ["7", "-1"]
+    assert spark.conf.get(added) == "0"
+
+
+def test_rows_are_stored_with_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    def codecs():
+        with Scratch(spark) as scratch:
+            kept = scratch.keep(spark.range(3))
+            stored = warehouse.table("raw", "sample").overwrite(kept).read()
+            return {name.split(".")[-2] for name in kept.inputFiles() + stored.inputFiles()}
+
+    assert codecs() == {"zstd"}
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        assert codecs() == {"snappy"}
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")

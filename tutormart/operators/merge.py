@@ -178,7 +178,7 @@ def _split_by_rivalry(
         lambda: _makes_few_files(table, batch),
     )
     rivalled, others = split_by_filter(batch, words, key)
-    return rivalled, others if is_grouped else table.grouped(others)
+    return rivalled, table.unsorted(others) if is_grouped else table.grouped(others)
 
 
 def _makes_few_files(table: Table, rows: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on any of these settings; speed and tidiness do.
 RECOMMENDED_SETTINGS = {
@@ -50,6 +50,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, or else zstd, which halves what Snappy makes of text."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, so that jobs beside them keep their settings.
+
+    A union or join runs in the session of its left side.
+    """
+    own = df.sparkSession.newSession()
+    wanted = {**df.sparkSession.conf.getAll, **settings}
+    for name, value in wanted.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own.createDataFrame([], df.schema).limit(0).union(df)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tutormart.session import parquet_codec
 from tutormart.storage.files import Files
 
 
@@ -49,5 +50,5 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute the rows once; later reads get column pruning, pushdown and a true size."""
         path = f"{self._folder}/{uuid4().hex}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=parquet_codec(self._spark))
         return self._spark.read.schema(df.schema).parquet(path)

@@ -29,11 +29,15 @@ from pyspark.sql.types import StructType
 
 from tutormart.operators.frames import align_schema, literal_rows
 from tutormart.operators.lookup import broadcast_if_small
+from tutormart.session import parquet_codec, with_settings
 from tutormart.storage.files import Files
 
 # The next write merges the small folders of a partition that has this many.
 MAX_FOLDERS_PER_PARTITION = 8
 
+# Each open file takes some MB of buffers. A task that has opened this many sorts its other rows.
+MAX_OPEN_FILES = 16
+
 # Where a stored row lies. That takes about 170 bytes, so this many tombstones may be broadcast.
 ADDRESS = ("_file", "_row")
 MAX_BROADCAST_TOMBSTONES = 200_000
@@ -134,6 +138,13 @@ class Table:
         """The rows shuffled for writing: a small partition in one task, a hot one in many."""
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
+    def unsorted(self, df: DataFrame) -> DataFrame:
+        """Grouped rows that their tasks write as they read them, to an open file per partition.
+
+        Spark would first sort each task's rows by partition, and spill what outgrows its memory.
+        """
+        return with_settings(df, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+
     def overwrite(self, df: DataFrame, is_grouped: bool = False) -> "Table":
         """A draft that holds only the given rows. See ``append`` for ``is_grouped``."""
         folders = self._write(df, is_grouped)
@@ -304,7 +315,7 @@ class Table:
         writer = (df if is_grouped else self.grouped(df)).write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/data/{write}")
+        writer.parquet(f"{self.path}/data/{write}", compression=parquet_codec(self.spark))
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> tuple[str, ...]:
